@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The lake's usual layout: where the two tables lie, and how a day's folder is spelt in each.
+RAW_ROOT = "/data/raw/user_events"
+METRICS_ROOT = "/data/processed/daily_metrics"
 RAW_FOLDER = "year=%d/month=%d/day=%d"
 METRICS_FOLDER = "process_date=%s"
 

@@ -11,15 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.functions.columns import or_zero, sum_if
-from eventlake.functions.folders import metrics_folder
+from eventlake.functions.folders import METRICS_ROOT, RAW_ROOT, metrics_folder
 from eventlake.plans.compaction import TARGET_FILE_BYTES
 from eventlake.sources.calendar import day_rows, days_between
 from eventlake.sources.datasets import read_table
 
-# Where the raw and metrics tables lie in the inventory, unless a caller says otherwise.
-RAW_ROOT = "/data/raw/user_events"
-METRICS_ROOT = "/data/processed/daily_metrics"
-
 SMALL_FILE_BYTES = 1024 * 1024
 
 

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from eventlake.functions.clock import hour_of_day, utc_date
 from eventlake.functions.columns import or_zero
-from eventlake.functions.folders import raw_folder
+from eventlake.functions.folders import RAW_ROOT, raw_folder
 from eventlake.functions.time_text import parse_typed_date
-from eventlake.quality.files import RAW_ROOT
 from eventlake.sources.calendar import day_rows, days_between
 from eventlake.sources.datasets import read_table
 
