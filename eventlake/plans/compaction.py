@@ -34,7 +34,7 @@ def compact(
     Raises:
         ValidationError: if a day of the copy doesn't have as many rows as its source.
     """
-    if source.path == target.path:
+    if source.root.full_name() == target.root.full_name():
         raise TableError("A table cannot be compacted onto itself.")
     if target_file_bytes <= 0:
         raise ValueError("The target file size must be positive.")

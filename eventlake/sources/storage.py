@@ -11,6 +11,10 @@ class StoragePath:
         self.hadoop_path = self._new_path(path)
         self.file_system = self.hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def full_name(self) -> str:
+        """The path with its scheme and host, the same however it was spelt."""
+        return self.file_system.makeQualified(self.hadoop_path).toString()
+
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 

@@ -63,7 +63,7 @@ class DayTable(ABC):
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
-        self._root = StoragePath(spark, self.path)
+        self.root = StoragePath(spark, self.path)
 
     @abstractmethod
     def folder_of(self, day: date) -> str:
@@ -74,7 +74,7 @@ class DayTable(ABC):
         """The day in whose folder a file lies."""
 
     def exists(self) -> bool:
-        return self._root.exists()
+        return self.root.exists()
 
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
         """The rows of the given days, or of the whole table."""
@@ -118,7 +118,7 @@ class DayTable(ABC):
         if days is None:
             return [self.path] if self.exists() else []
         wanted = [self.folder_of(day) for day in sorted(set(days))]
-        return [f"{self.path}/{folder}" for folder in wanted if self._root.holds(folder)]
+        return [f"{self.path}/{folder}" for folder in wanted if self.root.holds(folder)]
 
 
 class MetricsTable(DayTable):
@@ -152,7 +152,7 @@ class RawTable(DayTable):
 
     def is_streamed(self) -> bool:
         """Whether the landing job owns this table."""
-        return self._root.holds(COMMIT_LOG)
+        return self.root.holds(COMMIT_LOG)
 
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
         rows = super().read(days)

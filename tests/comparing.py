@@ -29,6 +29,12 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return _in_order(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
 
+def sql_rows(data_dir: str, sql: str) -> list[tuple]:
+    """DuckDB's answer over a dataset, as sorted tuples."""
+    with duckdb_over(data_dir) as connection:
+        return rows_of(connection.sql(sql).to_arrow_table())
+
+
 def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple]) -> None:
     """Assert the same rows, as often each, in any order. Floats may differ by a billionth."""
     found, wanted = rows_of(actual), _in_order(expected)

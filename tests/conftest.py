@@ -53,3 +53,9 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A dataset whose tables have no rows."""
     return write_dataset(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def any_dir(request: pytest.FixtureRequest) -> str:
+    """The sample dataset and the awkward one, in turn."""
+    return request.getfixturevalue(request.param)
