@@ -1,21 +1,25 @@
 """What leads to a purchase: the funnel from login, and the last click before it."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlake.functions.clock import DAY, plus_seconds, seconds_between, utc_date
 from eventlake.functions.columns import all_present, is_type
 from eventlake.operators.journeys import SESSION_ROWS_SQL, session_rows
 from eventlake.operators.split_groups import (
+    PIECE,
     split_by_time,
+    split_with_lookback,
     with_group_aggregates,
-    with_running_maxima,
 )
 from eventlake.schemas import SESSION
 from eventlake.sources.datasets import read_table
 
 ATTRIBUTION_SECONDS = DAY
 
+# Short enough to bound a task, and long enough that few clicks are needed in two pieces.
+_PIECE_SECONDS = 4 * DAY
+
 
 def count_funnel(events: DataFrame) -> DataFrame:
     """For each day's sessions, how many go from login to view to click to purchase in order.
@@ -58,27 +62,31 @@ def count_funnel(events: DataFrame) -> DataFrame:
 def credit_last_clicks(events: DataFrame, within_seconds: int = ATTRIBUTION_SECONDS) -> DataFrame:
     """Each purchase with the page that its user last clicked, if that was recent enough.
 
-    This is an as-of join without pairs: the latest click is carried along each user's instants.
+    This is an as-of join without pairs: the latest click is carried along each user's seconds,
+    a few days at a time.
     """
     timed = events.where(all_present("user_id", "event_ts"))
     is_purchase = is_type("purchase")
-    page = F.min(F.when(is_type("click"), F.col("page_id")))
+    clicked_page = F.when(is_type("click"), F.col("page_id"))
     instants = (
         timed.where(is_purchase | (is_type("click") & all_present("page_id")))
-        .groupBy("user_id", "event_ts", is_purchase.alias("is_purchase"))
-        .agg(page.alias("page_id"))
-        .withColumn("click", F.when(~F.col("is_purchase"), F.struct("event_ts", "page_id")))
-    )
-    running = with_running_maxima(
-        split_by_time(instants), ["user_id"], ["event_ts", "is_purchase"], last_click="click"
+        .groupBy("user_id", "event_ts")
+        .agg(F.min(clicked_page).alias("page_id"), F.max(is_purchase).alias("has_purchase"))
     )
+    click = F.when(all_present("page_id"), F.struct("event_ts", "page_id"))
+    in_order = Window.partitionBy("user_id", PIECE).orderBy("event_ts")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     click_ts = F.col("last_click.event_ts")
-    credits = running.where(
-        F.col("is_purchase") & (click_ts >= plus_seconds("event_ts", -within_seconds))
-    ).select("user_id", "event_ts", "last_click")
+    credited = (
+        split_with_lookback(instants, _PIECE_SECONDS, within_seconds)
+        .withColumn("last_click", F.last(click, ignorenulls=True).over(so_far))
+        .where(F.col("has_purchase") & ~F.col("is_lent"))
+        .where(click_ts >= plus_seconds("event_ts", -within_seconds))
+        .select("user_id", "event_ts", "last_click")
+    )
     return (
         timed.where(is_purchase)
-        .join(credits, ["user_id", "event_ts"], "left")
+        .join(credited, ["user_id", "event_ts"], "left")
         .select(
             "user_id",
             F.col("event_ts").alias("purchase_ts"),

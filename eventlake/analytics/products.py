@@ -7,6 +7,7 @@ from eventlake.functions.columns import all_present, is_type
 from eventlake.operators.baskets import shared_pairs
 from eventlake.operators.split_groups import split_by_rank, with_running_sums
 from eventlake.sources.datasets import read_table
+from eventlake.workspace import new_folder, stored
 
 
 def product_purchases(events: DataFrame) -> DataFrame:
@@ -20,9 +21,9 @@ def rank_products(events: DataFrame) -> DataFrame:
     The ranking covers all products, but no task sorts them all: they are numbered within pieces
     of equal purchases and neighbouring ids, and only the pieces are put in one order.
     """
-    purchases = product_purchases(events)
     products = (
-        purchases.groupBy("product_id", "user_id")
+        product_purchases(events)
+        .groupBy("product_id", "user_id")
         .agg(
             F.count("*").alias("purchases"),
             (F.min("event_date") < F.max("event_date")).alias("came_back"),
@@ -34,6 +35,7 @@ def rank_products(events: DataFrame) -> DataFrame:
             F.count_if(all_present("user_id") & F.col("came_back")).alias("repeat_buyers"),
         )
     )
+    products = stored(products, new_folder(events.sparkSession, "products"))
     ranked = with_running_sums(
         split_by_rank(products, "purchases", "product_id").withColumn("one", F.lit(1)),
         keys=[],
@@ -41,7 +43,7 @@ def rank_products(events: DataFrame) -> DataFrame:
         rank_no="one",
         purchases_so_far="purchases",
     )
-    running_share = F.col("purchases_so_far") / purchases.select(F.count("*")).scalar()
+    running_share = F.col("purchases_so_far") / products.select(F.sum("purchases")).scalar()
     return ranked.select(*products.columns, "rank_no", running_share.alias("running_share"))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlake.functions.clock import seconds_between, utc_date
+from eventlake.functions.clock import WEEK, seconds_between, utc_date
 from eventlake.functions.columns import all_present, is_type
 from eventlake.operators.journeys import SESSION_ROWS_SQL, session_rows
 from eventlake.operators.split_groups import split_by_time, with_neighbours
@@ -75,7 +75,8 @@ def pair_logins(events: DataFrame) -> DataFrame:
         .distinct()
     )
     entry = ["event_ts", "is_logout"]
-    linked = with_neighbours(split_by_time(entries), ["user_id"], entry, F.struct(*entry))
+    weeks = split_by_time(entries, piece_seconds=WEEK)
+    linked = with_neighbours(weeks, ["user_id"], entry, F.struct(*entry))
 
     is_logout, is_closed = F.col("is_logout"), F.col("next.is_logout")
     logout_ts = F.when(is_logout, F.col("event_ts")).when(is_closed, F.col("next.event_ts"))

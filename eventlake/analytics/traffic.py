@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlake.functions.clock import day_start, hour_of_day, hour_start, utc_date, week_start
-from eventlake.functions.columns import all_present, or_zero
-from eventlake.operators.metrics import DAILY_METRICS_SQL, daily_metrics, with_total_copies
-from eventlake.sources.calendar import ONE_DAY, hour_rows, midnight
+from eventlake.functions.columns import all_present, is_type, or_zero, sum_if
+from eventlake.operators.metrics import DAILY_METRICS_SQL, daily_metrics
+from eventlake.schemas import DAILY_TOTAL, EVENT_TYPES
+from eventlake.sources.calendar import ONE_DAY, hour_rows, is_during, midnight
 from eventlake.sources.datasets import read_table
 
 BASELINE_DAYS = 7
@@ -17,60 +18,103 @@ ANOMALY_FACTOR = 3
 
 def summarise_days(events: DataFrame) -> DataFrame:
     """Events, exact users and exact sessions of each day, and of the rows without a date."""
-    return _count_members(_per_member(events, ["event_date"]), ["event_date"]).toDF(
-        "event_date", "total_events", "total_unique_users", "total_sessions"
+    return (
+        _one_member_per_row(events)
+        .groupBy("event_date", "user_id", "session_id")
+        .agg(F.count_if("is_user").alias("events"))
+        .groupBy("event_date")
+        .agg(
+            F.sum("events").alias("total_events"),
+            F.count("user_id").alias("total_unique_users"),
+            F.count("session_id").alias("total_sessions"),
+        )
     )
 
 
 def roll_up_periods(events: DataFrame) -> DataFrame:
     """Events, exact users and exact sessions by hour, week and month, per type and in total.
 
-    The events are shuffled once, by hour. Only what is left of them is copied to the six groups
-    in which it counts.
+    A rollup would shuffle each user and session once per type and again for the total. Here the
+    usual types are columns of the total's row until the very end, so one row serves them all.
     """
-    timed = events.where(all_present("event_ts"))
-    hourly = timed.groupBy(
-        hour_start("event_ts").alias("hour"), "event_type", "user_id", "session_id"
-    ).agg(F.count("*").alias("events"))
-    day = utc_date("hour")
-    starts = {
-        "hour": F.col("hour"),
-        "week": day_start(week_start(day)),
-        "month": day_start(F.trunc(day, "month")),
-    }
-    periods = F.array(
-        *(
-            F.struct(F.lit(grain).alias("grain"), start.alias("period_start"))
-            for grain, start in starts.items()
+    counts = ["events", *EVENT_TYPES]
+    group = ["grain", "period_start", "is_total", "event_type"]
+    per_member = (
+        _one_member_per_row(_in_each_period(_count_session_hours(events)))
+        .groupBy(*group, "is_user", "user_id", "session_id")
+        .agg(*(F.sum(name).alias(name) for name in counts))
+    )
+
+    def figures(count: str, is_total: Column, event_type: Column) -> Column:
+        has_events = F.col(count) > 0
+        return F.struct(
+            is_total.alias("is_total"),
+            event_type.alias("event_type"),
+            sum_if(F.col("is_user"), count).alias("event_count"),
+            F.count_if(has_events & all_present("user_id")).alias("unique_users"),
+            F.count_if(has_events & all_present("session_id")).alias("unique_sessions"),
         )
+
+    own_figures = figures("events", F.col("is_total"), F.col("event_type"))
+    type_figures = (figures(name, F.lit(False), F.lit(name)) for name in EVENT_TYPES)
+    return (
+        per_member.groupBy(*group)
+        .agg(F.array(own_figures, *type_figures).alias("figures"))
+        .select("grain", "period_start", F.inline("figures"))
+        .where(F.col("event_count") > 0)
     )
-    keys = ["grain", "period_start", "is_total", "event_type"]
-    copies = with_total_copies(hourly.select("*", F.inline(periods)))
-    return _count_members(_per_member(copies, keys, F.col("events")), keys)
 
 
-def _per_member(rows: DataFrame, keys: list[str], weight: Column | int = 1) -> DataFrame:
-    """One row per group and user, holding the user's ``events``, and one per group and session.
+def _count_session_hours(events: DataFrame) -> DataFrame:
+    """Each user's and session's ``events`` per hour, with a count column for each usual type.
 
-    That is two copies of each row, where Spark's plan for two distinct counts and a sum makes three.
+    Every event counts in a total row. One of any other type also counts in a row of that type.
     """
-    is_user = F.col("is_user")
+    copies = F.when(is_type(*EVENT_TYPES), F.lit([True])).otherwise(F.lit([True, False]))
+    label = F.when(F.col("is_total"), DAILY_TOTAL).otherwise(F.col("event_type"))
     return (
-        rows.withColumn("is_user", F.explode(F.lit([True, False])))
+        events.where(all_present("event_ts"))
+        .withColumn("is_total", F.explode(copies))
         .groupBy(
-            *keys,
-            F.when(is_user, F.col("user_id")).alias("user_id"),
-            F.when(~is_user, F.col("session_id")).alias("session_id"),
+            hour_start("event_ts").alias("hour"),
+            "is_total",
+            label.alias("event_type"),
+            "user_id",
+            "session_id",
+        )
+        .agg(
+            F.count("*").alias("events"),
+            *(F.count_if(is_type(name)).alias(name) for name in EVENT_TYPES),
         )
-        .agg(F.sum(F.when(is_user, weight).otherwise(0)).alias("events"))
     )
 
 
-def _count_members(members: DataFrame, keys: list[str]) -> DataFrame:
-    return members.groupBy(*keys).agg(
-        F.sum("events").alias("event_count"),
-        F.count("user_id").alias("unique_users"),
-        F.count("session_id").alias("unique_sessions"),
+def _in_each_period(hours: DataFrame) -> DataFrame:
+    day = utc_date("hour")
+    starts = {
+        "hour": F.col("hour"),
+        "week": day_start(week_start(day)),
+        "month": day_start(F.trunc(day, "month")),
+    }
+    periods = (
+        F.struct(F.lit(grain).alias("grain"), start.alias("period_start"))
+        for grain, start in starts.items()
+    )
+    return hours.select("*", F.inline(F.array(*periods)))
+
+
+def _one_member_per_row(rows: DataFrame) -> DataFrame:
+    """Two copies of each row: one that keeps only the user (``is_user``), one only the session.
+
+    Grouping by both ids then finds the distinct users and the distinct sessions at once. Spark's
+    own plan for two distinct counts and a sum makes three copies.
+    """
+    is_user = F.col("is_user")
+    return rows.withColumn("is_user", F.explode(F.lit([True, False]))).withColumns(
+        {
+            "user_id": F.when(is_user, F.col("user_id")),
+            "session_id": F.when(~is_user, F.col("session_id")),
+        }
     )
 
 
@@ -114,10 +158,9 @@ def flag_unusual_hours(events: DataFrame, first_day: date, last_day: date) -> Da
     distort the week after it. Hours come from a calendar, so that an outage has a row too.
     """
     history_start = first_day - BASELINE_DAYS * ONE_DAY
-    instant = F.col("event_ts")
     counts = (
-        events.where((instant >= midnight(history_start)) & (instant < midnight(last_day + ONE_DAY)))
-        .groupBy(hour_start(instant).alias("hour_start"))
+        events.where(is_during("event_ts", history_start, last_day))
+        .groupBy(hour_start("event_ts").alias("hour_start"))
         .agg(F.count("*").alias("event_count"))
     )
     same_hour = Window.partitionBy(hour_of_day("hour_start")).orderBy("hour_start")

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlake.functions.clock import MINUTE, plus_seconds, slot_of, utc_date
+from eventlake.functions.clock import DAY, MINUTE
 from eventlake.functions.columns import all_present, is_type, or_zero
 from eventlake.operators.graphs import connected_components
 from eventlake.operators.split_groups import (
     PIECE,
-    PIECE_SECONDS,
     split_by_hash,
+    split_with_lookback,
     with_group_aggregates,
 )
 from eventlake.schemas import PAGE_EVENT_TYPES
@@ -77,36 +77,38 @@ def profile_users(events: DataFrame) -> DataFrame:
 def find_bursts(events: DataFrame, min_events: int = BURST_EVENTS) -> DataFrame:
     """The users who sent ``min_events`` within some minute, with their peak and their traffic.
 
-    The minute slides freely, yet no task sees more than half an hour of a user: the last minute
-    of each half hour is lent to the next, which then has all that its own windows need.
+    The minute slides freely, yet no task sees more than a day of a user's seconds: the last minute
+    of each day is lent to the next, which then has all that its own windows need.
     """
     used = events.where(all_present("user_id", "event_ts"))
-    own_piece = slot_of("event_ts", PIECE_SECONDS)
-    borrowing_piece = slot_of(plus_seconds("event_ts", BURST_SECONDS), PIECE_SECONDS)
+    instants = used.groupBy("user_id", "event_ts").count()
     last_minute = (
         Window.partitionBy("user_id", PIECE)
         .orderBy(F.unix_micros("event_ts"))
         .rangeBetween(1 - BURST_SECONDS * 1_000_000, Window.currentRow)
     )
-    bursts = (
-        used.groupBy("user_id", "event_ts")
-        .count()
-        .withColumn(PIECE, F.explode(F.sequence(own_piece, borrowing_piece)))
+    in_minute = F.col("in_minute")
+    burst = F.when(in_minute >= min_events, F.struct((-in_minute).alias("rank"), "event_ts"))
+    users = (
+        split_with_lookback(instants, DAY, BURST_SECONDS)
         .withColumn("in_minute", F.sum("count").over(last_minute))
-        .where(F.col("in_minute") >= min_events)
-        .groupBy("user_id", utc_date("event_ts"))
-        .agg(F.min(F.struct((-F.col("in_minute")).alias("rank"), "event_ts")).alias("peak"))
+        .where(~F.col("is_lent"))
+        .groupBy("user_id", PIECE)
+        .agg(F.min(burst).alias("peak"), F.sum("count").alias("events"))
         .groupBy("user_id")
-        .agg(F.min("peak").alias("peak"), F.count("*").alias("burst_days"))
+        .agg(
+            F.min("peak").alias("peak"),
+            F.count("peak").alias("burst_days"),
+            F.sum("events").alias("event_count"),
+        )
     )
-    # A lent row sees only part of its minute, so it never outdoes its original and can stay.
-    return bursts.join(used.groupBy("user_id").count(), "user_id").select(
+    return users.where(F.col("burst_days") > 0).select(
         "user_id",
         (-F.col("peak.rank")).alias("peak_events"),
         F.col("peak.event_ts").alias("peak_ts"),
         "burst_days",
-        F.col("count").alias("event_count"),
-        (F.col("count") / used.select(F.count("*")).scalar()).alias("traffic_share"),
+        "event_count",
+        (F.col("event_count") / used.select(F.count("*")).scalar()).alias("traffic_share"),
     )
 
 

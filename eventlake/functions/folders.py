@@ -4,8 +4,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The lake's usual layout: where the two tables lie, and how a day's folder is spelt in each.
-RAW_ROOT = "/data/raw/user_events"
-METRICS_ROOT = "/data/processed/daily_metrics"
+LAKE_ROOT = "/data"
+RAW_TABLE = "raw/user_events"
+METRICS_TABLE = "processed/daily_metrics"
+RAW_ROOT = f"{LAKE_ROOT}/{RAW_TABLE}"
+METRICS_ROOT = f"{LAKE_ROOT}/{METRICS_TABLE}"
 RAW_FOLDER = "year=%d/month=%d/day=%d"
 METRICS_FOLDER = "process_date=%s"
 
@@ -15,6 +18,11 @@ def day_parts(day: Column | str) -> dict[str, Column]:
     return {"year": F.year(day), "month": F.month(day), "day": F.dayofmonth(day)}
 
 
+def folder_date() -> Column:
+    """A raw row's day, from its folder columns. Counting by it reads only the files' footers."""
+    return F.make_date("year", "month", "day")
+
+
 def raw_folder(day: Column) -> Column:
     """A day's folder in the raw table, unpadded: ``year=2025/month=1/day=9``."""
     return F.when(day.isNotNull(), F.format_string(RAW_FOLDER, *day_parts(day).values()))

@@ -12,6 +12,21 @@ STRING_TAG = "s"
 # A string in double or single quotes. Possessive matching keeps long strings off the stack.
 _STRING_TOKEN = r"""(")((?:[^"\\]++|\\.)*+"?)|(')((?:[^'\\]++|\\.)*+'?)"""
 
+# One member whose value is a string without escapes, a number or a keyword. Each match begins
+# where the last one ended, so matching stops for good at the first member of any other form.
+_PLAIN_MEMBER = (
+    r'\G([{,] *+"[^"\\]*+" *+: *+)'
+    r'(?:(")[^"\\\p{Cntrl}]*+"|(-?[1-9])[0-9]{0,17}+|(0|null|true|false))'
+)
+
+
+def blank_values(json_text: Column) -> Column:
+    """Cut an object's plain strings to nothing and its numbers to one digit.
+
+    Names, types and faults all stay, so texts that differ only in their values become equal.
+    """
+    return F.regexp_replace(json_text, _PLAIN_MEMBER, "$1$2$2$3$4")
+
 
 def tag_strings(json_text: Column) -> Column:
     """Start every string of ``json_text``, member names included, with ``STRING_TAG``."""

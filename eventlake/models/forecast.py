@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from eventlake.functions.clock import hour_of_day, hour_start, utc_date
 from eventlake.functions.columns import is_type, or_zero
 from eventlake.schemas import EVENT_TYPES
-from eventlake.sources.calendar import ONE_DAY, hour_rows, midnight
+from eventlake.sources.calendar import ONE_DAY, hour_rows, is_during
 from eventlake.sources.datasets import read_table
 from eventlake.workspace import new_folder, stored
 
@@ -55,11 +55,9 @@ def forecast_week(events: DataFrame, first_day: date, history_weeks: int = HISTO
 
 def _count_hours(events: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """The ``actual`` count of every hour and type of the days, with its place in the calendar."""
-    instant = F.col("event_ts")
-    in_span = (instant >= midnight(first_day)) & (instant < midnight(last_day + ONE_DAY))
     counts = (
-        events.where(in_span & is_type(*EVENT_TYPES))
-        .groupBy(hour_start(instant).alias("hour_start"), "event_type")
+        events.where(is_during("event_ts", first_day, last_day) & is_type(*EVENT_TYPES))
+        .groupBy(hour_start("event_ts").alias("hour_start"), "event_type")
         .agg(F.count("*").alias("actual"))
     )
     day = utc_date("hour_start")

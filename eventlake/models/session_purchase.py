@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.functions.clock import MINUTE, plus_seconds
+from eventlake.functions.clock import MINUTE, WEEK, plus_seconds
 from eventlake.functions.columns import is_type
 from eventlake.models.classifier import Classifier
 from eventlake.operators.journeys import session_rows
@@ -50,7 +50,7 @@ def describe_sessions(events: DataFrame) -> DataFrame:
         F.count("*").alias("events"), F.count_if(is_type("purchase")).alias("purchases")
     )
     running = with_running_sums(
-        split_by_time(instants),
+        split_by_time(instants, piece_seconds=WEEK),
         keys=["user_id"],
         order=["event_ts"],
         events_so_far="events",

@@ -13,7 +13,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlake.functions.clock import MINUTE, slot_of
+from eventlake.functions.clock import MINUTE, plus_seconds, slot_of
 from eventlake.functions.columns import hash_bucket
 
 PIECE = "piece"
@@ -27,14 +27,32 @@ HASH_PIECES = 1024
 Mergeable = Callable[[Column | str], Column]
 
 
-def split_by_time(rows: DataFrame, instant: str = "event_ts") -> DataFrame:
-    """Cut groups into half hours. However busy a group is, it has at most 48 pieces a day."""
-    return rows.withColumn(PIECE, slot_of(instant, PIECE_SECONDS))
+def split_by_time(
+    rows: DataFrame, instant: str = "event_ts", piece_seconds: int = PIECE_SECONDS
+) -> DataFrame:
+    """Cut groups into spans of time, by default half hours.
+
+    Rows that were first reduced to one per second can take much longer spans, which leaves fewer
+    pieces to settle.
+    """
+    return _with_piece(rows, slot_of(instant, piece_seconds))
+
+
+def split_with_lookback(rows: DataFrame, piece_seconds: int, lookback_seconds: int) -> DataFrame:
+    """Cut groups into spans of ``event_ts`` that overlap, for windows of a limited reach.
+
+    The rows of a span's last ``lookback_seconds`` are copied into the next one and marked
+    ``is_lent``. Every row then finds all that it looks back on in its own piece.
+    """
+    own_piece = slot_of("event_ts", piece_seconds)
+    last_piece = slot_of(plus_seconds("event_ts", lookback_seconds), piece_seconds)
+    copies = rows.withColumn(PIECE, F.explode(F.sequence(own_piece, last_piece)))
+    return copies.withColumn("is_lent", F.col(PIECE) != own_piece)
 
 
 def split_by_number(rows: DataFrame, number: str) -> DataFrame:
     """Cut groups into ranges of 16,384 consecutive values of an integer column."""
-    return rows.withColumn(PIECE, F.shiftright(number, PIECE_BITS))
+    return _with_piece(rows, F.shiftright(number, PIECE_BITS))
 
 
 def split_by_rank(rows: DataFrame, score: str, identifier: str) -> DataFrame:
@@ -47,7 +65,7 @@ def split_by_rank(rows: DataFrame, score: str, identifier: str) -> DataFrame:
 
 def split_by_hash(rows: DataFrame, member: str) -> DataFrame:
     """Cut groups into at most 1,024 pieces of like size, for work in which order plays no part."""
-    return rows.withColumn(PIECE, hash_bucket(HASH_PIECES, member))
+    return _with_piece(rows, hash_bucket(HASH_PIECES, member))
 
 
 def with_neighbours(
@@ -112,6 +130,12 @@ def with_group_aggregates(
     return rows.join(per_group, [*keys, PIECE])
 
 
+def _with_piece(rows: DataFrame, number: Column) -> DataFrame:
+    # Were the column nullable, Spark would add a null check to one side of the joins here. The
+    # sides would then differ, and each would scan and shuffle the input on its own.
+    return rows.withColumn(PIECE, F.coalesce(number, F.lit(0)))
+
+
 def _with_running(
     rows: DataFrame,
     keys: Sequence[str],
@@ -122,7 +146,9 @@ def _with_running(
 ) -> DataFrame:
     in_piece = Window.partitionBy(*keys, PIECE).orderBy(*order)
     so_far = in_piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = rows.withColumns({name: merge(source).over(so_far) for name, source in columns.items()})
+    running = rows.withColumns(
+        {name: merge(source).over(so_far) for name, source in columns.items()}
+    )
 
     # A piece's last row sums the piece up. Taking it from the window, and not from an aggregate
     # of its own, lets both sides of the join share one scan and one shuffle.

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.functions.columns import hash_bucket
+from eventlake.functions.folders import folder_date
 from eventlake.plans.validation import ValidationError
 from eventlake.sources.tables import RawTable, TableError
 
@@ -51,7 +52,7 @@ def compact(
     file_no = F.col("first_file") + hash_bucket(F.col("planned_files"), "place")
     arranged = (
         rows.withColumn("place", place)
-        .join(plan_rows, F.make_date(*source.folders).eqNullSafe(F.col("planned_date")))
+        .join(plan_rows, folder_date().eqNullSafe(F.col("planned_date")))
         .repartitionById(file_count, file_no)
     )
     target.replace_days(arranged, gather=False)
@@ -59,7 +60,7 @@ def compact(
 
 
 def describe_compaction(source: RawTable, target: RawTable) -> DataFrame:
-    """For each day of the compacted table: its rows, their time span, and files before and after."""
+    """For each compacted day: its rows, their time span, and its files before and after."""
     data_columns = [name for name in target.schema.names if name not in target.folders]
     report = (
         target.read()
@@ -99,9 +100,9 @@ def _plan_files(files: DataFrame, target_file_bytes: int) -> list[dict]:
 
 
 def _require_same_row_counts(source: DataFrame, copy: DataFrame) -> None:
-    expected, found = (rows.groupBy("event_date").count() for rows in (source, copy))
+    expected, found = (rows.groupBy(folder_date().alias("day")).count() for rows in (source, copy))
     wrong = expected.exceptAll(found).first()
     if wrong is not None:
         raise ValidationError(
-            f"The compacted day {wrong.event_date} should have {wrong['count']} rows, but doesn't."
+            f"The compacted day {wrong.day} should have {wrong['count']} rows, but doesn't."
         )

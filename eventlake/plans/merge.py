@@ -7,10 +7,11 @@ events that are already there.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlake.functions.folders import folder_date
 from eventlake.functions.time_text import format_event_time
 from eventlake.operators.codec import DECODED_MESSAGES_SQL, decode_messages, to_raw_rows
 from eventlake.schemas import EVENT_IDENTITY
-from eventlake.sources.datasets import read_table
+from eventlake.sources.datasets import read_messages, read_table
 from eventlake.sources.tables import RawTable
 from eventlake.workspace import new_folder, scratch_folder, stored
 
@@ -57,7 +58,7 @@ def merge_messages(messages: DataFrame, lake: RawTable, undated: RawTable) -> Da
 
 def _merge_report(before: DataFrame, incoming: DataFrame, after: DataFrame) -> DataFrame:
     def labelled(rows: DataFrame, side: str) -> DataFrame:
-        return rows.select("event_date", F.lit(side).alias("side"))
+        return rows.select(folder_date().alias("event_date"), F.lit(side).alias("side"))
 
     def rows_of(side: str) -> Column:
         return F.count_if(F.col("side") == side)
@@ -81,7 +82,7 @@ def merge_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "lake")
     lake = RawTable(spark, f"{folder}/raw")
     lake.append(read_table(spark, data_dir, "raw_events"))
-    messages = read_table(spark, data_dir, "topic_messages")
+    messages = read_messages(spark, data_dir)
     return merge_messages(messages, lake, RawTable(spark, f"{folder}/undated"))
 
 

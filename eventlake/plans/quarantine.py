@@ -11,7 +11,7 @@ from eventlake.functions.clock import utc_date
 from eventlake.functions.columns import utf8_text
 from eventlake.operators.codec import DECODED_MESSAGES_SQL, decode_messages
 from eventlake.schemas import MESSAGES
-from eventlake.sources.datasets import read_table
+from eventlake.sources.datasets import read_messages
 from eventlake.sources.storage import StoragePath
 from eventlake.sources.tables import gathered
 from eventlake.workspace import new_folder
@@ -33,21 +33,21 @@ def faulty_messages(messages: DataFrame) -> DataFrame:
 def quarantine(messages: DataFrame, path: str) -> DataFrame:
     """Add the faulty messages to the table at ``path``, in ``sent_date`` folders, and return it.
 
-    A message whose position is in the table already is not added again.
+    A message that is in the table already is not added again. Whole rows are compared, because
+    messages that no broker has numbered have no offset to be known by.
     """
     spark = messages.sparkSession
     faulty = faulty_messages(messages).withColumn("sent_date", utc_date("sent_at"))
     reader = spark.read.schema(faulty.schema)
     if StoragePath(spark, path).folder_values("sent_date"):
-        faulty = faulty.join(reader.parquet(path), ["partition_no", "offset_no"], "left_anti")
+        faulty = faulty.exceptAll(reader.parquet(path))
     gathered(faulty, ["sent_date"]).write.parquet(path, mode="append", partitionBy="sent_date")
     return reader.parquet(path)
 
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the topic's faulty messages and return them, with values in hexadecimal."""
-    messages = read_table(spark, data_dir, "topic_messages")
-    return quarantine(messages, new_folder(spark, "quarantine")).select(
+    return quarantine(read_messages(spark, data_dir), new_folder(spark, "quarantine")).select(
         "partition_no",
         "offset_no",
         utf8_text("key").alias("key"),

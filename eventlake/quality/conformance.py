@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.functions.columns import is_type
-from eventlake.functions.json_text import json_kind, tag_strings, untag
+from eventlake.functions.json_text import blank_values, json_kind, tag_strings, untag
 from eventlake.operators.codec import MESSAGE_MEMBERS_SQL
 from eventlake.schemas import (
     EVENT_TYPES,
@@ -14,7 +14,7 @@ from eventlake.schemas import (
     PRODUCT_EVENT_TYPES,
     SESSION_PREFIX,
 )
-from eventlake.sources.datasets import read_table
+from eventlake.sources.datasets import read_messages, read_table
 
 
 def rule_violations() -> dict[str, Column]:
@@ -47,31 +47,28 @@ def count_violations(events: DataFrame) -> DataFrame:
 def count_members(messages: DataFrame) -> DataFrame:
     """For each top-level member name and JSON type: how often it was sent, since and until when.
 
-    Messages are first counted by their shape, of which there are few, and only shapes are taken
-    apart into members.
+    Messages are first counted by their text without its values. That leaves few shapes, and only
+    those are parsed and taken apart into members.
     """
-    members = F.from_json(tag_strings(F.col("value").cast("string")), "map<string, string>")
-    shapes = (
-        messages.select(members.alias("members"), "sent_at")
-        .groupBy(
-            F.map_keys("members").alias("names"),
-            F.transform(F.map_values("members"), json_kind).alias("kinds"),
-        )
-        .agg(
-            F.count("*").alias("messages"),
-            F.min("sent_at").alias("first_sent_at"),
-            F.max("sent_at").alias("last_sent_at"),
-        )
+    shapes = messages.groupBy(blank_values(F.col("value").cast("string")).alias("shape")).agg(
+        F.count("*").alias("messages"),
+        F.min("sent_at").alias("first_sent_at"),
+        F.max("sent_at").alias("last_sent_at"),
+    )
+    parsed = shapes.withColumn(
+        "members", F.from_json(tag_strings(F.col("shape")), "map<string, string>")
     )
     # The parsed map keeps every copy of a repeated member; only the last one counts.
-    later_names = F.slice("names", F.col("place") + 2, F.size("names"))
+    later_names = F.slice(F.map_keys("members"), F.col("place") + 2, F.size("members"))
+    is_repeated = F.array_contains(later_names, F.col("name"))
     integers = [member.name for member in PAYLOAD if member.dataType == INT]
     expected_kind = F.when(F.col("field_name").isin(integers), "number").otherwise("string")
     return (
-        shapes.select("*", F.posexplode_outer("names").alias("place", "name"))
-        .where(~F.array_contains(later_names, F.col("name")))
+        parsed.select("*", F.posexplode_outer("members").alias("place", "name", "text"))
+        # From a plain negation Spark would infer a null check, and parse every message for it.
+        .where(is_repeated.eqNullSafe(False))
         .groupBy(
-            untag(F.col("name")).alias("field_name"), F.get("kinds", "place").alias("json_kind")
+            untag(F.col("name")).alias("field_name"), json_kind(F.col("text")).alias("json_kind")
         )
         .agg(
             F.sum("messages").alias("messages"),
@@ -92,7 +89,7 @@ def event_conformance_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the members and JSON types that clients really send, also those that landing drops."""
-    return count_members(read_table(spark, data_dir, "topic_messages"))
+    return count_members(read_messages(spark, data_dir))
 
 
 RULE_VIOLATIONS_SQL = """

@@ -15,7 +15,7 @@ from eventlake.operators.split_groups import (
     with_neighbours,
     with_running_maxima,
 )
-from eventlake.sources.datasets import read_table
+from eventlake.sources.datasets import read_messages, read_table
 
 # The daily job runs at 02:00 UTC on the following day.
 DAILY_RUN_SECONDS = DAY + 2 * HOUR
@@ -138,12 +138,12 @@ def topic_partition_skew(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how late each day's events arrive, and how many miss the daily run."""
-    return profile_delays(read_table(spark, data_dir, "topic_messages"))
+    return profile_delays(read_messages(spark, data_dir))
 
 
 def out_of_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the messages that break the per-user order that keying should give."""
-    return find_out_of_order(read_table(spark, data_dir, "topic_messages"))
+    return find_out_of_order(read_messages(spark, data_dir))
 
 
 OFFSET_GAPS_SQL = """

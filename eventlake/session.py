@@ -6,9 +6,11 @@ from pyspark.sql import SparkSession
 # Applied only where the deployment has not chosen a value of its own.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Spark's default, INT96, has no statistics, so a filter on a time could skip no row group.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a skewed join even when that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streaming state grows with users and events, so it belongs on disk and not on the heap.
+    # Streaming state grows with the users, so it belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import UTC, date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.functions.clock import DAY, HOUR
@@ -21,6 +21,11 @@ def midnight(day: date) -> datetime:
     return datetime.combine(day, time.min, UTC)
 
 
+def is_during(instant: str, first_day: date, last_day: date) -> Column:
+    """True where a time column lies in the UTC days from ``first_day`` to ``last_day``."""
+    return (F.col(instant) >= midnight(first_day)) & (F.col(instant) < midnight(last_day + ONE_DAY))
+
+
 def days_between(first_day: date, last_day: date) -> list[date]:
     """Every day from ``first_day`` to ``last_day``, both included."""
     if last_day < first_day:

@@ -1,9 +1,15 @@
-"""A dataset is a folder with one ``<table>.parquet`` file or folder for each input table."""
+"""A dataset is a folder with one ``<table>.parquet`` file or folder for each input table.
+
+The root of a lake is a dataset too: its raw and metrics tables are found where the jobs write them.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlake import schemas
+from eventlake.functions.folders import METRICS_TABLE, RAW_TABLE
 from eventlake.sources.messages import MessageFolder
+from eventlake.sources.storage import StoragePath
+from eventlake.sources.tables import MetricsTable, RawTable
 
 TABLES = {
     "app_events": schemas.APP_EVENTS,
@@ -15,6 +21,11 @@ TABLES = {
     "run_requests": schemas.RUN_REQUESTS,
 }
 
+_LAKE_TABLES = {
+    "raw_events": (RawTable, RAW_TABLE),
+    "metrics_history": (MetricsTable, METRICS_TABLE),
+}
+
 
 def table_path(data_dir: str, table: str) -> str:
     """Where the dataset in ``data_dir`` keeps ``table``."""
@@ -23,9 +34,18 @@ def table_path(data_dir: str, table: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read one of the dataset's tables with its declared schema."""
+    if table in _LAKE_TABLES:
+        kind, folder = _LAKE_TABLES[table]
+        if StoragePath(spark, data_dir).holds(folder):
+            return kind(spark, f"{data_dir}/{folder}").read()
     return spark.read.schema(TABLES[table]).parquet(table_path(data_dir, table))
 
 
+def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the dataset's ``topic_messages`` in order to decode them."""
+    return MessageFolder(table_path(data_dir, "topic_messages")).read(spark)
+
+
 def stream_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the dataset's ``topic_messages`` as a stream."""
     return MessageFolder(table_path(data_dir, "topic_messages")).stream(spark)

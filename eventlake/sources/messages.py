@@ -1,7 +1,7 @@
 """The two channels that carry messages: a Kafka topic, or a folder of Parquet files.
 
-Both stream rows of ``schemas.MESSAGES`` and both publish rows of binary ``key`` and ``value``,
-so no job needs to know which one it was given.
+Both read and stream rows of ``schemas.MESSAGES``, and both publish rows of binary ``key`` and
+``value``, so no job needs to know which one it was given.
 """
 
 from dataclasses import dataclass
@@ -17,6 +17,12 @@ from eventlake.sources.storage import StoragePath
 TOPIC_NAME = "user_events"
 TOPIC_PARTITIONS = 3
 
+MESSAGES_PER_TASK = 1_000_000
+
+# The usual size of a row group of messages, and the least share of one that is worth a task.
+_ROW_GROUP_BYTES = 8 * 1024 * 1024
+_LEAST_SHARE_BYTES = 256 * 1024
+
 
 @dataclass(frozen=True)
 class Topic:
@@ -25,14 +31,14 @@ class Topic:
     Attributes:
         skip_lost_offsets: go on when offsets have expired, instead of failing the stream.
         max_messages_per_batch: works a backlog off in several micro-batches.
-        min_tasks: splits offset ranges, so that a hot partition is read by many tasks.
+        messages_per_task: splits offset ranges, so that many tasks share a busy partition.
     """
 
     servers: str
     name: str = TOPIC_NAME
     skip_lost_offsets: bool = False
     max_messages_per_batch: int | None = None
-    min_tasks: int | None = None
+    messages_per_task: int = MESSAGES_PER_TASK
 
     def reader_options(self) -> dict[str, str]:
         """The connector's options. A stream without a checkpoint starts at the earliest offset."""
@@ -42,13 +48,16 @@ class Topic:
             "startingOffsets": "earliest",
             "failOnDataLoss": "false" if self.skip_lost_offsets else "true",
             "maxOffsetsPerTrigger": self.max_messages_per_batch,
-            "minPartitions": self.min_tasks,
+            "maxRecordsPerPartition": self.messages_per_task,
         }
         return {name: str(value) for name, value in options.items() if value is not None}
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All messages that the topic still holds."""
+        return messages_from_records(spark.read.load(format="kafka", **self.reader_options()))
+
     def stream(self, spark: SparkSession) -> DataFrame:
-        records = spark.readStream.format("kafka").options(**self.reader_options()).load()
-        return messages_from_records(records)
+        return messages_from_records(spark.readStream.load(format="kafka", **self.reader_options()))
 
     def publish(self, messages: DataFrame) -> None:
         """Send the messages. Kafka picks the partition from the key."""
@@ -75,7 +84,8 @@ class MessageFolder:
     max_files_per_batch: int = 10_000
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(MESSAGES).parquet(self.path, recursiveFileLookup=True)
+        messages = spark.read.schema(MESSAGES).parquet(self.path, recursiveFileLookup=True)
+        return self._dealt_out(messages)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         path = self.path
@@ -83,11 +93,8 @@ class MessageFolder:
             # The file source takes folders and patterns, so name the file by a pattern.
             parent, slash, name = path.rpartition("/")
             path = f"{parent}{slash}{{{name}}}"
-        return (
-            spark.readStream.schema(MESSAGES)
-            .option("maxFilesPerTrigger", self.max_files_per_batch)
-            .parquet(path, recursiveFileLookup=True)
-        )
+        reader = spark.readStream.option("maxFilesPerTrigger", self.max_files_per_batch)
+        return self._dealt_out(reader.schema(MESSAGES).parquet(path, recursiveFileLookup=True))
 
     def publish(self, messages: DataFrame) -> None:
         """Append the messages, each key always to the same ``partition=N`` folder.
@@ -105,3 +112,17 @@ class MessageFolder:
             partition.alias("partition"),
         )
         placed.write.parquet(self.path, mode="append", partitionBy="partition")
+
+    def _dealt_out(self, messages: DataFrame) -> DataFrame:
+        """Share a single file among the cores if it has too few row groups to occupy them.
+
+        Decoding a message costs several times as much as moving it. Shares follow the time of
+        sending, so each touches few days.
+        """
+        file = StoragePath(messages.sparkSession, self.path)
+        size = file.size_bytes() if file.is_file() else 0
+        cores = messages.sparkSession.sparkContext.defaultParallelism
+        shares = min(cores, size // _LEAST_SHARE_BYTES)
+        if shares < 2 or size >= cores * _ROW_GROUP_BYTES:
+            return messages
+        return messages.repartitionByRange(shares, "sent_at", "offset_no")

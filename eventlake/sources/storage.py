@@ -21,6 +21,9 @@ class StoragePath:
     def is_file(self) -> bool:
         return self.file_system.isFile(self.hadoop_path)
 
+    def size_bytes(self) -> int:
+        return self.file_system.getFileStatus(self.hadoop_path).getLen()
+
     def holds(self, relative_path: str) -> bool:
         """Whether ``relative_path`` exists inside this folder."""
         return self.file_system.exists(self._new_path(self.hadoop_path, relative_path))

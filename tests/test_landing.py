@@ -96,9 +96,11 @@ def test_a_topic_is_read_from_the_start_and_fails_on_lost_offsets_unless_told_ot
         "subscribe": "user_events",
         "startingOffsets": "earliest",
         "failOnDataLoss": "true",
+        "maxRecordsPerPartition": "1000000",
     }
-    lenient = Topic("broker.invalid:9092", skip_lost_offsets=True, min_tasks=64).reader_options()
-    assert (lenient["failOnDataLoss"], lenient["minPartitions"]) == ("false", "64")
+    lenient = Topic("broker.invalid:9092", skip_lost_offsets=True, max_messages_per_batch=64)
+    options = lenient.reader_options()
+    assert (options["failOnDataLoss"], options["maxOffsetsPerTrigger"]) == ("false", "64")
 
 
 def test_kafka_records_become_messages(spark):
