@@ -6,19 +6,19 @@ always converges, but can take as many steps as walks are long. Two things short
 * After each query's steps, the last few values are extrapolated to where they are heading (reduced
   rank extrapolation). Its weights come from a 4 x 4 matrix that Spark aggregates.
 * If the values are still moving after a few queries, the graph has long chains or near-endless
-  loops. Their nodes are then substituted away, a constant share at a time, and filled in afterwards.
+  loops. Their nodes are then substituted away, a constant share at a time, and filled in later.
 """
 
 import math
 from dataclasses import dataclass
-from itertools import count
+from itertools import count, pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.operators.graphs import wired
-from eventlake.workspace import new_folder, stored
+from eventlake.workspace import new_folder, scratch_folder, stored
 
 TOLERANCE = 1e-10
 
@@ -38,9 +38,14 @@ def fixed_point(terms: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
             node must be the target of some row, and what flows around any loop must die out.
         tolerance: the estimated relative error at which to stop.
     """
-    folder = new_folder(terms.sparkSession, "fixed-point")
-    terms = stored(_tidied(terms), folder)
-    values = terms.where(_is_own()).select(F.col("target").alias("node"), F.col("base").alias("value"))
+    spark = terms.sparkSession
+    with scratch_folder(spark, "iteration") as folder:
+        values = _solve(stored(_tidied(terms), folder), tolerance, folder)
+        return stored(values, new_folder(spark, "fixed-point"))
+
+
+def _solve(terms: DataFrame, tolerance: float, folder: str) -> DataFrame:
+    values = terms.where(_is_own()).select("target", "base").toDF("node", "value")
     values, is_settled = _iterate(terms, values, QUERIES_BEFORE_SHORTENING, tolerance, folder)
 
     substitutions = []
@@ -91,7 +96,7 @@ class _Movement:
 
     @classmethod
     def of(cls, history: DataFrame) -> "_Movement":
-        changes = [f"({new} - {old})" for new, old in zip(_HISTORY, _HISTORY[1:], strict=False)]
+        changes = [f"({new} - {old})" for new, old in pairwise(_HISTORY)]
         *products, largest = history.selectExpr(
             *(f"zeroifnull(sum({a} * {b}))" for a in changes for b in changes),
             f"zeroifnull(max(abs({changes[0]}) / (abs(value) + {_NEGLIGIBLE_VALUE})))",
@@ -109,7 +114,8 @@ class _Movement:
         """The weights, adding up to 1, under which the changes cancel best, and what remains."""
         scale = 1 / np.sqrt(np.diag(self.products))
         cosines = self.products * np.outer(scale, scale)
-        weights = scale * np.linalg.solve(cosines + _FLOATING_POINT_NOISE * np.eye(len(scale)), scale)
+        steadied = cosines + _FLOATING_POINT_NOISE * np.eye(len(scale))
+        weights = scale * np.linalg.solve(steadied, scale)
         return weights / weights.sum(), 1 / weights.sum()
 
 
@@ -120,7 +126,7 @@ def _iterate(
     receiver, next_value = F.col("target").alias("node"), _next_value()
     remembered = [
         F.sum(F.when(_is_own(), F.col(new))).alias(old)
-        for new, old in zip(_HISTORY, _HISTORY[1:], strict=False)
+        for new, old in pairwise(_HISTORY)
     ]
     least_remainder = math.inf
     with wired(terms) as follow:
@@ -128,7 +134,7 @@ def _iterate(
             for steps_left in reversed(range(STEPS_PER_QUERY)):
                 kept = remembered[: max(0, len(remembered) - steps_left)]
                 values = follow(values).groupBy(receiver).agg(next_value, *kept)
-            history = stored(values, folder)
+            history = stored(values, folder, terms.sparkSession)
             values = history.select("node", "value")
             movement = _Movement.of(history)
             if movement.is_settled(tolerance):
@@ -137,7 +143,7 @@ def _iterate(
             weights, remainder = movement.steadiest_mix()
             if 0 < remainder <= 0.8 * least_remainder:
                 least_remainder = remainder
-                mixed = sum(F.col(name) * float(w) for name, w in zip(_HISTORY, weights, strict=False))
+                mixed = sum(F.col(_HISTORY[n]) * w for n, w in enumerate(weights.tolist()))
                 values = history.select("node", mixed.alias("value"))
     return values, False
 

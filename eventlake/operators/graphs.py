@@ -8,18 +8,18 @@ stays short, and a lost executor costs at most the steps since the last table.
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.functions.columns import hash_bucket
 from eventlake.operators.split_groups import split_by_hash, with_group_aggregates
-from eventlake.workspace import cached, new_folder, stored
+from eventlake.sources.tables import empty_rows
+from eventlake.workspace import cached, new_folder, scratch_folder, stored
 
-EDGES_PER_TASK = 200_000
+EDGES_PER_TASK = 50_000
 
-HOPS_PER_QUERY = 8
+HOPS_PER_QUERY = 12
 HOPS_PER_CONTRACTION = 4
 
 
@@ -32,12 +32,15 @@ def wired(
     The edges are shuffled and sorted once; a step then moves only the nodes' values. A hub, a node
     with more edges than one task should hold, has them spread over all tasks, and its value is
     copied to each. There are fewer hubs than tasks.
+
+    The joined rows belong to a session that is set up for stepping. Store them with the caller's
+    session to get back to it.
     """
     edge_count = edges.count()
     most_tasks = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(1, min(math.ceil(edge_count / edges_per_task), most_tasks))
+    tasks = max(2, min(math.ceil(edge_count / edges_per_task), most_tasks))
     hubs = []
-    if tasks > 1:
+    if edge_count > edges_per_task:
         degrees = edges.groupBy("source").count()
         hubs = [row.source for row in degrees.where(F.col("count") > edge_count / tasks).collect()]
 
@@ -46,6 +49,8 @@ def wired(
     if hubs:
         edges = edges.withColumn("shard", F.when(is_hub, hash_bucket(tasks, "target")).otherwise(0))
 
+    # A union or a join runs in the session of its left side.
+    edges = empty_rows(_stepping_session(edges.sparkSession, tasks), edges.schema).union(edges)
     with cached(edges.repartition(tasks, *keys).sortWithinPartitions(*keys)) as placed:
 
         def follow(nodes: DataFrame) -> DataFrame:
@@ -53,33 +58,50 @@ def wired(
             if hubs:
                 shards = F.sequence(F.lit(0), F.when(is_hub, tasks - 1).otherwise(0))
                 senders = senders.withColumn("shard", F.explode(shards))
-            return senders.join(placed, keys)
+            return placed.join(senders, keys)
 
         yield follow
 
 
+def _stepping_session(spark: SparkSession, tasks: int) -> SparkSession:
+    """A copy of the session in which a step is one shuffle that lines up with the cached edges."""
+    session = spark.newSession()
+    settings = spark.conf.getAll | {
+        "spark.sql.shuffle.partitions": str(tasks),
+        # Either would plan each step anew and move the edges again.
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        # Steps are many and alike: plan them quickly, and let them share one compiled class.
+        "spark.sql.constraintPropagation.enabled": "false",
+        "spark.sql.codegen.useIdInClassName": "false",
+    }
+    for name, value in settings.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session
+
+
 def hop_distances(edges: DataFrame, roots: DataFrame) -> DataFrame:
     """The least number of edges (``depth``) from the ``node`` rows of ``roots`` to each ``node``.
 
     Nodes that can't be reached get no row. The search goes on for as long as it finds new nodes.
     """
-    folder = new_folder(edges.sparkSession, "distances")
+    spark = edges.sparkSession
     source, target, depth = F.col("source"), F.col("target"), F.col("depth")
     # A loop on every node carries its depth from step to step, so a step reads its input once.
     looped = edges.select(F.explode(F.array(source, target)).alias("source"), target)
-    looped = stored(looped.union(roots.select("node", "node")).distinct(), folder)
+    looped = looped.union(roots.select("node", "node")).distinct()
     is_loop = source == target
     nearest = F.min(F.when(is_loop, depth).otherwise(depth + 1)).alias("depth")
+    is_new = (~F.max(is_loop)).alias("is_new")
 
-    reached = stored(roots.select("node", F.lit(0).alias("depth")), folder)
-    with wired(looped) as follow:
-        for searched in count(0, HOPS_PER_QUERY):
-            for frontier in range(searched, searched + HOPS_PER_QUERY):
-                sent = follow(reached).where(is_loop | (depth == frontier))
-                reached = sent.groupBy(target.alias("node")).agg(nearest)
-            reached = stored(reached, folder)
-            if reached.where(depth == searched + HOPS_PER_QUERY).isEmpty():
-                return reached
+    reached = roots.select("node", F.lit(0).alias("depth"), F.lit(True).alias("is_new"))
+    with scratch_folder(spark, "search") as folder, wired(stored(looped, folder)) as follow:
+        while not reached.where("is_new").isEmpty():
+            for _ in range(HOPS_PER_QUERY):
+                sent = follow(reached).where(is_loop | F.col("is_new"))
+                reached = sent.groupBy(target.alias("node")).agg(nearest, is_new)
+            reached = stored(reached, folder, spark)
+        return stored(reached.drop("is_new"), new_folder(spark, "distances"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -90,29 +112,33 @@ def connected_components(edges: DataFrame) -> DataFrame:
     long chain shrinks by a constant factor each time, so the number of contractions is
     logarithmic. The 64-bit hash of a 64-bit number never collides, which makes the result exact.
     """
-    folder = new_folder(edges.sparkSession, "components")
+    spark = edges.sparkSession
+    with scratch_folder(spark, "contraction") as folder:
+        members, *later_labels = _contract(edges, folder)
+        # Follow each node through its labels. A component that was complete early is hashed on
+        # like the others, which keeps its label distinct from theirs.
+        for labels in later_labels:
+            followed = members.join(labels.toDF("label", "next_label"), "label", "left")
+            label = F.coalesce("next_label", F.xxhash64("label"))
+            members = followed.select("node", label.alias("label"))
+        members = stored(members, new_folder(spark, "components"))
+    facts = {"least_node": (F.min, "node"), "size": (F.sum, F.lit(1))}
+    described = with_group_aggregates(split_by_hash(members, "node"), ["label"], **facts)
+    return described.select("node", *facts)
+
+
+def _contract(edges: DataFrame, folder: str) -> Iterator[DataFrame]:
+    """Yield the ``label`` of each ``node`` in each contraction, until no edge is left."""
     graph = stored(_undirected(edges), folder)
-    contractions = []
     while True:
         labels = _least_hash_nearby(graph, folder)
-        contractions.append(labels)
+        yield labels
         for end in ("source", "target"):
             labelled = graph.join(labels.withColumnRenamed("node", end), end)
             graph = labelled.withColumn(end, F.col("label")).drop("label")
         graph = stored(_undirected(graph), folder)
         if graph.isEmpty():
-            break
-
-    # Follow each node through its labels. A component that was complete early is hashed on like
-    # the others, which keeps its label distinct from theirs.
-    members = contractions[0]
-    for labels in contractions[1:]:
-        followed = members.join(labels.toDF("label", "next_label"), "label", "left")
-        label = F.coalesce("next_label", F.xxhash64("label"))
-        members = followed.select("node", label.alias("label"))
-    return with_group_aggregates(
-        split_by_hash(members, "node"), ["label"], least_node=(F.min, "node"), size=(F.sum, F.lit(1))
-    ).select("node", "least_node", "size")
+            return
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -133,4 +159,4 @@ def _least_hash_nearby(graph: DataFrame, folder: str) -> DataFrame:
         for _ in range(HOPS_PER_CONTRACTION):
             by_receiver = follow(labels).groupBy(F.col("target").alias("node"))
             labels = by_receiver.agg(F.min("label").alias("label"))
-        return stored(labels, folder)
+        return stored(labels, folder, graph.sparkSession)

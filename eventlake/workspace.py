@@ -55,15 +55,15 @@ def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
         made.file_system.delete(made.hadoop_path, True)
 
 
-def stored(rows: DataFrame, folder: str) -> DataFrame:
-    """Write ``rows`` to a new table inside ``folder`` and read it back.
+def stored(rows: DataFrame, folder: str, spark: SparkSession | None = None) -> DataFrame:
+    """Write ``rows`` to a new table inside ``folder`` and read it back, in ``spark`` if given.
 
     This cuts the lineage, and it tells Spark the true size of the rows, so that it broadcasts
     them only when they really are small.
     """
     path = f"{folder}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return (spark or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
