@@ -15,7 +15,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.catalog import LIVE_TABLES, REPORTS
-from eventlake.functions.folders import METRICS_ROOT, RAW_ROOT
+from eventlake.functions.folders import LAKE_ROOT, METRICS_ROOT, RAW_ROOT
 from eventlake.plans.chain import run_chain
 from eventlake.plans.compaction import TARGET_FILE_BYTES, compact
 from eventlake.plans.daily import run_days
@@ -29,10 +29,10 @@ from eventlake.plans.validation import ValidationError, validate_days
 from eventlake.schemas import APP_EVENTS
 from eventlake.session import start_session
 from eventlake.sources.calendar import ONE_DAY, days_between, today
-from eventlake.sources.messages import TOPIC_NAME, MessageFolder, Topic
+from eventlake.sources.messages import MESSAGES_PER_TASK, TOPIC_NAME, MessageFolder, Topic
 from eventlake.sources.tables import MetricsTable, RawTable, TableError
 from eventlake.streaming.landing import LANDING_INTERVAL, count_landed, start_landing
-from eventlake.streaming.running import LIVE_INTERVAL, await_all
+from eventlake.streaming.running import LIVE_INTERVAL, await_end
 from eventlake.streaming.user_tables import LiveNewcomers
 
 PREVIEW_ROWS = 20
@@ -104,23 +104,24 @@ def _channel_options(parser: ArgumentParser) -> None:
     channel = parser.add_mutually_exclusive_group(required=True)
     channel.add_argument("--messages", help="a message folder")
     channel.add_argument("--bootstrap-servers", help="the Kafka brokers")
-    parser.add_argument("--topic", default=TOPIC_NAME, help="the Kafka topic (default: %(default)s)")
+    parser.add_argument("--topic", default=TOPIC_NAME, help="the topic (default: %(default)s)")
 
 
-def _stream_options(parser: ArgumentParser) -> None:
+def _source_options(parser: ArgumentParser) -> None:
     _channel_options(parser)
-    parser.add_argument("--drain", action="store_true", help="process what is waiting, then end")
     kafka = parser.add_argument_group("reading from Kafka")
     kafka.add_argument("--skip-lost-offsets", action="store_true", help="go on across lost offsets")
     kafka.add_argument("--max-messages-per-batch", type=int, help="bound each micro-batch")
-    kafka.add_argument("--min-tasks", type=int, help="read the partitions with this many tasks")
+    kafka.add_argument(
+        "--messages-per-task", type=int, default=MESSAGES_PER_TASK, help="split busy partitions"
+    )
 
 
 def _report_options(parser: ArgumentParser) -> None:
     reports = parser.add_subparsers(required=True, metavar="REPORT")
     for report in REPORTS:
         named = reports.add_parser(report.__name__, help=report.__doc__.replace("%", "%%"))
-        named.add_argument("--data", required=True, help="the dataset folder")
+        named.add_argument("--data", default=LAKE_ROOT, help="a dataset, or the root of a lake")
         named.add_argument("--output", help="a new folder for the whole result, as Parquet")
         parameters = list(inspect.signature(report).parameters.values())[2:]
         for parameter in parameters:
@@ -133,16 +134,16 @@ def _report_options(parser: ArgumentParser) -> None:
         named.set_defaults(report=report, parameters=[parameter.name for parameter in parameters])
 
 
-def _message_stream(spark: SparkSession, args: Namespace) -> DataFrame:
+def _source(args: Namespace) -> MessageFolder | Topic:
     if args.messages:
-        return MessageFolder(args.messages).stream(spark)
+        return MessageFolder(args.messages)
     return Topic(
         args.bootstrap_servers,
         args.topic,
         args.skip_lost_offsets,
         args.max_messages_per_batch,
-        args.min_tasks,
-    ).stream(spark)
+        args.messages_per_task,
+    )
 
 
 def _show(rows: DataFrame, *order: str) -> None:
@@ -152,7 +153,7 @@ def _show(rows: DataFrame, *order: str) -> None:
 _RAW = _option("--raw", "the raw table", default=RAW_ROOT)
 _METRICS = _option("--metrics", "the metrics table", default=METRICS_ROOT)
 _TARGET = _option("--target", "the table to write", required=True)
-_MESSAGES = _option("--messages", "a message folder", required=True)
+_DRAIN = _option("--drain", "process what is waiting, then end", action="store_true")
 _DATE = _option("--date", "the day, YYYY-MM-DD (default: yesterday in UTC)", type=_day)
 
 
@@ -166,15 +167,17 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 
 @_command(
     "land",
-    _stream_options,
+    _source_options,
+    _DRAIN,
     _RAW,
     _option("--checkpoint", "the stream's checkpoint folder", required=True),
     _option("--interval", "the time between micro-batches", default=LANDING_INTERVAL),
 )
 def _land(spark: SparkSession, args: Namespace) -> None:
     """Append every message to the raw table, exactly once."""
-    messages, raw = _message_stream(spark, args), RawTable(spark, args.raw)
-    await_all([start_landing(messages, raw, args.checkpoint, None if args.drain else args.interval)])
+    messages, raw = _source(args).stream(spark), RawTable(spark, args.raw)
+    interval = None if args.drain else args.interval
+    await_end(start_landing(messages, raw, args.checkpoint, interval))
 
 
 @_command("landed", _RAW)
@@ -271,11 +274,14 @@ def _deduplicate(spark: SparkSession, args: Namespace) -> None:
 
 
 @_command(
-    "merge", _MESSAGES, _TARGET, _option("--aside", "a table for undated messages", required=True)
+    "merge",
+    _source_options,
+    _TARGET,
+    _option("--aside", "a table for undated messages", required=True),
 )
 def _merge(spark: SparkSession, args: Namespace) -> None:
-    """Insert into a compacted raw table the events of a message folder that it lacks."""
-    messages = MessageFolder(args.messages).read(spark)
+    """Insert into a compacted raw table the events of those messages that it lacks."""
+    messages = _source(args).read(spark)
     report = merge_messages(messages, RawTable(spark, args.target), RawTable(spark, args.aside))
     _show(report.where("incoming > 0"), "event_date")
 
@@ -287,17 +293,18 @@ def _recover(spark: SparkSession, args: Namespace) -> None:
     _show(report.groupBy("time_form").count(), "time_form")
 
 
-@_command("quarantine", _MESSAGES, _TARGET)
+@_command("quarantine", _source_options, _TARGET)
 def _quarantine(spark: SparkSession, args: Namespace) -> None:
     """Keep the original bytes of the messages that can't be fully decoded."""
-    kept = quarantine(MessageFolder(args.messages).read(spark), args.target)
+    kept = quarantine(_source(args).read(spark), args.target)
     _show(kept.groupBy("reason").count(), "reason")
 
 
 @_command(
     "live",
     _option("table", "what to keep current", choices=LIVE_TABLES),
-    _stream_options,
+    _source_options,
+    _DRAIN,
     _option("--target", "the folder for the table and its checkpoint", required=True),
     _option("--raw", "the lake in which newcomers are looked up", default=RAW_ROOT),
     _option("--interval", "the time between micro-batches", default=LIVE_INTERVAL),
@@ -307,7 +314,7 @@ def _live(spark: SparkSession, args: Namespace) -> None:
     kind = LIVE_TABLES[args.table]
     lookups = [RawTable(spark, args.raw).read()] if kind is LiveNewcomers else []
     table = kind(spark, args.target, *lookups)
-    await_all(table.start(_message_stream(spark, args), None if args.drain else args.interval))
+    await_end(table.start(_source(args).stream(spark), None if args.drain else args.interval))
     _show(table.read())
 
 

@@ -1,11 +1,9 @@
-"""Two questions about an arriving message: is it timely, and has its like been seen before?
+"""Which messages are timely: those whose event lies within an hour of their sending.
 
 No live table uses a watermark. A watermark trusts the newest clock in the stream, and a single
 sender that believes it is 2036 would make Spark drop everyone else's messages as late.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,23 +24,6 @@ def timely_events(messages: DataFrame) -> DataFrame:
     return decode_messages(messages).where(is_timely())
 
 
-def sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """In update mode: each key of the micro-batch, its ``times_seen`` and whether it ``is_new``.
-
-    A streaming ``dropDuplicates`` ships every copy of a key to one task. An aggregate collapses
-    the copies before the shuffle, so a retry storm or a hot user costs one row per task.
-    """
-    # In a stream the current time is the micro-batch's own, and a repeated batch keeps it.
-    return (
-        stream.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("times_seen"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-        )
-    )
-
-
 TIMELY_EVENTS_SQL = f"""
 SELECT * FROM ({DECODED_MESSAGES_SQL})
 WHERE event_ts BETWEEN sent_at - INTERVAL 1 HOUR AND sent_at + INTERVAL 1 HOUR

@@ -7,7 +7,6 @@ from pyspark.sql.types import StructType
 
 from eventlake.operators.codec import DECODED_MESSAGES_SQL, decode_messages
 from eventlake.schemas import EVENT_IDENTITY, RAW_EVENTS
-from eventlake.streaming.arrivals import sightings
 from eventlake.streaming.running import LiveTable, stream_dataset
 from eventlake.streaming.sinks import BatchLog
 
@@ -17,18 +16,22 @@ _SCHEMA = StructType([RAW_EVENTS[name] for name in EVENT_IDENTITY])
 class LiveCleanEvents(LiveTable):
     """The first occurrence of every event that has a time, in date folders.
 
-    A copy is recognised however long after the original it comes. The price is one state entry
-    per distinct event, so run this with the RocksDB state store, which keeps state on disk.
+    A copy is recognised however long after the original it comes, which for ``dropDuplicates``
+    would mean keeping every event in state for good. But a copy has the time of its original, so
+    a batch need only look in the table itself, at the hours of its own events.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.table = BatchLog(spark, f"{self.folder}/events", _SCHEMA, dated_by="event_ts")
 
-    def start(self, messages: DataFrame, interval: str | None) -> list[StreamingQuery]:
+    def start(self, messages: DataFrame, interval: str | None) -> StreamingQuery:
         events = decode_messages(messages).where(F.col("event_ts").isNotNull())
-        first_occurrences = sightings(events, EVENT_IDENTITY).where("is_new")
-        return [self._each_batch(first_occurrences, self.table.append, interval)]
+        return self._each_batch(events.select(*EVENT_IDENTITY), self.write_batch, interval)
+
+    def write_batch(self, events: DataFrame, batch_id: int) -> None:
+        """Append the batch's events that the table lacks. Copies collapse before the shuffle."""
+        self.table.append_unseen(events.distinct(), batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read().select(*EVENT_IDENTITY)

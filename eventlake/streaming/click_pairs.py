@@ -70,7 +70,7 @@ class LiveClickPurchasePairs(LiveTable):
     """Every pair of a purchase and an earlier click of its session, whichever arrives first.
 
     A stream-stream join must either trust a watermark or keep every click in its state for good.
-    Here clicks and purchases wait in a Parquet table, of which a batch reads only the time span
+    Here clicks and purchases wait in a Parquet table, of which a batch reads only the hours
     around its own events. A pair is written by the batch that brings its second half.
     """
 
@@ -79,14 +79,14 @@ class LiveClickPurchasePairs(LiveTable):
         self.events = BatchLog(spark, f"{self.folder}/events", _EVENTS, dated_by="event_ts")
         self.pairs = BatchLog(spark, f"{self.folder}/pairs", _PAIRS, dated_by="purchase_ts")
 
-    def start(self, messages: DataFrame, interval: str | None) -> list[StreamingQuery]:
+    def start(self, messages: DataFrame, interval: str | None) -> StreamingQuery:
         events = timely_events(messages).where(all_present(*SESSION) & is_type("click", "purchase"))
-        return [self._each_batch(events.select(_EVENTS.names), self.write_batch, interval)]
+        return self._each_batch(events.select(_EVENTS.names), self.write_batch, interval)
 
     def write_batch(self, events: DataFrame, batch_id: int) -> None:
         """Store the batch's clicks and purchases, then append the pairs that they complete."""
         self.events.append(events, batch_id)
-        nearby = self.events.read_around(batch_id, LEAD_SECONDS)
+        nearby = self.events.read_around(batch_id)
         new = nearby.where(F.col(BATCH_ID) == batch_id)
         pairs = pair_with_clicks(new, nearby)
         if batch_id > 0:

@@ -4,58 +4,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from eventlake.functions.clock import day_start
+from eventlake.functions.columns import all_present
 from eventlake.operators.codec import DECODED_MESSAGES_SQL, decode_messages
 from eventlake.operators.metrics import with_total_copies
-from eventlake.schemas import BOOLEAN, DATE, LONG, STRING, schema_of
-from eventlake.streaming.arrivals import sightings
+from eventlake.schemas import BOOLEAN, DATE, INT, LONG, STRING, TIMESTAMP, schema_of
 from eventlake.streaming.running import LiveTable, stream_dataset
-from eventlake.streaming.sinks import UpsertTable
+from eventlake.streaming.sinks import BatchLog, UpsertTable
+from eventlake.workspace import cached
 
 _FIGURE = ("process_date", "is_total", "event_type")
-_SCHEMA = schema_of(
+_METRICS = schema_of(
     process_date=DATE, is_total=BOOLEAN, event_type=STRING, event_count=LONG, unique_users=LONG
 )
+_COUNTED_USERS = schema_of(
+    process_date=DATE, is_total=BOOLEAN, event_type=STRING, user_id=INT, day_start=TIMESTAMP
+)
 
 
 class LiveDailyMetrics(LiveTable):
     """Exact events and distinct users per day and type. A late event corrects its own day.
 
-    Spark's state remembers which users each figure has counted. A micro-batch therefore costs
-    what it holds, and no day is ever counted again.
+    A second table lists the users that each figure has counted. A batch adds its events and its
+    unlisted users to the figures, so no day is ever counted again and the stream keeps no state.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.table = UpsertTable(spark, f"{self.folder}/metrics", _SCHEMA, _FIGURE)
+        self.table = UpsertTable(spark, f"{self.folder}/metrics", _METRICS, _FIGURE)
+        self.users = BatchLog(spark, f"{self.folder}/users", _COUNTED_USERS, dated_by="day_start")
 
-    def start(self, messages: DataFrame, interval: str | None) -> list[StreamingQuery]:
-        events = decode_messages(messages).where(F.col("event_date").isNotNull())
-        per_figure = with_total_copies(
-            events.select(F.col("event_date").alias("process_date"), "event_type", "user_id")
-        )
-        # Each event is seen under the null user, who counts the figure's events, and its own.
-        users = F.array_distinct(F.array(F.lit(None), "user_id"))
-        seen = sightings(per_figure.withColumn("user_id", F.explode(users)), [*_FIGURE, "user_id"])
-        return [self._each_batch(seen, self.write_batch, interval)]
+    def start(self, messages: DataFrame, interval: str | None) -> StreamingQuery:
+        events = decode_messages(messages).where(all_present("event_date"))
+        needed = events.select(F.col("event_date").alias("process_date"), "event_type", "user_id")
+        return self._each_batch(needed, self.write_batch, interval)
 
-    def write_batch(self, seen: DataFrame, batch_id: int) -> None:
-        """Upsert the figures that the batch changed, adding its new users to those before it."""
-        is_user = F.col("user_id").isNotNull()
-        changes = seen.select(
-            *_FIGURE,
-            F.when(~is_user, F.col("times_seen")).alias("event_count"),
-            (is_user & F.col("is_new")).cast("long").alias("unique_users"),
-        )
-        users_before = self.table.read(as_of=batch_id - 1).drop("event_count")
-        figures = (
-            changes.unionByName(users_before, allowMissingColumns=True)
-            .groupBy(*_FIGURE)
-            .agg(
-                F.max("event_count").alias("event_count"),
-                F.sum("unique_users").alias("unique_users"),
+    def write_batch(self, events: DataFrame, batch_id: int) -> None:
+        """List the batch's new users, then upsert the figures that it changed."""
+        with cached(with_total_copies(events).groupBy(*_FIGURE, "user_id").count()) as per_user:
+            users = per_user.where(all_present("user_id"))
+            self.users.append_unseen(
+                users.withColumn("day_start", day_start("process_date")), batch_id
             )
-        )
-        self.table.upsert(figures.where(F.col("event_count").isNotNull()), batch_id)
+            new_users = self.users.read_batch(batch_id).select(*_FIGURE, F.lit(0), F.lit(1))
+            gains = per_user.select(*_FIGURE, "count", F.lit(0)).union(new_users)
+            self.table.add(gains.toDF(*_METRICS.names), batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -1,7 +1,4 @@
-"""Live tables for dashboards: traffic by type, and the health of ingestion.
-
-Their state is a few rows per hour, whatever the traffic, so it is kept for good.
-"""
+"""Live tables for dashboards: traffic by type, and the health of ingestion."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +8,10 @@ from pyspark.sql.types import StructType
 from eventlake.functions.clock import hour_start, utc_date
 from eventlake.operators.codec import DECODED_MESSAGES_SQL, decode_messages
 from eventlake.schemas import BOOLEAN, INT, LONG, MESSAGES, STRING, TIMESTAMP, schema_of
-from eventlake.streaming.arrivals import TIMELY_EVENTS_SQL, is_timely, timely_events
-from eventlake.streaming.running import LiveTable, checkpointed, stream_dataset
+from eventlake.streaming.arrivals import TIMELY_EVENTS_SQL, is_timely
+from eventlake.streaming.running import LiveTable, stream_dataset
 from eventlake.streaming.sinks import BatchLog, UpsertTable
+from eventlake.workspace import cached
 
 WINDOW_LENGTH = "10 minutes"
 WINDOW_STEP = "5 minutes"
@@ -38,42 +36,51 @@ _HEALTH = schema_of(
 
 
 class LiveTypeCounts(LiveTable):
-    """Timely events per type in sliding windows. All other messages go whole to ``untimely``."""
+    """Timely events per type in sliding windows. All other messages go whole to ``untimely``.
+
+    One stream feeds both tables, so each message is fetched and decoded once.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        keys = ["window_start", "event_type"]
+        keys = ["window_start", "window_end", "event_type"]
         self.table = UpsertTable(spark, f"{self.folder}/counts", _WINDOW_COUNTS, keys)
         self.untimely = BatchLog(spark, f"{self.folder}/untimely", _UNTIMELY, dated_by="sent_at")
 
-    def start(self, messages: DataFrame, interval: str | None) -> list[StreamingQuery]:
-        counts = (
-            timely_events(messages)
-            .groupBy(F.window("event_ts", WINDOW_LENGTH, WINDOW_STEP), "event_type")
-            .count()
-            .select("window.start", "window.end", "event_type", "count")
-            .toDF(*_WINDOW_COUNTS.names)
-        )
-        set_aside = decode_messages(messages).where(~is_timely()).select(_UNTIMELY.names)
-        side_writer = checkpointed(set_aside, f"{self.folder}/untimely_checkpoint", interval)
-        return [
-            self._each_batch(counts, self.table.upsert, interval),
-            side_writer.foreachBatch(self.untimely.append).start(),
-        ]
+    def start(self, messages: DataFrame, interval: str | None) -> StreamingQuery:
+        set_aside = F.when(~is_timely(), F.struct(*_UNTIMELY.names)).alias("set_aside")
+        events = decode_messages(messages).select("event_ts", "event_type", set_aside)
+        return self._each_batch(events, self.write_batch, interval)
+
+    def write_batch(self, events: DataFrame, batch_id: int) -> None:
+        """Append the batch's untimely messages, and add the others to their windows."""
+        is_set_aside = F.col("set_aside").isNotNull()
+        with cached(events):
+            self.untimely.append(events.where(is_set_aside).select("set_aside.*"), batch_id)
+            counts = (
+                events.where(~is_set_aside)
+                .groupBy(F.window("event_ts", WINDOW_LENGTH, WINDOW_STEP), "event_type")
+                .count()
+                .select("window.start", "window.end", "event_type", "count")
+            )
+            self.table.add(counts.toDF(*_WINDOW_COUNTS.names), batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
 
 class LiveIngestHealth(LiveTable):
-    """Volume, undated messages and late events for each partition and hour of sending."""
+    """Volume, undated messages and late events for each partition and hour of sending.
+
+    Its state is one row per partition and hour, whatever the traffic, so it is kept for good.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         keys = ["hour_start", "partition_no"]
         self.table = UpsertTable(spark, f"{self.folder}/health", _HEALTH, keys)
 
-    def start(self, messages: DataFrame, interval: str | None) -> list[StreamingQuery]:
+    def start(self, messages: DataFrame, interval: str | None) -> StreamingQuery:
         health = (
             decode_messages(messages)
             .groupBy(hour_start("sent_at").alias("hour_start"), "partition_no")
@@ -86,7 +93,7 @@ class LiveIngestHealth(LiveTable):
             )
             .withColumn("alert", F.col("undated") * 100 > F.col("messages") * ALERT_PERCENT)
         )
-        return [self._each_batch(health, self.table.upsert, interval)]
+        return self._each_batch(health, self.table.upsert, interval)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -1,7 +1,7 @@
 """Starting streams and waiting for them."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -18,15 +18,12 @@ def checkpointed(rows: DataFrame, checkpoint: str, interval: str | None) -> Data
     return rows.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
 
 
-def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
-    running = list(queries)
+def await_end(query: StreamingQuery) -> None:
+    """Wait until the query ends, and raise its error if it fails. Ctrl-C stops it cleanly."""
     try:
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+        query.awaitTermination()
     finally:
-        for query in running:
-            query.stop()
+        query.stop()
 
 
 class LiveTable(ABC):
@@ -42,7 +39,7 @@ class LiveTable(ABC):
         self.folder = folder.rstrip("/")
 
     @abstractmethod
-    def start(self, messages: DataFrame, interval: str | None) -> list[StreamingQuery]:
+    def start(self, messages: DataFrame, interval: str | None) -> StreamingQuery:
         """Run a micro-batch every ``interval`` until stopped or, given None, drain the input."""
 
     @abstractmethod
@@ -51,7 +48,7 @@ class LiveTable(ABC):
 
     def catch_up(self, messages: DataFrame) -> DataFrame:
         """Process the messages that are waiting, and return the table."""
-        await_all(self.start(messages, interval=None))
+        await_end(self.start(messages, interval=None))
         return self.read()
 
     def _each_batch(

@@ -5,25 +5,34 @@ each batch folders of its own, so a repeat replaces just its first attempt. No b
 an earlier one stored: a crash can't damage it, and a write costs what changed, not what exists.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from eventlake.functions.clock import plus_seconds, utc_date
+from eventlake.functions.clock import DAY, HOUR, slot_of, utc_date
 from eventlake.schemas import BOOLEAN, DATE, LONG
 from eventlake.sources.storage import StoragePath
 from eventlake.sources.tables import empty_rows, gathered, replacing_writer
+from eventlake.workspace import cached
 
 BATCH_ID = "batch_id"
 
 BATCHES_PER_GENERATION = 32
 
+# The column that numbers a row's hour, and the day from which hours are counted.
+_HOUR = "hour_no"
+_FIRST_DAY = date(1970, 1, 1)
+
 
 class BatchLog:
-    """An append-only table in ``event_date=D/batch_id=N`` folders, dated by a time column."""
+    """An append-only table in ``event_date=D/batch_id=N`` folders, dated by a time column.
+
+    It can stand in for a stream's state where that would grow with every event. Each row is stored
+    with the number of its hour, so a batch reads back only the hours that concern it.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, dated_by: str) -> None:
         self.spark = spark
@@ -32,45 +41,64 @@ class BatchLog:
         self.dated_by = dated_by
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        dated = rows.select(*self.schema.names, utc_date(self.dated_by).alias("event_date"))
+        hour, day = slot_of(self.dated_by, HOUR), utc_date(self.dated_by)
+        dated = rows.select(*self.schema.names, hour.alias(_HOUR), day.alias("event_date"))
         placed = gathered(dated, ["event_date"]).withColumn(BATCH_ID, F.lit(batch_id))
         replacing_writer(placed, ["event_date", BATCH_ID]).parquet(self.path)
 
-    def days(self, batch_id: int | None = None) -> list[date]:
-        """The days that have rows, or that have rows of one batch."""
-        root = StoragePath(self.spark, self.path)
-        days = root.folder_values("event_date")
-        if batch_id is not None:
-            days = [day for day in days if root.holds(f"event_date={day}/{BATCH_ID}={batch_id}")]
-        return sorted(map(date.fromisoformat, days))
-
-    def read(self, days: Sequence[date] | None = None) -> DataFrame:
+    def append_unseen(self, distinct_rows: DataFrame, batch_id: int) -> None:
+        """Append those of the rows that no earlier batch has stored."""
+        rows = distinct_rows.select(self.schema.names)
+        if batch_id == 0:
+            self.append(rows, batch_id)
+            return
+        with cached(rows):
+            same_hours = self._read_hours(self._hours_of(rows))
+            earlier = same_hours.where(F.col(BATCH_ID) < batch_id).select(self.schema.names)
+            # Intersecting first lets a small batch filter the stored rows where they lie.
+            self.append(rows.subtract(earlier.intersect(rows)), batch_id)
+
+    def days(self) -> list[date]:
+        """The days that have rows."""
+        found = StoragePath(self.spark, self.path).folder_values("event_date")
+        return sorted(map(date.fromisoformat, found))
+
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The rows of the given days, or all rows, each with its ``batch_id``."""
-        schema = StructType(list(self.schema)).add("event_date", DATE).add(BATCH_ID, LONG)
-        found = [day for day in self.days() if days is None or day in days]
-        if not found:
-            return empty_rows(self.spark, schema).drop("event_date")
-        folders = [f"{self.path}/event_date={day}" for day in found]
-        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
-        return rows.drop("event_date")
+        wanted = [f"event_date={day}" for day in self.days() if days is None or day in days]
+        return self._load(wanted).drop(_HOUR)
 
-    def read_around(self, batch_id: int, seconds: int) -> DataFrame:
-        """A batch's rows and the earlier rows that may lie within ``seconds`` (at most a day).
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows that one batch has stored."""
+        root = StoragePath(self.spark, self.path)
+        folders = (f"event_date={day}/{BATCH_ID}={batch_id}" for day in self.days())
+        return self._load([folder for folder in folders if root.holds(folder)]).drop(_HOUR)
 
-        Other days aren't listed, and Parquet's statistics skip files outside the batch's span.
-        """
+    def read_around(self, batch_id: int) -> DataFrame:
+        """A batch's rows, and the earlier batches' rows of the same and the adjacent hours."""
+        own = self.read_batch(batch_id)
         if batch_id == 0:
-            return self.read().where(F.col(BATCH_ID) == 0)
-        own_days = {day.toordinal() for day in self.days(batch_id)}
-        near_days = {day + shift for day in own_days for shift in (-1, 0, 1)}
-        rows = self.read([day for day in self.days() if day.toordinal() in near_days])
-        micros = F.unix_micros(self.dated_by)
-        span = rows.where(F.col(BATCH_ID) == batch_id).select(F.min(micros), F.max(micros)).first()
-        first, last = (F.timestamp_micros(F.lit(bound).cast("long")) for bound in span)
-        is_near = F.col(self.dated_by).between(
-            plus_seconds(first, -seconds), plus_seconds(last, seconds)
-        )
-        return rows.where(is_near & (F.col(BATCH_ID) <= batch_id))
+            return own
+        near_hours = {hour + shift for hour in self._hours_of(own) for shift in (-1, 0, 1)}
+        return self._read_hours(near_hours).where(F.col(BATCH_ID) <= batch_id)
+
+    def _hours_of(self, rows: DataFrame) -> set[int]:
+        """The distinct hours of the rows. The calendar bounds their number."""
+        return {hour for (hour,) in rows.select(slot_of(self.dated_by, HOUR)).distinct().collect()}
+
+    def _read_hours(self, hours: set[int]) -> DataFrame:
+        """Other days aren't listed, and Parquet's statistics skip the files of other hours."""
+        day_numbers = {hour * HOUR // DAY for hour in hours}
+        days = (day for day in self.days() if (day - _FIRST_DAY).days in day_numbers)
+        rows = self._load([f"event_date={day}" for day in days])
+        return rows.where(F.col(_HOUR).isin(sorted(hours))).drop(_HOUR)
+
+    def _load(self, folders: Sequence[str]) -> DataFrame:
+        schema = StructType(list(self.schema)).add(_HOUR, LONG).add(BATCH_ID, LONG)
+        if not folders:
+            return empty_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(schema.names)
 
 
 class UpsertTable:
@@ -108,6 +136,16 @@ class UpsertTable:
             version = merged.where(~F.col("deleted")).select(version.columns)
         version.write.parquet(f"{self.path}/{self._folder_of(batch_id)}", mode="overwrite")
 
+    def add(self, gains: DataFrame, batch_id: int) -> None:
+        """For a table of counts: add ``gains`` to what the batch before left, key by key."""
+        before = self.read(as_of=batch_id - 1).withColumn("has_gained", F.lit(False))
+        counts = [name for name in self.schema.names if name not in self.keys]
+        both = gains.withColumn("has_gained", F.lit(True)).unionByName(before)
+        sums = both.groupBy(*self.keys).agg(
+            *(F.sum(name).alias(name) for name in counts), F.max("has_gained").alias("changed")
+        )
+        self.upsert(sums.where("changed"), batch_id)
+
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table as batch ``as_of`` left it; by default as the last finished batch did."""
         batch_id = self._last_finished_batch() if as_of is None else as_of

@@ -52,16 +52,16 @@ class LiveTrendingPages(LiveTable):
         self.views = BatchLog(spark, f"{self.folder}/views", _VIEWS, dated_by="hour_start")
         self.table = UpsertTable(spark, f"{self.folder}/ranking", _RANKING, _PLACE)
 
-    def start(self, messages: DataFrame, interval: str | None) -> list[StreamingQuery]:
+    def start(self, messages: DataFrame, interval: str | None) -> StreamingQuery:
         views = timely_events(messages).where(is_type("view") & all_present("page_id"))
         hourly = views.select(hour_start("event_ts").alias("hour_start"), "page_id")
-        return [self._each_batch(hourly, self.write_batch, interval)]
+        return self._each_batch(hourly, self.write_batch, interval)
 
     def write_batch(self, views: DataFrame, batch_id: int) -> None:
         """Store the batch's counts, then rewrite all five places of each hour that they affect."""
         counts = views.groupBy("hour_start", "page_id").agg(F.count("*").alias("views"))
         self.views.append(counts, batch_id)
-        nearby = self.views.read_around(batch_id, HOUR)
+        nearby = self.views.read_around(batch_id)
         places = (
             _in_own_and_next_hour(nearby.where(F.col(BATCH_ID) == batch_id))
             .select("hour_start")

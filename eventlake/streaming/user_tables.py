@@ -44,7 +44,7 @@ class LiveUserState(LiveTable):
         super().__init__(spark, folder)
         self.table = UpsertTable(spark, f"{self.folder}/users", _USER_STATE, ["user_id"])
 
-    def start(self, messages: DataFrame, interval: str | None) -> list[StreamingQuery]:
+    def start(self, messages: DataFrame, interval: str | None) -> StreamingQuery:
         order = ("event_ts", "partition_no", "offset_no")
         switch = F.struct(*order, is_type("login").alias("is_login"))
         states = (
@@ -67,7 +67,7 @@ class LiveUserState(LiveTable):
                 F.col("last_switch.is_login").alias("signed_in"),
             )
         )
-        return [self._each_batch(states, self.table.upsert, interval)]
+        return self._each_batch(states, self.table.upsert, interval)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -86,7 +86,7 @@ class LiveNewcomers(LiveTable):
         self.lake = lake
         self.table = UpsertTable(spark, f"{self.folder}/users", _NEWCOMERS, ["user_id"])
 
-    def start(self, messages: DataFrame, interval: str | None) -> list[StreamingQuery]:
+    def start(self, messages: DataFrame, interval: str | None) -> StreamingQuery:
         senders = decode_messages(messages).where(all_present("user_id"))
         both = senders.select("user_id", "sent_at", F.lit(False).alias("in_lake")).unionByName(
             self._lake_users().withColumn("in_lake", F.lit(True)), allowMissingColumns=True
@@ -105,7 +105,7 @@ class LiveNewcomers(LiveTable):
         )
         # A delayed message can show that a user came back sooner than it seemed.
         write = partial(self.table.upsert, delete_if=F.col("status").isNull())
-        return [self._each_batch(users, write, interval)]
+        return self._each_batch(users, write, interval)
 
     def read(self) -> DataFrame:
         return self.table.read()

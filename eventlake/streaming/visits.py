@@ -32,10 +32,10 @@ class LiveVisits(LiveTable):
         super().__init__(spark, folder)
         self.changes = BatchLog(spark, f"{self.folder}/visits", _CHANGES, dated_by="end_ts")
 
-    def start(self, messages: DataFrame, interval: str | None) -> list[StreamingQuery]:
+    def start(self, messages: DataFrame, interval: str | None) -> StreamingQuery:
         events = timely_events(messages).where(all_present("user_id"))
         needed = events.select("user_id", "event_ts", is_type("purchase").alias("is_purchase"))
-        return [self._each_batch(needed, self.write_batch, interval)]
+        return self._each_batch(needed, self.write_batch, interval)
 
     def write_batch(self, events: DataFrame, batch_id: int) -> None:
         """Merge a batch's events into the visits that the batches before it left."""
