@@ -16,7 +16,8 @@ ACTIVE_SPANS = (1, 7, 28)
 
 def active_days(events: DataFrame) -> DataFrame:
     """One row per user and day on which they have an event."""
-    return events.where(all_present("user_id", "event_date")).select("user_id", "event_date").distinct()
+    user_day = ("user_id", "event_date")
+    return events.where(all_present(*user_day)).select(*user_day).distinct()
 
 
 def count_active_users(events: DataFrame) -> DataFrame:
@@ -115,7 +116,9 @@ JOIN active ON day BETWEEN event_date - 27 AND event_date GROUP BY event_date
 """
 
 USER_GROWTH_SQL = f"""
-WITH active AS (SELECT *, min(day) OVER (PARTITION BY user_id) AS first_day FROM ({_ACTIVE_DAYS_SQL}))
+WITH active AS (
+    SELECT *, min(day) OVER (PARTITION BY user_id) AS first_day FROM ({_ACTIVE_DAYS_SQL})
+)
 SELECT coalesce(today.day, yesterday.day + 1) AS event_date, count(today.day) AS active_users,
        count(*) FILTER (today.day = today.first_day) AS new_users,
        count(today.day) FILTER (yesterday.day IS NOT NULL) AS retained_users,

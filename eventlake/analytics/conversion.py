@@ -6,12 +6,7 @@ from pyspark.sql import functions as F
 from eventlake.functions.clock import DAY, plus_seconds, seconds_between, utc_date
 from eventlake.functions.columns import all_present, is_type
 from eventlake.operators.journeys import SESSION_ROWS_SQL, session_rows
-from eventlake.operators.split_groups import (
-    PIECE,
-    split_by_time,
-    split_with_lookback,
-    with_group_aggregates,
-)
+from eventlake.operators.split_groups import PIECE, split_by_time, split_with_lookback
 from eventlake.schemas import SESSION
 from eventlake.sources.datasets import read_table
 
@@ -24,27 +19,26 @@ _PIECE_SECONDS = 4 * DAY
 def count_funnel(events: DataFrame) -> DataFrame:
     """For each day's sessions, how many go from login to view to click to purchase in order.
 
-    Following the stages one by one would take four passes. Closing in from both ends takes two:
+    Following the stages one by one would take four passes. Closing in from both ends takes one:
     given the first login and the last purchase, a session gets all the way if its first view
     after that login is no later than its last click before that purchase.
     """
-    instant = F.col("event_ts")
-
-    def time_of(event_type: str, condition: Column | bool = True) -> Column:
-        return F.when(is_type(event_type) & condition, instant)
-
-    bounded = with_group_aggregates(
-        split_by_time(session_rows(events).select(*SESSION, "event_ts", "event_type")),
-        SESSION,
-        first_login=(F.min, time_of("login")),
-        last_purchase=(F.max, time_of("purchase")),
-    )
-    sessions = bounded.groupBy(*SESSION).agg(
-        utc_date(F.min(instant)).alias("start_date"),
-        F.min("first_login").alias("login"),
-        F.min(time_of("view", instant >= F.col("first_login"))).alias("view"),
-        F.max(time_of("click")).alias("last_click"),
-        F.max(time_of("click", instant <= F.col("last_purchase"))).alias("buying_click"),
+    session = Window.partitionBy(*SESSION)
+    first_view, last_click = F.col("first_view"), F.col("last_click")
+    view = F.when(first_view >= F.min("login").over(session), first_view)
+    buying_click = F.when(last_click <= F.max("purchase").over(session), last_click)
+    sessions = (
+        _summarise_half_hours(events)
+        .withColumn("view", F.coalesce(view, "view_after_login"))
+        .withColumn("buying_click", F.coalesce(buying_click, "click_before_purchase"))
+        .groupBy(*SESSION)
+        .agg(
+            utc_date(F.min("start_ts")).alias("start_date"),
+            F.min("login").alias("login"),
+            F.min("view").alias("view"),
+            F.max("last_click").alias("last_click"),
+            F.max("buying_click").alias("buying_click"),
+        )
     )
     return (
         sessions.groupBy("start_date")
@@ -52,13 +46,47 @@ def count_funnel(events: DataFrame) -> DataFrame:
             F.count("*").alias("sessions"),
             F.count("login").alias("logged_in"),
             F.count("view").alias("viewed"),
-            F.count_if(F.col("last_click") >= F.col("view")).alias("clicked"),
+            F.count_if(last_click >= F.col("view")).alias("clicked"),
             F.count_if(F.col("buying_click") >= F.col("view")).alias("purchased"),
         )
         .withColumn("conversion", F.try_divide("purchased", "logged_in"))
     )
 
 
+def _summarise_half_hours(events: DataFrame) -> DataFrame:
+    """Reduce each half hour of a session to the seven instants on which its funnel can depend.
+
+    The sets on the way hold distinct times, and a half hour has 1,800 seconds.
+    """
+
+    def time_of(event_type: str) -> Column:
+        return F.when(is_type(event_type), F.col("event_ts"))
+
+    later_views = F.filter("views", lambda view: view >= F.col("login"))
+    earlier_clicks = F.filter("clicks", lambda click: click <= F.col("purchase"))
+    return (
+        split_by_time(session_rows(events))
+        .groupBy(*SESSION, PIECE)
+        .agg(
+            F.min("event_ts").alias("start_ts"),
+            F.min(time_of("login")).alias("login"),
+            F.max(time_of("purchase")).alias("purchase"),
+            F.collect_set(time_of("view")).alias("views"),
+            F.collect_set(time_of("click")).alias("clicks"),
+        )
+        .select(
+            *SESSION,
+            "start_ts",
+            "login",
+            "purchase",
+            F.array_min("views").alias("first_view"),
+            F.array_min(later_views).alias("view_after_login"),
+            F.array_max("clicks").alias("last_click"),
+            F.array_max(earlier_clicks).alias("click_before_purchase"),
+        )
+    )
+
+
 def credit_last_clicks(events: DataFrame, within_seconds: int = ATTRIBUTION_SECONDS) -> DataFrame:
     """Each purchase with the page that its user last clicked, if that was recent enough.
 

@@ -33,7 +33,10 @@ def _sketch(name: str) -> Column:
 
 
 def _estimate(sketches: str) -> Column:
-    return F.hll_sketch_estimate(F.hll_union_agg(sketches))
+    # A sketch that was never merged estimates from the order of its updates. After a union with
+    # itself it uses its registers alone, so the estimate doesn't depend on how rows were split.
+    merged = F.hll_union_agg(sketches)
+    return F.hll_sketch_estimate(F.hll_union(merged, merged))
 
 
 def estimate_daily_uniques(events: DataFrame) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Ordinary sessions are modelled by the mean and covariance of a few measures, and a session's score
 is its Mahalanobis distance from them. So a session also stands out through a combination, such as
-many events in little time. The model is fitted twice, the second time without the sessions that the
-first found most unusual, so that outliers can't widen what counts as ordinary.
+many events in little time. The model is fitted twice, the second time without the sessions that
+the first found most unusual, so that outliers can't widen what counts as ordinary.
 """
 
 from dataclasses import dataclass
@@ -30,25 +30,27 @@ MEASURES = (
     "faulty_events",
 )
 
+# The share of sessions that the second fit keeps, found to within one part in _ACCURACY.
 ORDINARY_SHARE = 0.975
+_ACCURACY = 1000
 
 # Keeps a measure that hardly varies among ordinary sessions from outweighing all others.
 LEAST_VARIANCE = 0.05
 
-# Counts span orders of magnitude, so the model sees their logarithms.
-_POINT = [f"log1p({measure})" for measure in MEASURES]
+_LOGS = [f"log_{measure}" for measure in MEASURES]
 
 
 def measure_sessions(events: DataFrame) -> DataFrame:
     """One row per session with the ``MEASURES``."""
     duration = seconds_between(F.min("event_ts"), F.max("event_ts"))
+    minutes = F.greatest(duration / MINUTE, F.lit(1))
     return (
         session_rows(events)
         .groupBy(*SESSION)
         .agg(
             F.count("*").alias("event_count"),
             duration.alias("duration_s"),
-            (F.count("*") * MINUTE / F.greatest(duration, F.lit(MINUTE))).alias("events_per_minute"),
+            (F.count("*") / minutes).alias("events_per_minute"),
             F.count_distinct("page_id").alias("distinct_pages"),
             F.count_if(is_type("purchase")).alias("purchase_count"),
             F.count_if(is_type("login")).alias("login_count"),
@@ -59,48 +61,57 @@ def measure_sessions(events: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Ordinary:
+    """The mean and covariance of the measures' logarithms; counts span orders of magnitude."""
+
     mean: np.ndarray
     covariance: np.ndarray
 
     @classmethod
     def fit(cls, sessions: DataFrame) -> "_Ordinary":
-        size = len(_POINT)
-        moments = sessions.selectExpr(
-            *(f"zeroifnull(avg({a}))" for a in _POINT),
-            *(f"zeroifnull(avg({a} * {b}))" for a in _POINT for b in _POINT),
-        ).first()
-        mean = np.array(moments[:size])
-        covariance = np.reshape(moments[size:], (size, size)) - np.outer(mean, mean)
-        return cls(mean, covariance + LEAST_VARIANCE * np.eye(size))
+        pairs = np.triu_indices(len(_LOGS))
+        products = (F.col(_LOGS[a]) * F.col(_LOGS[b]) for a, b in zip(*pairs, strict=True))
+        averages = sessions.select(*map(F.avg, _LOGS), *map(F.avg, products)).first()
+        mean, moments = np.split(np.array([value or 0.0 for value in averages]), [len(_LOGS)])
+        second_moments = np.zeros((len(_LOGS), len(_LOGS)))
+        second_moments[pairs] = second_moments.T[pairs] = moments
+        covariance = second_moments - np.outer(mean, mean)
+        return cls(mean, covariance + LEAST_VARIANCE * np.eye(len(_LOGS)))
 
     def distance(self) -> Column:
+        offsets = self._offsets()
         whitening = np.linalg.inv(np.linalg.cholesky(self.covariance))
-        axes = (
-            " + ".join(f"{w}D * {x}" for w, x in zip(weights, self._offsets(), strict=True))
-            for weights in whitening
-        )
-        return F.sqrt(F.expr(" + ".join(f"pow({axis}, 2)" for axis in axes)))
+        # The matrix is triangular, so the n-th axis mixes only the first n measures.
+        axes = [
+            sum(offset * weight for offset, weight in zip(offsets[: n + 1], row, strict=False))
+            for n, row in enumerate(whitening.tolist())
+        ]
+        return F.sqrt(sum(axis * axis for axis in axes))
 
     def furthest_measure(self) -> Column:
-        deviations = np.sqrt(np.diag(self.covariance))
-        gaps = ", ".join(
-            f"struct(abs({offset}) / {deviation}D AS gap, '{name}' AS name)"
+        deviations = np.sqrt(np.diag(self.covariance)).tolist()
+        gaps = (
+            F.struct((F.abs(offset) / deviation).alias("gap"), F.lit(name).alias("name"))
             for offset, deviation, name in zip(self._offsets(), deviations, MEASURES, strict=True)
         )
-        return F.expr(f"greatest({gaps}).name")
+        return F.greatest(*gaps)["name"]
 
-    def _offsets(self) -> list[str]:
-        return [f"({x} - {mean}D)" for x, mean in zip(_POINT, self.mean, strict=True)]
+    def _offsets(self) -> list[Column]:
+        return [F.col(log) - mean for log, mean in zip(_LOGS, self.mean.tolist(), strict=True)]
 
 
 def score_abnormality(events: DataFrame) -> DataFrame:
     """Each session's measures, its ``abnormality``, and the measure that is its ``main_reason``."""
-    sessions = stored(measure_sessions(events), new_folder(events.sparkSession, "sessions"))
+    logs = dict(zip(_LOGS, map(F.log1p, MEASURES), strict=True))
+    folder = new_folder(events.sparkSession, "sessions")
+    sessions = stored(measure_sessions(events).withColumns(logs), folder)
     first_guess = _Ordinary.fit(sessions).distance()
-    limit = sessions.select(F.percentile_approx(first_guess, ORDINARY_SHARE)).scalar()
+    limit = sessions.select(F.percentile_approx(first_guess, ORDINARY_SHARE, _ACCURACY)).scalar()
     ordinary = _Ordinary.fit(sessions.where(first_guess <= limit))
-    return sessions.withColumns(
-        {"abnormality": ordinary.distance(), "main_reason": ordinary.furthest_measure()}
+    return sessions.select(
+        *SESSION,
+        *MEASURES,
+        ordinary.distance().alias("abnormality"),
+        ordinary.furthest_measure().alias("main_reason"),
     )
 
 

@@ -15,11 +15,18 @@ from eventlake.workspace import new_folder, stored
 HISTORY_DAYS = 28
 CHURN_DAYS = 14
 
-FEATURES = ("days_away", "log_days_away", "log_days", "log_days_in_week", "log_events", "log_purchases")
+FEATURES = (
+    "days_away",
+    "log_days_away",
+    "log_days",
+    "log_days_in_week",
+    "log_events",
+    "log_purchases",
+)
 
 
 def describe_candidates(events: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
-    """For each cutoff and user active in the 28 days before: features, and whether they ``churned``.
+    """For each cutoff and user active in the 28 days before: features, and if they ``churned``.
 
     The features see only those 28 days; the outcome sees only the 14 from the cutoff on.
     """
@@ -53,7 +60,7 @@ def describe_candidates(events: DataFrame, cutoffs: Sequence[date]) -> DataFrame
 def score_churn(
     events: DataFrame, cutoff: date, training_cutoffs: Sequence[date] | None = None
 ) -> DataFrame:
-    """Fit on earlier cutoffs, by default the one two weeks before, and score those of ``cutoff``."""
+    """Fit on earlier cutoffs, by default the one two weeks before, and score ``cutoff``."""
     latest_allowed = cutoff - CHURN_DAYS * ONE_DAY
     training_cutoffs = training_cutoffs or [latest_allowed]
     if max(training_cutoffs) > latest_allowed:

@@ -27,8 +27,10 @@ class Classifier:
             array_to_vector(F.array(*features).cast("array<double>")).alias("features"),
             F.col(label).cast("double").alias("label"),
         )
-        model = LogisticRegression(family="binomial", regParam=REGULARISATION, tol=1e-9).fit(training)
-        return cls(model.intercept, dict(zip(features, model.coefficients.toArray().tolist(), strict=True)))
+        regression = LogisticRegression(family="binomial", regParam=REGULARISATION, tol=1e-9)
+        model = regression.fit(training)
+        weights = dict(zip(features, model.coefficients.toArray().tolist(), strict=True))
+        return cls(model.intercept, weights)
 
     def chance(self) -> Column:
         """The predicted chance, from 0 to 1, for rows that have the feature columns."""

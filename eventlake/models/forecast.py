@@ -24,8 +24,10 @@ FORECAST_DAYS = 7
 TREND_WEEKS = 3
 
 
-def forecast_week(events: DataFrame, first_day: date, history_weeks: int = HISTORY_WEEKS) -> DataFrame:
-    """The ``forecast`` and ``actual`` count of each hour and type in the week from ``first_day``."""
+def forecast_week(
+    events: DataFrame, first_day: date, history_weeks: int = HISTORY_WEEKS
+) -> DataFrame:
+    """The ``forecast`` and ``actual`` count per hour and type of the week from ``first_day``."""
     hours = _count_hours(
         events, first_day - 7 * history_weeks * ONE_DAY, first_day + (FORECAST_DAYS - 1) * ONE_DAY
     )
@@ -33,7 +35,8 @@ def forecast_week(events: DataFrame, first_day: date, history_weeks: int = HISTO
 
     # A day without any event is an outage, or lies before the lake began. It teaches nothing.
     day_total = F.sum("actual").over(Window.partitionBy("day"))
-    history = hours.where(F.col("day") < first_day).withColumn("total", day_total).where("total > 0")
+    past = hours.where(F.col("day") < first_day)
+    history = past.withColumn("total", day_total).where(F.col("total") > 0)
     profile_keys = ["is_weekend", "hour_of_day", "event_type"]
     profile = history.groupBy(*profile_keys).agg(F.median("actual").alias("usual"))
 

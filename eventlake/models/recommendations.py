@@ -45,51 +45,58 @@ def recommend(
         hash_bucket(tastes, favourite).alias("taste"), F.count("*").alias("owned")
     )
     buyers = stored(buyers, folder)
+    sales = stored(_count_sales(bought, buyers, tastes), folder)
     for _ in range(REFINEMENTS):
-        sales = stored(_count_sales(bought, buyers, tastes), folder)
         buyers = stored(_choose_tastes(bought, buyers, sales, tastes), folder)
+        sales = stored(_count_sales(bought, buyers, tastes), folder)
 
     deepest_place = buyers.select(F.max("owned") + list_length).scalar()
-    charts = _chart(_count_sales(bought, buyers, tastes)).where(F.col("place") <= deepest_place)
-    return _first_unowned(bought, buyers, stored(charts, folder), list_length)
+    charts = stored(_chart(sales).where(F.col("place") <= deepest_place), folder)
+    return _first_unowned(bought, buyers, charts, list_length)
 
 
 def _count_sales(bought: DataFrame, buyers: DataFrame, tastes: int) -> DataFrame:
-    """For each product, an array of its buyers in each taste."""
-    counts = ", ".join(f"count_if(taste = {taste})" for taste in range(tastes))
+    """For each product, an array of its buyers in each taste, and all its ``buyers``."""
+    per_taste = F.array(*(F.count_if(F.col("taste") == taste) for taste in range(tastes)))
     by_product = bought.join(buyers, "user_id").groupBy("product_id")
-    return by_product.agg(F.expr(f"array({counts})").alias("sales"))
+    return by_product.agg(per_taste.alias("sales"), F.count("*").alias("buyers"))
 
 
-def _choose_tastes(bought: DataFrame, buyers: DataFrame, sales: DataFrame, tastes: int) -> DataFrame:
+def _choose_tastes(
+    bought: DataFrame, buyers: DataFrame, sales: DataFrame, tastes: int
+) -> DataFrame:
     """Give each buyer the taste under which their basket is most likely.
 
     A buyer's own purchase is left out of the counts, or rare products would pin them in place.
+    Each taste has a column of its own, because lambdas on arrays are not compiled.
     """
-    each = range(tastes)
-    sizes = sales.selectExpr(*(f"zeroifnull(sum(sales[{t}] + {PRIOR_BUYERS}D))" for t in each)).first()
-    chances = (
-        f"(sales[{t}] - int(taste = {t}) + {PRIOR_BUYERS}D) / {sizes[t]}D AS chance_{t}" for t in each
-    )
-    mean_chance = f"({' + '.join(f'chance_{t}' for t in each)}) / {tastes}"
-    fits = ", ".join(f"sum(ln({1 - STRAY_SHARE}D * chance_{t} + stray_chance))" for t in each)
+    sold = [F.col("sales")[taste] + PRIOR_BUYERS for taste in range(tastes)]
+    sizes = sales.select(F.array(*map(F.sum, sold))).scalar()
+    own_taste, size = F.col("taste"), F.col("sizes")
+    chances = {
+        f"chance_{taste}": (sold[taste] - (own_taste == taste).cast("int")) / size[taste]
+        for taste in range(tastes)
+    }
+    stray = F.col("stray_chance")
+    fits = (F.sum(F.log(F.col(chance) * (1 - STRAY_SHARE) + stray)) for chance in chances)
+    best_taste = F.array_position("fits", F.array_max("fits")).cast("int") - 1
     return (
         bought.join(buyers, "user_id")
         .join(sales, "product_id")
-        .selectExpr("user_id", *chances)
-        .withColumn("stray_chance", STRAY_SHARE * F.expr(mean_chance))
+        .withColumn("sizes", sizes)
+        .withColumns(chances)
+        .withColumn("stray_chance", sum(map(F.col, chances)) * (STRAY_SHARE / tastes))
         .groupBy("user_id")
-        .agg(F.expr(f"array({fits})").alias("fits"), F.count("*").alias("owned"))
-        .selectExpr("user_id", "int(array_position(fits, array_max(fits))) - 1 AS taste", "owned")
+        .agg(F.array(*fits).alias("fits"), F.count("*").alias("owned"))
+        .select("user_id", best_taste.alias("taste"), "owned")
     )
 
 
 def _chart(sales: DataFrame) -> DataFrame:
     """Every product's ``score`` and ``place``, from 1, within each taste."""
-    all_buyers = F.aggregate("sales", F.lit(0).cast("long"), lambda total, sold: total + sold)
-    points = sales.select(
-        "product_id", all_buyers.alias("buyers"), F.posexplode("sales").alias("taste", "sold")
-    ).select("taste", "product_id", (TASTE_WEIGHT * F.col("sold") + F.col("buyers")).alias("points"))
+    points = sales.select("*", F.posexplode("sales").alias("taste", "sold")).select(
+        "taste", "product_id", (TASTE_WEIGHT * F.col("sold") + F.col("buyers")).alias("points")
+    )
     placed = with_running_sums(
         split_by_rank(points, "points", "product_id").withColumn("one", F.lit(1)),
         keys=["taste"],

@@ -44,7 +44,7 @@ def segment_users(events: DataFrame, segments: int = SEGMENTS) -> DataFrame:
 
 
 def _standardised(users: DataFrame, measures: list[Column]) -> Column:
-    """The measures as a vector, each with mean 0 and variance 1 over all users, or 0 if constant."""
+    """The measures as a vector, each with mean 0 and variance 1 over users, or 0 if constant."""
     moments = users.select(
         *(F.array(F.avg(m), F.when(F.min(m) < F.max(m), F.stddev_pop(m))) for m in measures)
     ).first()

@@ -2,24 +2,23 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlake.functions.clock import MINUTE, WEEK, plus_seconds
+from eventlake.functions.clock import MINUTE, plus_seconds, slot_of
 from eventlake.functions.columns import is_type
 from eventlake.models.classifier import Classifier
 from eventlake.operators.journeys import session_rows
-from eventlake.operators.split_groups import (
-    split_by_time,
-    with_group_aggregates,
-    with_running_sums,
-)
+from eventlake.operators.split_groups import split_by_time, with_group_aggregates
 from eventlake.schemas import SESSION
 from eventlake.sources.datasets import read_table
 from eventlake.workspace import new_folder, stored
 
 OPENING_SECONDS = MINUTE
 
+# A user's history advances in these steps, so however busy they are it has 96 rows a day.
+HISTORY_STEP_SECONDS = 15 * MINUTE
+
 # A user's share of purchases starts out as if they had this history.
 PRIOR_EVENTS = 20
 PRIOR_PURCHASES = 1
@@ -30,8 +29,8 @@ FEATURES = ("purchase_share", "log_smoothed_share", "log_events_before", "log_cl
 def describe_sessions(events: DataFrame) -> DataFrame:
     """Each session's ``start_ts``, ``bought_at`` and features.
 
-    The features see the user's rows strictly before the start, and the session's own clicks and
-    views of its first minute.
+    The features see the session's own clicks and views of its first minute, and the user's rows
+    up to the last quarter hour that ended before it started.
     """
     rows = session_rows(events).select(*SESSION, "event_ts", "event_type")
     instant = F.col("event_ts")
@@ -44,29 +43,29 @@ def describe_sessions(events: DataFrame) -> DataFrame:
             F.log1p(F.count_if(is_early & is_type("click"))).alias("log_clicks"),
             F.log1p(F.count_if(is_early & is_type("view"))).alias("log_views"),
         )
+        .withColumn("slot", slot_of("start_ts", HISTORY_STEP_SECONDS))
     )
+    return sessions.join(_describe_pasts(rows), ["user_id", "slot"]).drop("slot")
+
 
-    instants = rows.groupBy("user_id", instant).agg(
+def _describe_pasts(rows: DataFrame) -> DataFrame:
+    """What each user had done before each quarter hour in which they were active."""
+    slots = rows.groupBy("user_id", slot_of("event_ts", HISTORY_STEP_SECONDS).alias("slot")).agg(
         F.count("*").alias("events"), F.count_if(is_type("purchase")).alias("purchases")
     )
-    running = with_running_sums(
-        split_by_time(instants, piece_seconds=WEEK),
-        keys=["user_id"],
-        order=["event_ts"],
-        events_so_far="events",
-        purchases_so_far="purchases",
+    in_order = Window.partitionBy("user_id").orderBy("slot")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    pasts = slots.withColumns(
+        {name: F.zeroifnull(F.sum(name).over(before)) for name in ("events", "purchases")}
     )
-    events_before = F.col("events_so_far") - F.col("events")
-    purchases_before = F.col("purchases_so_far") - F.col("purchases")
-    smoothed_share = (purchases_before + PRIOR_PURCHASES) / (events_before + PRIOR_EVENTS)
-    pasts = running.select(
+    smoothed_share = (F.col("purchases") + PRIOR_PURCHASES) / (F.col("events") + PRIOR_EVENTS)
+    return pasts.select(
         "user_id",
-        instant.alias("start_ts"),
-        F.zeroifnull(F.try_divide(purchases_before, events_before)).alias("purchase_share"),
+        "slot",
+        F.zeroifnull(F.try_divide("purchases", "events")).alias("purchase_share"),
         F.log(smoothed_share).alias("log_smoothed_share"),
-        F.log1p(events_before).alias("log_events_before"),
+        F.log1p("events").alias("log_events_before"),
     )
-    return sessions.join(pasts, ["user_id", "start_ts"])
 
 
 def score_sessions(events: DataFrame, cutoff: datetime) -> DataFrame:
