@@ -86,12 +86,16 @@ def _option(flag: str, meaning: str, **settings: Any) -> Options:
 
 def _day(text: str) -> date:
     try:
-        year, month, day = map(int, text.split("-"))
-        return date(year, month, day)
+        return datetime.strptime(text, "%Y-%m-%d").date()
     except ValueError:
         raise ArgumentTypeError(f"{text!r} is not a date of the form YYYY-MM-DD") from None
 
 
+def _day_unless_empty(text: str) -> date | None:
+    """Schedulers pass an unset variable as empty text."""
+    return _day(text) if text else None
+
+
 def _instant(text: str) -> datetime:
     try:
         instant = datetime.fromisoformat(text)
@@ -153,8 +157,9 @@ def _show(rows: DataFrame, *order: str) -> None:
 _RAW = _option("--raw", "the raw table", default=RAW_ROOT)
 _METRICS = _option("--metrics", "the metrics table", default=METRICS_ROOT)
 _TARGET = _option("--target", "the table to write", required=True)
+_DATES = _option("--dates", "the days to work on (default: all)", type=_day, nargs="+")
 _DRAIN = _option("--drain", "process what is waiting, then end", action="store_true")
-_DATE = _option("--date", "the day, YYYY-MM-DD (default: yesterday in UTC)", type=_day)
+_DATE = _option("--date", "the day, YYYY-MM-DD (default: yesterday in UTC)", type=_day_unless_empty)
 
 
 @_command("publish", _option("--events", "Parquet app events", required=True), _channel_options)
@@ -257,7 +262,7 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
     "compact",
     _RAW,
     _TARGET,
-    _option("--dates", "the days to compact (default: the whole table)", type=_day, nargs="+"),
+    _DATES,
     _option("--file-bytes", "the file size to aim at", type=int, default=TARGET_FILE_BYTES),
 )
 def _compact(spark: SparkSession, args: Namespace) -> None:
@@ -266,11 +271,16 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 
 
 @_command(
-    "deduplicate", _RAW, _TARGET, _option("--aside", "a table for untimed rows", required=True)
+    "deduplicate",
+    _RAW,
+    _TARGET,
+    _DATES,
+    _option("--aside", "a table for untimed rows", required=True),
 )
 def _deduplicate(spark: SparkSession, args: Namespace) -> None:
     """Write a copy of the raw table that holds each distinct event once."""
-    deduplicate(RawTable(spark, args.raw).read(), args.target, RawTable(spark, args.aside))
+    events = RawTable(spark, args.raw).read(args.dates)
+    deduplicate(events, args.target, RawTable(spark, args.aside))
 
 
 @_command(
@@ -289,7 +299,7 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
 @_command("recover", _RAW, _TARGET)
 def _recover(spark: SparkSession, args: Namespace) -> None:
     """Write the undated rows whose time can be read after all to a repair table."""
-    report = recover(RawTable(spark, args.raw).read(), RawTable(spark, args.target))
+    report = recover(RawTable(spark, args.raw).read_undated(), RawTable(spark, args.target))
     _show(report.groupBy("time_form").count(), "time_form")
 
 

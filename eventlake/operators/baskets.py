@@ -61,7 +61,7 @@ def shared_pairs(bought: DataFrame, block_products: int = BLOCK_PRODUCTS) -> Dat
 
 
 def _count_pairs(items: DataFrame, block_products: int) -> DataFrame:
-    """Count the users of each pair. Every two blocks of a basket are paired in a row of their own."""
+    """Count the users of each pair. Every two blocks of a basket meet in a row of their own."""
     blocks = F.ceil(F.col("basket_size") / block_products).cast("int")
     block, partner = F.col("block"), F.col("partner")
     meetings = (

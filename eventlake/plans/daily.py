@@ -129,7 +129,9 @@ def empty_day_metrics(
     return metrics.read().drop("processed_at")
 
 
-_LAKE_METRICS_SQL = DAILY_METRICS_SQL.format(events="raw_events", days="SELECT unnest({days})::DATE")
+_LAKE_METRICS_SQL = DAILY_METRICS_SQL.format(
+    events="raw_events", days="SELECT unnest({days})::DATE"
+)
 _JANUARY_15_SQL = _LAKE_METRICS_SQL.format(days="['2025-01-15']")
 _JANUARY_16_SQL = _LAKE_METRICS_SQL.format(days="['2025-01-16']")
 

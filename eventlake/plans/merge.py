@@ -52,7 +52,7 @@ def merge_messages(messages: DataFrame, lake: RawTable, undated: RawTable) -> Da
         days = decoded.days()
         incoming = decoded.read(days)
         lake.append(missing_events(incoming, lake.read(days)))
-        undated.replace_days(decoded.read().where(F.col("year").isNull()))
+        undated.replace_days(decoded.read_undated())
         return stored(_merge_report(before, incoming, lake.read()), new_folder(spark, "merged"))
 
 

@@ -158,6 +158,10 @@ class RawTable(DayTable):
         rows = super().read(days)
         return rows if days is None else rows.where(_in_day_folders(days))
 
+    def read_undated(self) -> DataFrame:
+        """The rows of the null folder, which no day's metrics count."""
+        return self.read().where(F.col("year").isNull())
+
     def files(self, days: Sequence[date] | None = None) -> DataFrame:
         files = super().files(days)
         return files if days is None else files.where(F.col("folder_date").isin(*days))

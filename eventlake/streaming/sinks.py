@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventlake.functions.clock import DAY, HOUR, slot_of, utc_date
-from eventlake.schemas import BOOLEAN, DATE, LONG
+from eventlake.schemas import BOOLEAN, LONG
 from eventlake.sources.storage import StoragePath
 from eventlake.sources.tables import empty_rows, gathered, replacing_writer
 from eventlake.workspace import cached

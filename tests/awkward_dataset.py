@@ -12,12 +12,13 @@ from eventlake.schemas import DAILY_TOTAL, EVENT_TYPES
 from tests.building import event, message, write_dataset
 
 USERS = [7] * 6 + [-(2**31), -1, 0, 1, 2, 3, 4, 5, 6, 8, 2**31 - 1, None]
-TYPES = [*EVENT_TYPES * 4, *["view", "click"] * 6, "VIEW", " click", "", "é\t\"\\", DAILY_TOTAL, None]
+ODD_TYPES = ["VIEW", " click", "", 'é\t"\\', DAILY_TOTAL, None]
+TYPES = [*EVENT_TYPES * 4, *["view", "click"] * 6, *ODD_TYPES]
 PAGES = [-5, 0, 1, 1, 2, 2, 3, 4, 5, 6, 2**31 - 1, None]
 PRODUCTS = [-(2**31), *range(25), 2**20, 2**31 - 1, None]
 DAYS = [
     *(date(1969, 12, 31), date(1970, 1, 1), date(2024, 12, 2), date(2024, 12, 18)),
-    *(date(2024, 12, 29) + timedelta(days=n) for n in (0, 1, 2, 3, 6, 8, 14, 15, 17, 18, 30, 31, 33)),
+    *(date(2024, 12, 29) + timedelta(n) for n in (0, 1, 2, 3, 6, 8, 14, 15, 17, 18, 30, 31, 33)),
     *(date(2025, 3, 9), date(2036, 2, 7)),
 ]
 SECONDS_OF_DAY = [
@@ -104,7 +105,8 @@ def _raw_events(chance: random.Random) -> list[dict]:
         row = event(user_id, chance.choice(TYPES), _instant(chance), **_members(chance, user_id))
         rows.append({name: value for name, value in row.items() if chance.random() > 0.02})
     rows += [event(9, "view", None, event_timestamp=text) for text in OTHER_TIME_FORMS]
-    rows += [event(1 + n // 2, "login", None, session_id=f"shared {(n + 1) // 2}") for n in range(6)]
+    for n in range(6):
+        rows.append(event(1 + n // 2, "login", None, session_id=f"shared {(n + 1) // 2}"))
     before_midnight = datetime(2025, 1, 15, 23, 59, 30, tzinfo=UTC)
     for user_id, span in ((20, 59), (21, 60)):
         rows += [event(user_id, "click", before_midnight)] * 29
@@ -119,10 +121,11 @@ def _messages(chance: random.Random, raw_events: list[dict]) -> list[dict]:
         sent_at = instant + timedelta(seconds=chance.choice(DELAYS))
         members = _members(chance, user_id)
         rows.append(message(0, user_id, chance.choice(TYPES), instant, sent_at, **members))
-    rows += [message(0, user_id, "view", _instant(chance, DAYS[-5:])) for user_id in range(110, 170)]
+    rows += [message(0, user, "view", _instant(chance, DAYS[-5:])) for user in range(110, 170)]
     for row in [row for row in raw_events if "event_ts" in row][:40]:
         members = {name: row.get(name) for name in ("page_id", "product_id", "session_id")}
-        rows.append(message(0, row.get("user_id"), row.get("event_type"), row["event_ts"], **members))
+        user_id, event_type = row.get("user_id"), row.get("event_type")
+        rows.append(message(0, user_id, event_type, row["event_ts"], **members))
     rows += [message(0, 7, "view", _instant(chance), timestamp=text) for text in OTHER_TIME_FORMS]
     rows += [rows[0] | {"value": value} for value in BROKEN_VALUES]
     rows += chance.choices(rows, k=100)
@@ -131,7 +134,8 @@ def _messages(chance: random.Random, raw_events: list[dict]) -> list[dict]:
     placed, offset_no = [], 2**32
     for row in rows:
         offset_no += chance.choice([1] * 20 + [2, 16_383, 16_384, 100_000])
-        placed.append(row | {"partition_no": chance.choice([0] * 8 + [1, 2]), "offset_no": offset_no})
+        partition_no = chance.choice([0] * 8 + [1, 2])
+        placed.append(row | {"partition_no": partition_no, "offset_no": offset_no})
     return [*placed, placed[0] | {"partition_no": 3, "key": None, "value": None}]
 
 
@@ -191,7 +195,7 @@ def _lake_files(chance: random.Random) -> list[dict]:
 
 def _sink_commits(chance: random.Random, lake_files: list[dict]) -> list[dict]:
     rows = [
-        file | {"size_bytes": file["size_bytes"] + chance.choice([0, 0, 1]), "batch_id": n * n // 50}
+        file | {"size_bytes": file["size_bytes"] + chance.choice([0, 0, 1]), "batch_id": n**2 // 50}
         for n, file in enumerate(chance.sample(lake_files, 45))
     ]
     lost = {"file_path": "/data/raw/user_events/lost.parquet", "size_bytes": 1, "batch_id": 99_999}

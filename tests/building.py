@@ -35,7 +35,8 @@ def event(user_id: int | None, event_type: str | None, instant: datetime | None,
     if user_id is not None:
         row["key"] = str(user_id)
     if instant is not None:
-        row |= {"event_timestamp": spelt(instant), "event_ts": instant, "event_date": instant.date()}
+        row |= {"event_timestamp": spelt(instant), "event_ts": instant}
+        row |= {"event_date": instant.date()}
         row |= {"year": instant.year, "month": instant.month, "day": instant.day}
     return row | rest
 

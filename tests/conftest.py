@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from tests.awkward_dataset import write_awkward_dataset
 from tests.building import write_dataset
+from tests.observing import event_log_settings, settings
 
 
 @pytest.fixture(scope="session")
@@ -23,6 +24,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+        .config(map=event_log_settings(tmp_path_factory.mktemp("event-log")))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -32,9 +34,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture
 def without_broadcasts(spark: SparkSession) -> Iterator[None]:
     """Plan joins as Spark would for tables too large to broadcast."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
 
 
 @pytest.fixture(scope="session")

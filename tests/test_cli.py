@@ -56,7 +56,8 @@ def test_daily_commands(spark, tmp_path, run, capsys):
 
 @pytest.mark.usefixtures("landed")
 def test_maintenance_commands(spark, tmp_path, run):
-    deliver(tmp_path / "replay", [message(0, 4, "view", at(1)), message(1, 5, "view", NOON, timestamp="")])
+    replayed = [message(0, 4, "view", at(1)), message(1, 5, "view", NOON, timestamp="")]
+    deliver(tmp_path / "replay", replayed)
     assert run("compact --raw @raw --target @compacted") == 0
     assert run("merge --messages @replay --target @raw --aside @undated") == 1
     assert run("merge --messages @replay --target @compacted --aside @undated") == 0
@@ -67,10 +68,11 @@ def test_maintenance_commands(spark, tmp_path, run):
     assert rows_of(clean.select("user_id")) == [(1,), (2,), (4,)]
 
 
-def test_the_daily_job_defaults_to_yesterday_in_utc(spark, tmp_path, run):
+@pytest.mark.parametrize("date_option", ["", "--date="])
+def test_the_daily_job_defaults_to_yesterday_in_utc(spark, tmp_path, run, date_option):
     RawTable(spark, str(tmp_path / "raw")).append(frame(spark, [event(1, "view", NOON)]))
     before = datetime.now(UTC).date()
-    assert run("daily --raw @raw --metrics @metrics") == 0
+    assert run(f"daily --raw @raw --metrics @metrics {date_option}") == 0
     [(day,)] = rows_of(MetricsTable(spark, str(tmp_path / "metrics")).read().select("process_date"))
     assert before <= day + ONE_DAY <= datetime.now(UTC).date()
 
@@ -88,6 +90,15 @@ def test_a_report_takes_its_dates_and_writes_its_whole_result(spark, tmp_path, a
     assert spark.read.parquet(str(tmp_path / "result")).count() == 30
 
 
+def test_a_report_runs_on_the_tables_of_a_lake(spark, tmp_path, run):
+    raw = RawTable(spark, str(tmp_path / "raw" / "user_events"))
+    raw.append(frame(spark, [event(1, "view", NOON)]))
+    tables = "--raw @raw/user_events --metrics @processed/daily_metrics"
+    assert run(f"daily {tables} --date 2025-01-15") == 0
+    assert run("report reconcile_metrics_with_raw --data @ --output @result") == 0
+    assert rows_of(spark.read.parquet(str(tmp_path / "result"))) == [(DAY, 1, 1, 1, 1, 0, "match")]
+
+
 def test_help_lists_every_report(run, capsys):
     with pytest.raises(SystemExit) as stop:
         run("report --help")

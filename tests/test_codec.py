@@ -1,5 +1,9 @@
 """Encoding and decoding of messages. The broken payloads here are made up for the tests."""
 
+import json
+import random
+from collections import Counter
+from contextlib import suppress
 from datetime import UTC, date, datetime
 
 import pytest
@@ -10,6 +14,8 @@ from eventlake.schemas import APP_EVENTS, MESSAGES
 from tests.building import NOON, at, frame, message, messages_with_values
 from tests.comparing import assert_rows, rows_of
 
+LONG_TEXT = b"line\\n" * 50_000
+
 # value: (user_id, event_type, is_object, has_bad_field)
 PAYLOADS = {
     b'{"user_id": 1, "event_type": " Click "}': (1, " Click ", True, False),
@@ -28,7 +34,7 @@ PAYLOADS = {
     b'{"user_id": 2147483648, "event_type": true}': (None, "true", True, True),
     b'{"user_id": [1], "event_type": {"a":[1]}}': (None, '{"a":[1]}', True, True),
     b'{"user_id": 1, "_rejected": "a member like any other"}': (1, None, True, False),
-    b'{"trace": "' + b"line\\n" * 50_000 + b'", "page_id": "x", "user_id": 4}': (4, None, True, True),
+    b'{"trace": "%s", "page_id": "x", "user_id": 4}' % LONG_TEXT: (4, None, True, True),
     b"{}": (None, None, True, False),
     b'{"user_id": 1, "event_type": "vi': (None, None, False, False),
     b'{"user_id": 1, "event_type": "a\\q}': (None, None, False, False),
@@ -132,3 +138,26 @@ def test_members_are_counted_by_their_json_type(spark):
             *(("d", kind, 1, False) for kind in ("string", "boolean")),
         ],
     )
+
+
+def test_blanking_values_changes_no_members_name_or_type(spark):
+    """Random objects, whole and with one character lost, against Python's own parser."""
+    chance = random.Random(7)
+    texts = ["", "a", "7", ":", '":"', '", "x": "', "\\", "\n", "é", "{", "true"]
+    values = [*texts, 0, -0.5, 12, -345, 1e30, 10**25, True, None, [1, "]"], {"a": {"b": "}"}}]
+    kinds = {str: "string", bool: "boolean", list: "array", dict: "object", type(None): "null"}
+    sent, expected = [], Counter()
+    for _ in range(3000):
+        members = {chance.choice(texts): chance.choice(values) for _ in range(chance.randrange(6))}
+        text = json.dumps(members, separators=chance.choice([(",", ":"), (", ", " : ")]))
+        lost = chance.randrange(3 * len(text))
+        sent.append(text[:lost] + text[lost + 1 :])
+        with suppress(ValueError):
+            parsed, _ = json.JSONDecoder().raw_decode(sent[-1])
+            if isinstance(parsed, dict):
+                expected.update((name, kinds.get(type(v), "number")) for name, v in parsed.items())
+    counted = count_members(frame(spark, messages_with_values(map(str.encode, sent)), MESSAGES))
+    assert_rows(
+        counted.select("field_name", "json_kind", "messages"),
+        [(*member, messages) for member, messages in expected.items()],
+    )

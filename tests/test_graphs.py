@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ from eventlake.operators.baskets import shared_pairs
 from eventlake.operators.fixed_point import fixed_point
 from eventlake.operators.graphs import connected_components, hop_distances, wired
 from eventlake.operators.journeys import SESSION_ROWS_SQL
+from eventlake.workspace import shared_root
 from tests.building import at, event, frame, table
 from tests.comparing import assert_rows, rows_of, sql_rows
 
@@ -30,7 +32,9 @@ def journeys_of(data_dir):
             views[tuple(session)].add((instant, page))
         elif kind == "purchase":
             purchases[tuple(session)].append(instant)
-    return [(sorted(seen), min(purchases[session], default=None)) for session, seen in views.items()]
+    return [
+        (sorted(seen), min(purchases[session], default=None)) for session, seen in views.items()
+    ]
 
 
 def step_counts(walks, states):
@@ -64,7 +68,8 @@ def test_purchase_probability_equals_the_dense_solution(spark, any_dir):
     views = steps.sum(axis=1)
     chances = np.linalg.solve(np.diag(views) - steps[:, :-2], steps[:, -2])
     assert_rows(
-        page_purchase_probability(spark, any_dir), zip(pages, views.astype(int), chances, strict=True)
+        page_purchase_probability(spark, any_dir),
+        zip(pages, views.astype(int), chances, strict=True),
     )
 
 
@@ -103,6 +108,16 @@ def test_distances_go_on_beyond_one_query_and_follow_direction(spark):
     assert_rows(depths, [(n, n if n < 4 else n - 1) for n in range(20)])
 
 
+def test_a_search_leaves_only_its_result_behind_and_returns_to_the_callers_session(spark):
+    shared = Path(shared_root(spark))
+    before = set(shared.iterdir())
+    depths = hop_distances(table(spark, [(0, 1)], EDGES), table(spark, [(0,)], "node int"))
+    [kept] = set(shared.iterdir()) - before
+    assert all(kept.name in file for file in depths.inputFiles())
+    assert depths.sparkSession is spark
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
 def test_components_of_a_long_chain_a_star_and_pairs(spark):
     chain = [(n, n + 1) for n in range(500)]
     star = [(2**31 - 1, n) for n in range(1000, 1200)]

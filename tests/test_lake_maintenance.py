@@ -30,7 +30,8 @@ def fragmented(spark, tmp_path_factory):
     """Three files in each of three folders. One day holds 900 copies of a single row."""
     table = RawTable(spark, str(tmp_path_factory.mktemp("fragmented")))
     for n in range(3):
-        rows = [event(1, "view", NOON)] * 300 + [event(n, None, at(n, days=1)), event(n, "view", None)]
+        rows = [event(1, "view", NOON)] * 300
+        rows += [event(n, None, at(n, days=1)), event(n, "view", None)]
         table.append(frame(spark, rows))
     return table
 
@@ -65,7 +66,11 @@ def test_a_large_day_is_spread_evenly_over_several_files_even_if_all_rows_are_al
 def test_compaction_reports_lost_rows(fragmented, new_table, monkeypatch):
     target = new_table("compacted")
     write = target.replace_days
-    monkeypatch.setattr(target, "replace_days", lambda rows, gather: write(rows.where("user_id > 0")))
+
+    def lose_rows(rows, gather):
+        write(rows.where("user_id > 0"), gather=gather)
+
+    monkeypatch.setattr(target, "replace_days", lose_rows)
     with pytest.raises(ValidationError, match="should have 3 rows"):
         compact(fragmented, target)
 
@@ -131,3 +136,10 @@ def test_quarantine_keeps_the_original_bytes_once(spark, tmp_path):
     quarantine(frame(spark, rows[:4], MESSAGES), str(tmp_path))
     kept = quarantine(frame(spark, rows[2:], MESSAGES), str(tmp_path))
     assert_rows(kept.select("value", "reason"), reasons.items())
+
+
+def test_quarantine_keeps_copies_that_no_broker_has_numbered_once_each(spark, tmp_path):
+    unnumbered = [{"value": b"{", "partition_no": 0, "sent_at": NOON}] * 2
+    for _ in range(2):
+        kept = quarantine(frame(spark, unnumbered, MESSAGES), str(tmp_path))
+    assert rows_of(kept.select("offset_no", "reason")) == [(None, "malformed")] * 2

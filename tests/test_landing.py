@@ -1,15 +1,27 @@
 """Publishing messages and landing them exactly once."""
 
+import random
 import shutil
 
 import pytest
+from pyspark.sql.functions import spark_partition_id
 
 from eventlake.plans.publish import publish_events
 from eventlake.schemas import APP_EVENTS, MESSAGES
 from eventlake.sources.messages import MessageFolder, Topic, messages_from_records
 from eventlake.sources.tables import RawTable, TableError
 from eventlake.streaming.landing import count_landed, land_available, start_landing
-from tests.building import DAY, NOON, data_files, deliver, event, frame, message, table
+from tests.building import (
+    DAY,
+    NOON,
+    data_files,
+    deliver,
+    event,
+    frame,
+    message,
+    messages_with_values,
+    table,
+)
 from tests.comparing import assert_rows, rows_of
 
 
@@ -90,6 +102,15 @@ def test_the_landing_job_runs_until_it_is_stopped(spark, tmp_path, raw):
     assert rows_of(raw.read().select("key")) == [("1",), ("2",)]
 
 
+def test_one_file_with_one_row_group_is_decoded_by_several_tasks(spark, tmp_path):
+    chance = random.Random(0)
+    deliver(tmp_path, messages_with_values(chance.randbytes(1000) for _ in range(1000)))
+    [file] = data_files(tmp_path)
+    placed = rows_of(MessageFolder(str(file)).read(spark).select("offset_no", spark_partition_id()))
+    assert [offset_no for offset_no, _ in placed] == list(range(1000))
+    assert len({task for _, task in placed}) == min(3, spark.sparkContext.defaultParallelism)
+
+
 def test_a_topic_is_read_from_the_start_and_fails_on_lost_offsets_unless_told_otherwise():
     assert Topic("broker.invalid:9092").reader_options() == {
         "kafka.bootstrap.servers": "broker.invalid:9092",
@@ -104,7 +125,8 @@ def test_a_topic_is_read_from_the_start_and_fails_on_lost_offsets_unless_told_ot
 
 
 def test_kafka_records_become_messages(spark):
-    columns = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    columns = "key binary, value binary, topic string, "
+    columns += "partition int, offset long, timestamp timestamp"
     messages = messages_from_records(table(spark, [(b"1", b"{}", "events", 2, 7, NOON)], columns))
     assert messages.schema == MESSAGES
     assert rows_of(messages) == [(b"1", b"{}", 2, 7, NOON)]

@@ -21,7 +21,7 @@ from eventlake.streaming import (
     visits,
 )
 from eventlake.streaming.sinks import UpsertTable
-from tests.building import NOON, at, deliver, event, frame, message, table
+from tests.building import DAY, NOON, at, data_files, deliver, event, frame, message, table
 from tests.comparing import assert_matches_sql, rows_of
 
 SQL_OF = {
@@ -85,6 +85,16 @@ def test_a_click_that_arrives_after_its_purchase_is_paired_across_midnight(feed)
     assert rows_of(feed(kind, clicks).read()) == [(0, 0, 0, 2, 1, 5, 8, 600)]
 
 
+def test_a_copy_is_recognised_without_reading_other_days(tmp_path, feed):
+    kind = clean_events.LiveCleanEvents
+    feed(kind, [message(0, None, "view", NOON), message(1, 1, "view", at(days=-1))])
+    [other_day] = data_files(tmp_path / "live" / "events" / "event_date=2025-01-14")
+    other_day.write_bytes(b"deliberately corrupted for the test")
+    late_copy = message(2, None, "view", NOON, sent_at=at(days=400))
+    live = feed(kind, [late_copy, message(3, 2, "view", NOON)])
+    assert rows_of(live.table.read([DAY]).select("user_id", "batch_id")) == [(None, 0), (2, 1)]
+
+
 def test_late_views_of_the_hour_before_take_a_page_off_the_list(feed):
     kind = trending.LiveTrendingPages
     assert rows_of(feed(kind, [message(0, 1, "view", NOON, page_id=4)]).read()) == [
@@ -130,7 +140,8 @@ def test_a_failing_stream_raises_and_leaves_no_query_running(spark, feed, monkey
 def test_an_upsert_table_needs_only_its_last_generation(spark, tmp_path):
     schema = schema_of(key=STRING, value=INT)
     upserts = UpsertTable(spark, str(tmp_path), schema, ["key"], batches_per_generation=2)
-    batches = [[("a", 1), ("b", 1), (None, 1)], [("a", 2)], [("b", None), (None, 3)], [], [("b", 5)]]
+    batches = [[("a", 1), ("b", 1), (None, 1)], [("a", 2)], [("b", None), (None, 3)]]
+    batches += [[], [("b", 5)]]
     expected = {}
     assert upserts.read().isEmpty()
     for batch_id, rows in enumerate(batches):

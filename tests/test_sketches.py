@@ -39,6 +39,15 @@ def test_daily_uniques_of_a_day_that_fills_the_sketch(spark):
         assert_close(users, 300_000)
 
 
+def test_repeating_and_reordering_rows_does_not_change_an_estimate(spark):
+    events = spark.range(50_000, numPartitions=1).selectExpr(
+        "date '2025-01-15' AS event_date", "'' AS event_type", "id AS user_id", "id AS session_id"
+    )
+    repeated = events.union(events).repartition(5)
+    once, twice = (sketches.estimate_daily_uniques(rows) for rows in (events, repeated))
+    assert rows_of(once.drop("event_count")) == rows_of(twice.drop("event_count"))
+
+
 def test_users_of_periods(spark, any_dir):
     exact = sql_rows(
         any_dir,
@@ -62,7 +71,8 @@ def test_users_of_periods(spark, any_dir):
 def test_sketching_a_day_again_counts_nobody_twice(spark, tmp_path):
     first = [event(1, "view", NOON), event(2, "view", at(days=1))]
     sketches.store_day_sketches(frame(spark, first), str(tmp_path))
-    stored = sketches.store_day_sketches(frame(spark, [*first, event(3, "view", NOON)]), str(tmp_path))
+    again = [*first, event(3, "view", NOON)]
+    stored = sketches.store_day_sketches(frame(spark, again), str(tmp_path))
     month = sketches.estimate_period_users(stored).where("grain = 'month'")
     assert rows_of(month) == [("month", DAY.replace(day=1), DAY.replace(day=31), 2, 3)]
 

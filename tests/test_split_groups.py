@@ -11,6 +11,7 @@ from eventlake.operators.split_groups import (
     split_by_hash,
     split_by_number,
     split_by_rank,
+    split_with_lookback,
     with_group_aggregates,
     with_neighbours,
     with_running_maxima,
@@ -24,8 +25,12 @@ from tests.comparing import assert_rows, rows_of
 def rows(spark):
     """Groups of one to 300 rows, in pieces of one, two and many rows with empty ones between."""
     chance = random.Random(3)
+
+    def reading():
+        return chance.choice([None, None, chance.randrange(99)])
+
     made = [
-        (group, position, chance.randrange(-5, 50), chance.choice([None, None, chance.randrange(99)]))
+        (group, position, chance.randrange(-5, 50), reading())
         for group, size in enumerate([1, 2, 3, 20, 300])
         for position in chance.sample(range(-200_000, 200_000), size)
     ]
@@ -76,5 +81,22 @@ def test_group_aggregates(rows):
         split_by_hash(rows, "position"), ["group"], total=(F.sum, "amount"), low=(F.min, "reading")
     )
     group = Window.partitionBy("group")
-    plain = rows.withColumns({"total": F.sum("amount").over(group), "low": F.min("reading").over(group)})
+    plain = rows.withColumns(
+        {"total": F.sum("amount").over(group), "low": F.min("reading").over(group)}
+    )
     assert_rows(split.select(plain.columns), rows_of(plain))
+
+
+def test_pieces_with_a_lookback_hold_all_that_a_sliding_window_needs(rows):
+    timed = rows.withColumn("event_ts", F.timestamp_seconds("position"))
+
+    def recent_amount(*keys):
+        return F.sum("amount").over(
+            Window.partitionBy(*keys).orderBy("position").rangeBetween(-9000, 0)
+        )
+
+    for piece_seconds in (4000, 50_000):
+        pieces = split_with_lookback(timed, piece_seconds, lookback_seconds=9000)
+        split = pieces.withColumn("recent", recent_amount("group", PIECE)).where("NOT is_lent")
+        plain = timed.withColumn("recent", recent_amount("group"))
+        assert_rows(split.select(plain.columns), rows_of(plain))
