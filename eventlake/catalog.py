@@ -35,8 +35,10 @@ REPORTS = (
     files.validate_metrics_files,
     files.small_file_report,
     files.audit_sink_commits,
+    files.landing_batch_profile,
     history.latest_run_metrics,
     history.metrics_restatements,
+    history.metrics_run_cadence,
     history.validate_metrics_content,
     history.reconcile_metrics_with_raw,
     conformance.event_conformance_by_day,

@@ -4,7 +4,9 @@ Every command exits with 0 on success and 1 on failure, so any scheduler can run
 """
 
 import inspect
+import signal
 import sys
+import threading
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
@@ -13,6 +15,7 @@ from typing import Any, NoReturn
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from eventlake.catalog import LIVE_TABLES, REPORTS
 from eventlake.functions.folders import LAKE_ROOT, METRICS_ROOT, RAW_ROOT
@@ -32,7 +35,7 @@ from eventlake.sources.calendar import ONE_DAY, days_between, today
 from eventlake.sources.messages import MESSAGES_PER_TASK, TOPIC_NAME, MessageFolder, Topic
 from eventlake.sources.tables import MetricsTable, RawTable, TableError
 from eventlake.streaming.landing import LANDING_INTERVAL, count_landed, start_landing
-from eventlake.streaming.running import LIVE_INTERVAL, await_end
+from eventlake.streaming.running import LIVE_INTERVAL
 from eventlake.streaming.user_tables import LiveNewcomers
 
 PREVIEW_ROWS = 20
@@ -150,6 +153,22 @@ def _source(args: Namespace) -> MessageFolder | Topic:
     )
 
 
+def _run_until_stopped(query: StreamingQuery) -> None:
+    """Wait for a stream's end. Ctrl-C or a TERM signal stops it; its checkpoint lets it go on."""
+    asked_to_stop = threading.Event()
+    handlers = {
+        number: signal.signal(number, lambda *_: asked_to_stop.set())
+        for number in (signal.SIGINT, signal.SIGTERM)
+    }
+    try:
+        while not query.awaitTermination(1):
+            if asked_to_stop.is_set():
+                query.stop()
+    finally:
+        for number, handler in handlers.items():
+            signal.signal(number, handler)
+
+
 def _show(rows: DataFrame, *order: str) -> None:
     (rows.orderBy(*order) if order else rows).show(PREVIEW_ROWS, truncate=60)
 
@@ -182,7 +201,7 @@ def _land(spark: SparkSession, args: Namespace) -> None:
     """Append every message to the raw table, exactly once."""
     messages, raw = _source(args).stream(spark), RawTable(spark, args.raw)
     interval = None if args.drain else args.interval
-    await_end(start_landing(messages, raw, args.checkpoint, interval))
+    _run_until_stopped(start_landing(messages, raw, args.checkpoint, interval))
 
 
 @_command("landed", _RAW)
@@ -324,7 +343,7 @@ def _live(spark: SparkSession, args: Namespace) -> None:
     kind = LIVE_TABLES[args.table]
     lookups = [RawTable(spark, args.raw).read()] if kind is LiveNewcomers else []
     table = kind(spark, args.target, *lookups)
-    await_end(table.start(_source(args).stream(spark), None if args.drain else args.interval))
+    _run_until_stopped(table.start(_source(args).stream(spark), None if args.drain else args.interval))
     _show(table.read())
 
 

@@ -10,7 +10,7 @@ from pyspark.util import inheritable_thread_target
 
 from eventlake.functions.columns import all_present, is_type
 from eventlake.sources.datasets import read_table
-from eventlake.workspace import cached, new_folder, stored
+from eventlake.workspace import cached, new_folder, scratch_folder, stored
 
 SEGMENTS = 4
 
@@ -38,8 +38,10 @@ def segment_users(events: DataFrame, segments: int = SEGMENTS) -> DataFrame:
 
     point = _standardised(users, [F.log("event_count"), *map(F.col, _SHARES)])
     # Most users do little and share their point with many others, so weighted points are few.
-    points = users.groupBy("event_count", *_SHARES).count().select(point.alias("features"), "count")
-    model = _best_of_starts(points, segments)
+    # Stored, they are split by their size and not into as many partitions as a shuffle has.
+    with scratch_folder(users.sparkSession, "points") as folder:
+        points = stored(users.groupBy("event_count", *_SHARES).count(), folder)
+        model = _best_of_starts(points.select(point.alias("features"), "count"), segments)
     return model.transform(users.withColumn("features", point)).drop("features")
 
 

@@ -30,6 +30,10 @@ def publish_metrics(
     """
     stamp = F.lit(run_time or datetime.now(UTC))
     figures = daily_metrics(events, days).withColumn("processed_at", stamp)
+    if days is None or len(days) > 1:
+        # The figures are few, but each day is a file to open and close. Let the cores share that.
+        cores = events.sparkSession.sparkContext.defaultParallelism
+        figures = figures.repartition(cores, "process_date")
     write = metrics.append if append else metrics.replace_days
     write(figures, gather=False)
 

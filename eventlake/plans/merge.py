@@ -40,8 +40,8 @@ def merge_messages(messages: DataFrame, lake: RawTable, undated: RawTable) -> Da
     """Merge, and report each day's ``rows_before``, ``incoming``, ``inserted`` and ``rows_after``.
 
     Only the days of the messages are compared, and only those that gain rows get new files.
-    Messages without a time can't be matched; they become the content of ``undated``. Merging
-    the same messages again, also after a failure midway, inserts nothing twice.
+    Messages without a time can't be matched and are set aside in ``undated``. Merging the same
+    messages again, also after a failure midway, adds nothing to either table twice.
     """
     spark = lake.spark
     # A DataFrame keeps the listing that it was made with, so this one won't see the new files.
@@ -52,7 +52,8 @@ def merge_messages(messages: DataFrame, lake: RawTable, undated: RawTable) -> Da
         days = decoded.days()
         incoming = decoded.read(days)
         lake.append(missing_events(incoming, lake.read(days)))
-        undated.replace_days(decoded.read_undated())
+        set_aside = decoded.read_undated()
+        undated.append(set_aside.exceptAll(undated.read()) if undated.exists() else set_aside)
         return stored(_merge_report(before, incoming, lake.read()), new_folder(spark, "merged"))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from eventlake.functions.columns import or_zero, sum_if
 from eventlake.functions.folders import METRICS_ROOT, RAW_ROOT, metrics_folder
+from eventlake.operators.split_groups import split_by_number, with_neighbours
 from eventlake.plans.compaction import TARGET_FILE_BYTES
 from eventlake.sources.calendar import day_rows, days_between
 from eventlake.sources.datasets import read_table
@@ -101,6 +102,27 @@ def compare_with_commits(
     )
 
 
+def profile_batches(commits: DataFrame) -> DataFrame:
+    """For each micro-batch: its files, bytes and day folders, and the batch ids missing before it.
+
+    Many folders mean that late events are scattering small files. A missing id is a batch that
+    left no record.
+    """
+    folder = F.regexp_replace("file_path", r"/[^/]*\z", "")
+    batches = (
+        commits.distinct()
+        .groupBy("batch_id")
+        .agg(
+            F.count("*").alias("files"),
+            F.sum("size_bytes").alias("total_bytes"),
+            F.count_distinct(folder).alias("folders"),
+        )
+    )
+    linked = with_neighbours(split_by_number(batches, "batch_id"), [], ["batch_id"], "batch_id")
+    missing_before = F.zeroifnull(F.col("batch_id") - F.col("previous") - 1)
+    return linked.select(*batches.columns, missing_before.alias("missing_before"))
+
+
 def validate_metrics_files(
     spark: SparkSession,
     data_dir: str,
@@ -123,6 +145,11 @@ def audit_sink_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def landing_batch_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what each micro-batch of the landing job wrote, and which batches left no record."""
+    return profile_batches(read_table(spark, data_dir, "sink_commits"))
+
+
 METRICS_FOLDER_CHECKS_SQL = """
 WITH days AS (
     SELECT day::DATE AS process_date,
@@ -166,3 +193,10 @@ FULL JOIN (SELECT DISTINCT * FROM sink_commits) AS committed USING (file_path)
 WHERE starts_with(file_path, '/data/raw/user_events/') AND ends_with(file_path, '.parquet')
   AND listed.size_bytes IS DISTINCT FROM committed.size_bytes
 """
+
+BATCH_PROFILE_SQL = """
+SELECT batch_id, count(*) AS files, sum(size_bytes)::BIGINT AS total_bytes,
+       count(DISTINCT regexp_replace(file_path, '/[^/]*$', '')) AS folders,
+       coalesce(batch_id - lag(batch_id) OVER (ORDER BY batch_id) - 1, 0) AS missing_before
+FROM (SELECT DISTINCT * FROM sink_commits) GROUP BY batch_id
+"""

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlake.functions.clock import DAY, day_start, seconds_between
 from eventlake.functions.columns import all_present, is_type, or_zero, sum_if
 from eventlake.operators.split_groups import split_by_time, with_neighbours
 from eventlake.schemas import DAILY_TOTAL
@@ -29,6 +30,39 @@ def latest_figures(history: DataFrame) -> DataFrame:
 
 def restatements(history: DataFrame) -> DataFrame:
     """Each report of a day and type whose figures differ from the report before it."""
+    return _compare_reports(history).where(_is_restated())
+
+
+def measure_cadence(history: DataFrame) -> DataFrame:
+    """For each day: how soon it was first published, when it settled, and the runs spent on it.
+
+    A run is idle if it reported no new type and changed no figure. ``first_delay_s`` counts from
+    the end of the day, so it is negative for a run that came before the day was over.
+    """
+    run_time = F.col("processed_at")
+    return (
+        _compare_reports(history)
+        .groupBy("process_date", run_time)
+        .agg(F.max(F.col("previous_at").isNull() | _is_restated()).alias("brought_news"))
+        .groupBy("process_date")
+        .agg(
+            F.count("*").alias("runs"),
+            F.count_if(~F.col("brought_news")).alias("idle_runs"),
+            F.min(run_time).alias("first_run_at"),
+            F.max(F.when(F.col("brought_news"), run_time)).alias("settled_at"),
+        )
+        .withColumn(
+            "first_delay_s", seconds_between(day_start("process_date"), "first_run_at") - DAY
+        )
+    )
+
+
+def _is_restated() -> Column:
+    return (F.col("event_change") != 0) | (F.col("user_change") != 0)
+
+
+def _compare_reports(history: DataFrame) -> DataFrame:
+    """Each run's report of a day and type, and how it differs from the one before, if any."""
     reports = history.groupBy(*_FIGURE, "processed_at").agg(F.max(_report()).alias("report"))
     linked = with_neighbours(
         split_by_time(reports, "processed_at"), _FIGURE, ["processed_at"], "report"
@@ -41,7 +75,7 @@ def restatements(history: DataFrame) -> DataFrame:
         "report.unique_users",
         (F.col("report.event_count") - F.col("previous.event_count")).alias("event_change"),
         (F.col("report.unique_users") - F.col("previous.unique_users")).alias("user_change"),
-    ).where((F.col("event_change") != 0) | (F.col("user_change") != 0))
+    )
 
 
 def check_runs(history: DataFrame) -> DataFrame:
@@ -115,6 +149,11 @@ def metrics_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     return restatements(read_table(spark, data_dir, "metrics_history"))
 
 
+def metrics_run_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how soon each day was published, and how many of its reruns changed nothing."""
+    return measure_cadence(read_table(spark, data_dir, "metrics_history"))
+
+
 def validate_metrics_content(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that the rows of every published run are consistent with each other."""
     return check_runs(read_table(spark, data_dir, "metrics_history"))
@@ -154,6 +193,19 @@ WINDOW runs AS (PARTITION BY process_date, event_type ORDER BY processed_at)
 QUALIFY event_change <> 0 OR user_change <> 0
 """
 
+RUN_CADENCE_SQL = f"""
+WITH news AS (
+    SELECT process_date, processed_at FROM ({RESTATEMENTS_SQL})
+    UNION SELECT process_date, min(processed_at) FROM metrics_history
+    GROUP BY process_date, event_type
+)
+SELECT process_date, count(*) AS runs, count(*) - count(news.processed_at) AS idle_runs,
+       min(runs.processed_at) AS first_run_at, max(news.processed_at) AS settled_at,
+       floor(epoch(first_run_at))::BIGINT - epoch(process_date + 1)::BIGINT AS first_delay_s
+FROM (SELECT DISTINCT process_date, processed_at FROM metrics_history) AS runs
+LEFT JOIN news USING (process_date, processed_at) GROUP BY process_date
+"""
+
 RUN_CHECKS_SQL = """
 SELECT process_date, processed_at, count(*) AS row_count,
        count(*) FILTER (is_total) AS total_rows,

@@ -85,8 +85,7 @@ class LiveClickPurchasePairs(LiveTable):
 
     def write_batch(self, events: DataFrame, batch_id: int) -> None:
         """Store the batch's clicks and purchases, then append the pairs that they complete."""
-        self.events.append(events, batch_id)
-        nearby = self.events.read_around(batch_id)
+        nearby = self.events.append_and_look_around(events, batch_id)
         new = nearby.where(F.col(BATCH_ID) == batch_id)
         pairs = pair_with_clicks(new, nearby)
         if batch_id > 0:

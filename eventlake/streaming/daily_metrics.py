@@ -43,12 +43,13 @@ class LiveDailyMetrics(LiveTable):
         """List the batch's new users, then upsert the figures that it changed."""
         with cached(with_total_copies(events).groupBy(*_FIGURE, "user_id").count()) as per_user:
             users = per_user.where(all_present("user_id"))
-            self.users.append_unseen(
+            new_users = self.users.append_unseen(
                 users.withColumn("day_start", day_start("process_date")), batch_id
             )
-            new_users = self.users.read_batch(batch_id).select(*_FIGURE, F.lit(0), F.lit(1))
-            gains = per_user.select(*_FIGURE, "count", F.lit(0)).union(new_users)
-            self.table.add(gains.toDF(*_METRICS.names), batch_id)
+            gains = per_user.select(*_FIGURE, F.col("count").alias("event_count")).unionByName(
+                new_users.select(*_FIGURE, F.lit(1).alias("unique_users")), allowMissingColumns=True
+            )
+            self.table.add(gains.fillna(0), batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from eventlake.operators.codec import DECODED_MESSAGES_SQL, decode_messages, to_raw_rows
 from eventlake.sources.datasets import stream_messages
 from eventlake.sources.tables import COMPRESSION, RawTable
-from eventlake.streaming.running import await_end, checkpointed
+from eventlake.streaming.running import checkpointed
 from eventlake.workspace import new_folder
 
 LANDING_INTERVAL = "10 seconds"
@@ -37,7 +37,7 @@ def start_landing(
 
 def land_available(messages: DataFrame, raw: RawTable, checkpoint: str) -> None:
     """Land the messages that the checkpoint hasn't seen yet, and return when that is done."""
-    await_end(start_landing(messages, raw, checkpoint, interval=None))
+    start_landing(messages, raw, checkpoint, interval=None).awaitTermination()
 
 
 def count_landed(raw: RawTable) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Starting streams and waiting for them."""
+"""What all streams share: a checkpoint, a trigger, and the outline of a live table."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
@@ -18,14 +18,6 @@ def checkpointed(rows: DataFrame, checkpoint: str, interval: str | None) -> Data
     return rows.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
 
 
-def await_end(query: StreamingQuery) -> None:
-    """Wait until the query ends, and raise its error if it fails. Ctrl-C stops it cleanly."""
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
 class LiveTable(ABC):
     """A table that a stream of messages keeps current.
 
@@ -48,7 +40,7 @@ class LiveTable(ABC):
 
     def catch_up(self, messages: DataFrame) -> DataFrame:
         """Process the messages that are waiting, and return the table."""
-        await_end(self.start(messages, interval=None))
+        self.start(messages, interval=None).awaitTermination()
         return self.read()
 
     def _each_batch(

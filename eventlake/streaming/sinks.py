@@ -5,14 +5,14 @@ each batch folders of its own, so a repeat replaces just its first attempt. No b
 an earlier one stored: a crash can't damage it, and a write costs what changed, not what exists.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from eventlake.functions.clock import DAY, HOUR, slot_of, utc_date
+from eventlake.functions.clock import HOUR, slot_of, utc_date
 from eventlake.schemas import BOOLEAN, LONG
 from eventlake.sources.storage import StoragePath
 from eventlake.sources.tables import empty_rows, gathered, replacing_writer
@@ -31,7 +31,8 @@ class BatchLog:
     """An append-only table in ``event_date=D/batch_id=N`` folders, dated by a time column.
 
     It can stand in for a stream's state where that would grow with every event. Each row is stored
-    with the number of its hour, so a batch reads back only the hours that concern it.
+    with the number of its hour, so a batch reads back only the hours that concern it, however old
+    the table is. Rows are read back with their ``batch_id``.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, dated_by: str) -> None:
@@ -46,41 +47,33 @@ class BatchLog:
         placed = gathered(dated, ["event_date"]).withColumn(BATCH_ID, F.lit(batch_id))
         replacing_writer(placed, ["event_date", BATCH_ID]).parquet(self.path)
 
-    def append_unseen(self, distinct_rows: DataFrame, batch_id: int) -> None:
-        """Append those of the rows that no earlier batch has stored."""
+    def append_and_look_around(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Append the rows. Return them and the stored rows of the same and the adjacent hours."""
+        if batch_id == 0:
+            self.append(rows, batch_id)
+            return self.read()
+        with cached(rows):
+            self.append(rows, batch_id)
+            hours = self._hours_of(rows)
+        return self._read_hours({hour + shift for hour in hours for shift in (-1, 0, 1)})
+
+    def append_unseen(self, distinct_rows: DataFrame, batch_id: int) -> DataFrame:
+        """Append those of the rows that no earlier batch has stored, and return them."""
         rows = distinct_rows.select(self.schema.names)
         if batch_id == 0:
             self.append(rows, batch_id)
-            return
+            return self.read()
         with cached(rows):
-            same_hours = self._read_hours(self._hours_of(rows))
-            earlier = same_hours.where(F.col(BATCH_ID) < batch_id).select(self.schema.names)
+            hours = self._hours_of(rows)
+            earlier = self._read_hours(hours).where(F.col(BATCH_ID) < batch_id).drop(BATCH_ID)
             # Intersecting first lets a small batch filter the stored rows where they lie.
             self.append(rows.subtract(earlier.intersect(rows)), batch_id)
+        return self._read_hours(hours).where(F.col(BATCH_ID) == batch_id)
 
-    def days(self) -> list[date]:
-        """The days that have rows."""
-        found = StoragePath(self.spark, self.path).folder_values("event_date")
-        return sorted(map(date.fromisoformat, found))
-
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
-        """The rows of the given days, or all rows, each with its ``batch_id``."""
-        wanted = [f"event_date={day}" for day in self.days() if days is None or day in days]
-        return self._load(wanted).drop(_HOUR)
-
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows that one batch has stored."""
-        root = StoragePath(self.spark, self.path)
-        folders = (f"event_date={day}/{BATCH_ID}={batch_id}" for day in self.days())
-        return self._load([folder for folder in folders if root.holds(folder)]).drop(_HOUR)
-
-    def read_around(self, batch_id: int) -> DataFrame:
-        """A batch's rows, and the earlier batches' rows of the same and the adjacent hours."""
-        own = self.read_batch(batch_id)
-        if batch_id == 0:
-            return own
-        near_hours = {hour + shift for hour in self._hours_of(own) for shift in (-1, 0, 1)}
-        return self._read_hours(near_hours).where(F.col(BATCH_ID) <= batch_id)
+    def read(self, first_day: date = date.min) -> DataFrame:
+        """The rows from ``first_day`` on."""
+        days = StoragePath(self.spark, self.path).folder_values("event_date")
+        return self._load([day for day in map(date.fromisoformat, days) if day >= first_day])
 
     def _hours_of(self, rows: DataFrame) -> set[int]:
         """The distinct hours of the rows. The calendar bounds their number."""
@@ -88,17 +81,19 @@ class BatchLog:
 
     def _read_hours(self, hours: set[int]) -> DataFrame:
         """Other days aren't listed, and Parquet's statistics skip the files of other hours."""
-        day_numbers = {hour * HOUR // DAY for hour in hours}
-        days = (day for day in self.days() if (day - _FIRST_DAY).days in day_numbers)
-        rows = self._load([f"event_date={day}" for day in days])
-        return rows.where(F.col(_HOUR).isin(sorted(hours))).drop(_HOUR)
+        ordinals = {_FIRST_DAY.toordinal() + hour // 24 for hour in hours}
+        days = [date.fromordinal(n) for n in ordinals if 1 <= n <= date.max.toordinal()]
+        root = StoragePath(self.spark, self.path)
+        found = [day for day in days if root.holds(f"event_date={day}")]
+        return self._load(found, F.col(_HOUR).isin(sorted(hours)))
 
-    def _load(self, folders: Sequence[str]) -> DataFrame:
+    def _load(self, days: Sequence[date], wanted: Column | str = "true") -> DataFrame:
         schema = StructType(list(self.schema)).add(_HOUR, LONG).add(BATCH_ID, LONG)
-        if not folders:
-            return empty_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(schema.names)
+        rows = empty_rows(self.spark, schema)
+        if days:
+            folders = [f"{self.path}/event_date={day}" for day in days]
+            rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        return rows.where(wanted).select(*self.schema.names, BATCH_ID)
 
 
 class UpsertTable:

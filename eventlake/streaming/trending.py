@@ -60,8 +60,7 @@ class LiveTrendingPages(LiveTable):
     def write_batch(self, views: DataFrame, batch_id: int) -> None:
         """Store the batch's counts, then rewrite all five places of each hour that they affect."""
         counts = views.groupBy("hour_start", "page_id").agg(F.count("*").alias("views"))
-        self.views.append(counts, batch_id)
-        nearby = self.views.read_around(batch_id)
+        nearby = self.views.append_and_look_around(counts, batch_id)
         places = (
             _in_own_and_next_hour(nearby.where(F.col(BATCH_ID) == batch_id))
             .select("hour_start")

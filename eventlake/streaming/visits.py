@@ -53,9 +53,8 @@ class LiveVisits(LiveTable):
             micros, first_day = spans.select(F.unix_micros(horizon), utc_date(horizon)).first()
             if first_day is None:
                 return
-            recent = self.changes.read([day for day in self.changes.days() if day >= first_day])
             in_reach = F.col("end_ts") >= F.timestamp_micros(F.lit(micros))
-            earlier = recent.where(in_reach & (F.col(BATCH_ID) < batch_id))
+            earlier = self.changes.read(first_day).where(in_reach & (F.col(BATCH_ID) < batch_id))
             before = _net(earlier.join(spans, "user_id", "left_semi")).drop("sign")
             after = _merged(spans.unionByName(before))
             signed = after.withColumn("sign", F.lit(1)).unionByName(

@@ -61,9 +61,11 @@ WITH_SQL = {
     files.validate_metrics_files: files.METRICS_FOLDER_CHECKS_SQL,
     files.small_file_report: files.SMALL_FILES_SQL,
     files.audit_sink_commits: files.COMMIT_PROBLEMS_SQL,
+    files.landing_batch_profile: files.BATCH_PROFILE_SQL,
     history.validate_metrics_content: history.RUN_CHECKS_SQL,
     history.latest_run_metrics: history.LATEST_FIGURES_SQL,
     history.metrics_restatements: history.RESTATEMENTS_SQL,
+    history.metrics_run_cadence: history.RUN_CADENCE_SQL,
     history.reconcile_metrics_with_raw: history.RECONCILED_DAYS_SQL,
     conformance.event_conformance_by_day: conformance.RULE_VIOLATIONS_SQL,
     conformance.payload_schema_drift: conformance.MEMBER_KINDS_SQL,

@@ -1,17 +1,21 @@
 """The command line, from publishing to validated metrics."""
 
+import os
+import signal
 import subprocess
 import sys
+import threading
 from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
 
+from eventlake import cli
 from eventlake.catalog import REPORTS
-from eventlake.cli import main
 from eventlake.schemas import APP_EVENTS, DAILY_TOTAL
 from eventlake.sources.calendar import ONE_DAY
 from eventlake.sources.tables import MetricsTable, RawTable
+from eventlake.streaming.landing import start_landing
 from tests.building import DAY, NOON, at, deliver, event, frame, message
 from tests.comparing import rows_of
 
@@ -19,7 +23,7 @@ from tests.comparing import rows_of
 @pytest.fixture
 def run(spark, tmp_path):
     """Run a command line in which ``@`` stands for the test's own folder."""
-    return lambda line: main([word.replace("@", f"{tmp_path}/") for word in line.split()], spark)
+    return lambda line: cli.main(line.replace("@", f"{tmp_path}/").split(), spark)
 
 
 @pytest.fixture
@@ -77,6 +81,20 @@ def test_the_daily_job_defaults_to_yesterday_in_utc(spark, tmp_path, run, date_o
     assert before <= day + ONE_DAY <= datetime.now(UTC).date()
 
 
+def test_ctrl_c_stops_the_landing_job_cleanly(spark, tmp_path, run, monkeypatch):
+    def start_and_interrupt(*arguments):
+        query = start_landing(*arguments)
+        query.processAllAvailable()
+        threading.Timer(1.5, os.kill, [os.getpid(), signal.SIGINT]).start()
+        return query
+
+    monkeypatch.setattr(cli, "start_landing", start_and_interrupt)
+    deliver(tmp_path / "inbox", [message(0, 1, "view", NOON)])
+    assert run("land --messages @inbox --raw @raw --checkpoint @checkpoint") == 0
+    assert spark.streams.active == []
+    assert RawTable(spark, str(tmp_path / "raw")).read().count() == 1
+
+
 def test_a_live_table_can_be_drained(spark, tmp_path, run, capsys):
     RawTable(spark, str(tmp_path / "raw")).append(frame(spark, [event(1, "view", at(days=-20))]))
     deliver(tmp_path / "inbox", [message(0, 1, "view", NOON)])

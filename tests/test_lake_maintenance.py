@@ -109,6 +109,9 @@ def test_a_merge_writes_only_days_that_gain_rows_and_a_second_one_nothing(spark,
     assert data_files(lake.path) == merged
     assert rows_of(aside.read().select("user_id", "event_timestamp")) == [(1, "never")]
 
+    merge_messages(frame(spark, [message(4, 3, "view", NOON, timestamp="")], MESSAGES), lake, aside)
+    assert rows_of(aside.read().select("user_id", "event_timestamp")) == [(1, "never"), (3, "")]
+
 
 def test_recovery_writes_whole_dated_rows_and_leaves_the_raw_table_unchanged(spark, new_table):
     raw, repairs = new_table("raw"), new_table("repairs")

@@ -92,7 +92,7 @@ def test_a_copy_is_recognised_without_reading_other_days(tmp_path, feed):
     other_day.write_bytes(b"deliberately corrupted for the test")
     late_copy = message(2, None, "view", NOON, sent_at=at(days=400))
     live = feed(kind, [late_copy, message(3, 2, "view", NOON)])
-    assert rows_of(live.table.read([DAY]).select("user_id", "batch_id")) == [(None, 0), (2, 1)]
+    assert rows_of(live.table.read(DAY).select("user_id", "batch_id")) == [(None, 0), (2, 1)]
 
 
 def test_late_views_of_the_hour_before_take_a_page_off_the_list(feed):
