@@ -6,9 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlake.functions.clock import day_start, hour_of_day, hour_start, utc_date, week_start
-from eventlake.functions.columns import all_present, is_type, or_zero, sum_if
-from eventlake.operators.metrics import DAILY_METRICS_SQL, daily_metrics
-from eventlake.schemas import DAILY_TOTAL, EVENT_TYPES
+from eventlake.functions.columns import all_present, or_zero
+from eventlake.operators.metrics import (
+    DAILY_METRICS_SQL,
+    TYPE_COUNTS,
+    count_types,
+    daily_metrics,
+    figures_by_type,
+)
+from eventlake.schemas import SESSION
 from eventlake.sources.calendar import ONE_DAY, hour_rows, is_during, midnight
 from eventlake.sources.datasets import read_table
 
@@ -34,58 +40,22 @@ def summarise_days(events: DataFrame) -> DataFrame:
 def roll_up_periods(events: DataFrame) -> DataFrame:
     """Events, exact users and exact sessions by hour, week and month, per type and in total.
 
-    A rollup would shuffle each user and session once per type and again for the total. Here the
-    usual types are columns of the total's row until the very end, so one row serves them all.
+    Events are reduced to one row per session and hour before they are copied to their periods.
     """
-    counts = ["events", *EVENT_TYPES]
-    group = ["grain", "period_start", "is_total", "event_type"]
+    period = ["grain", "period_start"]
+    timed = events.where(all_present("event_ts"))
+    session_hours = count_types(timed, hour_start("event_ts").alias("hour"), *SESSION)
     per_member = (
-        _one_member_per_row(_in_each_period(_count_session_hours(events)))
-        .groupBy(*group, "is_user", "user_id", "session_id")
-        .agg(*(F.sum(name).alias(name) for name in counts))
+        _one_member_per_row(_in_each_period(session_hours))
+        .groupBy(*period, "is_total", "event_type", "is_user", *SESSION)
+        .agg(*(F.sum(name).alias(name) for name in TYPE_COUNTS))
     )
-
-    def figures(count: str, is_total: Column, event_type: Column) -> Column:
-        has_events = F.col(count) > 0
-        return F.struct(
-            is_total.alias("is_total"),
-            event_type.alias("event_type"),
-            sum_if(F.col("is_user"), count).alias("event_count"),
-            F.count_if(has_events & all_present("user_id")).alias("unique_users"),
-            F.count_if(has_events & all_present("session_id")).alias("unique_sessions"),
-        )
-
-    own_figures = figures("events", F.col("is_total"), F.col("event_type"))
-    type_figures = (figures(name, F.lit(False), F.lit(name)) for name in EVENT_TYPES)
-    return (
-        per_member.groupBy(*group)
-        .agg(F.array(own_figures, *type_figures).alias("figures"))
-        .select("grain", "period_start", F.inline("figures"))
-        .where(F.col("event_count") > 0)
-    )
-
-
-def _count_session_hours(events: DataFrame) -> DataFrame:
-    """Each user's and session's ``events`` per hour, with a count column for each usual type.
-
-    Every event counts in a total row. One of any other type also counts in a row of that type.
-    """
-    copies = F.when(is_type(*EVENT_TYPES), F.lit([True])).otherwise(F.lit([True, False]))
-    label = F.when(F.col("is_total"), DAILY_TOTAL).otherwise(F.col("event_type"))
-    return (
-        events.where(all_present("event_ts"))
-        .withColumn("is_total", F.explode(copies))
-        .groupBy(
-            hour_start("event_ts").alias("hour"),
-            "is_total",
-            label.alias("event_type"),
-            "user_id",
-            "session_id",
-        )
-        .agg(
-            F.count("*").alias("events"),
-            *(F.count_if(is_type(name)).alias(name) for name in EVENT_TYPES),
-        )
+    return figures_by_type(
+        per_member,
+        period,
+        event_count="sum({events}) FILTER (WHERE is_user)",
+        unique_users="count(user_id) FILTER (WHERE {events} > 0)",
+        unique_sessions="count(session_id) FILTER (WHERE {events} > 0)",
     )
 
 

@@ -343,7 +343,8 @@ def _live(spark: SparkSession, args: Namespace) -> None:
     kind = LIVE_TABLES[args.table]
     lookups = [RawTable(spark, args.raw).read()] if kind is LiveNewcomers else []
     table = kind(spark, args.target, *lookups)
-    _run_until_stopped(table.start(_source(args).stream(spark), None if args.drain else args.interval))
+    interval = None if args.drain else args.interval
+    _run_until_stopped(table.start(_source(args).stream(spark), interval))
     _show(table.read())
 
 

@@ -14,17 +14,20 @@ _ISO_TIME = rf"\A({_DATE}[T ]{_TIME})(?:\.[0-9]{{1,9}})?({_ZONE})?\z"
 _EPOCH_SECONDS = r"\A[0-9]{10}\z"
 _TYPED_DATE = rf"\A{_YEAR}-[0-9]{{1,2}}-[0-9]{{1,2}}\z"
 
+# Counting from here on a clock without a zone makes the session's own zone play no part.
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
 
 def format_event_time(instant: Column | str) -> Column:
     """Spell ``instant`` in the event format: ``yyyy-MM-ddTHH:mm:ss`` in UTC, fraction cut off."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    wall_clock = F.timestamp_add("SECOND", F.unix_seconds(instant), epoch)
+    wall_clock = F.timestamp_add("SECOND", F.unix_seconds(instant), F.expr(_EPOCH))
     return F.replace(wall_clock.cast("string"), F.lit(" "), F.lit("T"))
 
 
 def parse_event_time(text: Column) -> Column:
     """Read exactly ``yyyy-MM-ddTHH:mm:ss`` as a UTC time."""
-    return F.when(text.rlike(_EVENT_TIME), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+    wall_clock = F.when(text.rlike(_EVENT_TIME), text.try_cast("timestamp_ntz"))
+    return F.timestamp_seconds((wall_clock - F.expr(_EPOCH)).cast("long"))
 
 
 def parse_iso_time(text: Column) -> Column:

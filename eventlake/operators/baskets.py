@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.functions.columns import hash_bucket
+from eventlake.session import shuffle_partitions
 from eventlake.workspace import new_folder, stored
 
 BLOCK_PRODUCTS = 256
@@ -70,7 +71,7 @@ def _count_pairs(items: DataFrame, block_products: int) -> DataFrame:
         .withColumns({"low": F.least(block, partner), "high": F.greatest(block, partner)})
     )
     # Few bytes go into this shuffle and many rows come out, so its tasks must not be coalesced.
-    tasks = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(items.sparkSession)
     meeting = ["user_id", "low", "high"]
     return (
         meetings.repartition(tasks, *meeting)

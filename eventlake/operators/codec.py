@@ -22,7 +22,10 @@ from eventlake.schemas import (
 
 _INTEGER_MEMBERS = [member.name for member in PAYLOAD if member.dataType == INT]
 _TAGGED_PAYLOAD = schema_of(**{STRING_TAG + name: STRING for name in PAYLOAD.names})
+_COLUMN_OF = {"timestamp": "event_timestamp"}
+
 _REJECTED = "_rejected"
+_IS_OBJECT = f"(_typed IS NOT NULL AND _tagged.{_REJECTED} IS NULL)"
 
 
 def encode_events(app_events: DataFrame) -> DataFrame:
@@ -53,29 +56,23 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     * ``is_object``: the value is a whole JSON object. If not, every member is null.
     * ``has_bad_field``: an integer member holds something else. Only that member is null.
     """
-    typed, tagged = F.col("_typed"), F.col("_tagged")
     # A sound message is parsed once. The typed parser's partial result for any other cannot be
     # trusted: it may stem from broken JSON, or from an earlier copy of a repeated member.
     # Those few are parsed again with every member as text.
+    rejected = F.col(f"_typed.{_REJECTED}")
     parsed = messages.withColumn("_typed", _parse(F.col("value").cast("string"), PAYLOAD))
-    parsed = parsed.withColumn("_tagged", _parse(tag_strings(typed[_REJECTED]), _TAGGED_PAYLOAD))
-
-    is_object = typed.isNotNull() & tagged[_REJECTED].isNull()
-    is_bad = {name: _is_not_integer(tagged[STRING_TAG + name]) for name in _INTEGER_MEMBERS}
-    member = {
-        name: F.when(is_object & ~is_bad.get(name, F.lit(False)), typed[name])
-        for name in PAYLOAD.names
-    }
+    parsed = parsed.withColumn("_tagged", _parse(tag_strings(rejected), _TAGGED_PAYLOAD))
+
+    bad_fields = " OR ".join(map(_is_not_integer, _INTEGER_MEMBERS))
     event = F.struct(
-        *(member[name].alias(name) for name in PAYLOAD.names if name != "timestamp"),
-        member["timestamp"].alias("event_timestamp"),
-        parse_event_time(member["timestamp"]).alias("event_ts"),
-        is_object.alias("is_object"),
-        (is_object & F.greatest(*is_bad.values())).alias("has_bad_field"),
+        *(F.expr(f"{_member(name)} AS {_COLUMN_OF.get(name, name)}") for name in PAYLOAD.names),
+        parse_event_time(F.expr(_member("timestamp"))).alias("event_ts"),
+        F.expr(f"{_IS_OBJECT} AS is_object"),
+        F.expr(f"{_IS_OBJECT} AND ({bad_fields}) AS has_bad_field"),
     )
     # Filters cannot be pushed through a generator. Below a plain projection, each filter on an
     # event column would get a copy of the parser and run it again.
-    decoded = parsed.select(*messages.columns, F.inline(F.array(event)))
+    decoded = parsed.select("*", F.inline(F.array(event))).drop("_typed", "_tagged")
     return decoded.withColumn("event_date", utc_date("event_ts"))
 
 
@@ -91,8 +88,16 @@ def _parse(text: Column, members: StructType) -> Column:
     return F.from_json(text, schema, {"columnNameOfCorruptRecord": _REJECTED})
 
 
-def _is_not_integer(tagged_value: Column) -> Column:
-    return tagged_value.isNotNull() & tagged_value.try_cast("int").isNull()
+def _member(name: str) -> str:
+    """SQL for a member of the parsed value; null unless it can be trusted."""
+    is_sound = f"NOT {_is_not_integer(name)}" if name in _INTEGER_MEMBERS else "true"
+    return f"if({_IS_OBJECT} AND {is_sound}, _typed.{name}, NULL)"
+
+
+def _is_not_integer(name: str) -> str:
+    """SQL that is true if the member is present and holds anything but a 32-bit integer."""
+    text = f"_tagged.{STRING_TAG}{name}"
+    return f"({text} IS NOT NULL AND try_cast({text} AS int) IS NULL)"
 
 
 # DuckDB: the last copy of each top-level member of every message that is a JSON object.

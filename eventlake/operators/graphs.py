@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from eventlake.functions.columns import hash_bucket
 from eventlake.operators.split_groups import split_by_hash, with_group_aggregates
+from eventlake.session import shuffle_partitions
 from eventlake.sources.tables import empty_rows
 from eventlake.workspace import cached, new_folder, scratch_folder, stored
 
@@ -37,7 +38,7 @@ def wired(
     session to get back to it.
     """
     edge_count = edges.count()
-    most_tasks = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_tasks = shuffle_partitions(edges.sparkSession)
     tasks = max(2, min(math.ceil(edge_count / edges_per_task), most_tasks))
     hubs = []
     if edge_count > edges_per_task:

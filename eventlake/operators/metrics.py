@@ -1,24 +1,22 @@
-"""The daily metrics: events and exact distinct users, per type and for the whole day."""
+"""The daily metrics: events and exact distinct users, per type and for the whole day.
+
+A rollup would shuffle each user once per type and again for the total. Here the usual types are
+count columns of the total's row until the very end, so one shuffled row serves them all.
+"""
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.schemas import DAILY_TOTAL
-from eventlake.sources.calendar import day_rows
+from eventlake.schemas import DAILY_TOTAL, EVENT_TYPES
+from eventlake.sources.calendar import day_rows, is_on
 
+# The count columns that ``count_types`` makes.
+TYPE_COUNTS = ("all_events", *(f"{name}_events" for name in EVENT_TYPES))
 
-def with_total_copies(rows: DataFrame) -> DataFrame:
-    """Give each row a copy whose ``event_type`` is the total's name, marked by ``is_total``.
-
-    Grouping by both columns then yields the types and their total in one pass, and keeps a real
-    type that bears the total's name apart from the total.
-    """
-    both = rows.withColumn("is_total", F.explode(F.array(F.lit(False), F.lit(True))))
-    label = F.when(F.col("is_total"), DAILY_TOTAL).otherwise(F.col("event_type"))
-    return both.withColumn("event_type", label)
+_LABEL = f"if(is_total, '{DAILY_TOTAL}', event_type)"
 
 
 def daily_metrics(events: DataFrame, days: Sequence[date] | None = None) -> DataFrame:
@@ -28,33 +26,70 @@ def daily_metrics(events: DataFrame, days: Sequence[date] | None = None) -> Data
     exactly those days are counted and a day without events gets a total of zeros. Without, every
     day that has events is counted.
 
-    The events are scanned once. Each task reduces its rows to one per day, type and user before
+    The events are scanned once. Each task reduces its rows to about one per day and user before
     the shuffle, and that shuffle is keyed by user too, so no day, type or user overloads a task.
     """
-    on_days = F.col("event_date").isNotNull() if days is None else F.col("event_date").isin(*days)
-    counted = with_total_copies(
-        events.where(on_days).select(
-            F.col("event_date").alias("process_date"),
-            "event_type",
-            "user_id",
-            F.lit(1).alias("weight"),
-        )
-    )
+    is_counted = F.col("event_date").isNotNull() if days is None else is_on("event_date", days)
+    per_user = count_types(events.where(is_counted), "event_date", "user_id")
     if days is not None:
-        placeholders = day_rows(events.sparkSession, days, "process_date").withColumns(
-            {"event_type": F.lit(DAILY_TOTAL), "is_total": F.lit(True), "weight": F.lit(0)}
-        )
-        counted = counted.unionByName(placeholders, allowMissingColumns=True)
+        calendar = day_rows(events.sparkSession, days, "event_date")
+        zeros = calendar.selectExpr("event_date", "true AS is_total", "0L AS all_events")
+        per_user = per_user.unionByName(zeros, allowMissingColumns=True)
+    figures = figures_by_type(
+        per_user,
+        ["event_date"],
+        event_count="sum({events})",
+        unique_users="count(user_id) FILTER (WHERE {events} > 0)",
+    )
+    return figures.withColumnRenamed("event_date", "process_date").drop("is_total")
+
+
+def count_types(events: DataFrame, *keys: Column | str) -> DataFrame:
+    """For each value of ``keys``, one ``is_total`` row with the ``TYPE_COUNTS``.
+
+    An event of an unusual type, null included, also counts in a row with its ``event_type``.
+    """
+    copies = f"explode(if(event_type IN {EVENT_TYPES}, array(true), array(true, false)))"
     return (
-        counted.groupBy("process_date", "is_total", "event_type")
+        events.withColumn("is_total", F.expr(copies))
+        .groupBy(*keys, "is_total", F.expr("if(is_total, NULL, event_type) AS event_type"))
         .agg(
-            F.sum("weight").alias("event_count"),
-            F.count_distinct("user_id").alias("unique_users"),
+            F.expr("count(*) AS all_events"),
+            *(F.expr(f"count_if(event_type = '{name}') AS {name}_events") for name in EVENT_TYPES),
         )
-        .drop("is_total")
     )
 
 
+def figures_by_type(counts: DataFrame, keys: Sequence[str], **figures: str) -> DataFrame:
+    """Aggregate rows of ``count_types`` by ``keys``, to one row per type and one ``is_total`` row.
+
+    The ``figures`` are SQL aggregates in which ``{events}`` stands for a type's count column. One
+    of them must be ``event_count``. A real type that bears the total's name keeps its own row.
+    """
+
+    def row(count: str, is_total: str, event_type: str) -> str:
+        values = ", ".join(f"{sql.format(events=count)} AS {name}" for name, sql in figures.items())
+        return f"struct({is_total} AS is_total, {event_type} AS event_type, {values})"
+
+    rows = [row("all_events", "is_total", _LABEL)]
+    rows += [row(f"{name}_events", "false", f"'{name}'") for name in EVENT_TYPES]
+    return (
+        counts.groupBy(*keys, "is_total", "event_type")
+        .agg(F.expr(f"array({', '.join(rows)}) AS figures"))
+        .selectExpr(*keys, "inline(figures)")
+        .where("is_total OR event_count > 0")
+    )
+
+
+def with_total_copies(rows: DataFrame) -> DataFrame:
+    """Give each row a copy whose ``event_type`` is the total's name, marked by ``is_total``.
+
+    Grouping by both columns then yields the types and their total in one pass.
+    """
+    both = rows.withColumn("is_total", F.expr("explode(array(false, true))"))
+    return both.withColumn("event_type", F.expr(_LABEL))
+
+
 # DuckDB: the metrics of the relation {events} for the days that the query {days} lists.
 DAILY_METRICS_SQL = """
 SELECT process_date, event_type, count(*) AS event_count, count(DISTINCT user_id) AS unique_users

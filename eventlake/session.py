@@ -1,4 +1,4 @@
-"""The Spark session that the command line runs its jobs in."""
+"""The Spark session that the command line runs its jobs in, and what jobs ask of any session."""
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
@@ -26,3 +26,8 @@ def start_session(app_name: str) -> SparkSession:
         if not submitted.contains(name):
             spark.conf.set(name, value)
     return spark
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the deployment gives a shuffle, and so a measure of its size."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -26,6 +26,11 @@ def is_during(instant: str, first_day: date, last_day: date) -> Column:
     return (F.col(instant) >= midnight(first_day)) & (F.col(instant) < midnight(last_day + ONE_DAY))
 
 
+def is_on(day: str, days: Sequence[date]) -> Column:
+    """True where a date column holds one of ``days``. The test reaches the Parquet scan."""
+    return F.expr(f"{day} IN ({_date_literals(days)})") if days else F.lit(False)
+
+
 def days_between(first_day: date, last_day: date) -> list[date]:
     """Every day from ``first_day`` to ``last_day``, both included."""
     if last_day < first_day:
@@ -35,9 +40,8 @@ def days_between(first_day: date, last_day: date) -> list[date]:
 
 def day_rows(spark: SparkSession, days: Sequence[date], name: str) -> DataFrame:
     """One row for each distinct day, in a date column called ``name``."""
-    listed = ",".join(f'"{day.isoformat()}"' for day in sorted(set(days)))
-    dates = F.from_json(F.lit(f"[{listed}]"), "array<date>")
-    return spark.range(1, numPartitions=1).select(F.explode(dates).alias(name))
+    dates = f"cast(array({_date_literals(days)}) AS array<date>)"
+    return spark.range(1, numPartitions=1).selectExpr(f"explode({dates}) AS {name}")
 
 
 def hour_rows(spark: SparkSession, first_day: date, last_day: date) -> DataFrame:
@@ -51,3 +55,7 @@ def days_in(rows: DataFrame, name: str = "event_date") -> list[date]:
     """The distinct non-null days of a date column. The calendar bounds their number."""
     days = rows.select(name).where(F.col(name).isNotNull()).distinct()
     return sorted(row[name] for row in days.collect())
+
+
+def _date_literals(days: Sequence[date]) -> str:
+    return ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(set(days)))

@@ -3,9 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from datetime import date, datetime
-from functools import reduce
 from itertools import groupby
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +17,8 @@ from eventlake.functions.folders import (
     raw_file_date,
 )
 from eventlake.schemas import LAKE_FILES, METRICS, RAW_EVENTS
-from eventlake.sources.calendar import days_in
+from eventlake.session import shuffle_partitions
+from eventlake.sources.calendar import days_in, is_on
 from eventlake.sources.storage import StoragePath
 
 COMPRESSION = "snappy"
@@ -27,6 +26,9 @@ COMPRESSION = "snappy"
 # The folder in which a streaming file sink lists the files that it has committed.
 COMMIT_LOG = "_spark_metadata"
 
+# Among this many buckets few days collide, so Spark can pack them into tasks of equal size.
+_LEAST_FOLDER_BUCKETS = 1024
+
 
 class TableError(Exception):
     """A table is missing, or cannot be used in the way that was asked."""
@@ -34,7 +36,8 @@ class TableError(Exception):
 
 def empty_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """A DataFrame with the given columns and no rows."""
-    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+    nulls = (f"cast(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
+    return spark.range(0).selectExpr(*nulls)
 
 
 def gathered(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
@@ -42,7 +45,8 @@ def gathered(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
 
     Unlike ``repartition``, rebalancing splits a large folder over as many tasks as it needs.
     """
-    return rows.hint("rebalance", *folders)
+    buckets = max(shuffle_partitions(rows.sparkSession), _LEAST_FOLDER_BUCKETS)
+    return rows.hint("rebalance", buckets, *folders)
 
 
 def replacing_writer(rows: DataFrame, folders: Sequence[str]) -> DataFrameWriter:
@@ -164,7 +168,7 @@ class RawTable(DayTable):
 
     def files(self, days: Sequence[date] | None = None) -> DataFrame:
         files = super().files(days)
-        return files if days is None else files.where(F.col("folder_date").isin(*days))
+        return files if days is None else files.where(is_on("folder_date", days))
 
     def days(self, written_after: datetime | None = None) -> list[date]:
         """The days that have files, or that got one after an instant. No row is read."""
@@ -188,12 +192,10 @@ class RawTable(DayTable):
         return [self.path] if self.is_streamed() else super()._paths(days)
 
 
-def _in_day_folders(days: Sequence[date]) -> Column:
-    months = groupby(sorted(set(days)), key=lambda day: (day.year, day.month))
-    tests = (
-        (F.col("year") == year)
-        & (F.col("month") == month)
-        & F.col("day").isin([day.day for day in days_of_month])
-        for (year, month), days_of_month in months
-    )
-    return reduce(or_, tests, F.lit(False))
+def _in_day_folders(days: Sequence[date]) -> str:
+    """SQL that is true in the folders of ``days``. Spark skips all others without opening them."""
+    tests = []
+    for (year, month), in_month in groupby(sorted(days), key=lambda day: (day.year, day.month)):
+        numbers = ", ".join(str(day.day) for day in in_month)
+        tests.append(f"(year = {year} AND month = {month} AND day IN ({numbers}))")
+    return " OR ".join(tests) or "false"
