@@ -27,8 +27,7 @@ class Classifier:
             array_to_vector(F.array(*features).cast("array<double>")).alias("features"),
             F.col(label).cast("double").alias("label"),
         )
-        regression = LogisticRegression(family="binomial", regParam=REGULARISATION, tol=1e-9)
-        model = regression.fit(training)
+        model = LogisticRegression(family="binomial", regParam=REGULARISATION).fit(training)
         weights = dict(zip(features, model.coefficients.toArray().tolist(), strict=True))
         return cls(model.intercept, weights)
 

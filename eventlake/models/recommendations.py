@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from eventlake.functions.columns import all_present, hash_bucket, is_type
 from eventlake.operators.split_groups import split_by_rank, with_running_sums
+from eventlake.session import shuffle_partitions
 from eventlake.sources.datasets import read_table
 from eventlake.workspace import new_folder, stored
 
@@ -27,6 +28,8 @@ PRIOR_BUYERS = 0.1
 # A buyer of the same taste weighs as much as this many others, who thus mostly break ties.
 TASTE_WEIGHT = 50
 
+_STRETCH_PLACES = 1024
+
 
 def recommend(
     events: DataFrame, before: date, list_length: int = LIST_LENGTH, tastes: int = TASTES
@@ -110,11 +113,18 @@ def _chart(sales: DataFrame) -> DataFrame:
 def _first_unowned(
     bought: DataFrame, buyers: DataFrame, charts: DataFrame, list_length: int
 ) -> DataFrame:
-    """A buyer who owns n products finds ten others among the first n + 10 of their chart."""
-    places = F.sequence(F.lit(1).cast("long"), F.col("owned") + list_length)
+    """A buyer who owns n products finds ten others among the first n + 10 of their chart.
+
+    Those places are dealt out in stretches, so that many tasks share a reseller's long list.
+    """
+    first, deepest = F.col("first_place"), F.col("owned") + list_length
+    stretches = F.sequence(F.lit(1), deepest, F.lit(_STRETCH_PLACES))
+    places = F.sequence(first, F.least(first + (_STRETCH_PLACES - 1), deepest))
     by_place = Window.partitionBy("user_id").orderBy("place")
     return (
-        buyers.withColumn("place", F.explode(places))
+        buyers.withColumn("first_place", F.explode(stretches))
+        .repartition(shuffle_partitions(buyers.sparkSession), "user_id", "first_place")
+        .withColumn("place", F.explode(places))
         .join(charts, ["taste", "place"])
         .join(bought, ["user_id", "product_id"], "left_anti")
         .select("user_id", F.row_number().over(by_place).alias("rank_no"), "product_id", "score")

@@ -67,6 +67,8 @@ def _best_of_starts(points: DataFrame, segments: int) -> KMeansModel:
             tol=CENTRE_TOLERANCE,
             weightCol="count",
             predictionCol="segment",
+            # The block solver fails when there are fewer distinct points than segments.
+            solver="row",
         ).fit(points)
 
     with cached(points), ThreadPoolExecutor(STARTS) as pool:

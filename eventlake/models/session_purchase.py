@@ -2,14 +2,13 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlake.functions.clock import MINUTE, plus_seconds, slot_of
 from eventlake.functions.columns import is_type
 from eventlake.models.classifier import Classifier
 from eventlake.operators.journeys import session_rows
-from eventlake.operators.split_groups import split_by_time, with_group_aggregates
 from eventlake.schemas import SESSION
 from eventlake.sources.datasets import read_table
 from eventlake.workspace import new_folder, stored
@@ -23,25 +22,38 @@ HISTORY_STEP_SECONDS = 15 * MINUTE
 PRIOR_EVENTS = 20
 PRIOR_PURCHASES = 1
 
-FEATURES = ("purchase_share", "log_smoothed_share", "log_events_before", "log_clicks", "log_views")
+FEATURES = (
+    "purchase_share",
+    "log_smoothed_share",
+    "log_events_before",
+    "clicked_early",
+    "viewed_early",
+)
 
 
 def describe_sessions(events: DataFrame) -> DataFrame:
     """Each session's ``start_ts``, ``bought_at`` and features.
 
-    The features see the session's own clicks and views of its first minute, and the user's rows
-    up to the last quarter hour that ended before it started.
+    The features see whether the session's first minute holds a click and a view, and the user's
+    rows up to the last quarter hour that ended before it started. Both are plain aggregates, so
+    no event is shuffled on its own.
     """
-    rows = session_rows(events).select(*SESSION, "event_ts", "event_type")
-    instant = F.col("event_ts")
-    is_early = instant <= plus_seconds("start_ts", OPENING_SECONDS)
+    rows = session_rows(events)
+    start = F.min("event_ts")
+
+    def first(event_type: str) -> Column:
+        return F.min(F.when(is_type(event_type), F.col("event_ts")))
+
+    def opens_with(event_type: str) -> Column:
+        return F.when(first(event_type) <= plus_seconds(start, OPENING_SECONDS), 1).otherwise(0)
+
     sessions = (
-        with_group_aggregates(split_by_time(rows), SESSION, start_ts=(F.min, instant))
-        .groupBy(*SESSION, "start_ts")
+        rows.groupBy(*SESSION)
         .agg(
-            F.min(F.when(is_type("purchase"), instant)).alias("bought_at"),
-            F.log1p(F.count_if(is_early & is_type("click"))).alias("log_clicks"),
-            F.log1p(F.count_if(is_early & is_type("view"))).alias("log_views"),
+            start.alias("start_ts"),
+            first("purchase").alias("bought_at"),
+            opens_with("click").alias("clicked_early"),
+            opens_with("view").alias("viewed_early"),
         )
         .withColumn("slot", slot_of("start_ts", HISTORY_STEP_SECONDS))
     )

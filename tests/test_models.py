@@ -86,10 +86,10 @@ def test_session_features_see_the_past_and_the_first_minute_only(spark):
     visible += [event(1, "view", at(60)), event(1, "view", at(60))]
     hidden = [event(1, "view", at(61)), event(1, "purchase", NOON), event(1, "logout", at(5))]
     hidden += [event(1, "purchase", NOON, session_id="old")]
-    hidden += [event(1, "click", at(1), session_id="x")]
-    features = ["purchase_share", "log_events_before", "log_clicks", "log_views"]
+    hidden += [event(1, "click", at(1), session_id="x"), event(1, "click", at(61))]
+    features = ["purchase_share", "log_events_before", "clicked_early", "viewed_early"]
     described = describe_sessions(frame(spark, visible + hidden)).where("session_id = 'sess_1'")
-    assert_rows(described.select(features), [(0.5, np.log(3), 0.0, np.log(3))])
+    assert_rows(described.select(features), [(0.5, np.log(3), 0, 1)])
 
 
 def least_k_means_cost(points, starts=10):
@@ -158,11 +158,11 @@ def test_recommendations_are_new_to_the_user_and_beat_the_bestsellers(spark, any
 
 
 def test_a_buyer_of_nearly_everything_is_offered_what_is_left(spark):
-    rows = [event(1, "purchase", at(days=-1), product_id=product) for product in range(40)]
-    rows += [event(2, "purchase", at(days=-1), product_id=99)]
-    rows += [event(1, "purchase", NOON, product_id=98)]
+    rows = [event(1, "purchase", at(days=-1), product_id=product) for product in range(2048)]
+    rows += [event(2, "purchase", at(days=-1), product_id=9999)]
+    rows += [event(1, "purchase", NOON, product_id=9998)]
     offered = recommend(frame(spark, rows), before=DAY).drop("score")
-    assert rows_of(offered) == [(1, 1, 99), *((2, n + 1, n) for n in range(10))]
+    assert rows_of(offered) == [(1, 1, 9999), *((2, n + 1, n) for n in range(10))]
 
 
 def test_the_forecast_beats_repeating_last_week(spark, sample_dir):
