@@ -36,11 +36,14 @@ def rank_pages_by_day(events: DataFrame, top: int = TOP_PAGES) -> DataFrame:
 
 def count_transitions(events: DataFrame) -> DataFrame:
     """The moves from each page to each next one, who made them, and their chance."""
+    # With each user's moves counted first, the pairs and the pages' totals share that shuffle.
     pairs = (
         with_adjacent_pages(page_views(events))
         .where(all_present("next"))
-        .groupBy(F.col("page_id").alias("from_page"), F.col("next").alias("to_page"))
-        .agg(F.count("*").alias("moves"), F.count_distinct("user_id").alias("movers"))
+        .groupBy(F.col("page_id").alias("from_page"), F.col("next").alias("to_page"), "user_id")
+        .count()
+        .groupBy("from_page", "to_page")
+        .agg(F.sum("count").alias("moves"), F.count("*").alias("movers"))
     )
     # A home page can lead to most other pages, so even its pairs are a hot group.
     totalled = with_group_aggregates(
@@ -70,10 +73,11 @@ def rank_paths(events: DataFrame, top: int = TOP_PATHS) -> DataFrame:
         .limit(top)
     )
     # Purchases are looked up only for the best paths, so no session has more than `top` rows in
-    # the join, and what is broadcast has `top` rows as well.
+    # the join, and what is broadcast has `top` rows as well. A semi join would be pushed below the
+    # shuffle of `walked`, and the journeys would be followed a second time.
     buying = events.where(is_type("purchase")).groupBy(*SESSION).agg(F.lit(True).alias("buys"))
     return (
-        walked.join(F.broadcast(best), list(_PATH), "left_semi")
+        walked.join(F.broadcast(best.select(*_PATH)), list(_PATH))
         .join(buying, list(SESSION), "left")
         .groupBy(*_PATH)
         .agg(

@@ -44,24 +44,23 @@ def summarise_sessions(events: DataFrame) -> DataFrame:
 
 
 def cut_into_visits(events: DataFrame) -> DataFrame:
-    """Each user's visits, numbered in time order, with the session ids that each holds."""
-    per_session = (
-        events.where(all_present("user_id", "event_ts"))
-        .groupBy("user_id", visit_slot(), "session_id")
-        .agg(
-            F.min("event_ts").alias("start_ts"),
-            F.max("event_ts").alias("end_ts"),
-            F.count("*").alias("event_count"),
-        )
-    )
-    span = [F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts")]
-    slots = number_visits(per_session.groupBy("user_id", "slot").agg(*span))
+    """Each user's visits, numbered in time order, with the session ids that each holds.
+
+    Half hours get their visit's number from a scan without the session ids. However many of those
+    a user has, they never meet in one task.
+    """
+    timed = events.where(all_present("user_id", "event_ts"))
+    span = [F.min("event_ts").alias("start_ts"), F.max("event_ts").alias("end_ts")]
+    slots = number_visits(timed.groupBy("user_id", visit_slot()).agg(*span))
     return (
-        per_session.join(slots.select("user_id", "slot", "visit_no"), ["user_id", "slot"])
+        timed.groupBy("user_id", visit_slot(), "session_id")
+        .count()
+        .join(slots, ["user_id", "slot"])
         .groupBy("user_id", "visit_no")
         .agg(
-            *span,
-            F.sum("event_count").alias("event_count"),
+            F.min("start_ts").alias("start_ts"),
+            F.max("end_ts").alias("end_ts"),
+            F.sum("count").alias("event_count"),
             F.count_distinct("session_id").alias("session_ids"),
         )
     )

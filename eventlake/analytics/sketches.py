@@ -134,31 +134,35 @@ def find_heavy_values(events: DataFrame) -> DataFrame:
     heavy value must lie in a heavy bucket, of which a column has at most a hundred, and a second
     scan counts just the values in those. The counts come out exact.
     """
-    fields = (
-        F.struct(
-            F.lit(name).alias("field_name"),
-            F.when(all_present(name), hash_bucket(HEAVY_BUCKETS, name)).alias("bucket"),
-        )
-        for name in HEAVY_FIELDS
+    # Numbering the buckets through all columns gives both scans a single integer key.
+    buckets = (
+        F.when(all_present(name), n * HEAVY_BUCKETS + hash_bucket(HEAVY_BUCKETS, name))
+        for n, name in enumerate(HEAVY_FIELDS)
     )
-    placed = events.select(*HEAVY_FIELDS, F.inline(F.array(*fields))).where(all_present("bucket"))
+    placed = events.select(*HEAVY_FIELDS, F.explode(F.array(*buckets)).alias("bucket"))
+    field_no = F.col("field_no")
     is_heavy = F.col("count") * 100 >= F.col("field_rows") * HEAVY_PERCENT
     heavy_buckets = (
-        placed.groupBy("field_name", "bucket")
+        placed.where(all_present("bucket"))
+        .groupBy("bucket")
         .count()
-        .withColumn("field_rows", F.sum("count").over(Window.partitionBy("field_name")))
+        .withColumn("field_no", (F.col("bucket") / HEAVY_BUCKETS).cast("int"))
+        .withColumn("field_rows", F.sum("count").over(Window.partitionBy(field_no)))
         .where(is_heavy)
         .drop("count")
     )
-    value = F.coalesce(
-        *(F.when(F.col("field_name") == name, F.col(name).cast("string")) for name in HEAVY_FIELDS)
-    )
+    values = (F.when(field_no == n, F.col(name)).alias(name) for n, name in enumerate(HEAVY_FIELDS))
     return (
-        placed.join(F.broadcast(heavy_buckets), ["field_name", "bucket"])
-        .groupBy("field_name", value.alias("field_value"), "field_rows")
+        placed.join(F.broadcast(heavy_buckets), "bucket")
+        .groupBy(field_no, "field_rows", *values)
         .count()
         .where(is_heavy)
-        .withColumnRenamed("count", "approx_count")
+        .select(
+            F.lit(list(HEAVY_FIELDS))[field_no].alias("field_name"),
+            F.coalesce(*(F.col(name).cast("string") for name in HEAVY_FIELDS)).alias("field_value"),
+            "field_rows",
+            F.col("count").alias("approx_count"),
+        )
     )
 
 

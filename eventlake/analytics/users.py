@@ -12,8 +12,9 @@ from eventlake.operators.split_groups import (
     split_with_lookback,
     with_group_aggregates,
 )
-from eventlake.schemas import PAGE_EVENT_TYPES
+from eventlake.schemas import PAGE_EVENT_TYPES, SESSION
 from eventlake.sources.datasets import read_table
+from eventlake.workspace import new_folder, stored
 
 BURST_EVENTS = 30
 BURST_SECONDS = MINUTE
@@ -82,16 +83,17 @@ def find_bursts(events: DataFrame, min_events: int = BURST_EVENTS) -> DataFrame:
     """
     used = events.where(all_present("user_id", "event_ts"))
     instants = used.groupBy("user_id", "event_ts").count()
-    last_minute = (
-        Window.partitionBy("user_id", PIECE)
-        .orderBy(F.unix_micros("event_ts"))
-        .rangeBetween(1 - BURST_SECONDS * 1_000_000, Window.currentRow)
+    in_order = Window.partitionBy("user_id", PIECE).orderBy(F.unix_micros("event_ts"))
+    # Two running sums cost the same for every row; a sliding one is added up anew each time.
+    until_now, until_a_minute_ago = (
+        F.sum("count").over(in_order.rangeBetween(Window.unboundedPreceding, -seconds * 1_000_000))
+        for seconds in (0, BURST_SECONDS)
     )
     in_minute = F.col("in_minute")
     burst = F.when(in_minute >= min_events, F.struct((-in_minute).alias("rank"), "event_ts"))
     users = (
         split_with_lookback(instants, DAY, BURST_SECONDS)
-        .withColumn("in_minute", F.sum("count").over(last_minute))
+        .withColumn("in_minute", until_now - F.zeroifnull(until_a_minute_ago))
         .where(~F.col("is_lent"))
         .groupBy("user_id", PIECE)
         .agg(F.min(burst).alias("peak"), F.sum("count").alias("events"))
@@ -118,11 +120,11 @@ def group_linked_users(events: DataFrame) -> DataFrame:
     The users of a session id are linked to the least of them, not to each other, so an id that a
     broken client gave to millions of users makes millions of links and not their square.
     """
-    known = events.where(all_present("user_id"))
-    holders = known.where(F.col("session_id") != "").select("session_id", "user_id").distinct()
-    links = with_group_aggregates(
-        split_by_hash(holders, "user_id"), ["session_id"], source=(F.min, "user_id")
-    ).select("source", F.col("user_id").alias("target"))
+    known = events.where(all_present("user_id")).select(*SESSION).distinct()
+    known = stored(known, new_folder(events.sparkSession, "identities"))
+    holders = split_by_hash(known.where(F.col("session_id") != ""), "user_id")
+    linked = with_group_aggregates(holders, ["session_id"], source=(F.min, "user_id"))
+    links = linked.select("source", F.col("user_id").alias("target"))
     groups = connected_components(links).toDF("user_id", "group_id", "group_size")
     return (
         known.select("user_id")
