@@ -42,10 +42,13 @@ REPORTS = (
     history.validate_metrics_content,
     history.reconcile_metrics_with_raw,
     conformance.event_conformance_by_day,
+    conformance.event_mix_drift,
     conformance.payload_schema_drift,
     topic.topic_offset_gaps,
     topic.topic_partition_skew,
     topic.arrival_delay_profile,
+    topic.daily_run_wait_tradeoff,
+    topic.retry_copy_profile,
     topic.out_of_order_messages,
     traffic.lake_daily_metrics,
     traffic.daily_summary_with_sessions,

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.functions.columns import is_type
+from eventlake.functions.columns import all_present, is_type
 from eventlake.functions.json_text import blank_values, json_kind, tag_strings, untag
 from eventlake.operators.codec import MESSAGE_MEMBERS_SQL
 from eventlake.schemas import (
@@ -16,6 +16,12 @@ from eventlake.schemas import (
 )
 from eventlake.sources.datasets import read_messages, read_table
 
+# Each type's share of normal traffic, in percent.
+NORMAL_MIX = {"click": 40, "view": 35, "purchase": 5, "login": 10, "logout": 10}
+
+# A day has drifted when more than this share of its events would need another type to be normal.
+DRIFT_PERCENT = 10
+
 
 def rule_violations() -> dict[str, Column]:
     """For each rule of the event format, a test that is true for the raw rows that break it."""
@@ -44,6 +50,34 @@ def count_violations(events: DataFrame) -> DataFrame:
     )
 
 
+def compare_mix(events: DataFrame) -> DataFrame:
+    """Each day's share of every type, and its ``distance`` from the normal mix.
+
+    The distance is the share of the day's events that would need another type to make the mix
+    normal. It catches a release that stops sending one type while total traffic looks fine.
+    """
+    total = F.col("event_count")
+    shortfall = sum(
+        F.greatest(total * percent - F.col(name) * 100, F.lit(0))
+        for name, percent in NORMAL_MIX.items()
+    )
+    return (
+        events.where(all_present("event_date"))
+        .groupBy("event_date")
+        .agg(
+            F.count("*").alias("event_count"),
+            *(F.count_if(is_type(name)).alias(name) for name in NORMAL_MIX),
+        )
+        .select(
+            "event_date",
+            total,
+            *((F.col(name) / total).alias(f"{name}_share") for name in NORMAL_MIX),
+            (shortfall / (total * 100)).alias("distance"),
+            (shortfall > total * DRIFT_PERCENT).alias("drifted"),
+        )
+    )
+
+
 def count_members(messages: DataFrame) -> DataFrame:
     """For each top-level member name and JSON type: how often it was sent, since and until when.
 
@@ -87,6 +121,11 @@ def event_conformance_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_violations(read_table(spark, data_dir, "raw_events"))
 
 
+def event_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the days on which the mix of event types strays from that of normal traffic."""
+    return compare_mix(read_table(spark, data_dir, "raw_events"))
+
+
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the members and JSON types that clients really send, also those that landing drops."""
     return count_members(read_messages(spark, data_dir))
@@ -106,6 +145,19 @@ SELECT event_date, count(*) AS row_count,
 FROM (SELECT *, coalesce(event_type, '') AS kind FROM raw_events) GROUP BY event_date
 """
 
+TYPE_MIX_SQL = """
+SELECT event_date, count(*) AS event_count,
+       count(*) FILTER (event_type = 'click') / event_count AS click_share,
+       count(*) FILTER (event_type = 'view') / event_count AS view_share,
+       count(*) FILTER (event_type = 'purchase') / event_count AS purchase_share,
+       count(*) FILTER (event_type = 'login') / event_count AS login_share,
+       count(*) FILTER (event_type = 'logout') / event_count AS logout_share,
+       1 - least(click_share, 0.40) - least(view_share, 0.35) - least(purchase_share, 0.05)
+         - least(login_share, 0.10) - least(logout_share, 0.10) AS distance,
+       round(distance, 14) > 0.1 AS drifted
+FROM raw_events WHERE event_date IS NOT NULL GROUP BY event_date
+"""
+
 MEMBER_KINDS_SQL = f"""
 SELECT name AS field_name,
        CASE WHEN json_type = 'VARCHAR' THEN 'string'

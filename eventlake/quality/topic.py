@@ -1,13 +1,15 @@
-"""Audits of the topic: lost offsets, uneven partitions, delays and disorder.
+"""Audits of the topic: lost offsets, uneven partitions, delays, retries and disorder.
 
 A topic has only a few partitions, and one key can fill a third of it. Nothing here puts a whole
 partition or key into one task.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlake.functions.clock import DAY, HOUR, day_start, seconds_between
+from eventlake.functions.clock import DAY, HOUR, MINUTE, day_start, seconds_between
 from eventlake.functions.columns import all_present, sum_if, utf8_text
 from eventlake.operators.codec import DECODED_MESSAGES_SQL, decode_messages
 from eventlake.operators.split_groups import (
@@ -15,6 +17,7 @@ from eventlake.operators.split_groups import (
     with_neighbours,
     with_running_maxima,
 )
+from eventlake.schemas import EVENT_IDENTITY
 from eventlake.sources.datasets import read_messages, read_table
 
 # The daily job runs at 02:00 UTC on the following day.
@@ -22,6 +25,11 @@ DAILY_RUN_SECONDS = DAY + 2 * HOUR
 
 DELAY_PERCENTILES = (50, 95, 99)
 
+# The waits, in hours after the end of a day, that are weighed against each other for its run.
+WAIT_HOURS = (0, 1, 2, 6, 12, 24, 48, 72, 168, 336)
+
+RETRY_SPANS = {"minute": MINUTE, "hour": HOUR, "day": DAY}
+
 
 def find_offset_gaps(messages: DataFrame) -> DataFrame:
     """Each range of offsets that is missing between two messages of a partition."""
@@ -106,6 +114,58 @@ def profile_delays(messages: DataFrame) -> DataFrame:
     )
 
 
+def weigh_waits(messages: DataFrame, wait_hours: Sequence[int] = WAIT_HOURS) -> DataFrame:
+    """For each wait before a day is counted: the messages it misses and the days it leaves stale.
+
+    Messages are totalled by day and hour of sending first, and only the totals meet the waits.
+    """
+    hours_late = F.floor((seconds_between(day_start("event_date"), "sent_at") - DAY) / HOUR)
+    missed = F.col("missed")
+    return (
+        decode_messages(messages)
+        .where(all_present("event_date"))
+        .groupBy("event_date", hours_late.alias("hours_late"))
+        .count()
+        .withColumn("wait_hours", F.explode(F.lit(sorted(set(wait_hours)))))
+        .groupBy("wait_hours", "event_date")
+        .agg(
+            F.sum("count").alias("sent"),
+            sum_if(F.col("hours_late") >= F.col("wait_hours"), "count").alias("missed"),
+        )
+        .groupBy("wait_hours")
+        .agg(
+            F.sum(missed).alias("missed_messages"),
+            (F.sum(missed) / F.sum("sent")).alias("missed_share"),
+            F.count_if(missed > 0).alias("stale_days"),
+        )
+    )
+
+
+def profile_retries(messages: DataFrame) -> DataFrame:
+    """For each day: the events that were sent more than once, and how far apart their copies lay.
+
+    A consumer that remembers events for an hour would let ``beyond_hour`` of them through twice.
+    """
+    copies, span = F.col("copies"), F.col("span")
+    return (
+        decode_messages(messages)
+        .where(all_present("event_ts"))
+        .groupBy("event_date", *EVENT_IDENTITY)
+        .agg(
+            F.count("*").alias("copies"),
+            seconds_between(F.min("sent_at"), F.max("sent_at")).alias("span"),
+        )
+        .groupBy("event_date")
+        .agg(
+            F.count("*").alias("events"),
+            F.count_if(copies > 1).alias("repeated_events"),
+            F.sum(copies - 1).alias("extra_copies"),
+            *(F.count_if(span > n).alias(f"beyond_{name}") for name, n in RETRY_SPANS.items()),
+            F.max(span).alias("longest_span_s"),
+        )
+    )
+
+
 def find_out_of_order(messages: DataFrame) -> DataFrame:
     """The messages whose event is older than one delivered before them under the same key."""
     keyed = decode_messages(messages.where(all_present("key"))).where(all_present("event_ts"))
@@ -141,6 +201,16 @@ def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_delays(read_messages(spark, data_dir))
 
 
+def daily_run_wait_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many late events the daily job would miss if it ran sooner or later."""
+    return weigh_waits(read_messages(spark, data_dir))
+
+
+def retry_copy_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how often retries repeat an event, and how long after it the last copy comes."""
+    return profile_retries(read_messages(spark, data_dir))
+
+
 def out_of_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the messages that break the per-user order that keying should give."""
     return find_out_of_order(read_messages(spark, data_dir))
@@ -188,6 +258,30 @@ FROM (
 )
 """
 
+MISSED_BY_WAIT_SQL = f"""
+SELECT wait_hours, count(*) FILTER (is_missed) AS missed_messages,
+       missed_messages / count(*) AS missed_share,
+       count(DISTINCT event_date) FILTER (is_missed) AS stale_days
+FROM (
+    SELECT *, sent_at >= event_date + to_hours(24 + wait_hours) AS is_missed
+    FROM (SELECT *, unnest({list(WAIT_HOURS)}) AS wait_hours FROM ({DECODED_MESSAGES_SQL}))
+    WHERE event_date IS NOT NULL
+) GROUP BY wait_hours
+"""
+
+RETRY_PROFILE_SQL = f"""
+SELECT event_date, count(*) AS events, count(*) FILTER (copies > 1) AS repeated_events,
+       sum(copies)::BIGINT - events AS extra_copies, count(*) FILTER (span > 60) AS beyond_minute,
+       count(*) FILTER (span > 3600) AS beyond_hour, count(*) FILTER (span > 86400) AS beyond_day,
+       max(span) AS longest_span_s
+FROM (
+    SELECT event_date, count(*) AS copies,
+           (floor(epoch(max(sent_at))) - floor(epoch(min(sent_at))))::BIGINT AS span
+    FROM ({DECODED_MESSAGES_SQL}) WHERE event_ts IS NOT NULL
+    GROUP BY event_date, {", ".join(EVENT_IDENTITY)}
+) GROUP BY event_date
+"""
+
 OUT_OF_ORDER_SQL = f"""
 SELECT partition_no, offset_no, decode(sent.key) AS key, event_ts,
        max(event_ts) OVER (

@@ -68,10 +68,13 @@ WITH_SQL = {
     history.metrics_run_cadence: history.RUN_CADENCE_SQL,
     history.reconcile_metrics_with_raw: history.RECONCILED_DAYS_SQL,
     conformance.event_conformance_by_day: conformance.RULE_VIOLATIONS_SQL,
+    conformance.event_mix_drift: conformance.TYPE_MIX_SQL,
     conformance.payload_schema_drift: conformance.MEMBER_KINDS_SQL,
     topic.topic_offset_gaps: topic.OFFSET_GAPS_SQL,
     topic.topic_partition_skew: topic.PARTITION_LOAD_SQL,
     topic.arrival_delay_profile: topic.DELAY_PROFILE_SQL,
+    topic.daily_run_wait_tradeoff: topic.MISSED_BY_WAIT_SQL,
+    topic.retry_copy_profile: topic.RETRY_PROFILE_SQL,
     topic.out_of_order_messages: topic.OUT_OF_ORDER_SQL,
     traffic.lake_daily_metrics: traffic.LAKE_DAILY_METRICS_SQL,
     traffic.daily_summary_with_sessions: traffic.DAY_SUMMARIES_SQL,
