@@ -8,19 +8,21 @@ stays short, and a lost executor costs at most the steps since the last table.
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.functions.columns import hash_bucket
 from eventlake.operators.split_groups import split_by_hash, with_group_aggregates
-from eventlake.session import shuffle_partitions
+from eventlake.session import session_with, shuffle_partitions
 from eventlake.sources.tables import empty_rows
 from eventlake.workspace import cached, new_folder, scratch_folder, stored
 
 EDGES_PER_TASK = 50_000
 
 HOPS_PER_QUERY = 12
+QUERIES_BEFORE_SHORTCUTS = 3
 HOPS_PER_CONTRACTION = 4
 
 
@@ -66,8 +68,7 @@ def wired(
 
 def _stepping_session(spark: SparkSession, tasks: int) -> SparkSession:
     """A copy of the session in which a step is one shuffle that lines up with the cached edges."""
-    session = spark.newSession()
-    settings = spark.conf.getAll | {
+    settings = {
         "spark.sql.shuffle.partitions": str(tasks),
         # Either would plan each step anew and move the edges again.
         "spark.sql.adaptive.enabled": "false",
@@ -76,33 +77,72 @@ def _stepping_session(spark: SparkSession, tasks: int) -> SparkSession:
         "spark.sql.constraintPropagation.enabled": "false",
         "spark.sql.codegen.useIdInClassName": "false",
     }
-    for name, value in settings.items() - session.conf.getAll.items():
-        session.conf.set(name, value)
-    return session
+    return session_with(spark, settings)
 
 
 def hop_distances(edges: DataFrame, roots: DataFrame) -> DataFrame:
     """The least number of edges (``depth``) from the ``node`` rows of ``roots`` to each ``node``.
 
-    Nodes that can't be reached get no row. The search goes on for as long as it finds new nodes.
+    Nodes that can't be reached get no row. The search goes on for as long as any depth improves.
+
+    A search that doesn't end soon is crawling along chains. Shortcuts over 4, 16, 64 and more
+    edges are then added, at most one per node and length. Each stands for a real path and knows its
+    length, so the depths stay exact, while a chain takes a logarithmic number of steps.
     """
     spark = edges.sparkSession
-    source, target, depth = F.col("source"), F.col("target"), F.col("depth")
+    source, target = F.col("source"), F.col("target")
     # A loop on every node carries its depth from step to step, so a step reads its input once.
     looped = edges.select(F.explode(F.array(source, target)).alias("source"), target)
     looped = looped.union(roots.select("node", "node")).distinct()
-    is_loop = source == target
-    nearest = F.min(F.when(is_loop, depth).otherwise(depth + 1)).alias("depth")
-    is_new = (~F.max(is_loop)).alias("is_new")
-
-    reached = roots.select("node", F.lit(0).alias("depth"), F.lit(True).alias("is_new"))
-    with scratch_folder(spark, "search") as folder, wired(stored(looped, folder)) as follow:
-        while not reached.where("is_new").isEmpty():
+    reached = roots.selectExpr("node", "0L AS depth", "true AS is_new")
+
+    with scratch_folder(spark, "search") as folder:
+        graph = stored(looped.withColumn("length", (source != target).cast("long")), folder)
+        reached, is_done = _search(graph, reached, QUERIES_BEFORE_SHORTCUTS, folder)
+        if not is_done:
+            ahead = graph.join(reached, target == F.col("node"), "left_anti")
+            for shortcuts in _ever_longer_shortcuts(ahead, folder):
+                graph = graph.union(shortcuts)
+                reached, is_done = _search(graph, reached, 1, folder)
+                if is_done:
+                    break
+        if not is_done:
+            reached, _ = _search(graph, reached, None, folder)
+        depths = reached.select("node", F.col("depth").cast("int"))
+        return stored(depths, new_folder(spark, "distances"))
+
+
+def _search(
+    graph: DataFrame, reached: DataFrame, queries: int | None, folder: str
+) -> tuple[DataFrame, bool]:
+    """Run up to ``queries`` queries, or any number. Return the depths and whether they are final."""
+    is_loop = F.col("source") == F.col("target")
+    nearest = F.min(F.col("depth") + F.col("length"))
+    is_new = ~nearest.eqNullSafe(F.min(F.when(is_loop, F.col("depth"))))
+    is_sent, receiver = is_loop | F.col("is_new"), F.col("target").alias("node")
+    outcome = [nearest.alias("depth"), is_new.alias("is_new")]
+    with wired(graph) as follow:
+        for _ in count() if queries is None else range(queries):
             for _ in range(HOPS_PER_QUERY):
-                sent = follow(reached).where(is_loop | F.col("is_new"))
-                reached = sent.groupBy(target.alias("node")).agg(nearest, is_new)
-            reached = stored(reached, folder, spark)
-        return stored(reached.drop("is_new"), new_folder(spark, "distances"))
+                reached = follow(reached).where(is_sent).groupBy(receiver).agg(*outcome)
+            reached = stored(reached, folder, graph.sparkSession)
+            if reached.where("is_new").isEmpty():
+                return reached, True
+    return reached, False
+
+
+def _ever_longer_shortcuts(edges: DataFrame, folder: str) -> Iterator[DataFrame]:
+    """Pick one way out of each node, and yield where 4, 16, 64 and more such steps lead."""
+    leaves = F.col("source") != F.col("target")
+    ways = edges.where(leaves).groupBy("source").agg(F.min("target").alias("target"))
+    ways = stored(ways, folder)
+    length, longest_path = 1, ways.count()
+    while length * 4 <= longest_path and not ways.isEmpty():
+        for _ in range(2):
+            joined = ways.toDF("source", "middle").join(ways.toDF("middle", "target"), "middle")
+            ways = stored(joined.drop("middle").where(leaves), folder)
+            length *= 2
+        yield ways.withColumn("length", F.lit(length).cast("long"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

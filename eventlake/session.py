@@ -1,6 +1,10 @@
 """The Spark session that the command line runs its jobs in, and what jobs ask of any session."""
 
+from collections.abc import Mapping
+from contextlib import suppress
+
 from pyspark import SparkConf
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 # Applied only where the deployment has not chosen a value of its own.
@@ -28,6 +32,18 @@ def start_session(app_name: str) -> SparkSession:
     return spark
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session with some settings changed, so that a job never alters its caller's."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        # A second getOrCreate can leave settings of the application here, which can't be changed.
+        with suppress(AnalysisException):
+            session.conf.set(name, value)
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the deployment gives a shuffle, and so a measure of its size."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -58,7 +58,7 @@ def plan_of(rows: DataFrame) -> str:
 @contextmanager
 def watching_tasks(spark: SparkSession) -> Iterator[list[Task]]:
     """Yield a list that, once the block has ended, holds the tasks that ran in it."""
-    [log] = Path(spark.conf.get("spark.eventLog.dir")).iterdir()
+    [log] = Path(spark.sparkContext.getConf().get("spark.eventLog.dir")).iterdir()
     tasks: list[Task] = []
     start = _logged_so_far(spark, log)
     yield tasks

@@ -4,12 +4,14 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from eventlake.analytics.page_graph import page_purchase_probability, page_rank, value_pages
+from eventlake.operators import graphs
 from eventlake.operators.baskets import shared_pairs
 from eventlake.operators.fixed_point import fixed_point
 from eventlake.operators.graphs import connected_components, hop_distances, wired
@@ -108,6 +110,22 @@ def test_distances_go_on_beyond_one_query_and_follow_direction(spark):
     assert_rows(depths, [(n, n if n < 4 else n - 1) for n in range(20)])
 
 
+def test_a_crawlers_long_chain_takes_few_steps_and_its_side_roads_still_count(spark, monkeypatch):
+    trail = random.Random(5).sample(range(1500), 1500)
+    edges = [*pairwise(trail), (trail[300], trail[420]), (trail[900], trail[100])]
+    expected, frontier = {trail[0]: 0}, [trail[0]]
+    for node in frontier:
+        found = {target for source, target in edges if source == node} - expected.keys()
+        expected |= dict.fromkeys(found, expected[node] + 1)
+        frontier += found
+
+    searches = Mock(wraps=graphs._search)
+    monkeypatch.setattr(graphs, "_search", searches)
+    depths = hop_distances(table(spark, edges, EDGES), table(spark, [(trail[0],)], "node int"))
+    assert_rows(depths, expected.items())
+    assert sum(call.args[2] for call in searches.call_args_list) <= 10
+
+
 def test_a_search_leaves_only_its_result_behind_and_returns_to_the_callers_session(spark):
     shared = Path(shared_root(spark))
     before = set(shared.iterdir())

@@ -1,10 +1,12 @@
-"""Working tables go to the folder that the cluster names."""
+"""Working tables go to the folder that the cluster names, and settings to a session's copy."""
 
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import SparkSession
 
+from eventlake.session import session_with, shuffle_partitions
 from eventlake.workspace import new_folder, scratch_folder, shared_root, stored
 
 
@@ -35,3 +37,12 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
 
 def test_a_single_machine_falls_back_to_a_temporary_folder():
     assert Path(shared_root(session_without_shared_folder("local[4]"))).is_dir()
+
+
+def test_a_sessions_copy_inherits_its_settings_and_changes_none_of_them(spark):
+    SparkSession.builder.config("spark.executor.memory", "3g").config("own.key", "1").getOrCreate()
+    before = spark.conf.getAll
+    copy = session_with(spark, {"spark.sql.shuffle.partitions": "3"})
+    assert (shuffle_partitions(copy), copy.conf.get("own.key")) == (3, "1")
+    assert spark.conf.getAll == before
+    assert SparkSession.active().conf.getAll == before
