@@ -1,23 +1,27 @@
-"""Rewrite the many small files that micro-batches leave into a few large ones per day."""
+"""Rewrite the many small files that micro-batches leave into a few large ones per day.
+
+A large day is not shuffled: each task reads its files until it has about the target size, and writes
+them out as one. The days that get a single file, of which wrong clocks make many, share one scan.
+"""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import date
+from functools import reduce
+from itertools import batched
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.functions.columns import hash_bucket
 from eventlake.functions.folders import folder_date
 from eventlake.plans.validation import ValidationError
-from eventlake.sources.tables import RawTable, TableError
+from eventlake.session import session_with
+from eventlake.sources.tables import RawTable, TableError, in_day_folders
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
-_FILE_PLAN = pa.schema(
-    {"planned_date": pa.date32(), "first_file": pa.int32(), "planned_files": pa.int32()}
-)
+# Each large day is a branch of the plan, so a long history is written in several goes.
+DAYS_PER_WRITE = 100
 
 
 def compact(
@@ -29,8 +33,8 @@ def compact(
     """Copy ``days`` (by default everything) to ``target`` in files of about the target size.
 
     The stream's own table stays as it is: its commit log would not know of rewritten files. Each
-    new file is written by a task of its own, so a large day is spread over the cluster. Days are
-    replaced, so running again leaves the same rows.
+    new file is written by a task of its own, so a large day is spread over the cluster, and no day
+    gets more files than it had. Days are replaced, so running again leaves the same rows.
 
     Raises:
         ValidationError: if a day of the copy doesn't have as many rows as its source.
@@ -39,23 +43,16 @@ def compact(
         raise TableError("A table cannot be compacted onto itself.")
     if target_file_bytes <= 0:
         raise ValueError("The target file size must be positive.")
-    # The rows are listed before the plan is made. The stream may go on landing meanwhile, but
-    # the plan then still covers every row, and the check sees the rows that were copied.
-    rows = source.read(days)
-    plan = _plan_files(source.files(days), target_file_bytes)
-
-    # A row's place in its source file spreads even identical rows evenly, and survives retries.
-    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    # The plan has one row per day, so the calendar bounds what is broadcast.
-    plan_rows = F.broadcast(source.spark.createDataFrame(pa.Table.from_pylist(plan, _FILE_PLAN)))
-    file_count = max(1, sum(day["planned_files"] for day in plan))
-    file_no = F.col("first_file") + hash_bucket(F.col("planned_files"), "place")
-    arranged = (
-        rows.withColumn("place", place)
-        .join(plan_rows, folder_date().eqNullSafe(F.col("planned_date")))
-        .repartitionById(file_count, file_no)
-    )
-    target.replace_days(arranged, gather=False)
+    # The rows are listed before the sizes are. The stream may go on landing meanwhile, but the
+    # sizes then still cover every row's day, and the check sees the rows that were copied.
+    rows = RawTable(_packing_session(source.spark, target_file_bytes), source.path).read(days)
+    files_wanted = {
+        day: min(math.ceil(size / target_file_bytes), files)
+        for day, files, size in _files_per_day(source.files(days)).collect()
+    }
+    target.root.make_folder()
+    for some_days in batched(_one_task_per_file(rows, files_wanted), DAYS_PER_WRITE):
+        target.replace_days(reduce(DataFrame.union, some_days), gather=False)
     _require_same_row_counts(rows, target.read(days))
 
 
@@ -87,16 +84,27 @@ def _files_per_day(files: DataFrame) -> DataFrame:
     )
 
 
-def _plan_files(files: DataFrame, target_file_bytes: int) -> list[dict]:
-    """Give each day a run of file numbers: enough for its bytes, and no more than it has now."""
-    plan, first_file = [], 0
-    for day in _files_per_day(files).collect():
-        wanted = min(math.ceil(day.bytes / target_file_bytes), day.files)
-        plan.append(
-            {"planned_date": day.folder_date, "first_file": first_file, "planned_files": wanted}
-        )
-        first_file += wanted
-    return plan
+def _one_task_per_file(
+    rows: DataFrame, files_wanted: Mapping[date | None, int]
+) -> Iterator[DataFrame]:
+    """Yield the rows of all single-file days, then those of each larger day."""
+    small_days = [day for day, files in files_wanted.items() if files == 1]
+    if small_days:
+        yield rows.where(in_day_folders(small_days)).repartition(len(small_days), *RawTable.folders)
+    for day, files in files_wanted.items():
+        if files > 1:
+            yield rows.where(in_day_folders([day])).coalesce(files)
+
+
+def _packing_session(spark: SparkSession, target_file_bytes: int) -> SparkSession:
+    """A copy of the session whose scans fill each task with files by their bytes alone."""
+    settings = {
+        "spark.sql.files.maxPartitionBytes": str(target_file_bytes),
+        "spark.sql.files.openCostInBytes": "1",
+        # The days' scans are alike, so let them share one compiled class.
+        "spark.sql.codegen.useIdInClassName": "false",
+    }
+    return session_with(spark, settings)
 
 
 def _require_same_row_counts(source: DataFrame, copy: DataFrame) -> None:

@@ -160,11 +160,11 @@ class RawTable(DayTable):
 
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
         rows = super().read(days)
-        return rows if days is None else rows.where(_in_day_folders(days))
+        return rows if days is None else rows.where(in_day_folders(days))
 
     def read_undated(self) -> DataFrame:
         """The rows of the null folder, which no day's metrics count."""
-        return self.read().where(F.col("year").isNull())
+        return self.read().where(in_day_folders([None]))
 
     def files(self, days: Sequence[date] | None = None) -> DataFrame:
         files = super().files(days)
@@ -192,10 +192,11 @@ class RawTable(DayTable):
         return [self.path] if self.is_streamed() else super()._paths(days)
 
 
-def _in_day_folders(days: Sequence[date]) -> str:
-    """SQL that is true in the folders of ``days``. Spark skips all others without opening them."""
-    tests = []
-    for (year, month), in_month in groupby(sorted(days), key=lambda day: (day.year, day.month)):
+def in_day_folders(days: Sequence[date | None]) -> Column:
+    """True in the raw folders of ``days``; None names the null folder. No other one is opened."""
+    tests = ["year IS NULL"] if None in days else []
+    dated = sorted(day for day in days if day is not None)
+    for (year, month), in_month in groupby(dated, key=lambda day: (day.year, day.month)):
         numbers = ", ".join(str(day.day) for day in in_month)
         tests.append(f"(year = {year} AND month = {month} AND day IN ({numbers}))")
-    return " OR ".join(tests) or "false"
+    return F.expr(" OR ".join(tests) or "false")

@@ -16,6 +16,7 @@ from eventlake.sources.calendar import ONE_DAY
 from eventlake.sources.tables import RawTable, TableError
 from tests.building import DAY, NOON, at, data_files, event, frame, message, messages_with_values
 from tests.comparing import assert_rows, rows_of
+from tests.observing import watching_tasks
 
 NEXT_DAY = DAY + ONE_DAY
 
@@ -63,6 +64,15 @@ def test_a_large_day_is_spread_evenly_over_several_files_even_if_all_rows_are_al
     assert min(rows_per_file.values()) >= 300
 
 
+def test_large_days_are_compacted_without_shuffling_their_rows(spark, fragmented, new_table):
+    target = new_table("compacted")
+    largest_file = max(file.stat().st_size for file in data_files(fragmented.path))
+    with watching_tasks(spark) as tasks:
+        compact(fragmented, target, target_file_bytes=largest_file)
+    assert sum(task.received for task in tasks) < 100
+    assert_rows(target.read(), rows_of(fragmented.read()))
+
+
 def test_compaction_reports_lost_rows(fragmented, new_table, monkeypatch):
     target = new_table("compacted")
     write = target.replace_days
