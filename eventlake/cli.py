@@ -27,7 +27,7 @@ from eventlake.plans.merge import merge_messages
 from eventlake.plans.publish import publish_events
 from eventlake.plans.quarantine import quarantine
 from eventlake.plans.recovery import recover
-from eventlake.plans.refresh import refresh_stale_days
+from eventlake.plans.refresh import refresh_outgrown_days, refresh_stale_days
 from eventlake.plans.validation import ValidationError, validate_days
 from eventlake.schemas import APP_EVENTS
 from eventlake.session import start_session
@@ -196,12 +196,13 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
     _RAW,
     _option("--checkpoint", "the stream's checkpoint folder", required=True),
     _option("--interval", "the time between micro-batches", default=LANDING_INTERVAL),
+    _option("--retention", "hide files older than this, such as 30d, once they are compacted"),
 )
 def _land(spark: SparkSession, args: Namespace) -> None:
     """Append every message to the raw table, exactly once."""
     messages, raw = _source(args).stream(spark), RawTable(spark, args.raw)
     interval = None if args.drain else args.interval
-    _run_until_stopped(start_landing(messages, raw, args.checkpoint, interval))
+    _run_until_stopped(start_landing(messages, raw, args.checkpoint, interval, args.retention))
 
 
 @_command("landed", _RAW)
@@ -269,12 +270,16 @@ def _chain(spark: SparkSession, args: Namespace) -> None:
     "refresh",
     _RAW,
     _METRICS,
-    _option("--since", "a time shortly before the last refresh began", type=_instant),
+    _option("--since", "go by the files written after this time, not by row counts", type=_instant),
 )
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Recount the days that have gained rows."""
     raw, metrics = RawTable(spark, args.raw), MetricsTable(spark, args.metrics)
-    print("Recounted days:", *refresh_stale_days(raw, metrics, since=args.since) or ["none"])
+    if args.since:
+        days = refresh_stale_days(raw, metrics, since=args.since)
+    else:
+        days = refresh_outgrown_days(raw, metrics)
+    print("Recounted days:", *days or ["none"])
 
 
 @_command(

@@ -1,21 +1,46 @@
 """Recount the days that late events have made stale.
 
-A late event lands in the folder of its own day, whose metrics may long be published.
+A late event lands in the folder of its own day, whose metrics may long be published. There are two
+ways to find such days: by the files that are new since some instant, which takes only a listing, or
+by comparing each day's rows with its total, which needs no memory of the last refresh.
 """
 
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventlake.functions.columns import is_type
+from eventlake.functions.folders import folder_date
 from eventlake.operators.codec import DECODED_MESSAGES_SQL
 from eventlake.operators.metrics import DAILY_METRICS_SQL
 from eventlake.plans.daily import new_metrics_table, publish_metrics
+from eventlake.quality.history import latest_figures
+from eventlake.schemas import DAILY_TOTAL
+from eventlake.sources.calendar import days_in
 from eventlake.sources.datasets import read_table, stream_messages
 from eventlake.sources.tables import MetricsTable, RawTable
 from eventlake.streaming.landing import land_available
 from eventlake.workspace import scratch_folder
 
 
+def outgrown_days(raw: RawTable, metrics: MetricsTable) -> list[date]:
+    """The raw days whose latest published total, if they have any, isn't their number of rows.
+
+    Rows are only ever added, so these are exactly the stale days. Only the files' footers are read.
+    """
+    landed = raw.read().groupBy(folder_date().alias("event_date")).count()
+    totals = latest_figures(metrics.read().where(is_type(DAILY_TOTAL)))
+    return days_in(landed.subtract(totals.select("process_date", "event_count")))
+
+
+def refresh_outgrown_days(raw: RawTable, metrics: MetricsTable) -> list[date]:
+    """Replace the metrics of the ``outgrown_days``, and return those days."""
+    stale_days = outgrown_days(raw, metrics)
+    if stale_days:
+        publish_metrics(raw.read(stale_days), metrics, stale_days)
+    return stale_days
+
+
 def refresh_stale_days(
     landed: RawTable,
     metrics: MetricsTable,

@@ -49,6 +49,8 @@ def test_daily_commands(spark, tmp_path, run, capsys):
     assert "ended as no_data" in capsys.readouterr().err
     assert run(f"refresh {tables} --since 2020-01-01") == 0
     assert "Recounted days: 2025-01-15" in capsys.readouterr().out
+    assert run(f"refresh {tables}") == 0
+    assert "Recounted days: none" in capsys.readouterr().out
     assert run(f"backfill {tables} --first-day 2025-01-16 --last-day 2025-01-15") == 1
     assert run(f"backfill {tables} --first-day 2025-01-15 --last-day 2025-01-16") == 0
     assert rows_of(MetricsTable(spark, str(tmp_path / "metrics")).read().drop("processed_at")) == [

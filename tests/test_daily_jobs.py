@@ -11,7 +11,7 @@ from eventlake.operators.metrics import daily_metrics
 from eventlake.plans import chain
 from eventlake.plans.daily import daily_metrics_job, run_days
 from eventlake.plans.end_to_end import run_end_to_end
-from eventlake.plans.refresh import refresh_stale_days
+from eventlake.plans.refresh import refresh_outgrown_days, refresh_stale_days
 from eventlake.plans.validation import ValidationError, require_files, validate_days
 from eventlake.schemas import APP_EVENTS, DAILY_TOTAL, METRICS
 from eventlake.sources.calendar import ONE_DAY, days_between
@@ -170,6 +170,14 @@ def test_a_refresh_recounts_just_the_days_with_new_files(spark, raw, metrics):
     )
 
 
+def test_stale_and_unpublished_days_are_found_without_a_time_of_last_refresh(spark, raw, metrics):
+    run_days(raw, metrics, [DAY])
+    assert refresh_outgrown_days(raw, metrics) == [NEXT_DAY]
+    raw.append(frame(spark, [event(9, DAILY_TOTAL, NOON), event(9, "view", None)]))
+    assert refresh_outgrown_days(raw, metrics) == [DAY]
+    assert refresh_outgrown_days(raw, metrics) == []
+
+
 def test_running_end_to_end_again_adds_the_new_events(spark, tmp_path):
     for user_id in (1, 2):
         sent = [{"user_id": user_id, "event_type": "view", "event_time": NOON}, {"user_id": 3}]

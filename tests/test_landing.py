@@ -2,6 +2,7 @@
 
 import random
 import shutil
+from functools import partial
 
 import pytest
 from pyspark.sql.functions import spark_partition_id
@@ -23,6 +24,7 @@ from tests.building import (
     table,
 )
 from tests.comparing import assert_rows, rows_of
+from tests.observing import settings
 
 
 @pytest.fixture
@@ -87,6 +89,30 @@ def test_batch_jobs_may_not_write_to_the_streams_table(spark, land, raw):
         raw.append(frame(spark, [event(2, "view", NOON)]))
 
 
+def test_a_lost_checkpoint_stops_the_job_instead_of_losing_messages(land, tmp_path):
+    land(message(0, 1, "view", NOON))
+    shutil.rmtree(tmp_path / "checkpoint")
+    with pytest.raises(TableError, match="another checkpoint"):
+        land(message(1, 2, "view", NOON))
+
+
+def test_landing_does_not_hide_the_rows_of_a_batch_table(spark, land, raw):
+    raw.append(frame(spark, [event(2, "view", NOON)]))
+    with pytest.raises(TableError, match="written by a batch job"):
+        land(message(0, 1, "view", NOON))
+    assert raw.read().count() == 1
+
+
+def test_retention_takes_old_files_out_of_the_commit_log_and_deletes_none(spark, tmp_path, raw):
+    stream = partial(MessageFolder(str(tmp_path / "inbox")).stream, spark)
+    with settings(spark, {"spark.sql.streaming.fileSink.log.compactInterval": "2"}):
+        for user_id in range(3):
+            deliver(tmp_path / "inbox", [message(user_id, user_id, "view", NOON)])
+            start_landing(stream(), raw, str(tmp_path / "at"), None, "1ms").awaitTermination()
+        assert rows_of(raw.read().select("user_id")) == [(2,)]
+    assert len(data_files(raw.path)) == 3
+
+
 def test_the_landing_job_runs_until_it_is_stopped(spark, tmp_path, raw):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
