@@ -32,6 +32,7 @@ from eventlake.plans.validation import ValidationError, validate_days
 from eventlake.schemas import APP_EVENTS
 from eventlake.session import start_session
 from eventlake.sources.calendar import ONE_DAY, days_between, today
+from eventlake.sources.datasets import table_path
 from eventlake.sources.messages import MESSAGES_PER_TASK, TOPIC_NAME, MessageFolder, Topic
 from eventlake.sources.tables import MetricsTable, RawTable, TableError
 from eventlake.streaming.landing import LANDING_INTERVAL, count_landed, start_landing
@@ -334,6 +335,12 @@ def _quarantine(spark: SparkSession, args: Namespace) -> None:
     _show(kept.groupBy("reason").count(), "reason")
 
 
+@_command("export", _source_options, _option("--data", "the dataset to add to", required=True))
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Copy the messages that the topic holds into a dataset, for the audits of the topic."""
+    _source(args).read(spark).write.parquet(table_path(args.data, "topic_messages"))
+
+
 @_command(
     "live",
     _option("table", "what to keep current", choices=LIVE_TABLES),

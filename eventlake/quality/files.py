@@ -1,7 +1,7 @@
 """Audits of a storage inventory. They only report; no file is opened, moved or deleted.
 
-Working from an inventory table rather than a live listing lets Spark spread the work over as many
-files as a lake has.
+The inventory is a table, exported by the storage provider or listed by ``sources.inventory``, so
+Spark spreads the work over as many files as a lake has.
 """
 
 import re

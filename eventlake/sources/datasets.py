@@ -1,12 +1,17 @@
 """A dataset is a folder with one ``<table>.parquet`` file or folder for each input table.
 
-The root of a lake is a dataset too: its raw and metrics tables are found where the jobs write them.
+The root of a lake is a dataset too: its raw and metrics tables are found where the jobs write them,
+and its files and commits are listed as they are needed. A ``<table>.parquet`` comes first, such as
+an inventory that the storage provider exports.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlake import schemas
 from eventlake.functions.folders import METRICS_TABLE, RAW_TABLE
+from eventlake.sources.inventory import list_commits, list_files
 from eventlake.sources.messages import MessageFolder
 from eventlake.sources.storage import StoragePath
 from eventlake.sources.tables import MetricsTable, RawTable
@@ -21,9 +26,11 @@ TABLES = {
     "run_requests": schemas.RUN_REQUESTS,
 }
 
-_LAKE_TABLES = {
-    "raw_events": (RawTable, RAW_TABLE),
-    "metrics_history": (MetricsTable, METRICS_TABLE),
+_FROM_LAKE: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+    "raw_events": lambda spark, lake: RawTable(spark, f"{lake}/{RAW_TABLE}").read(),
+    "metrics_history": lambda spark, lake: MetricsTable(spark, f"{lake}/{METRICS_TABLE}").read(),
+    "lake_files": list_files,
+    "sink_commits": list_commits,
 }
 
 
@@ -34,11 +41,11 @@ def table_path(data_dir: str, table: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read one of the dataset's tables with its declared schema."""
-    if table in _LAKE_TABLES:
-        kind, folder = _LAKE_TABLES[table]
-        if StoragePath(spark, data_dir).holds(folder):
-            return kind(spark, f"{data_dir}/{folder}").read()
-    return spark.read.schema(TABLES[table]).parquet(table_path(data_dir, table))
+    path = table_path(data_dir, table)
+    is_lake = table in _FROM_LAKE and StoragePath(spark, data_dir).holds(RAW_TABLE)
+    if is_lake and not StoragePath(spark, path).exists():
+        return _FROM_LAKE[table](spark, data_dir)
+    return spark.read.schema(TABLES[table]).parquet(path)
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -119,6 +119,14 @@ def test_a_report_runs_on_the_tables_of_a_lake(spark, tmp_path, run):
     assert rows_of(spark.read.parquet(str(tmp_path / "result"))) == [(DAY, 1, 1, 1, 1, 0, "match")]
 
 
+def test_exported_messages_can_be_audited_and_are_never_overwritten(spark, tmp_path, run):
+    deliver(tmp_path / "inbox", [message(offset_no, 1, "view", NOON) for offset_no in (4, 9)])
+    assert run("export --messages @inbox --data @snapshot") == 0
+    assert run("export --messages @inbox --data @snapshot") == 1
+    assert run("report topic_offset_gaps --data @snapshot --output @gaps") == 0
+    assert rows_of(spark.read.parquet(str(tmp_path / "gaps"))) == [(0, 5, 8, 4, NOON, NOON)]
+
+
 def test_help_lists_every_report(run, capsys):
     with pytest.raises(SystemExit) as stop:
         run("report --help")
