@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from eventlake.functions.clock import seconds_between, week_start
 from eventlake.functions.columns import all_present, hash_bucket
-from eventlake.operators.journeys import VIEW_ORDER, page_views
+from eventlake.operators.journeys import LINKED_VIEWS_SQL, VIEW_ORDER, page_views
 from eventlake.operators.metrics import with_total_copies
 from eventlake.operators.split_groups import with_neighbours
 from eventlake.schemas import BINARY, DATE, SESSION, schema_of
@@ -187,6 +187,35 @@ def heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_heavy_values(read_table(spark, data_dir, "raw_events"))
 
 
+EXACT_DAILY_UNIQUES_SQL = """
+SELECT event_date, grouping(event_type) = 1 AS is_total,
+       CASE WHEN is_total THEN '_DAILY_TOTAL_' ELSE event_type END,
+       count(*), count(DISTINCT user_id), count(DISTINCT session_id)
+FROM raw_events WHERE event_date IS NOT NULL GROUP BY event_date, ROLLUP (event_type)
+"""
+
+EXACT_PERIOD_USERS_SQL = """
+WITH active AS (
+    SELECT DISTINCT user_id, event_date AS day FROM raw_events
+    WHERE user_id IS NOT NULL AND event_date IS NOT NULL
+), periods(grain, first_day, last_day) AS (
+    SELECT 'week', date_trunc('week', day)::DATE AS monday, monday + 6 FROM active
+    UNION SELECT 'month', date_trunc('month', day)::DATE, last_day(day) FROM active
+    UNION SELECT 'trailing_28', day - 27, day FROM active
+)
+SELECT grain, first_day, last_day, count(DISTINCT day), count(DISTINCT user_id)
+FROM periods JOIN active ON day BETWEEN first_day AND last_day GROUP BY ALL
+"""
+
+SORTED_DWELLS_SQL = f"""
+SELECT page_id, list(dwell ORDER BY dwell)
+FROM (
+    SELECT page_id, date_diff('second', event_ts, lead(event_ts) OVER journey) AS dwell
+    FROM ({LINKED_VIEWS_SQL})
+    WINDOW journey AS (PARTITION BY user_id, session_id ORDER BY event_ts, page_id)
+) WHERE dwell IS NOT NULL GROUP BY page_id
+"""
+
 HEAVY_VALUES_SQL = """
 SELECT field_name, field_value,
        (sum(count(*)) OVER (PARTITION BY field_name))::BIGINT AS field_rows,

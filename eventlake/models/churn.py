@@ -79,3 +79,12 @@ def user_churn_model(
 ) -> DataFrame:
     """Score each recent user's chance of staying away for two weeks, beside the true outcome."""
     return score_churn(read_table(spark, data_dir, "raw_events"), cutoff)
+
+
+# DuckDB: each candidate's true outcome, and the days since their last row as a baseline.
+CHURN_AND_RECENCY_SQL = """
+SELECT user_id, count(*) FILTER (age BETWEEN -13 AND 0) = 0 AS churned,
+       min(age) FILTER (age BETWEEN 1 AND 28) AS days_away
+FROM (SELECT user_id, DATE '2025-01-13' - event_date AS age FROM raw_events)
+WHERE user_id IS NOT NULL GROUP BY user_id HAVING days_away IS NOT NULL
+"""

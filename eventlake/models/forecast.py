@@ -94,3 +94,9 @@ def hourly_traffic_forecast(
 ) -> DataFrame:
     """Forecast a week's events per hour and type from earlier rows, beside what happened."""
     return forecast_week(read_table(spark, data_dir, "raw_events"), first_day)
+
+
+HOURLY_COUNTS_SQL = """
+SELECT date_trunc('hour', event_ts) AS hour_start, event_type, count(*) AS actual
+FROM raw_events GROUP BY ALL
+"""

@@ -137,3 +137,12 @@ def product_recommendations(
 ) -> DataFrame:
     """Recommend to each buyer ten products that they haven't bought yet."""
     return recommend(read_table(spark, data_dir, "raw_events"), before)
+
+
+# DuckDB: each user's products, and whether the first purchase of each lies in training.
+BOUGHT_PRODUCTS_SQL = """
+SELECT user_id, product_id, min(event_date) < DATE '2025-01-13' AS is_training FROM raw_events
+WHERE event_type = 'purchase' AND user_id IS NOT NULL AND product_id IS NOT NULL
+  AND event_date IS NOT NULL
+GROUP BY ALL
+"""

@@ -78,3 +78,12 @@ def _best_of_starts(points: DataFrame, segments: int) -> KMeansModel:
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster users into four segments by how much they do and what they do."""
     return segment_users(read_table(spark, data_dir, "raw_events"))
+
+
+USER_SHARES_SQL = """
+SELECT user_id, count(*) AS event_count,
+       count(*) FILTER (event_type = 'click') / event_count AS click_share,
+       count(*) FILTER (event_type = 'view') / event_count AS view_share,
+       count(*) FILTER (event_type = 'purchase') / event_count AS purchase_share
+FROM raw_events WHERE user_id IS NOT NULL GROUP BY user_id
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventlake.functions.clock import MINUTE, plus_seconds, slot_of
 from eventlake.functions.columns import is_type
 from eventlake.models.classifier import Classifier
-from eventlake.operators.journeys import session_rows
+from eventlake.operators.journeys import SESSION_ROWS_SQL, session_rows
 from eventlake.schemas import SESSION
 from eventlake.sources.datasets import read_table
 from eventlake.workspace import new_folder, stored
@@ -99,3 +99,18 @@ def session_purchase_model(
 ) -> DataFrame:
     """Score each later session's chance of a purchase, beside the true outcome."""
     return score_sessions(read_table(spark, data_dir, "raw_events"), cutoff)
+
+
+# DuckDB: each later session's true outcome, and its user's share of purchases as a baseline.
+PURCHASE_AND_PAST_SHARE_SQL = f"""
+WITH used AS ({SESSION_ROWS_SQL}), sessions AS (
+    SELECT user_id, session_id, min(event_ts) AS start_ts,
+           count(*) FILTER (event_type = 'purchase') > 0 AS purchased
+    FROM used GROUP BY ALL
+)
+SELECT user_id, session_id, purchased, (
+    SELECT coalesce(avg((event_type IS NOT DISTINCT FROM 'purchase')::INT), 0)
+    FROM used WHERE used.user_id = sessions.user_id AND event_ts < start_ts
+) AS past_share
+FROM sessions WHERE start_ts >= DATE '2025-01-13'
+"""

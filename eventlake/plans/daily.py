@@ -136,23 +136,23 @@ def empty_day_metrics(
 _LAKE_METRICS_SQL = DAILY_METRICS_SQL.format(
     events="raw_events", days="SELECT unnest({days})::DATE"
 )
-_JANUARY_15_SQL = _LAKE_METRICS_SQL.format(days="['2025-01-15']")
-_JANUARY_16_SQL = _LAKE_METRICS_SQL.format(days="['2025-01-16']")
+ONE_DAY_METRICS_SQL = _LAKE_METRICS_SQL.format(days="['2025-01-15']")
+_NEXT_DAY_METRICS_SQL = _LAKE_METRICS_SQL.format(days="['2025-01-16']")
 
 BACKFILLED_METRICS_SQL = _LAKE_METRICS_SQL.format(
     days="generate_series(DATE '2024-12-01', DATE '2025-01-31', INTERVAL 1 DAY)"
 )
 
 REPLACED_DAY_METRICS_SQL = f"""
-SELECT *, TIMESTAMPTZ '2025-02-01 02:05:00+00' AS processed_at FROM ({_JANUARY_15_SQL})
+SELECT *, TIMESTAMPTZ '2025-02-01 02:05:00+00' AS processed_at FROM ({ONE_DAY_METRICS_SQL})
 UNION ALL BY NAME
 SELECT * FROM metrics_history WHERE process_date <> DATE '2025-01-15'
 """
 
 APPENDED_RUNS_SQL = f"""
-SELECT *, TIMESTAMPTZ '2025-01-16 02:00:00+00' AS processed_at FROM ({_JANUARY_15_SQL})
-UNION ALL SELECT *, TIMESTAMPTZ '2025-01-16 02:05:00+00' FROM ({_JANUARY_15_SQL})
-UNION ALL SELECT *, TIMESTAMPTZ '2025-01-17 02:00:00+00' FROM ({_JANUARY_16_SQL})
+SELECT *, TIMESTAMPTZ '2025-01-16 02:00:00+00' AS processed_at FROM ({ONE_DAY_METRICS_SQL})
+UNION ALL SELECT *, TIMESTAMPTZ '2025-01-16 02:05:00+00' FROM ({ONE_DAY_METRICS_SQL})
+UNION ALL SELECT *, TIMESTAMPTZ '2025-01-17 02:00:00+00' FROM ({_NEXT_DAY_METRICS_SQL})
 """
 
 EMPTY_DAY_METRICS_SQL = _LAKE_METRICS_SQL.format(days="['2025-01-04', '2025-01-05', '2030-01-01']")

@@ -9,7 +9,7 @@ import pytest
 
 from eventlake.operators.metrics import daily_metrics
 from eventlake.plans import chain
-from eventlake.plans.daily import daily_metrics_job, run_days
+from eventlake.plans.daily import ONE_DAY_METRICS_SQL, daily_metrics_job, run_days
 from eventlake.plans.end_to_end import run_end_to_end
 from eventlake.plans.refresh import refresh_outgrown_days, refresh_stale_days
 from eventlake.plans.validation import ValidationError, require_files, validate_days
@@ -17,7 +17,7 @@ from eventlake.schemas import APP_EVENTS, DAILY_TOTAL, METRICS
 from eventlake.sources.calendar import ONE_DAY, days_between
 from eventlake.sources.tables import MetricsTable, RawTable, TableError
 from tests.building import DAY, NOON, at, data_files, event, frame
-from tests.comparing import assert_rows, rows_of, sql_rows
+from tests.comparing import assert_matches_sql, assert_rows, rows_of
 
 NEXT_DAY = DAY + ONE_DAY
 FIGURES = ("process_date", "event_type", "event_count", "unique_users")
@@ -53,9 +53,7 @@ def test_null_users_are_events_and_null_is_a_type(spark):
 def test_the_daily_job_publishes_its_day_stamped_with_one_run_time(spark, any_dir):
     started = datetime.now(UTC)
     published = daily_metrics_job(spark, any_dir)
-    counts = "count(*), count(DISTINCT user_id) FROM raw_events WHERE event_date = '2025-01-15'"
-    sql = f"SELECT event_type, {counts} GROUP BY 1 UNION ALL SELECT '{DAILY_TOTAL}', {counts}"
-    assert_rows(published.select(*FIGURES), [(DAY, *row) for row in sql_rows(any_dir, sql)])
+    assert_matches_sql(published.select(*FIGURES), ONE_DAY_METRICS_SQL, any_dir)
     [(run_time,)] = rows_of(published.select("processed_at").distinct())
     assert started <= run_time <= datetime.now(UTC)
 

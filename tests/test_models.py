@@ -9,13 +9,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlake.models.abnormal_sessions import score_abnormality
-from eventlake.models.churn import score_churn, user_churn_model
+from eventlake.models.churn import CHURN_AND_RECENCY_SQL, score_churn, user_churn_model
 from eventlake.models.classifier import Classifier
-from eventlake.models.forecast import forecast_week, hourly_traffic_forecast
-from eventlake.models.recommendations import product_recommendations, recommend
-from eventlake.models.segments import segment_users, user_segments
-from eventlake.models.session_purchase import describe_sessions, session_purchase_model
-from eventlake.operators.journeys import SESSION_ROWS_SQL
+from eventlake.models.forecast import HOURLY_COUNTS_SQL, forecast_week, hourly_traffic_forecast
+from eventlake.models.recommendations import BOUGHT_PRODUCTS_SQL, product_recommendations, recommend
+from eventlake.models.segments import USER_SHARES_SQL, segment_users, user_segments
+from eventlake.models.session_purchase import (
+    PURCHASE_AND_PAST_SHARE_SQL,
+    describe_sessions,
+    session_purchase_model,
+)
 from eventlake.sources.datasets import read_table
 from tests.building import DAY, NOON, at, event, frame, table
 from tests.comparing import assert_rows, rows_of, sql_rows
@@ -46,13 +49,7 @@ def test_a_classifier_copes_with_one_outcome_or_none(spark, labels, chance):
 
 
 def test_churn_ranks_as_well_as_recency(spark, any_dir):
-    known = sql_rows(
-        any_dir,
-        """SELECT user_id, count(*) FILTER (age BETWEEN -13 AND 0) = 0,
-                  min(age) FILTER (age BETWEEN 1 AND 28) AS days_away
-           FROM (SELECT user_id, DATE '2025-01-13' - event_date AS age FROM raw_events)
-           WHERE user_id IS NOT NULL GROUP BY user_id HAVING days_away IS NOT NULL""",
-    )
+    known = sql_rows(any_dir, CHURN_AND_RECENCY_SQL)
     assert_ranks_like_baseline(rows_of(user_churn_model(spark, any_dir)), known, slack=0.03)
 
 
@@ -65,18 +62,7 @@ def test_rows_from_the_cutoff_on_affect_no_churn_score(spark, sample_dir):
 
 
 def test_purchase_scores_rank_as_well_as_the_users_past_share(spark, any_dir):
-    known = sql_rows(
-        any_dir,
-        f"""WITH used AS ({SESSION_ROWS_SQL}), sessions AS (
-                SELECT user_id, session_id, min(event_ts) AS start_ts,
-                       count(*) FILTER (event_type = 'purchase') > 0 AS purchased
-                FROM used GROUP BY ALL
-            )
-            SELECT user_id, session_id, purchased, (
-                SELECT coalesce(avg((event_type IS NOT DISTINCT FROM 'purchase')::INT), 0)
-                FROM used WHERE used.user_id = sessions.user_id AND event_ts < start_ts
-            ) FROM sessions WHERE start_ts >= DATE '2025-01-13'""",
-    )
+    known = sql_rows(any_dir, PURCHASE_AND_PAST_SHARE_SQL)
     assert_ranks_like_baseline(rows_of(session_purchase_model(spark, any_dir)), known, slack=0.02)
 
 
@@ -106,12 +92,7 @@ def least_k_means_cost(points, starts=10):
 
 def test_segments_are_as_tight_as_k_means_from_many_starts(spark, sample_dir):
     segmented = rows_of(user_segments(spark, sample_dir))
-    shares = ", ".join(
-        f"count(*) FILTER (event_type = '{name}') / count(*)"
-        for name in ("click", "view", "purchase")
-    )
-    sql = f"SELECT user_id, count(*), {shares} FROM raw_events WHERE user_id IS NOT NULL GROUP BY 1"
-    assert [row[:-1] for row in segmented] == sql_rows(sample_dir, sql)
+    assert [row[:-1] for row in segmented] == sql_rows(sample_dir, USER_SHARES_SQL)
 
     users = np.array(segmented)
     points = np.column_stack([np.log(users[:, 1]), users[:, 2:5]])
@@ -130,12 +111,7 @@ def test_users_who_are_all_alike_share_a_segment(spark):
 
 def test_recommendations_are_new_to_the_user_and_beat_the_bestsellers(spark, any_dir):
     owned, bought_later = defaultdict(set), defaultdict(set)
-    for user, product, is_training in sql_rows(
-        any_dir,
-        """SELECT user_id, product_id, min(event_date) < DATE '2025-01-13' FROM raw_events
-           WHERE event_type = 'purchase' AND user_id IS NOT NULL AND product_id IS NOT NULL
-             AND event_date IS NOT NULL GROUP BY ALL""",
-    ):
+    for user, product, is_training in sql_rows(any_dir, BOUGHT_PRODUCTS_SQL):
         (owned if is_training else bought_later)[user].add(product)
     buyers = Counter(product for basket in owned.values() for product in basket)
     bestsellers = sorted(buyers, key=lambda product: (-buyers[product], product))
@@ -166,8 +142,7 @@ def test_a_buyer_of_nearly_everything_is_offered_what_is_left(spark):
 
 
 def test_the_forecast_beats_repeating_last_week(spark, sample_dir):
-    sql = "SELECT date_trunc('hour', event_ts), event_type, count(*) FROM raw_events GROUP BY ALL"
-    counts = Counter({(hour, kind): n for hour, kind, n in sql_rows(sample_dir, sql)})
+    counts = Counter({(hour, kind): n for hour, kind, n in sql_rows(sample_dir, HOURLY_COUNTS_SQL)})
     forecasts = rows_of(hourly_traffic_forecast(spark, sample_dir))
     assert len({row[:2] for row in forecasts}) == len(forecasts) == 840
     assert forecasts[0][0] == datetime(2025, 1, 20, tzinfo=UTC)

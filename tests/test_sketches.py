@@ -3,7 +3,6 @@
 from bisect import bisect_left, bisect_right
 
 from eventlake.analytics import sketches
-from eventlake.operators.journeys import LINKED_VIEWS_SQL
 from tests.building import DAY, NOON, at, event, frame
 from tests.comparing import rows_of, sql_rows
 
@@ -13,13 +12,7 @@ def assert_close(estimate, exact):
 
 
 def test_daily_uniques(spark, any_dir):
-    exact = sql_rows(
-        any_dir,
-        """SELECT event_date, grouping(event_type) = 1 AS is_total,
-                  CASE WHEN is_total THEN '_DAILY_TOTAL_' ELSE event_type END,
-                  count(*), count(DISTINCT user_id), count(DISTINCT session_id)
-           FROM raw_events WHERE event_date IS NOT NULL GROUP BY event_date, ROLLUP (event_type)""",
-    )
+    exact = sql_rows(any_dir, sketches.EXACT_DAILY_UNIQUES_SQL)
     estimated = rows_of(sketches.approx_daily_uniques(spark, any_dir))
     for found, wanted in zip(estimated, exact, strict=True):
         assert found[:4] == wanted[:4]
@@ -49,19 +42,7 @@ def test_repeating_and_reordering_rows_does_not_change_an_estimate(spark):
 
 
 def test_users_of_periods(spark, any_dir):
-    exact = sql_rows(
-        any_dir,
-        """WITH active AS (
-               SELECT DISTINCT user_id, event_date AS day FROM raw_events
-               WHERE user_id IS NOT NULL AND event_date IS NOT NULL
-           ), periods(grain, first_day, last_day) AS (
-               SELECT 'week', date_trunc('week', day)::DATE AS monday, monday + 6 FROM active
-               UNION SELECT 'month', date_trunc('month', day)::DATE, last_day(day) FROM active
-               UNION SELECT 'trailing_28', day - 27, day FROM active
-           )
-           SELECT grain, first_day, last_day, count(DISTINCT day), count(DISTINCT user_id)
-           FROM periods JOIN active ON day BETWEEN first_day AND last_day GROUP BY ALL""",
-    )
+    exact = sql_rows(any_dir, sketches.EXACT_PERIOD_USERS_SQL)
     estimated = rows_of(sketches.user_sketch_rollup(spark, any_dir))
     for found, wanted in zip(estimated, exact, strict=True):
         assert found[:4] == wanted[:4]
@@ -78,14 +59,7 @@ def test_sketching_a_day_again_counts_nobody_twice(spark, tmp_path):
 
 
 def test_dwell_quantiles(spark, any_dir):
-    exact = sql_rows(
-        any_dir,
-        f"""SELECT page_id, list(dwell ORDER BY dwell) FROM (
-                SELECT page_id, date_diff('second', event_ts, lead(event_ts) OVER (
-                    PARTITION BY user_id, session_id ORDER BY event_ts, page_id
-                )) AS dwell FROM ({LINKED_VIEWS_SQL})
-            ) WHERE dwell IS NOT NULL GROUP BY page_id""",
-    )
+    exact = sql_rows(any_dir, sketches.SORTED_DWELLS_SQL)
     estimated = rows_of(sketches.approx_dwell_quantiles(spark, any_dir))
     for (page, n, *quantiles), (exact_page, dwells) in zip(estimated, exact, strict=True):
         assert (page, n) == (exact_page, len(dwells))
