@@ -49,10 +49,11 @@ def rank_products(events: DataFrame) -> DataFrame:
 
 def associate_products(events: DataFrame) -> DataFrame:
     """The pairs of products with at least two common buyers, with confidence and lift."""
-    bought = product_purchases(events).where(all_present("user_id"))
+    bought = product_purchases(events).where(all_present("user_id")).select("user_id", "product_id")
+    bought = stored(bought.distinct(), new_folder(events.sparkSession, "bought"))
     all_buyers = bought.select(F.count_distinct("user_id")).scalar()
     confidence = F.col("buyers_both") / F.col("buyers_a")
-    return shared_pairs(bought.select("user_id", "product_id").distinct()).withColumns(
+    return shared_pairs(bought).withColumns(
         {"confidence": confidence, "lift": confidence * all_buyers / F.col("buyers_b")}
     )
 

@@ -24,10 +24,10 @@ def shared_pairs(bought: DataFrame, block_products: int = BLOCK_PRODUCTS) -> Dat
     """From distinct ``user_id`` and ``product_id`` rows, every pair with two or more buyers.
 
     Returns ``product_a`` (the lesser), ``product_b``, ``buyers_both``, ``buyers_a``, ``buyers_b``.
+    The rows are read several times, so they should be stored.
     """
     # Joins between stored tables are broadcast if one is small, and split where a key is hot.
     folder = new_folder(bought.sparkSession, "baskets")
-    bought = stored(bought, folder)
     sizes = stored(bought.groupBy("user_id").agg(F.count("*").alias("basket_size")), folder)
     sized = bought.join(sizes, "user_id")
     products = stored(

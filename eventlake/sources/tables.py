@@ -27,7 +27,7 @@ COMPRESSION = "snappy"
 COMMIT_LOG = "_spark_metadata"
 
 # Among this many buckets few days collide, so Spark can pack them into tasks of equal size.
-_LEAST_FOLDER_BUCKETS = 1024
+_LEAST_FOLDER_BUCKETS = 256
 
 
 class TableError(Exception):

@@ -1,25 +1,41 @@
 """Every query against its SQL in DuckDB: on sample data, on awkward rows and on empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from eventlake.session import session_with
 from tests.comparing import assert_matches_sql
 from tests.query_list import WITH_SQL, WITHOUT_SQL
 
+DATASETS = ("sample_dir", "awkward_dir", "empty_dir")
 
-@pytest.mark.parametrize("query", WITH_SQL)
-def test_sample_data(spark, sample_dir, query):
-    assert_matches_sql(query(spark, sample_dir), WITH_SQL[query], sample_dir)
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Run the selected comparisons side by side, as a small query keeps only one core busy.
 
-@pytest.mark.usefixtures("without_broadcasts")
-@pytest.mark.parametrize("query", WITH_SQL)
-def test_awkward_rows(spark, awkward_dir, query):
-    assert_matches_sql(query(spark, awkward_dir), WITH_SQL[query], awkward_dir)
+    On the awkward rows, joins are planned as they would be for tables too large to broadcast.
+    """
+    sessions = dict.fromkeys(DATASETS, spark)
+    sessions["awkward_dir"] = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    folders = {dataset: request.getfixturevalue(dataset) for dataset in DATASETS}
+
+    def compare(query, dataset):
+        folder = folders[dataset]
+        assert_matches_sql(query(sessions[dataset], folder), WITH_SQL[query], folder)
+
+    selected = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    cases = [(test.callspec.params["query"], test.callspec.params["dataset"]) for test in selected]
+    pool = ThreadPoolExecutor(min(6, spark.sparkContext.defaultParallelism))
+    yield {case: pool.submit(compare, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("query", WITH_SQL)
-def test_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), WITH_SQL[query], empty_dir)
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_a_query_gives_what_its_sql_gives(comparisons, query, dataset):
+    comparisons[query, dataset].result()
 
 
 @pytest.mark.parametrize("query", WITHOUT_SQL)
