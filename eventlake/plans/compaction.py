@@ -37,6 +37,7 @@ def compact(
     gets more files than it had. Days are replaced, so running again leaves the same rows.
 
     Raises:
+        TableError: if a day of ``target`` has more rows than its source, as after a merge.
         ValidationError: if a day of the copy doesn't have as many rows as its source.
     """
     if source.root.full_name() == target.root.full_name():
@@ -46,6 +47,8 @@ def compact(
     # The rows are listed before the sizes are. The stream may go on landing meanwhile, but the
     # sizes then still cover every row's day, and the check sees the rows that were copied.
     rows = RawTable(_packing_session(source.spark, target_file_bytes), source.path).read(days)
+    if target.root.folder_values("year"):
+        _require_no_loss(rows, target.read(days))
     files_wanted = {
         day: min(math.ceil(size / target_file_bytes), files)
         for day, files, size in _files_per_day(source.files(days)).collect()
@@ -107,10 +110,26 @@ def _packing_session(spark: SparkSession, target_file_bytes: int) -> SparkSessio
     return session_with(spark, settings)
 
 
+def _require_no_loss(source: DataFrame, replaced: DataFrame) -> None:
+    counts = _rows_per_day(source, "coming").unionByName(
+        _rows_per_day(replaced, "present"), allowMissingColumns=True
+    )
+    surplus = (F.max("present") - F.max("coming")).alias("surplus")
+    fuller = counts.groupBy("day").agg(surplus).where("surplus > 0").first()
+    if fuller is not None:
+        raise TableError(
+            f"The target has {fuller.surplus} more rows of {fuller.day} than the source, and "
+            "compacting that day again would lose them."
+        )
+
+
 def _require_same_row_counts(source: DataFrame, copy: DataFrame) -> None:
-    expected, found = (rows.groupBy(folder_date().alias("day")).count() for rows in (source, copy))
-    wrong = expected.exceptAll(found).first()
+    wrong = _rows_per_day(source, "rows").exceptAll(_rows_per_day(copy, "rows")).first()
     if wrong is not None:
         raise ValidationError(
-            f"The compacted day {wrong.day} should have {wrong['count']} rows, but doesn't."
+            f"The compacted day {wrong.day} should have {wrong.rows} rows, but doesn't."
         )
+
+
+def _rows_per_day(rows: DataFrame, name: str) -> DataFrame:
+    return rows.groupBy(folder_date().alias("day")).agg(F.count("*").alias(name))

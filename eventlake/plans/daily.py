@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from eventlake.operators.metrics import DAILY_METRICS_SQL, daily_metrics
 from eventlake.sources.calendar import days_between
-from eventlake.sources.datasets import read_table
+from eventlake.sources.datasets import load_raw_table, read_table
 from eventlake.sources.tables import MetricsTable, RawTable
 from eventlake.workspace import new_folder, scratch_folder
 
@@ -56,7 +56,7 @@ def dataset_as_raw_table(spark: SparkSession, data_dir: str) -> Iterator[RawTabl
     """Lay a dataset's ``raw_events`` out in day folders, for the length of the block."""
     with scratch_folder(spark, "raw") as folder:
         raw = RawTable(spark, folder)
-        raw.append(read_table(spark, data_dir, "raw_events"))
+        load_raw_table(data_dir, raw)
         yield raw
 
 

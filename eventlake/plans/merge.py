@@ -11,7 +11,7 @@ from eventlake.functions.folders import folder_date
 from eventlake.functions.time_text import format_event_time
 from eventlake.operators.codec import DECODED_MESSAGES_SQL, decode_messages, to_raw_rows
 from eventlake.schemas import EVENT_IDENTITY
-from eventlake.sources.datasets import read_messages, read_table
+from eventlake.sources.datasets import load_raw_table, read_messages
 from eventlake.sources.tables import RawTable
 from eventlake.workspace import new_folder, scratch_folder, stored
 
@@ -82,7 +82,7 @@ def merge_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the topic into a lake that starts as ``raw_events``, and report on each day."""
     folder = new_folder(spark, "lake")
     lake = RawTable(spark, f"{folder}/raw")
-    lake.append(read_table(spark, data_dir, "raw_events"))
+    load_raw_table(data_dir, lake)
     messages = read_messages(spark, data_dir)
     return merge_messages(messages, lake, RawTable(spark, f"{folder}/undated"))
 

@@ -19,8 +19,7 @@ TOPIC_PARTITIONS = 3
 
 MESSAGES_PER_TASK = 1_000_000
 
-# The usual size of a row group of messages, and the least share of one that is worth a task.
-_ROW_GROUP_BYTES = 8 * 1024 * 1024
+# The least share of a file of messages that is worth a task.
 _LEAST_SHARE_BYTES = 256 * 1024
 
 
@@ -120,9 +119,10 @@ class MessageFolder:
         sending, so each touches few days.
         """
         file = StoragePath(messages.sparkSession, self.path)
-        size = file.size_bytes() if file.is_file() else 0
         cores = messages.sparkSession.sparkContext.defaultParallelism
-        shares = min(cores, size // _LEAST_SHARE_BYTES)
-        if shares < 2 or size >= cores * _ROW_GROUP_BYTES:
+        if not file.is_too_small_for(cores):
+            return messages
+        shares = min(cores, file.size_bytes() // _LEAST_SHARE_BYTES)
+        if shares < 2:
             return messages
         return messages.repartitionByRange(shares, "sent_at", "offset_no")

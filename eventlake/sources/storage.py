@@ -2,6 +2,9 @@
 
 from pyspark.sql import SparkSession
 
+# The usual size of a row group, which is the least that a task can read of a Parquet file.
+_ROW_GROUP_BYTES = 8 * 1024 * 1024
+
 
 class StoragePath:
     """A local, HDFS or object-store path. It looks at names only; Spark reads the data."""
@@ -24,6 +27,10 @@ class StoragePath:
     def size_bytes(self) -> int:
         return self.file_system.getFileStatus(self.hadoop_path).getLen()
 
+    def is_too_small_for(self, tasks: int) -> bool:
+        """Whether this is a single file that is likely to have fewer row groups than ``tasks``."""
+        return self.is_file() and self.size_bytes() < tasks * _ROW_GROUP_BYTES
+
     def holds(self, relative_path: str) -> bool:
         """Whether ``relative_path`` exists inside this folder."""
         return self.file_system.exists(self._new_path(self.hadoop_path, relative_path))

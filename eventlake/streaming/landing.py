@@ -19,30 +19,20 @@ LANDING_INTERVAL = "10 seconds"
 
 
 def start_landing(
-    messages: DataFrame,
-    raw: RawTable,
-    checkpoint: str,
-    interval: str | None = LANDING_INTERVAL,
-    retention: str | None = None,
+    messages: DataFrame, raw: RawTable, checkpoint: str, interval: str | None = LANDING_INTERVAL
 ) -> StreamingQuery:
     """Land a micro-batch every ``interval`` until stopped or, given None, drain the input and end.
 
     The checkpoint and the table's commit log together land each message exactly once, across
     restarts and lost executors.
 
-    Args:
-        retention: an age such as ``30d`` at which files leave the commit log, which otherwise grows
-            for good. No file is deleted, but readers stop seeing them, so compact their days first.
-
     Raises:
-        TableError: if the table holds rows that weren't landed with this checkpoint.
+        TableError: if a batch job wrote the table, or if it has rows and the checkpoint is new.
     """
     _require_own_table(raw, checkpoint)
-    writer = checkpointed(to_raw_rows(decode_messages(messages)), checkpoint, interval)
-    if retention is not None:
-        writer = writer.option("retention", retention)
     return (
-        writer.outputMode("append")
+        checkpointed(to_raw_rows(decode_messages(messages)), checkpoint, interval)
+        .outputMode("append")
         .format("parquet")
         .option("compression", COMPRESSION)
         .partitionBy(*raw.folders)
@@ -52,13 +42,14 @@ def start_landing(
 
 def _require_own_table(raw: RawTable, checkpoint: str) -> None:
     """Refuse the two starts after which Spark would lose rows without a word."""
+    if not raw.root.folder_values("year"):
+        return
     if not raw.is_streamed():
-        if raw.root.folder_values("year"):
-            raise TableError(
-                f"The raw table at {raw.path} was written by a batch job. A stream's commit log "
-                "would hide its rows, so land in a table of its own."
-            )
-    elif not StoragePath(raw.spark, checkpoint).holds("offsets"):
+        raise TableError(
+            f"The raw table at {raw.path} was written by a batch job. A stream's commit log would "
+            "hide its rows, so land in a table of its own."
+        )
+    if not StoragePath(raw.spark, checkpoint).holds("offsets"):
         raise TableError(
             f"The raw table at {raw.path} was landed with another checkpoint than {checkpoint}, "
             "and Spark would skip new batches as already written. Land in a new table, or merge "

@@ -26,9 +26,12 @@ MANY_SMALL_QUERIES = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    """A session in a zone with daylight saving and a half-hour offset: nothing may depend on it."""
+    """A session in a zone with daylight saving and a half-hour offset: nothing may depend on it.
+
+    As on a cluster, a task that fails is tried again.
+    """
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*, 2]")
         .appName("eventlake-tests")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -85,6 +85,16 @@ def test_compaction_reports_lost_rows(fragmented, new_table, monkeypatch):
         compact(fragmented, target)
 
 
+def test_compaction_does_not_wipe_out_rows_that_were_merged_in(spark, fragmented, new_table):
+    target = new_table("compacted")
+    compact(fragmented, target, [NEXT_DAY])
+    target.append(frame(spark, [event(9, "view", at(days=1))]))
+    with pytest.raises(TableError, match="1 more rows of 2025-01-16"):
+        compact(fragmented, target)
+    compact(fragmented, target, [DAY])
+    assert target.read().count() == 904
+
+
 def test_a_table_is_not_compacted_onto_itself(spark, fragmented):
     with pytest.raises(TableError, match="onto itself"):
         compact(fragmented, RawTable(spark, f"file:{fragmented.path}/"))

@@ -2,7 +2,6 @@
 
 import random
 import shutil
-from functools import partial
 
 import pytest
 from pyspark.sql.functions import spark_partition_id
@@ -24,7 +23,6 @@ from tests.building import (
     table,
 )
 from tests.comparing import assert_rows, rows_of
-from tests.observing import settings
 
 
 @pytest.fixture
@@ -103,16 +101,6 @@ def test_landing_does_not_hide_the_rows_of_a_batch_table(spark, land, raw):
     assert raw.read().count() == 1
 
 
-def test_retention_takes_old_files_out_of_the_commit_log_and_deletes_none(spark, tmp_path, raw):
-    stream = partial(MessageFolder(str(tmp_path / "inbox")).stream, spark)
-    with settings(spark, {"spark.sql.streaming.fileSink.log.compactInterval": "2"}):
-        for user_id in range(3):
-            deliver(tmp_path / "inbox", [message(user_id, user_id, "view", NOON)])
-            start_landing(stream(), raw, str(tmp_path / "at"), None, "1ms").awaitTermination()
-        assert rows_of(raw.read().select("user_id")) == [(2,)]
-    assert len(data_files(raw.path)) == 3
-
-
 def test_the_landing_job_runs_until_it_is_stopped(spark, tmp_path, raw):
     inbox = tmp_path / "inbox"
     inbox.mkdir()

@@ -11,6 +11,7 @@ from eventlake.functions.clock import DAY, utc_date
 from eventlake.functions.time_text import format_event_time
 from eventlake.models.session_purchase import session_purchase_model
 from eventlake.operators.metrics import daily_metrics
+from eventlake.plans.daily import backfill_daily_metrics
 from eventlake.plans.deduplication import deduplicate_raw_events
 from eventlake.quality import conformance, topic
 from eventlake.schemas import EVENT_TYPES
@@ -58,6 +59,7 @@ SCANS = {
     topic.topic_offset_gaps: 1,
     topic.out_of_order_messages: 1,
     topic.arrival_delay_profile: 1,
+    topic.retry_copy_profile: 1,
     conformance.payload_schema_drift: 1,
 }
 
@@ -66,6 +68,7 @@ WITH_WORKING_TABLES = [
     users.user_identity_groups,
     page_click_depth,
     session_purchase_model,
+    backfill_daily_metrics,
     deduplicate_raw_events,
     stream_daily_metrics,
     stream_dedup_events,
