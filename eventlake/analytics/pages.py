@@ -4,8 +4,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlake.functions.columns import all_present, is_type
-from eventlake.operators.journeys import LINKED_VIEWS_SQL, page_views, with_adjacent_pages
-from eventlake.operators.split_groups import split_by_hash, with_group_aggregates
+from eventlake.operators.journeys import (
+    LINKED_VIEWS_SQL,
+    VIEW_ORDER,
+    page_views,
+    with_adjacent_pages,
+)
+from eventlake.operators.split_groups import (
+    runs_with_neighbours,
+    split_by_hash,
+    with_group_aggregates,
+)
 from eventlake.schemas import PAGE_EVENT_TYPES, SESSION
 from eventlake.sources.datasets import read_table
 
@@ -55,11 +64,8 @@ def count_transitions(events: DataFrame) -> DataFrame:
 
 def rank_paths(events: DataFrame, top: int = TOP_PATHS) -> DataFrame:
     """The ``top`` three-page routes by sessions, with how many of those sessions buy."""
-    arrivals = with_adjacent_pages(page_views(events)).where(
-        ~F.col("previous").eqNullSafe(F.col("page_id"))
-    )
     walked = (
-        with_adjacent_pages(arrivals.drop("previous", "next"))
+        runs_with_neighbours(page_views(events), SESSION, VIEW_ORDER, "page_id")
         .where(all_present("previous", "next"))
         .withColumnsRenamed(dict(zip(["previous", "page_id", "next"], _PATH, strict=True)))
         .groupBy(*_PATH, *SESSION)

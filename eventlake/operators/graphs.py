@@ -115,7 +115,7 @@ def hop_distances(edges: DataFrame, roots: DataFrame) -> DataFrame:
 def _search(
     graph: DataFrame, reached: DataFrame, queries: int | None, folder: str
 ) -> tuple[DataFrame, bool]:
-    """Run up to ``queries`` queries, or any number. Return the depths and whether they are final."""
+    """Run up to ``queries`` queries, or any number. Return the depths and whether they settled."""
     is_loop = F.col("source") == F.col("target")
     nearest = F.min(F.col("depth") + F.col("length"))
     is_new = ~nearest.eqNullSafe(F.min(F.when(is_loop, F.col("depth"))))

@@ -75,20 +75,23 @@ def with_neighbours(
 
     ``order`` must have no ties within a group, and ``value`` must never be null (a struct isn't).
     """
+    inner, borders = _linked(rows, keys, order, value)
+    return inner.unionByName(borders)
+
+
+def runs_with_neighbours(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str
+) -> DataFrame:
+    """Like ``with_neighbours``, but keep only the first of consecutive rows with equal values."""
     in_piece = Window.partitionBy(*keys, PIECE).orderBy(*order)
     in_group = Window.partitionBy(*keys).orderBy(*order)
-    linked = rows.withColumns(
-        {"previous": F.lag(value).over(in_piece), "next": F.lead(value).over(in_piece)}
-    )
-    is_inner = F.col("previous").isNotNull() & F.col("next").isNotNull()
-    # The neighbour that a piece's first or last row lacks is the last or first row of another.
-    borders = linked.where(~is_inner).withColumns(
-        {
-            "previous": F.coalesce("previous", F.lag(value).over(in_group)),
-            "next": F.coalesce("next", F.lead(value).over(in_group)),
-        }
-    )
-    return linked.where(is_inner).unionByName(borders)
+    repeats, goes_on = (F.col(side).eqNullSafe(F.col(value)) for side in ("previous", "next"))
+    runs = rows.withColumn("previous", F.lag(value).over(in_piece)).where(~repeats)
+    inner, borders = _linked(runs, keys, order, value)
+    # A run that crosses pieces still has a row in each. Its last one knows the value that follows.
+    following = F.when(goes_on, F.lead("next").over(in_group)).otherwise(F.col("next"))
+    borders = borders.where(~(repeats & goes_on)).withColumn("next", following).where(~repeats)
+    return inner.unionByName(borders)
 
 
 def with_running_sums(
@@ -136,6 +139,26 @@ def _with_piece(rows: DataFrame, number: Column) -> DataFrame:
     return rows.withColumn(PIECE, F.coalesce(number, F.lit(0)))
 
 
+def _linked(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column | str
+) -> tuple[DataFrame, DataFrame]:
+    """The rows inside pieces and those at their borders, both with ``previous`` and ``next``."""
+    in_piece = Window.partitionBy(*keys, PIECE).orderBy(*order)
+    in_group = Window.partitionBy(*keys).orderBy(*order)
+    linked = rows.withColumns(
+        {"previous": F.lag(value).over(in_piece), "next": F.lead(value).over(in_piece)}
+    )
+    is_inner = F.col("previous").isNotNull() & F.col("next").isNotNull()
+    # The neighbour that a piece's first or last row lacks is the last or first row of another.
+    borders = linked.where(~is_inner).withColumns(
+        {
+            "previous": F.coalesce("previous", F.lag(value).over(in_group)),
+            "next": F.coalesce("next", F.lead(value).over(in_group)),
+        }
+    )
+    return linked.where(is_inner), borders
+
+
 def _with_running(
     rows: DataFrame,
     keys: Sequence[str],

@@ -1,6 +1,6 @@
 """Rewrite the many small files that micro-batches leave into a few large ones per day.
 
-A large day is not shuffled: each task reads its files until it has about the target size, and writes
+A large day is not shuffled: each task reads files until it has about the target size, and writes
 them out as one. The days that get a single file, of which wrong clocks make many, share one scan.
 """
 

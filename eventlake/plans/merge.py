@@ -15,7 +15,8 @@ from eventlake.sources.datasets import load_raw_table, read_messages
 from eventlake.sources.tables import RawTable
 from eventlake.workspace import new_folder, scratch_folder, stored
 
-_MATCHED_ON = ("event_date", *EVENT_IDENTITY)
+# Spark sorts by these, and that is fastest when the first has many values.
+_MATCHED_ON = (*EVENT_IDENTITY, "event_date")
 
 
 def missing_events(incoming: DataFrame, lake: DataFrame) -> DataFrame:

@@ -172,7 +172,7 @@ def find_out_of_order(messages: DataFrame) -> DataFrame:
     # A message that is behind the newest event up to itself is behind the newest before itself.
     running = with_running_maxima(
         split_by_number(keyed.select("partition_no", "key", "offset_no", "event_ts"), "offset_no"),
-        keys=["partition_no", "key"],
+        keys=["key", "partition_no"],
         order=["offset_no"],
         newest_before="event_ts",
     )

@@ -34,7 +34,8 @@ def damaged(spark, tmp_path_factory):
         file = lake / METRICS_TABLE / f"process_date={DAY}" / name
         file.parent.mkdir(parents=True)
         file.touch()
-    return lake, {lost: ("missing", 1), emptied: ("size_differs", 3), leftover: ("uncommitted", None)}
+    problems = {lost: ("missing", 1), emptied: ("size_differs", 3), leftover: ("uncommitted", None)}
+    return lake, problems
 
 
 def as_listed(lake, file):
@@ -43,9 +44,10 @@ def as_listed(lake, file):
 
 def test_every_file_is_listed_however_hidden_empty_or_deep(spark, damaged):
     lake, _ = damaged
+    files = [path for path in lake.rglob("*") if path.is_file()]
     assert_rows(
         read_table(spark, str(lake), "lake_files").drop("modified_at"),
-        [(as_listed(lake, file), file.stat().st_size) for file in lake.rglob("*") if file.is_file()],
+        [(as_listed(lake, file), file.stat().st_size) for file in files],
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from eventlake.operators.split_groups import (
     PIECE,
+    runs_with_neighbours,
     split_by_hash,
     split_by_number,
     split_by_rank,
@@ -52,6 +53,17 @@ def test_neighbours(rows):
     assert_rows(split.drop(PIECE), rows_of(plain))
 
 
+@pytest.mark.parametrize("value", ["amount % 2", "greatest(amount, 47)"])
+def test_runs_that_are_short_or_cross_several_pieces(rows, value):
+    valued = rows.withColumn("value", F.expr(value))
+    split = runs_with_neighbours(
+        split_by_number(valued, "position"), ["group"], ["position"], "value"
+    )
+    before, after = F.lag("value").over(in_order()), F.lead("value").over(in_order())
+    runs = valued.withColumn("previous", before).where("previous IS DISTINCT FROM value")
+    assert_rows(split.drop(PIECE), rows_of(runs.withColumn("next", after)))
+
+
 def test_running_sums(rows):
     split = with_running_sums(
         split_by_number(rows, "position"), ["group"], ["position"], so_far="amount"
