@@ -86,7 +86,7 @@ def hop_distances(edges: DataFrame, roots: DataFrame) -> DataFrame:
     Nodes that can't be reached get no row. The search goes on for as long as any depth improves.
 
     A search that doesn't end soon is crawling along chains. Shortcuts over 4, 16, 64 and more
-    edges are then added, at most one per node and length. Each stands for a real path and knows its
+    edges are then added, at most two per node and length. Each stands for a real path and knows its
     length, so the depths stay exact, while a chain takes a logarithmic number of steps.
     """
     spark = edges.sparkSession
@@ -132,17 +132,36 @@ def _search(
 
 
 def _ever_longer_shortcuts(edges: DataFrame, folder: str) -> Iterator[DataFrame]:
-    """Pick one way out of each node, and yield where 4, 16, 64 and more such steps lead."""
+    """Pick up to two ways out of each node, and yield where 4, 16, 64 and more steps lead.
+
+    A way is known by its first and last edge: ``source`` to ``second``, and ``last`` to ``target``.
+    """
     leaves = F.col("source") != F.col("target")
-    ways = edges.where(leaves).groupBy("source").agg(F.min("target").alias("target"))
+    ways = (
+        edges.where(leaves)
+        .groupBy("source")
+        .agg(F.array_distinct(F.array(F.min("target"), F.max("target"))).alias("picked"))
+        .select("source", F.explode("picked").alias("second"))
+        .selectExpr("source", "second", "source AS last", "second AS target")
+    )
     ways = stored(ways, folder)
     length, longest_path = 1, ways.count()
     while length * 4 <= longest_path and not ways.isEmpty():
         for _ in range(2):
-            joined = ways.toDF("source", "middle").join(ways.toDF("middle", "target"), "middle")
-            ways = stored(joined.drop("middle").where(leaves), folder)
-            length *= 2
-        yield ways.withColumn("length", F.lit(length).cast("long"))
+            ways, length = stored(_doubled(ways), folder), length * 2
+        yield ways.where(leaves).selectExpr("source", "target", f"{length}L AS length")
+
+
+def _doubled(ways: DataFrame) -> DataFrame:
+    """Continue each way by one that starts at its end and doesn't turn straight back."""
+    onward = ways.select("source", "second", F.struct("last", "target"))
+    return (
+        ways.join(onward.toDF("target", "turn", "far_end"), "target")
+        .where(F.col("turn") != F.col("last"))
+        .groupBy("source", "second")
+        .agg(F.min("far_end").alias("far_end"))
+        .select("source", "second", "far_end.*")
+    )
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

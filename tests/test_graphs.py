@@ -111,8 +111,10 @@ def test_distances_go_on_beyond_one_query_and_follow_direction(spark):
 
 
 def test_a_crawlers_long_chain_takes_few_steps_and_its_side_roads_still_count(spark, monkeypatch):
+    """The trail's second half can also be walked backwards, like a list with numbered pages."""
     trail = random.Random(5).sample(range(1500), 1500)
     edges = [*pairwise(trail), (trail[300], trail[420]), (trail[900], trail[100])]
+    edges += pairwise(reversed(trail[750:]))
     expected, frontier = {trail[0]: 0}, [trail[0]]
     for node in frontier:
         found = {target for source, target in edges if source == node} - expected.keys()
