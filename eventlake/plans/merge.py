@@ -11,6 +11,7 @@ from eventlake.functions.folders import folder_date
 from eventlake.functions.time_text import format_event_time
 from eventlake.operators.codec import DECODED_MESSAGES_SQL, decode_messages, to_raw_rows
 from eventlake.schemas import EVENT_IDENTITY
+from eventlake.sources.calendar import days_in
 from eventlake.sources.datasets import load_raw_table, read_messages
 from eventlake.sources.tables import RawTable
 from eventlake.workspace import new_folder, scratch_folder, stored
@@ -48,12 +49,10 @@ def merge_messages(messages: DataFrame, lake: RawTable, undated: RawTable) -> Da
     # A DataFrame keeps the listing that it was made with, so this one won't see the new files.
     before = lake.read()
     with scratch_folder(spark, "incoming") as folder:
-        decoded = RawTable(spark, folder)
-        decoded.append(to_raw_rows(decode_messages(messages)), gather=False)
-        days = decoded.days()
-        incoming = decoded.read(days)
-        lake.append(missing_events(incoming, lake.read(days)))
-        set_aside = decoded.read_undated()
+        decoded = stored(to_raw_rows(decode_messages(messages)), folder)
+        is_dated = F.col("event_date").isNotNull()
+        incoming, set_aside = decoded.where(is_dated), decoded.where(~is_dated)
+        lake.append(missing_events(incoming, lake.read(days_in(incoming))))
         undated.append(set_aside.exceptAll(undated.read()) if undated.exists() else set_aside)
         return stored(_merge_report(before, incoming, lake.read()), new_folder(spark, "merged"))
 

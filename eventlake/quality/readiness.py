@@ -113,7 +113,8 @@ WITH resolved AS (
                 ELSE typed END AS process_date
     FROM run_requests
 ), days AS (SELECT event_date AS process_date, count(*) AS found FROM raw_events GROUP BY ALL)
-SELECT request_id, process_date, strftime(process_date, 'year=%Y/month=%-m/day=%-d') AS raw_folder,
+SELECT request_id, process_date,
+       'year=' || year(process_date) || strftime(process_date, '/month=%-m/day=%-d') AS raw_folder,
        CASE WHEN process_date IS NOT NULL THEN coalesce(found, 0) END AS raw_rows,
        CASE WHEN process_date IS NULL THEN 'bad_date' WHEN found > 0 THEN 'ready'
             ELSE 'no_data' END AS status

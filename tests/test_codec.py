@@ -7,11 +7,13 @@ from contextlib import suppress
 from datetime import UTC, date, datetime
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from eventlake.operators.codec import decode_messages, encode_events, to_raw_rows
 from eventlake.quality.conformance import count_members
-from eventlake.schemas import APP_EVENTS, MESSAGES
-from tests.building import NOON, at, frame, message, messages_with_values
+from eventlake.schemas import APP_EVENTS, EVENT_TYPES, MESSAGES
+from tests.building import NOON, at, frame, message, messages_with_values, spelt
 from tests.comparing import assert_rows, rows_of
 
 LONG_TEXT = b"line\\n" * 50_000
@@ -63,6 +65,23 @@ UNREADABLE_TIMES = [
 ]
 
 
+def or_null(values):
+    return st.none() | values
+
+
+IDS = or_null(st.integers(-(2**31), 2**31 - 1))
+ANY_APP_EVENT = st.fixed_dictionaries(
+    {
+        "user_id": IDS,
+        "event_type": or_null(st.sampled_from(EVENT_TYPES) | st.text()),
+        "event_time": or_null(st.datetimes(timezones=st.just(UTC))),
+        "page_id": IDS,
+        "product_id": IDS,
+        "session_no": or_null(st.integers(-(2**63), 2**63 - 1)),
+    }
+)
+
+
 def test_each_payload_decodes_as_listed(spark):
     decoded = decode_messages(frame(spark, messages_with_values(PAYLOADS), MESSAGES))
     assert_rows(
@@ -97,6 +116,25 @@ def test_decoding_gives_back_the_encoded_event(spark, instant):
     )
 
 
+@settings(max_examples=8, deadline=None, database=None, derandomize=True)
+@given(sent=st.lists(ANY_APP_EVENT, min_size=25, max_size=50))
+def test_any_event_survives_encoding_and_decoding(spark, sent):
+    def landed(user_id, event_type, event_time, page_id, product_id, session_no):
+        return (
+            user_id,
+            event_type,
+            event_time and spelt(event_time),
+            page_id if event_type in ("click", "view") else None,
+            product_id if event_type == "purchase" else None,
+            None if session_no is None else f"sess_{session_no}",
+            event_time and event_time.replace(microsecond=0),
+            event_time and event_time.date(),
+        )
+
+    raw = to_raw_rows(decode_messages(encode_events(frame(spark, sent, APP_EVENTS))))
+    assert_rows(raw.drop("key", "year", "month", "day"), [landed(**event) for event in sent])
+
+
 def test_a_message_carries_only_the_members_of_its_type(spark):
     on_screen = {"user_id": 4, "event_time": NOON, "page_id": 2, "product_id": 3, "session_no": 9}
     rows = [on_screen | {"event_type": name} for name in ("view", "purchase", "VIEW")]
