@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from eventlake.functions.clock import MINUTE, seconds_between
 from eventlake.functions.columns import is_type
-from eventlake.operators.journeys import session_rows
 from eventlake.quality.conformance import rule_violations
 from eventlake.schemas import SESSION
 from eventlake.sources.datasets import read_table
@@ -28,6 +27,8 @@ MEASURES = (
     "purchase_count",
     "login_count",
     "faulty_events",
+    "untimed_events",
+    "no_user",
 )
 
 # The share of sessions that the second fit keeps, found to within one part in _ACCURACY.
@@ -41,21 +42,27 @@ _LOGS = [f"log_{measure}" for measure in MEASURES]
 
 
 def measure_sessions(events: DataFrame) -> DataFrame:
-    """One row per session with the ``MEASURES``."""
-    duration = seconds_between(F.min("event_ts"), F.max("event_ts"))
+    """One row per session with the ``MEASURES``. Every row counts, however broken it is.
+
+    A guest's session has a null user. A user's rows without a session id are scored together, but
+    have no duration, as they may stem from any number of sessions.
+    """
+    time = F.when(F.col("session_id").isNotNull(), F.col("event_ts"))
+    duration = F.zeroifnull(seconds_between(F.min(time), F.max(time)))
     minutes = F.greatest(duration / MINUTE, F.lit(1))
-    return (
-        session_rows(events)
-        .groupBy(*SESSION)
-        .agg(
-            F.count("*").alias("event_count"),
-            duration.alias("duration_s"),
-            (F.count("*") / minutes).alias("events_per_minute"),
-            F.count_distinct("page_id").alias("distinct_pages"),
-            F.count_if(is_type("purchase")).alias("purchase_count"),
-            F.count_if(is_type("login")).alias("login_count"),
-            F.count_if(F.greatest(*rule_violations().values())).alias("faulty_events"),
-        )
+    # Guests are common. So a missing user counts once per session, and not as a fault per event.
+    faults = rule_violations()
+    has_no_user = faults.pop("no_user")
+    return events.groupBy(*SESSION).agg(
+        F.count("*").alias("event_count"),
+        duration.alias("duration_s"),
+        (F.count(time) / minutes).alias("events_per_minute"),
+        F.count_distinct("page_id").alias("distinct_pages"),
+        F.count_if(is_type("purchase")).alias("purchase_count"),
+        F.count_if(is_type("login")).alias("login_count"),
+        F.count_if(F.greatest(*faults.values())).alias("faulty_events"),
+        F.count_if(F.col("event_ts").isNull()).alias("untimed_events"),
+        F.max(has_no_user.cast("long")).alias("no_user"),
     )
 
 

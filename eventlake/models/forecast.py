@@ -1,8 +1,9 @@
 """Next week's events per hour and type, for capacity planning.
 
 A forecast is the usual count of that hour on a working day or a weekend day, times the weekday's
-own level, times growth. All three rest on medians, so outages and spikes in the history don't
-carry over, and wrong clocks fall outside the weeks that are looked at.
+own level, times growth. All three rest on weighted medians over the whole history, so outages and
+spikes don't carry over. A day's weight fades with its age, and is small if the day has next to no
+traffic, as have those that only wrong clocks and stray late events fall into.
 """
 
 from datetime import date
@@ -10,42 +11,38 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlake.functions.clock import hour_of_day, hour_start, utc_date
+from eventlake.functions.clock import HOUR, day_start, hour_start, plus_seconds, utc_date
 from eventlake.functions.columns import is_type, or_zero
 from eventlake.schemas import EVENT_TYPES
-from eventlake.sources.calendar import ONE_DAY, hour_rows, is_during
+from eventlake.sources.calendar import ONE_DAY, day_rows, days_between, midnight
 from eventlake.sources.datasets import read_table
 from eventlake.workspace import new_folder, stored
 
-HISTORY_WEEKS = 7
 FORECAST_DAYS = 7
+HALF_LIFE_DAYS = 56
+
+# Medians take whole numbers as weights. This is the weight of yesterday, and no day has under 1.
+_FULL_WEIGHT = 2**30
 
 # A trend through fewer weeks than this is taken for noise.
 TREND_WEEKS = 3
 
 
-def forecast_week(
-    events: DataFrame, first_day: date, history_weeks: int = HISTORY_WEEKS
-) -> DataFrame:
+def forecast_week(events: DataFrame, first_day: date) -> DataFrame:
     """The ``forecast`` and ``actual`` count per hour and type of the week from ``first_day``."""
-    hours = _count_hours(
-        events, first_day - 7 * history_weeks * ONE_DAY, first_day + (FORECAST_DAYS - 1) * ONE_DAY
-    )
-    hours = stored(hours, new_folder(events.sparkSession, "forecast"))
+    folder = new_folder(events.sparkSession, "forecast")
+    week = days_between(first_day, first_day + (FORECAST_DAYS - 1) * ONE_DAY)
+    hours = stored(_with_silent_hours(stored(_count_hours(events, week[-1]), folder), week), folder)
+    days = stored(_weigh_days(hours, first_day), folder)
 
-    # A day without any event is an outage, or lies before the lake began. It teaches nothing.
-    day_total = F.sum("actual").over(Window.partitionBy("day"))
-    past = hours.where(F.col("day") < first_day)
-    history = past.withColumn("total", day_total).where(F.col("total") > 0)
     profile_keys = ["is_weekend", "hour_of_day", "event_type"]
-    profile = history.groupBy(*profile_keys).agg(F.median("actual").alias("usual"))
-
-    days = history.select("day", "weekday", "is_weekend", "total").distinct()
-    like_days = F.median("total").over(Window.partitionBy("is_weekend"))
+    history = hours.join(days.select("day", "weight"), "day")
+    profile = history.groupBy(*profile_keys).agg(_median("actual").alias("usual"))
+    like_days = _median("total").over(Window.partitionBy("is_weekend"))
     levels = (
         days.withColumn("level", F.col("total") / like_days)
         .groupBy("weekday")
-        .agg(F.median("level").alias("level"))
+        .agg(_median("level").alias("level"))
     )
     forecast = F.zeroifnull("usual") * F.coalesce("level", F.lit(1.0)) * _growth(days, first_day)
     return (
@@ -56,37 +53,68 @@ def forecast_week(
     )
 
 
-def _count_hours(events: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """The ``actual`` count of every hour and type of the days, with its place in the calendar."""
-    counts = (
-        events.where(is_during("event_ts", first_day, last_day) & is_type(*EVENT_TYPES))
+def _count_hours(events: DataFrame, last_day: date) -> DataFrame:
+    return (
+        events.where((F.col("event_ts") < midnight(last_day + ONE_DAY)) & is_type(*EVENT_TYPES))
         .groupBy(hour_start("event_ts").alias("hour_start"), "event_type")
         .agg(F.count("*").alias("actual"))
     )
-    day = utc_date("hour_start")
+
+
+def _with_silent_hours(counts: DataFrame, week: list[date]) -> DataFrame:
+    """Every hour and type of the week and of the days with events, and its place in the calendar.
+
+    An earlier day without events is an outage, or lies before the lake began. It teaches nothing.
+    """
     return (
-        hour_rows(events.sparkSession, first_day, last_day)
+        day_rows(counts.sparkSession, week, "day")
+        .union(counts.select(utc_date("hour_start")))
+        .distinct()
+        .withColumn("hour_of_day", F.explode(F.lit(list(range(24)))))
+        .withColumn("hour_start", plus_seconds(day_start("day"), F.col("hour_of_day") * HOUR))
         .withColumn("event_type", F.explode(F.lit(list(EVENT_TYPES))))
         .join(counts, ["hour_start", "event_type"], "left")
-        .select(
-            "hour_start",
-            "event_type",
-            or_zero("actual"),
-            day.alias("day"),
-            F.weekday(day).alias("weekday"),
-            (F.weekday(day) >= 5).alias("is_weekend"),
-            hour_of_day("hour_start").alias("hour_of_day"),
-        )
+        .withColumns({"actual": or_zero("actual"), "weekday": F.weekday("day")})
+        .withColumn("is_weekend", F.col("weekday") >= 5)
     )
 
 
+def _weigh_days(hours: DataFrame, first_day: date) -> DataFrame:
+    """The ``total`` and ``weight`` of each day before ``first_day``."""
+    recency = _FULL_WEIGHT * F.pow(0.5, F.datediff(F.lit(first_day), "day") / HALF_LIFE_DAYS)
+    days = (
+        hours.where(F.col("day") < first_day)
+        .groupBy("day", "weekday", "is_weekend")
+        .agg(F.sum("actual").alias("total"))
+    )
+    typical = days.withColumn("weight", F.floor(recency) + 1).select(_median("total")).scalar()
+    fullness = F.least(2 * F.col("total") / typical, F.lit(1.0))
+    return days.withColumn("weight", F.floor(recency * fullness**2) + 1)
+
+
+def _median(name: str) -> Column:
+    return F.percentile(name, 0.5, F.col("weight"))
+
+
 def _growth(days: DataFrame, first_day: date) -> Column:
     """The coming week's level over the history's: a straight trend, trusted as far as it fits."""
-    week = F.floor(F.datediff("day", F.lit(first_day)) / 7).alias("week")
-    weeks = days.groupBy(week).agg(F.median("total").alias("level"))
-    rise = F.regr_intercept("level", "week") / F.avg("level") - 1
-    trusted = F.when(F.count("*") >= TREND_WEEKS, rise * F.regr_r2("level", "week"))
-    return weeks.select(F.greatest(1 + F.zeroifnull(trusted), F.lit(0.0))).scalar()
+
+    def mean(value: Column) -> Column:
+        return F.sum(value * F.col("weight")) / F.sum("weight")
+
+    def covariance(one: Column, other: Column) -> Column:
+        return mean(one * other) - mean(one) * mean(other)
+
+    number = F.floor(F.datediff("day", F.lit(first_day)) / 7).cast("double").alias("week")
+    weeks = days.groupBy(number).agg(
+        _median("total").alias("level"), F.sum("weight").alias("weight")
+    )
+    week, level = F.col("week"), F.col("level")
+    slope = F.try_divide(covariance(week, level), covariance(week, week))
+    fit = F.least(slope * F.try_divide(covariance(week, level), covariance(level, level)), F.lit(1))
+    is_long_enough = F.sum("weight") >= TREND_WEEKS * F.max("weight")
+    rise = F.when(is_long_enough, -slope * mean(week) / mean(level) * fit)
+    return weeks.select(F.greatest(1 + F.zeroifnull(rise), F.lit(0.0))).scalar()
 
 
 def hourly_traffic_forecast(

@@ -15,7 +15,7 @@ from eventlake.functions.columns import all_present, hash_bucket, is_type
 from eventlake.operators.split_groups import split_by_rank, with_running_sums
 from eventlake.session import shuffle_partitions
 from eventlake.sources.datasets import read_table
-from eventlake.workspace import new_folder, stored
+from eventlake.workspace import new_folder, scratch_folder, stored
 
 LIST_LENGTH = 10
 TASTES = 16
@@ -47,14 +47,15 @@ def recommend(
     buyers = bought.groupBy("user_id").agg(
         hash_bucket(tastes, favourite).alias("taste"), F.count("*").alias("owned")
     )
-    buyers = stored(buyers, folder)
-    sales = stored(_count_sales(bought, buyers, tastes), folder)
-    for _ in range(REFINEMENTS):
-        buyers = stored(_choose_tastes(bought, buyers, sales, tastes), folder)
-        sales = stored(_count_sales(bought, buyers, tastes), folder)
-
-    deepest_place = buyers.select(F.max("owned") + list_length).scalar()
-    charts = stored(_chart(sales).where(F.col("place") <= deepest_place), folder)
+    with scratch_folder(events.sparkSession, "tastes") as scratch:
+        for _ in range(REFINEMENTS):
+            buyers = stored(buyers, scratch)
+            sales = stored(_count_sales(bought, buyers, tastes), scratch)
+            buyers = _choose_tastes(bought, buyers, sales, tastes)
+        buyers = stored(buyers, folder)
+        sales = stored(_count_sales(bought, buyers, tastes), scratch)
+        deepest_place = buyers.select(F.max("owned") + list_length).scalar()
+        charts = stored(_chart(sales).where(F.col("place") <= deepest_place), folder)
     return _first_unowned(bought, buyers, charts, list_length)
 
 
@@ -116,16 +117,22 @@ def _first_unowned(
     """A buyer who owns n products finds ten others among the first n + 10 of their chart.
 
     Those places are dealt out in stretches, so that many tasks share a reseller's long list.
+    Every buyer needs the first stretch, which has a fixed size and is broadcast. Only the deeper
+    places, which few buyers reach, are shuffled.
     """
     first, deepest = F.col("first_place"), F.col("owned") + list_length
     stretches = F.sequence(F.lit(1), deepest, F.lit(_STRETCH_PLACES))
     places = F.sequence(first, F.least(first + (_STRETCH_PLACES - 1), deepest))
     by_place = Window.partitionBy("user_id").orderBy("place")
-    return (
+    wanted = (
         buyers.withColumn("first_place", F.explode(stretches))
         .repartition(shuffle_partitions(buyers.sparkSession), "user_id", "first_place")
         .withColumn("place", F.explode(places))
-        .join(charts, ["taste", "place"])
+    )
+    is_head = F.col("place") <= _STRETCH_PLACES
+    head = wanted.join(F.broadcast(charts.where(is_head)), ["taste", "place"])
+    return (
+        head.union(wanted.where(~is_head).join(charts, ["taste", "place"]))
         .join(bought, ["user_id", "product_id"], "left_anti")
         .select("user_id", F.row_number().over(by_place).alias("rank_no"), "product_id", "score")
         .where(F.col("rank_no") <= list_length)

@@ -42,10 +42,8 @@ def wired(
     edge_count = edges.count()
     most_tasks = shuffle_partitions(edges.sparkSession)
     tasks = max(2, min(math.ceil(edge_count / edges_per_task), most_tasks))
-    hubs = []
-    if edge_count > edges_per_task:
-        degrees = edges.groupBy("source").count()
-        hubs = [row.source for row in degrees.where(F.col("count") > edge_count / tasks).collect()]
+    is_too_many = F.col("count") > max(edge_count / tasks, edges_per_task)
+    hubs = [row.source for row in edges.groupBy("source").count().where(is_too_many).collect()]
 
     keys = ["source", "shard"] if hubs else ["source"]
     is_hub = F.col("source").isin(hubs)

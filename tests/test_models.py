@@ -165,13 +165,30 @@ def test_outages_spikes_wrong_clocks_and_the_future_do_not_move_the_forecast(spa
     )
 
 
+def test_history_counts_however_old_it_is(spark):
+    def noon_forecast(counts):
+        rows = [event(1, "view", at(days=day)) for day, n in counts.items() for _ in range(n)]
+        return forecast_week(frame(spark, rows), DAY).select(F.max("forecast")).first()[0]
+
+    old = dict.fromkeys(range(-200, -60), 8)
+    assert noon_forecast({-7: 5}) == 5
+    assert noon_forecast({-7: 5} | old) > 6
+
+
 def test_planted_abuse_scores_among_the_most_abnormal_sessions(spark, sample_dir):
     # Made-up misbehaviour: a scraper, a password guesser and a client that leaves out the page.
     planted = [event(-7, "view", at(n // 20), page_id=n) for n in range(400)]
     planted += [event(-8, "login", at(20 * n)) for n in range(60)]
     planted += [event(-9, "click", at(60 * n)) for n in range(25)]
+    # Also made up: a client whose times can't be read, and a guest who loads page after page.
+    planted += [event(-10, "view", None, page_id=1)] * 25
+    planted += [event(None, "view", at(n), page_id=n, session_id="sess_0") for n in range(300)]
     events = read_table(spark, sample_dir, "raw_events").union(frame(spark, planted))
-    scored = rows_of(score_abnormality(events).select("abnormality", "user_id", "main_reason"))
-    reasons = {user: reason for _, user, reason in scored[-len(scored) // 100 :]}
+    scores = score_abnormality(events)
+    assert scores.select(F.sum("event_count")).first()[0] == events.count()
+    scored = rows_of(scores.select("abnormality", "user_id", "session_id", "main_reason"))
+    top_percent = scored[-len(scored) // 100 :]
+    reasons = {user or session: reason for _, user, session, reason in top_percent}
     assert reasons[-7] in ("events_per_minute", "distinct_pages")
     assert (reasons[-8], reasons[-9]) == ("login_count", "faulty_events")
+    assert reasons[-10] == "untimed_events" and "sess_0" in reasons
