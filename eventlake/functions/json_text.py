@@ -4,11 +4,18 @@ Read as strings, the members ``7`` and ``"7"`` look the same. Putting a tag behi
 quote first keeps them apart, while Spark's parser still decides what is valid JSON.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from eventlake.schemas import STRING, schema_of
+
 STRING_TAG = "s"
 
+# Left to itself, Spark's parser accepts NaN and Infinity, which are not JSON.
+JSON_OPTIONS = {"allowNonNumericNumbers": "false"}
+
 # A string in double or single quotes. Possessive matching keeps long strings off the stack.
 _STRING_TOKEN = r"""(")((?:[^"\\]++|\\.)*+"?)|(')((?:[^'\\]++|\\.)*+'?)"""
 
@@ -20,6 +27,11 @@ _PLAIN_MEMBER = (
 )
 
 
+def members_as_text(json_text: Column, names: Iterable[str]) -> Column:
+    """A struct of an object's members: strings as they are, any other value as its JSON text."""
+    return F.from_json(json_text, schema_of(**dict.fromkeys(names, STRING)), JSON_OPTIONS)
+
+
 def blank_values(json_text: Column) -> Column:
     """Cut an object's plain strings to nothing and its numbers to one digit.
 

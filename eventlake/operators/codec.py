@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from eventlake.functions.clock import utc_date
 from eventlake.functions.columns import is_type, utf8_text
 from eventlake.functions.folders import day_parts
-from eventlake.functions.json_text import STRING_TAG, tag_strings
+from eventlake.functions.json_text import JSON_OPTIONS, STRING_TAG, tag_strings
 from eventlake.functions.time_text import format_event_time, parse_event_time
 from eventlake.schemas import (
     INT,
@@ -28,7 +28,7 @@ _REJECTED = "_rejected"
 _IS_OBJECT = f"(_typed IS NOT NULL AND _tagged.{_REJECTED} IS NULL)"
 
 
-def encode_events(app_events: DataFrame) -> DataFrame:
+def encode_events(app_events: DataFrame, *kept_columns: str) -> DataFrame:
     """Turn each app event into a message: its user id as ``key``, a JSON object as ``value``.
 
     Null members are left out, and so are a page or product that the event's type doesn't carry.
@@ -44,6 +44,7 @@ def encode_events(app_events: DataFrame) -> DataFrame:
     return app_events.select(
         F.col("user_id").cast("string").cast("binary").alias("key"),
         F.to_json(payload, {"ignoreNullFields": "true"}).cast("binary").alias("value"),
+        *kept_columns,
     )
 
 
@@ -76,16 +77,16 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     return decoded.withColumn("event_date", utc_date("event_ts"))
 
 
-def to_raw_rows(decoded: DataFrame) -> DataFrame:
+def to_raw_rows(decoded: DataFrame, *added_columns: str) -> DataFrame:
     """Shape decoded messages as rows of the raw table."""
     columns = {"key": utf8_text("key"), **day_parts("event_date")}
-    return decoded.withColumns(columns).select(RAW_EVENTS.names)
+    return decoded.withColumns(columns).select(*RAW_EVENTS.names, *added_columns)
 
 
 def _parse(text: Column, members: StructType) -> Column:
     """Parse leniently. The extra member ``_REJECTED`` keeps any text that had a fault."""
     schema = StructType(list(members)).add(_REJECTED, STRING)
-    return F.from_json(text, schema, {"columnNameOfCorruptRecord": _REJECTED})
+    return F.from_json(text, schema, JSON_OPTIONS | {"columnNameOfCorruptRecord": _REJECTED})
 
 
 def _member(name: str) -> str:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.functions.columns import all_present, is_type
-from eventlake.functions.json_text import blank_values, json_kind, tag_strings, untag
+from eventlake.functions.json_text import JSON_OPTIONS, blank_values, json_kind, tag_strings, untag
 from eventlake.operators.codec import MESSAGE_MEMBERS_SQL
 from eventlake.schemas import (
     EVENT_TYPES,
@@ -19,8 +19,9 @@ from eventlake.sources.datasets import read_messages, read_table
 # Each type's share of normal traffic, in percent.
 NORMAL_MIX = {"click": 40, "view": 35, "purchase": 5, "login": 10, "logout": 10}
 
-# A day has drifted when more than this share of its events would need another type to be normal.
-DRIFT_PERCENT = 10
+# A type has drifted if it has under half its expected count, and misses it by this many standard
+# deviations. On a day of a few events, chance alone can do the former.
+LEAST_DEVIATIONS = 4
 
 
 def rule_violations() -> dict[str, Column]:
@@ -51,16 +52,21 @@ def count_violations(events: DataFrame) -> DataFrame:
 
 
 def compare_mix(events: DataFrame) -> DataFrame:
-    """Each day's share of every type, and its ``distance`` from the normal mix.
+    """Each day's share of every type, and the ``drifted_type`` that falls furthest short, if any.
 
-    The distance is the share of the day's events that would need another type to make the mix
-    normal. It catches a release that stops sending one type while total traffic looks fine.
+    Every type is judged against its own expected count. So a release that stops sending purchases
+    is caught, although total traffic hardly moves.
     """
     total = F.col("event_count")
-    shortfall = sum(
-        F.greatest(total * percent - F.col(name) * 100, F.lit(0))
-        for name, percent in NORMAL_MIX.items()
-    )
+
+    def if_drifted(name: str, percent: int) -> Column:
+        seen, expected = F.col(name) * 100, total * percent
+        deviations = (expected - seen) / F.sqrt(expected * (100 - percent))
+        has_drifted = (2 * seen < expected) & (deviations > LEAST_DEVIATIONS)
+        ranked = F.struct((seen / expected).alias("ratio"), F.lit(name).alias("name"))
+        return F.when(has_drifted, ranked)
+
+    drifted_type = F.least(*(if_drifted(*usual) for usual in NORMAL_MIX.items()))["name"]
     return (
         events.where(all_present("event_date"))
         .groupBy("event_date")
@@ -72,8 +78,8 @@ def compare_mix(events: DataFrame) -> DataFrame:
             "event_date",
             total,
             *((F.col(name) / total).alias(f"{name}_share") for name in NORMAL_MIX),
-            (shortfall / (total * 100)).alias("distance"),
-            (shortfall > total * DRIFT_PERCENT).alias("drifted"),
+            drifted_type.isNotNull().alias("drifted"),
+            drifted_type.alias("drifted_type"),
         )
     )
 
@@ -90,7 +96,7 @@ def count_members(messages: DataFrame) -> DataFrame:
         F.max("sent_at").alias("last_sent_at"),
     )
     parsed = shapes.withColumn(
-        "members", F.from_json(tag_strings(F.col("shape")), "map<string, string>")
+        "members", F.from_json(tag_strings(F.col("shape")), "map<string, string>", JSON_OPTIONS)
     )
     # The parsed map keeps every copy of a repeated member; only the last one counts.
     later_names = F.slice(F.map_keys("members"), F.col("place") + 2, F.size("members"))
@@ -122,7 +128,7 @@ def event_conformance_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the days on which the mix of event types strays from that of normal traffic."""
+    """Find the days on which one type of event falls far short of its normal share, and name it."""
     return compare_mix(read_table(spark, data_dir, "raw_events"))
 
 
@@ -146,16 +152,26 @@ FROM (SELECT *, coalesce(event_type, '') AS kind FROM raw_events) GROUP BY event
 """
 
 TYPE_MIX_SQL = """
-SELECT event_date, count(*) AS event_count,
-       count(*) FILTER (event_type = 'click') / event_count AS click_share,
-       count(*) FILTER (event_type = 'view') / event_count AS view_share,
-       count(*) FILTER (event_type = 'purchase') / event_count AS purchase_share,
-       count(*) FILTER (event_type = 'login') / event_count AS login_share,
-       count(*) FILTER (event_type = 'logout') / event_count AS logout_share,
-       1 - least(click_share, 0.40) - least(view_share, 0.35) - least(purchase_share, 0.05)
-         - least(login_share, 0.10) - least(logout_share, 0.10) AS distance,
-       round(distance, 14) > 0.1 AS drifted
-FROM raw_events WHERE event_date IS NOT NULL GROUP BY event_date
+WITH days AS (
+    SELECT event_date, count(*) AS event_count, histogram(event_type) AS counts
+    FROM raw_events WHERE event_date IS NOT NULL GROUP BY event_date
+), types AS (
+    SELECT *, coalesce(counts[name], 0)::BIGINT AS seen, event_count * usual / 100 AS expected
+    FROM days, (VALUES ('click', 40), ('view', 35), ('purchase', 5), ('login', 10), ('logout', 10))
+        AS mix(name, usual)
+)
+SELECT * EXCLUDE (drifted_type), drifted_type IS NOT NULL AS drifted, drifted_type FROM (
+    SELECT event_date, event_count,
+           max(seen / event_count) FILTER (name = 'click') AS click_share,
+           max(seen / event_count) FILTER (name = 'view') AS view_share,
+           max(seen / event_count) FILTER (name = 'purchase') AS purchase_share,
+           max(seen / event_count) FILTER (name = 'login') AS login_share,
+           max(seen / event_count) FILTER (name = 'logout') AS logout_share,
+           first(name ORDER BY seen * 100 / usual, name) FILTER (
+               2 * seen < expected AND expected - seen > 4 * sqrt(expected * (1 - usual / 100))
+           ) AS drifted_type
+    FROM types GROUP BY event_date, event_count
+)
 """
 
 MEMBER_KINDS_SQL = f"""

@@ -37,6 +37,10 @@ PAYLOADS = {
     b'{"user_id": [1], "event_type": {"a":[1]}}': (None, '{"a":[1]}', True, True),
     b'{"user_id": 1, "_rejected": "a member like any other"}': (1, None, True, False),
     b'{"trace": "%s", "page_id": "x", "user_id": 4}' % LONG_TEXT: (4, None, True, True),
+    b'{"user_id": 1, "event_type": 1e3}': (1, "1000.0", True, False),
+    b'{"user_id": NaN, "event_type": "view"}': (None, None, False, False),
+    b'{"other": Infinity, "user_id": 1}': (None, None, False, False),
+    b'{"user_id": 1, "event_type": -Infinity}': (None, None, False, False),
     b"{}": (None, None, True, False),
     b'{"user_id": 1, "event_type": "vi': (None, None, False, False),
     b'{"user_id": 1, "event_type": "a\\q}': (None, None, False, False),
