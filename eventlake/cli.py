@@ -18,24 +18,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlake.catalog import LIVE_TABLES, REPORTS
-from eventlake.functions.folders import LAKE_ROOT, METRICS_ROOT, RAW_ROOT
+from eventlake.functions.folders import (
+    CHECKPOINT_ROOT,
+    LAKE_ROOT,
+    MESSAGES_ROOT,
+    METRICS_ROOT,
+    RAW_ROOT,
+)
+from eventlake.operators.new_members import NewMember
 from eventlake.plans.chain import run_chain
 from eventlake.plans.compaction import TARGET_FILE_BYTES, compact
 from eventlake.plans.daily import run_days
 from eventlake.plans.deduplication import deduplicate
 from eventlake.plans.merge import merge_messages
 from eventlake.plans.publish import publish_events
-from eventlake.plans.quarantine import quarantine
+from eventlake.plans.quarantine import QUARANTINED, quarantine
 from eventlake.plans.recovery import recover
 from eventlake.plans.refresh import refresh_outgrown_days, refresh_stale_days
+from eventlake.plans.replay import replay
 from eventlake.plans.validation import ValidationError, validate_days
 from eventlake.schemas import APP_EVENTS
 from eventlake.session import start_session
 from eventlake.sources.calendar import ONE_DAY, days_between, today
 from eventlake.sources.datasets import table_path
-from eventlake.sources.messages import MESSAGES_PER_TASK, TOPIC_NAME, MessageFolder, Topic
+from eventlake.sources.messages import (
+    MESSAGES_PER_TASK,
+    TOPIC_NAME,
+    MessageFolder,
+    MessageLog,
+    Topic,
+)
 from eventlake.sources.tables import MetricsTable, RawTable, TableError
-from eventlake.streaming.landing import LANDING_INTERVAL, count_landed, start_landing
+from eventlake.streaming.landing import (
+    LANDING_INTERVAL,
+    adopt,
+    count_landed,
+    last_batches,
+    start_landing,
+)
 from eventlake.streaming.running import LIVE_INTERVAL
 from eventlake.streaming.user_tables import LiveNewcomers
 
@@ -44,6 +64,8 @@ PREVIEW_ROWS = 20
 Handler = Callable[[SparkSession, Namespace], None]
 Options = Callable[[ArgumentParser], object]
 
+_FAILURES = (TableError, ValidationError, ValueError, OSError, PySparkException, Py4JJavaError)
+
 _COMMANDS: list[tuple[str, Handler, Sequence[Options]]] = []
 
 
@@ -52,7 +74,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _build_parser().parse_args(argv)
     try:
         args.handler(spark or start_session(f"eventlake {args.command}"), args)
-    except (TableError, ValidationError, ValueError, PySparkException, Py4JJavaError) as error:
+    except _FAILURES as error:
         print(f"eventlake {args.command} failed: {error}", file=sys.stderr)
         return 1
     return 0
@@ -108,9 +130,16 @@ def _instant(text: str) -> datetime:
     return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
 
 
+def _new_member(text: str) -> NewMember:
+    path, colon, sql_type = text.partition(":")
+    if not colon:
+        raise ArgumentTypeError(f"{text!r} is not of the form PATH:TYPE, such as device.width:int")
+    return NewMember(path.replace(".", "_"), sql_type, path)
+
+
 def _channel_options(parser: ArgumentParser) -> None:
-    channel = parser.add_mutually_exclusive_group(required=True)
-    channel.add_argument("--messages", help="a message folder")
+    channel = parser.add_mutually_exclusive_group()
+    _option("--messages", "a message folder", default=MESSAGES_ROOT)(channel)
     channel.add_argument("--bootstrap-servers", help="the Kafka brokers")
     parser.add_argument("--topic", default=TOPIC_NAME, help="the topic (default: %(default)s)")
 
@@ -143,7 +172,7 @@ def _report_options(parser: ArgumentParser) -> None:
 
 
 def _source(args: Namespace) -> MessageFolder | Topic:
-    if args.messages:
+    if not args.bootstrap_servers:
         return MessageFolder(args.messages)
     return Topic(
         args.bootstrap_servers,
@@ -180,13 +209,22 @@ _TARGET = _option("--target", "the table to write", required=True)
 _DATES = _option("--dates", "the days to work on (default: all)", type=_day, nargs="+")
 _DRAIN = _option("--drain", "process what is waiting, then end", action="store_true")
 _DATE = _option("--date", "the day, YYYY-MM-DD (default: yesterday in UTC)", type=_day_unless_empty)
+_MEMBERS = _option(
+    "--new-members", "more columns to land, each PATH:TYPE", type=_new_member, nargs="+", default=()
+)
 
 
-@_command("publish", _option("--events", "Parquet app events", required=True), _channel_options)
+@_command(
+    "publish",
+    _option("--events", "Parquet app events", required=True),
+    _channel_options,
+    _option("--unnumbered", "save a sort by writing no offsets to a folder", action="store_true"),
+)
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Send typed app events as keyed JSON messages."""
     topic = Topic(args.bootstrap_servers, args.topic)
-    destination = MessageFolder(args.messages) if args.messages else topic
+    folder = (MessageFolder if args.unnumbered else MessageLog)(args.messages)
+    destination = topic if args.bootstrap_servers else folder
     publish_events(spark.read.schema(APP_EVENTS).parquet(args.events), destination)
 
 
@@ -195,14 +233,18 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
     _source_options,
     _DRAIN,
     _RAW,
-    _option("--checkpoint", "the stream's checkpoint folder", required=True),
+    _option("--checkpoint", "the stream's checkpoint folder", default=CHECKPOINT_ROOT),
     _option("--interval", "the time between micro-batches", default=LANDING_INTERVAL),
+    _option("--adopt", "take over a table that another job has written", action="store_true"),
+    _MEMBERS,
 )
 def _land(spark: SparkSession, args: Namespace) -> None:
     """Append every message to the raw table, exactly once."""
     messages, raw = _source(args).stream(spark), RawTable(spark, args.raw)
     interval = None if args.drain else args.interval
-    _run_until_stopped(start_landing(messages, raw, args.checkpoint, interval))
+    if args.adopt:
+        adopt(raw)
+    _run_until_stopped(start_landing(messages, raw, args.checkpoint, interval, args.new_members))
 
 
 @_command("landed", _RAW)
@@ -270,13 +312,15 @@ def _chain(spark: SparkSession, args: Namespace) -> None:
     "refresh",
     _RAW,
     _METRICS,
-    _option("--since", "go by the files written after this time, not by row counts", type=_instant),
+    _option("--since-batch", "go by the batches from this one on, not by row counts", type=int),
 )
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Recount the days that have gained rows."""
     raw, metrics = RawTable(spark, args.raw), MetricsTable(spark, args.metrics)
-    if args.since:
-        days = refresh_stale_days(raw, metrics, since=args.since)
+    if args.since_batch is not None:
+        next_time = max(last_batches(raw).values(), default=0)
+        days = refresh_stale_days(raw, metrics, since_batch=args.since_batch)
+        print(f"Next time, give --since-batch {next_time}")
     else:
         days = refresh_outgrown_days(raw, metrics)
     print("Recounted days:", *days or ["none"])
@@ -334,6 +378,20 @@ def _quarantine(spark: SparkSession, args: Namespace) -> None:
     _show(kept.groupBy("reason").count(), "reason")
 
 
+@_command(
+    "replay",
+    _RAW,
+    _option("--quarantine", "the table of faulty messages", required=True),
+    _option("--outcomes", "the table that records what became of each", required=True),
+    _MEMBERS,
+)
+def _replay(spark: SparkSession, args: Namespace) -> None:
+    """Repair quarantined messages, and put them in place of their damaged raw rows."""
+    quarantined = spark.read.schema(QUARANTINED).parquet(args.quarantine)
+    outcomes = replay(quarantined, RawTable(spark, args.raw), args.outcomes, args.new_members)
+    _show(outcomes.groupBy("reason", "outcome").count(), "reason", "outcome")
+
+
 @_command("export", _source_options, _option("--data", "the dataset to add to", required=True))
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Copy the messages that the topic holds into a dataset, for the audits of the topic."""

@@ -3,13 +3,17 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The lake's usual layout: where the two tables lie, and how a day's folder is spelt in each.
+# The lake's usual layout: where its parts lie, and how a day's folder is spelt in each table.
 LAKE_ROOT = "/data"
 RAW_TABLE = "raw/user_events"
 METRICS_TABLE = "processed/daily_metrics"
 RAW_ROOT = f"{LAKE_ROOT}/{RAW_TABLE}"
 METRICS_ROOT = f"{LAKE_ROOT}/{METRICS_TABLE}"
+MESSAGES_ROOT = f"{LAKE_ROOT}/messages/user_events"
+CHECKPOINT_ROOT = f"{LAKE_ROOT}/checkpoints/user_events"
 RAW_FOLDER = "year=%d/month=%d/day=%d"
+NULL_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
+UNDATED_FOLDER = RAW_FOLDER.replace("%d", NULL_FOLDER_VALUE)
 METRICS_FOLDER = "process_date=%s"
 
 

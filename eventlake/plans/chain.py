@@ -46,9 +46,9 @@ def run_chain(
 ) -> DataFrame:
     """Run the chain for each logical date and report one row on each.
 
-    ``status`` is ``no_data`` if the day wasn't ready, ``failed`` if Spark could not read or write
-    it, and otherwise ``passed`` or ``invalid``. No outcome affects another day, and a day that is
-    run again keeps one set of rows.
+    ``status`` is ``no_data`` if the day wasn't ready, and otherwise ``passed`` or ``invalid``.
+    A day that Spark could not read or write is invalid, and the cause is logged. No outcome affects
+    another day, and a day that is run again keeps one set of rows.
     """
     published, failed = [], []
     for day in (logical_date - ONE_DAY for logical_date in logical_dates):
@@ -61,7 +61,7 @@ def run_chain(
             failed.append(day)
 
     status = (
-        F.when(F.col("process_date").isin(failed), "failed")
+        F.when(F.col("process_date").isin(failed), "invalid")
         .when(F.col("passed").isNull(), "no_data")
         .when(F.col("passed"), "passed")
         .otherwise("invalid")

@@ -23,19 +23,20 @@ _MATCHED_ON = (*EVENT_IDENTITY, "event_date")
 def missing_events(incoming: DataFrame, lake: DataFrame) -> DataFrame:
     """One raw row for each distinct incoming event that the lake lacks.
 
-    One aggregate over both sides does the work of a ``distinct`` and a null-safe anti join. It
-    needs a single shuffle, and copies on either side collapse before it.
+    The lake is first narrowed to the incoming events. A few late messages are broadcast for that,
+    so their days are filtered where they lie; otherwise copies collapse before the shuffle.
     """
-    both = incoming.select(*_MATCHED_ON, "key", F.lit(False).alias("in_lake")).unionByName(
-        lake.select(*_MATCHED_ON, F.lit(True).alias("in_lake")), allowMissingColumns=True
-    )
-    return (
-        both.groupBy(*_MATCHED_ON)
-        .agg(F.min("key").alias("key"), F.max("in_lake").alias("in_lake"))
-        .where(~F.col("in_lake"))
-        .withColumn("event_timestamp", format_event_time("event_ts"))
-        .drop("in_lake")
-    )
+    key = F.min("key").alias("key")
+    events, known = incoming.groupBy(*_MATCHED_ON).agg(key), lake.select(*_MATCHED_ON).distinct()
+    known = _matching(known, incoming, "left_semi")
+    missing = _matching(events, known, "left_anti")
+    return missing.withColumn("event_timestamp", format_event_time("event_ts"))
+
+
+def _matching(events: DataFrame, others: DataFrame, how: str) -> DataFrame:
+    is_same = [F.col(f"own.{name}").eqNullSafe(F.col(f"other.{name}")) for name in _MATCHED_ON]
+    others = others.select(*_MATCHED_ON).distinct()
+    return events.alias("own").join(others.alias("other"), is_same, how)
 
 
 def merge_messages(messages: DataFrame, lake: RawTable, undated: RawTable) -> DataFrame:

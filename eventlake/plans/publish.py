@@ -1,17 +1,21 @@
 """The publisher: send typed app events as keyed JSON messages."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.operators.codec import encode_events
 from eventlake.sources.datasets import read_table
-from eventlake.sources.messages import MessageFolder, Topic
+from eventlake.sources.messages import MessageFolder, MessageLog, Topic
+from eventlake.sources.tables import RawTable
+from eventlake.streaming.landing import land_available
 from eventlake.workspace import new_folder
 
 
 def publish_events(app_events: DataFrame, destination: Topic | MessageFolder) -> None:
     """Publish one message per event. Keying by user keeps a user's events in one partition."""
-    destination.publish(encode_events(app_events))
+    destination.publish(encode_events(app_events, "event_time"))
 
 
 def publish_event_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +25,21 @@ def publish_event_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return folder.read(spark).select(F.col("key").cast("string"), F.col("value").cast("string"))
 
 
+def topic_log_receipts(
+    spark: SparkSession, data_dir: str, second_run_from: datetime = datetime(2025, 2, 6, tzinfo=UTC)
+) -> DataFrame:
+    """Publish the app events to a numbered log in two runs, landing each; return the positions."""
+    folder = new_folder(spark, "log")
+    log, raw = MessageLog(f"{folder}/messages"), RawTable(spark, f"{folder}/raw")
+    app_events = read_table(spark, data_dir, "app_events")
+    is_early = (F.col("event_time") < second_run_from).eqNullSafe(True)
+    for is_in_run in (is_early, ~is_early):
+        publish_events(app_events.where(is_in_run), log)
+        land_available(log.stream(spark), raw, f"{folder}/checkpoint")
+    texts = (F.col(name).cast("string") for name in ("key", "value"))
+    return log.receipts(spark).select("run_no", "partition_no", "offset_no", *texts)
+
+
 EVENT_MESSAGES_SQL = """
 SELECT user_id::VARCHAR AS key,
        '{' || concat_ws(',',

@@ -6,15 +6,19 @@ a reason, so that the message can be repaired and sent again.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from eventlake.functions.clock import utc_date
 from eventlake.functions.columns import utf8_text
+from eventlake.functions.folders import NULL_FOLDER_VALUE
 from eventlake.operators.codec import DECODED_MESSAGES_SQL, decode_messages
-from eventlake.schemas import MESSAGES
+from eventlake.schemas import DATE, MESSAGES, STRING
 from eventlake.sources.datasets import read_messages
 from eventlake.sources.storage import StoragePath
-from eventlake.sources.tables import gathered
-from eventlake.workspace import new_folder
+from eventlake.sources.tables import gathered, read_files
+from eventlake.workspace import cached, new_folder
+
+QUARANTINED = StructType(list(MESSAGES)).add("reason", STRING).add("sent_date", DATE)
 
 
 def faulty_messages(messages: DataFrame) -> DataFrame:
@@ -33,16 +37,17 @@ def faulty_messages(messages: DataFrame) -> DataFrame:
 def quarantine(messages: DataFrame, path: str) -> DataFrame:
     """Add the faulty messages to the table at ``path``, in ``sent_date`` folders, and return it.
 
-    A message that is in the table already is not added again. Whole rows are compared, because
-    messages that no broker has numbered have no offset to be known by.
+    A message that is in its day's folder already is not added again; other days aren't looked at.
+    Whole rows are compared, because messages that nobody has numbered have no offset to go by.
     """
-    spark = messages.sparkSession
-    faulty = faulty_messages(messages).withColumn("sent_date", utc_date("sent_at"))
-    reader = spark.read.schema(faulty.schema)
-    if StoragePath(spark, path).folder_values("sent_date"):
-        faulty = faulty.exceptAll(reader.parquet(path))
-    gathered(faulty, ["sent_date"]).write.parquet(path, mode="append", partitionBy="sent_date")
-    return reader.parquet(path)
+    spark, root = messages.sparkSession, StoragePath(messages.sparkSession, path)
+    with cached(faulty_messages(messages).withColumn("sent_date", utc_date("sent_at"))) as faulty:
+        days = faulty.select("sent_date").distinct().collect()
+        folders = [f"sent_date={day or NULL_FOLDER_VALUE}" for (day,) in days]
+        paths = [f"{path}/{folder}" for folder in folders if root.holds(folder)]
+        new = faulty.exceptAll(read_files(spark, path, paths, QUARANTINED)) if paths else faulty
+        gathered(new, ["sent_date"]).write.parquet(path, mode="append", partitionBy="sent_date")
+    return spark.read.schema(QUARANTINED).parquet(path)
 
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,14 +54,15 @@ def recover_undated_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return recover(read_table(spark, data_dir, "raw_events"), repairs)
 
 
-RECOVERED_TIMES_SQL = r"""
+# DuckDB: the rows of a relation called untimed, with the time that can be read from their text.
+REREAD_TIMES_SQL = r"""
 WITH parts AS (
     SELECT *, regexp_extract(
         event_timestamp,
         '^(\d{4}-\d\d-\d\d)[T ](\d\d:\d\d:\d\d)(?:\.\d{1,9})?(?:Z|([+-])(\d\d):([0-5]\d))?$',
         ['day', 'clock', 'sign', 'hours', 'minutes']
     ) AS part
-    FROM raw_events WHERE event_ts IS NULL
+    FROM untimed
 ), times AS (
     SELECT *,
            coalesce(try_cast(part.hours AS INT) * 60 + try_cast(part.minutes AS INT), 0) AS shift,
@@ -73,9 +74,14 @@ WITH parts AS (
                 THEN to_timestamp(try_cast(event_timestamp AS BIGINT)) END AS epoch_ts
     FROM parts
 )
+SELECT *, coalesce(iso_ts, epoch_ts) AS recovered_ts FROM times
+"""
+
+RECOVERED_TIMES_SQL = f"""
+WITH untimed AS (SELECT * FROM raw_events WHERE event_ts IS NULL)
 SELECT user_id, event_type, session_id, event_timestamp,
        CASE WHEN iso_ts IS NOT NULL THEN 'iso' WHEN epoch_ts IS NOT NULL THEN 'epoch'
             ELSE 'unreadable' END AS time_form,
-       coalesce(iso_ts, epoch_ts) AS recovered_ts, recovered_ts::DATE AS recovered_date
-FROM times
+       recovered_ts, recovered_ts::DATE AS recovered_date
+FROM ({REREAD_TIMES_SQL})
 """

@@ -1,8 +1,9 @@
 """Recount the days that late events have made stale.
 
 A late event lands in the folder of its own day, whose metrics may long be published. There are two
-ways to find such days: by the files that are new since some instant, which takes only a listing, or
-by comparing each day's rows with its total, which needs no memory of the last refresh.
+ways to find such days: by the micro-batches that have landed since a given one, or by comparing
+each day's rows with its total, which needs no memory of the last refresh. On the landing job's
+table either takes one commit record per day, and opens no data file.
 """
 
 from datetime import UTC, date, datetime
@@ -10,27 +11,26 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.functions.columns import is_type
-from eventlake.functions.folders import folder_date
 from eventlake.operators.codec import DECODED_MESSAGES_SQL
 from eventlake.operators.metrics import DAILY_METRICS_SQL
 from eventlake.plans.daily import new_metrics_table, publish_metrics
 from eventlake.quality.history import latest_figures
 from eventlake.schemas import DAILY_TOTAL
-from eventlake.sources.calendar import days_in
 from eventlake.sources.datasets import read_table, stream_messages
-from eventlake.sources.tables import MetricsTable, RawTable
-from eventlake.streaming.landing import land_available
+from eventlake.sources.tables import MetricsTable, RawTable, TableError
+from eventlake.streaming.landing import land_available, last_batches
 from eventlake.workspace import scratch_folder
 
 
 def outgrown_days(raw: RawTable, metrics: MetricsTable) -> list[date]:
     """The raw days whose latest published total, if they have any, isn't their number of rows.
 
-    Rows are only ever added, so these are exactly the stale days. Only the files' footers are read.
+    Landing only adds rows, so these are exactly the days that it has made stale.
     """
-    landed = raw.read().groupBy(folder_date().alias("event_date")).count()
     totals = latest_figures(metrics.read().where(is_type(DAILY_TOTAL)))
-    return days_in(landed.subtract(totals.select("process_date", "event_count")))
+    published = dict(totals.select("process_date", "event_count").collect())
+    landed = raw.row_counts()
+    return sorted(day for day, rows in landed.items() if day and rows != published.get(day))
 
 
 def refresh_outgrown_days(raw: RawTable, metrics: MetricsTable) -> list[date]:
@@ -45,7 +45,7 @@ def refresh_stale_days(
     landed: RawTable,
     metrics: MetricsTable,
     *,
-    since: datetime | None = None,
+    since_batch: int = 0,
     history: DataFrame | None = None,
     run_time: datetime | None = None,
 ) -> list[date]:
@@ -53,11 +53,14 @@ def refresh_stale_days(
 
     Args:
         landed: the table that the landing job writes.
-        since: rows landed after this instant are new; by default all are.
+        since_batch: this micro-batch and all later ones are new. Give the last one that had
+            landed before the previous refresh, since it may not have reached all its days by then.
         history: the part of the lake that is kept outside ``landed``, if any. A stale day is
             counted over its rows in both.
     """
-    stale_days = landed.days(written_after=since)
+    if not landed.log.exists():
+        raise TableError(f"No micro-batch has landed at {landed.path}. Refresh by row counts.")
+    stale_days = [day for day, last in last_batches(landed).items() if day and last >= since_batch]
     if stale_days:
         events = landed.read(stale_days)
         if history is not None:

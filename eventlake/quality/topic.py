@@ -19,6 +19,7 @@ from eventlake.operators.split_groups import (
 )
 from eventlake.schemas import EVENT_IDENTITY
 from eventlake.sources.datasets import read_messages, read_table
+from eventlake.sources.messages import require_offsets
 
 # The daily job runs at 02:00 UTC on the following day.
 DAILY_RUN_SECONDS = DAY + 2 * HOUR
@@ -33,7 +34,7 @@ RETRY_SPANS = {"minute": MINUTE, "hour": HOUR, "day": DAY}
 
 def find_offset_gaps(messages: DataFrame) -> DataFrame:
     """Each range of offsets that is missing between two messages of a partition."""
-    positions = messages.select("partition_no", "offset_no", "sent_at")
+    positions = require_offsets(messages).select("partition_no", "offset_no", "sent_at")
     linked = with_neighbours(
         split_by_number(positions, "offset_no"),
         keys=["partition_no"],
@@ -168,7 +169,8 @@ def profile_retries(messages: DataFrame) -> DataFrame:
 
 def find_out_of_order(messages: DataFrame) -> DataFrame:
     """The messages whose event is older than one delivered before them under the same key."""
-    keyed = decode_messages(messages.where(all_present("key"))).where(all_present("event_ts"))
+    keyed = require_offsets(messages).where(all_present("key"))
+    keyed = decode_messages(keyed).where(all_present("event_ts"))
     # A message that is behind the newest event up to itself is behind the newest before itself.
     running = with_running_maxima(
         split_by_number(keyed.select("partition_no", "key", "offset_no", "event_ts"), "offset_no"),

@@ -49,14 +49,8 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def load_raw_table(data_dir: str, raw: RawTable) -> None:
-    """Add the dataset's ``raw_events`` to a raw table, in its day folders.
-
-    Events arrive roughly in order of time, so each task touches few days and nothing is shuffled.
-    Only a file that is too small to occupy the cores is gathered by day, to share the writing.
-    """
-    source = StoragePath(raw.spark, table_path(data_dir, "raw_events"))
-    is_small = source.is_too_small_for(raw.spark.sparkContext.defaultParallelism)
-    raw.append(read_table(raw.spark, data_dir, "raw_events"), gather=is_small)
+    """Add the dataset's ``raw_events`` to a raw table, in its day folders."""
+    raw.append(read_table(raw.spark, data_dir, "raw_events"))
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,29 +1,29 @@
 """The inventory of a real lake: every file in it, and the files that landing has committed.
 
-Spark's readers skip hidden and empty files and never show the commit log, yet those are what the
-audits look for. So tasks ask the storage themselves, through Arrow's file systems. Paths are spelt
-as if the lake lay at ``LAKE_ROOT``, so they match wherever it is stored or has been moved to.
+Spark's readers skip hidden and empty files, yet those are what the audits look for. So tasks ask
+the storage themselves, through Arrow's file systems. Paths are spelt as if the lake lay at
+``LAKE_ROOT``, so they match wherever it is stored or has been moved to.
 """
 
 from collections.abc import Iterator
 from functools import partial
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import compute, fs, json
+from pyarrow import compute, fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.functions.folders import LAKE_ROOT, RAW_ROOT, RAW_TABLE
-from eventlake.schemas import BOOLEAN, LONG, STRING, TIMESTAMP, schema_of
+from eventlake.schemas import BOOLEAN, LONG, SINK_COMMITS, STRING, TIMESTAMP, schema_of
+from eventlake.sources.commits import COMMIT_LOG
 from eventlake.sources.storage import StoragePath
-from eventlake.sources.tables import COMMIT_LOG, RawTable
+from eventlake.sources.tables import RawTable, empty_rows
 
 # This many folders lie between the lake's root and a raw file.
 _DAY_DEPTH = len(RAW_TABLE.split("/")) + len(RawTable.folders)
 
 _ENTRIES = schema_of(path=STRING, is_file=BOOLEAN, size=LONG, mtime=TIMESTAMP)
-_LOGGED_FILES = schema_of(path=STRING, size=LONG, batch_id=LONG)
+_RECORDS = "files array<struct<name: string, size_bytes: long, batch_id: long>>"
 
 
 def list_files(spark: SparkSession, lake: str) -> DataFrame:
@@ -31,7 +31,7 @@ def list_files(spark: SparkSession, lake: str) -> DataFrame:
 
     Folders are opened a level at a time and dealt out anew, so the days are listed side by side.
     """
-    storage, root = _arrow_storage(spark, lake)
+    storage, root = fs.FileSystem.from_uri(StoragePath(spark, lake).arrow_uri())
 
     def open_folders(batches: Iterator[pa.RecordBatch], deep: bool) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -54,37 +54,10 @@ def list_files(spark: SparkSession, lake: str) -> DataFrame:
 
 
 def list_commits(spark: SparkSession, lake: str) -> DataFrame:
-    """The raw files that have been committed so far, as ``schemas.SINK_COMMITS``.
-
-    Spark keeps the logs of about a hundred batches and folds older ones into a later log. Their
-    files then have that log's ``batch_id``.
-    """
-    storage, root = _arrow_storage(spark, lake)
-    log_folder = f"{root}/{RAW_TABLE}/{COMMIT_LOG}"
-    found = storage.get_file_info(fs.FileSelector(log_folder, allow_not_found=True))
-    numbers = {log.path: log.base_name.removesuffix(".compact") for log in found}
-    logs = [(path, int(number)) for path, number in numbers.items() if number.isdigit()]
-
-    def read_logs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for log in batch.to_pylist():
-                with storage.open_input_file(log["path"]) as file:
-                    if file.read(3).strip() != b"v1":
-                        raise ValueError(f"{log['path']} is not a commit log of version 1.")
-                    for entries in json.open_json(file) if file.tell() < file.size() else ():
-                        batch_id = pa.repeat(log["batch_id"], len(entries))
-                        yield entries.select(["path", "size"]).append_column("batch_id", batch_id)
-
-    in_table = F.substring_index("path", "/", -1 - len(RawTable.folders))
-    return (
-        spark.createDataFrame(logs, schema_of(path=STRING, batch_id=LONG))
-        .mapInArrow(read_logs, _LOGGED_FILES)
-        .groupBy(F.concat(F.lit(f"{RAW_ROOT}/"), in_table).alias("file_path"))
-        .agg(F.max("size").alias("size_bytes"), F.min("batch_id").alias("batch_id"))
-    )
-
-
-def _arrow_storage(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system for a folder that Spark knows, and the folder's path in it."""
-    uri = quote(StoragePath(spark, folder).full_name(), safe=":/@")
-    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    """The raw files that have been committed so far, as ``schemas.SINK_COMMITS``."""
+    raw = RawTable(spark, f"{lake}/{RAW_TABLE}")
+    if not raw.log.days():
+        return empty_rows(spark, SINK_COMMITS)
+    records = spark.read.json(f"{raw.path}/{COMMIT_LOG}/*", _RECORDS, recursiveFileLookup=True)
+    file_path = F.concat(F.lit(f"{RAW_ROOT}/"), "name").alias("file_path")
+    return records.select(F.inline("files")).select(file_path, "size_bytes", "batch_id").distinct()

@@ -1,17 +1,20 @@
-"""The two channels that carry messages: a Kafka topic, or a folder of Parquet files.
+"""The channels that carry messages: a Kafka topic, or a folder of Parquet files.
 
-Both read and stream rows of ``schemas.MESSAGES``, and both publish rows of binary ``key`` and
-``value``, so no job needs to know which one it was given.
+All read and stream rows of ``schemas.MESSAGES``, and all publish rows of binary ``key`` and
+``value`` with an ``event_time``, so no job needs to know which one it was given.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from eventlake.functions.columns import hash_bucket
-from eventlake.schemas import MESSAGES
+from eventlake.schemas import INT, MESSAGES
+from eventlake.sources.commits import NumberedRuns
 from eventlake.sources.storage import StoragePath
+from eventlake.workspace import scratch_folder, stored
 
 # The name and partition count of the event topic.
 TOPIC_NAME = "user_events"
@@ -19,8 +22,8 @@ TOPIC_PARTITIONS = 3
 
 MESSAGES_PER_TASK = 1_000_000
 
-# The least share of a file of messages that is worth a task.
-_LEAST_SHARE_BYTES = 256 * 1024
+# Spark's increasing ids count a task's rows in this many low bits.
+_ROW_BITS = 33
 
 
 @dataclass(frozen=True)
@@ -83,8 +86,7 @@ class MessageFolder:
     max_files_per_batch: int = 10_000
 
     def read(self, spark: SparkSession) -> DataFrame:
-        messages = spark.read.schema(MESSAGES).parquet(self.path, recursiveFileLookup=True)
-        return self._dealt_out(messages)
+        return spark.read.schema(MESSAGES).parquet(self.path, recursiveFileLookup=True)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         path = self.path
@@ -93,36 +95,77 @@ class MessageFolder:
             parent, slash, name = path.rpartition("/")
             path = f"{parent}{slash}{{{name}}}"
         reader = spark.readStream.option("maxFilesPerTrigger", self.max_files_per_batch)
-        return self._dealt_out(reader.schema(MESSAGES).parquet(path, recursiveFileLookup=True))
+        return reader.schema(MESSAGES).parquet(path, recursiveFileLookup=True)
 
     def publish(self, messages: DataFrame) -> None:
         """Append the messages, each key always to the same ``partition=N`` folder.
 
-        Messages without a key are spread by their value. Every task writes to every partition,
-        so nothing is shuffled and three partitions do not mean three writers. Only a broker
-        numbers messages: ``offset_no`` reads as null.
+        Every task writes to every partition, so nothing is shuffled and three partitions do not
+        mean three writers. The price is that ``offset_no`` reads as null; see ``MessageLog``.
         """
-        partition = hash_bucket(self.partitions, F.coalesce("key", "value"))
         placed = messages.select(
             "key",
             "value",
-            partition.alias("partition_no"),
+            self._partition().alias("partition_no"),
             F.current_timestamp().alias("sent_at"),
-            partition.alias("partition"),
+            self._partition().alias("partition"),
         )
         placed.write.parquet(self.path, mode="append", partitionBy="partition")
 
-    def _dealt_out(self, messages: DataFrame) -> DataFrame:
-        """Share a single file among the cores if it has too few row groups to occupy them.
+    def _partition(self) -> Column:
+        """Messages without a key are spread by their value."""
+        return hash_bucket(self.partitions, F.coalesce("key", "value"))
 
-        Decoding a message costs several times as much as moving it. Shares follow the time of
-        sending, so each touches few days.
+
+class MessageLog(MessageFolder):
+    """A message folder that numbers each partition's messages from 0, as a broker does."""
+
+    def publish(self, messages: DataFrame) -> None:
+        """Append the messages as one run, whose offsets follow ``event_time``, null times last.
+
+        A run appears whole or not at all and changes no earlier one. Tasks number ranges of equal
+        size, so neither a partition nor a busy key passes through a single task.
         """
-        file = StoragePath(messages.sparkSession, self.path)
-        cores = messages.sparkSession.sparkContext.defaultParallelism
-        if not file.is_too_small_for(cores):
-            return messages
-        shares = min(cores, file.size_bytes() // _LEAST_SHARE_BYTES)
-        if shares < 2:
-            return messages
-        return messages.repartitionByRange(shares, "sent_at", "offset_no")
+        spark = messages.sparkSession
+        runs = NumberedRuns(spark, self.path)
+        last_run = runs.last()
+        ends = runs.note(last_run).get("ends", [0] * self.partitions)
+        if len(ends) != self.partitions:
+            raise ValueError(f"The log at {self.path} has {len(ends)} partitions.")
+
+        # The last of these lets even a flood of equal messages be cut into ranges.
+        order = ["partition_no", F.asc_nulls_last("event_time"), "row"]
+        ordered = (
+            messages.select("key", "value", "event_time", self._partition().alias("partition_no"))
+            .withColumn("row", F.monotonically_increasing_id())
+            .repartitionByRange(*order)
+            .sortWithinPartitions(*order)
+            .withColumn("row", F.monotonically_increasing_id())
+            .withColumn("task", F.shiftright("row", _ROW_BITS))
+        )
+        with scratch_folder(spark, "numbering") as folder:
+            ordered = stored(ordered, folder)
+            figures = [F.count("*").alias("size"), F.min("row").alias("first_row")]
+            ranges = stored(ordered.groupBy("partition_no", "task").agg(*figures), folder)
+            up_to_here = F.sum("size").over(Window.partitionBy("partition_no").orderBy("task"))
+            start = F.lit(ends)[F.col("partition_no")] + up_to_here - F.col("size")
+            # There is at most one range per task and partition.
+            starts = F.broadcast(ranges.withColumn("start", start))
+            numbered = (
+                ordered.join(starts, ["partition_no", "task"])
+                .withColumn("offset_no", F.col("start") + F.col("row") - F.col("first_row"))
+                .withColumn("sent_at", F.current_timestamp())
+            )
+            sizes = dict(ranges.groupBy("partition_no").sum("size").collect())
+            new_ends = [end + sizes.get(partition, 0) for partition, end in enumerate(ends)]
+            runs.add(last_run + 1, numbered.select(MESSAGES.names), {"ends": new_ends})
+
+    def receipts(self, spark: SparkSession) -> DataFrame:
+        """Every message with its position and the ``run_no`` that sent it."""
+        return spark.read.schema(StructType(list(MESSAGES)).add("run_no", INT)).parquet(self.path)
+
+
+def require_offsets(messages: DataFrame) -> DataFrame:
+    """The same messages, for a job that goes by their positions. One without any stops the job."""
+    refusal = F.raise_error("A message has no offset. Read a topic, or publish to a numbered log.")
+    return messages.withColumn("offset_no", F.coalesce("offset_no", refusal))

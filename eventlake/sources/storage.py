@@ -1,44 +1,82 @@
-"""Questions about paths, asked of whichever file system Spark is configured for."""
+"""Paths and small records, on whichever file system Spark is configured for."""
 
-from pyspark.sql import SparkSession
+import copy
+import json
+import uuid
+from typing import Any
+from urllib.parse import quote
 
-# The usual size of a row group, which is the least that a task can read of a Parquet file.
-_ROW_GROUP_BYTES = 8 * 1024 * 1024
+from pyspark.sql import SparkSession
 
 
 class StoragePath:
-    """A local, HDFS or object-store path. It looks at names only; Spark reads the data."""
+    """A local, HDFS or object-store path. It handles names and records; Spark handles the data."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self.hadoop_path = self._new_path(path)
         self.file_system = self.hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def __truediv__(self, relative_path: str) -> "StoragePath":
+        inside = copy.copy(self)
+        inside.hadoop_path = self._new_path(self.hadoop_path, relative_path)
+        return inside
+
     def full_name(self) -> str:
         """The path with its scheme and host, the same however it was spelt."""
         return self.file_system.makeQualified(self.hadoop_path).toString()
 
+    def arrow_uri(self) -> str:
+        """The path as Arrow's file systems spell it, for tasks that open files themselves."""
+        return quote(self.full_name(), safe=":/@").replace("s3a://", "s3://", 1)
+
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 
     def is_file(self) -> bool:
         return self.file_system.isFile(self.hadoop_path)
 
-    def size_bytes(self) -> int:
-        return self.file_system.getFileStatus(self.hadoop_path).getLen()
-
-    def is_too_small_for(self, tasks: int) -> bool:
-        """Whether this is a single file that is likely to have fewer row groups than ``tasks``."""
-        return self.is_file() and self.size_bytes() < tasks * _ROW_GROUP_BYTES
-
     def holds(self, relative_path: str) -> bool:
         """Whether ``relative_path`` exists inside this folder."""
-        return self.file_system.exists(self._new_path(self.hadoop_path, relative_path))
+        return (self / relative_path).exists()
+
+    def names(self) -> list[str]:
+        """What lies directly inside this folder; nothing if there is no such folder."""
+        found = self.file_system.listStatus(self.hadoop_path) if self.exists() else ()
+        return [status.getPath().getName() for status in found]
 
     def folder_values(self, column: str) -> list[str]:
         """The values of the ``column=value`` folders directly inside this one."""
-        found = self.file_system.globStatus(self._new_path(self.hadoop_path, f"{column}=*"))
-        return [status.getPath().getName().partition("=")[2] for status in found]
+        parts = (name.partition("=") for name in self.names())
+        return [value for name, _, value in parts if name == column]
 
     def make_folder(self) -> None:
         self.file_system.mkdirs(self.hadoop_path)
+
+    def move_to(self, target: "StoragePath") -> None:
+        """Rename this file or folder. Nothing is ever overwritten."""
+        folder = target.hadoop_path.getParent()
+        if not self.file_system.exists(folder):
+            self.file_system.mkdirs(folder)
+        if target.exists() or not self.file_system.rename(self.hadoop_path, target.hadoop_path):
+            raise FileExistsError(f"Another job has written {target.full_name()} meanwhile.")
+
+    def read_record(self) -> Any:
+        """The JSON value in this file."""
+        stream = self.file_system.open(self.hadoop_path)
+        try:
+            text = getattr(self._jvm, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return json.loads(text)
+
+    def write_record(self, value: Any) -> None:
+        """Write a new JSON file, which readers see whole or not at all."""
+        draft = self / f"../.draft-{uuid.uuid4().hex}"
+        stream = self.file_system.create(draft.hadoop_path, False)
+        try:
+            stream.write(json.dumps(value).encode())
+        finally:
+            stream.close()
+        draft.move_to(self)

@@ -2,29 +2,30 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from eventlake.functions.folders import (
     METRICS_FOLDER,
     RAW_FOLDER,
+    UNDATED_FOLDER,
     day_parts,
+    folder_date,
     metrics_file_date,
     raw_file_date,
 )
 from eventlake.schemas import LAKE_FILES, METRICS, RAW_EVENTS
 from eventlake.session import shuffle_partitions
 from eventlake.sources.calendar import days_in, is_on
+from eventlake.sources.commits import COMPRESSION, CommitLog
 from eventlake.sources.storage import StoragePath
 
-COMPRESSION = "snappy"
-
-# The folder in which a streaming file sink lists the files that it has committed.
-COMMIT_LOG = "_spark_metadata"
+# The folder in which Spark's own file sink lists all the files that it has committed.
+FILE_SINK_LOG = "_spark_metadata"
 
 # Among this many buckets few days collide, so Spark can pack them into tasks of equal size.
 _LEAST_FOLDER_BUCKETS = 256
@@ -40,6 +41,15 @@ def empty_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).selectExpr(*nulls)
 
 
+def read_files(
+    spark: SparkSession, table: str, paths: Sequence[str], schema: StructType
+) -> DataFrame:
+    """Some files or folders of a table, with the columns that its folders stand for."""
+    if not paths:
+        return empty_rows(spark, schema)
+    return spark.read.load(list(paths), "parquet", schema, basePath=table).select(schema.names)
+
+
 def gathered(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
     """Bring each folder's rows together before a write, so that it gets few files.
 
@@ -82,11 +92,7 @@ class DayTable(ABC):
 
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
         """The rows of the given days, or of the whole table."""
-        paths = self._paths(days)
-        if not paths:
-            return empty_rows(self.spark, self.schema)
-        rows = self.spark.read.load(paths, "parquet", self.schema, basePath=self.path)
-        return rows.select(self.schema.names)
+        return read_files(self.spark, self.path, self._paths(days), self.schema)
 
     def files(self, days: Sequence[date] | None = None) -> DataFrame:
         """The non-empty data files, as ``schemas.LAKE_FILES`` plus each one's ``folder_date``.
@@ -142,40 +148,54 @@ class RawTable(DayTable):
     """Raw events in ``year/month/day`` folders by ``event_date``; undated rows in the null folder.
 
     A table that the landing job writes has a commit log. It is read through that log, so the
-    files of crashed tasks stay invisible, and batch jobs may not write to it.
+    files of crashed tasks stay invisible, and batch jobs may not write to it. The same goes for a
+    table that some other program wrote with Spark's file sink.
+
+    ``added_columns`` are null in the files that were written without them.
     """
 
-    schema = RAW_EVENTS
     folders = ("year", "month", "day")
 
-    def folder_of(self, day: date) -> str:
-        return RAW_FOLDER % (day.year, day.month, day.day)
+    def __init__(
+        self, spark: SparkSession, path: str, added_columns: Sequence[StructField] = ()
+    ) -> None:
+        super().__init__(spark, path)
+        self.schema = StructType([*RAW_EVENTS, *added_columns])
+        self.log = CommitLog(spark, self.path, self.folders, instant="event_ts")
+
+    def folder_of(self, day: date | None) -> str:
+        return UNDATED_FOLDER if day is None else RAW_FOLDER % (day.year, day.month, day.day)
 
     def day_in(self, file_path: Column) -> Column:
         return raw_file_date(file_path)
 
     def is_streamed(self) -> bool:
-        """Whether the landing job owns this table."""
-        return self.root.holds(COMMIT_LOG)
+        """Whether a stream owns this table."""
+        return self.log.exists() or self.root.holds(FILE_SINK_LOG)
 
-    def read(self, days: Sequence[date] | None = None) -> DataFrame:
+    def read(self, days: Sequence[date | None] | None = None) -> DataFrame:
         rows = super().read(days)
         return rows if days is None else rows.where(in_day_folders(days))
 
     def read_undated(self) -> DataFrame:
         """The rows of the null folder, which no day's metrics count."""
-        return self.read().where(in_day_folders([None]))
+        return self.read([None])
 
     def files(self, days: Sequence[date] | None = None) -> DataFrame:
         files = super().files(days)
         return files if days is None else files.where(is_on("folder_date", days))
 
-    def days(self, written_after: datetime | None = None) -> list[date]:
-        """The days that have files, or that got one after an instant. No row is read."""
-        files = self.files()
-        if written_after is not None:
-            files = files.where(F.col("modified_at") > written_after)
-        return days_in(files, "folder_date")
+    def days(self) -> list[date]:
+        """The days that have files. No row is read."""
+        if self.log.exists():
+            return [day for day in self.log.days() if day is not None]
+        return days_in(self.files(), "folder_date")
+
+    def row_counts(self) -> dict[date | None, int]:
+        """Each day's number of rows, from its last commit record or else from the footers."""
+        if self.log.exists():
+            return {day: record.total_rows for day, record in self.log.latest().items()}
+        return dict(self.read().groupBy(folder_date()).count().collect())
 
     def _arranged(self, rows: DataFrame, gather: bool) -> DataFrame:
         if self.is_streamed():
@@ -188,8 +208,10 @@ class RawTable(DayTable):
     def _paths(self, days: Sequence[date] | None) -> list[str]:
         if not self.exists():
             raise TableError(f"There is no raw table at {self.path}. Has the landing job run yet?")
-        # Spark consults the commit log only when it is given the table's root.
-        return [self.path] if self.is_streamed() else super()._paths(days)
+        if self.log.exists():
+            return self.log.paths(self.log.files(days))
+        # Spark consults its file sink's log only when it is given the table's root.
+        return [self.path] if self.root.holds(FILE_SINK_LOG) else super()._paths(days)
 
 
 def in_day_folders(days: Sequence[date | None]) -> Column:

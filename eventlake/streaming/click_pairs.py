@@ -3,16 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from eventlake.functions.clock import MINUTE, plus_seconds, seconds_between, slot_of
-from eventlake.functions.columns import all_present, is_type
+from eventlake.functions.columns import all_present, hash_bucket, is_type
 from eventlake.schemas import INT, LONG, SESSION, STRING, TIMESTAMP, schema_of
+from eventlake.session import shuffle_partitions
+from eventlake.sources.messages import require_offsets
 from eventlake.streaming.arrivals import TIMELY_EVENTS_SQL, timely_events
 from eventlake.streaming.running import LiveTable, stream_dataset
 from eventlake.streaming.sinks import BATCH_ID, BatchLog
 
 LEAD_SECONDS = 10 * MINUTE
 
+# A tile pairs about this many of a slot's purchases with as many of its clicks.
+TILE_EVENTS = 256
+
+_SLOT = [*SESSION, "slot"]
+_SIDES = ("purchase", "click")
+_TILE = [*_SLOT, *(f"{side}_block" for side in _SIDES)]
+
 _EVENTS = schema_of(
     partition_no=INT,
     offset_no=LONG,
@@ -40,6 +50,8 @@ def pair_with_clicks(purchase_side: DataFrame, click_side: DataFrame) -> DataFra
 
     The join key holds a ten-minute slot beside the session. A purchase looks in two slots, so a
     session that never ends is spread over many tasks and its distant clicks are never compared.
+    A crowded slot is cut into tiles by its measured size, because Spark, which goes by the bytes
+    that a join reads, would not see how many pairs they make.
     """
     slot = slot_of("event_ts", LEAD_SECONDS)
     purchases = purchase_side.where(is_type("purchase")).select(
@@ -58,14 +70,32 @@ def pair_with_clicks(purchase_side: DataFrame, click_side: DataFrame) -> DataFra
         F.col("event_ts").alias("click_ts"),
         "page_id",
     )
+    blocks = _count_blocks(purchases, "purchase").join(_count_blocks(clicks, "click"), _SLOT)
     earliest = plus_seconds("purchase_ts", -LEAD_SECONDS)
     return (
-        purchases.join(clicks, [*SESSION, "slot"])
+        _in_tiles(purchases, blocks, "purchase", "click")
+        .join(_in_tiles(clicks, blocks, "click", "purchase"), _TILE)
         .where(F.col("click_ts").between(earliest, F.col("purchase_ts")))
         .withColumn("seconds_between", seconds_between("click_ts", "purchase_ts"))
     )
 
 
+def _count_blocks(events: DataFrame, side: str) -> DataFrame:
+    return events.groupBy(_SLOT).agg(F.ceil(F.count("*") / TILE_EVENTS).alias(f"{side}_blocks"))
+
+
+def _in_tiles(events: DataFrame, blocks: DataFrame, side: str, other_side: str) -> DataFrame:
+    """Deal one side's events out to its blocks, and copy each for every block of the other side."""
+    own_block = hash_bucket(F.col(f"{side}_blocks"), f"{side}_partition", f"{side}_offset")
+    other_blocks = F.sequence(F.lit(0), F.col(f"{other_side}_blocks").cast("int") - 1)
+    return (
+        events.join(blocks, _SLOT)
+        .withColumns({f"{side}_block": own_block, f"{other_side}_block": F.explode(other_blocks)})
+        .drop(*(f"{either}_blocks" for either in _SIDES))
+        .repartition(shuffle_partitions(events.sparkSession), *_TILE)
+    )
+
+
 class LiveClickPurchasePairs(LiveTable):
     """Every pair of a purchase and an earlier click of its session, whichever arrives first.
 
@@ -77,11 +107,13 @@ class LiveClickPurchasePairs(LiveTable):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.events = BatchLog(spark, f"{self.folder}/events", _EVENTS, dated_by="event_ts")
-        self.pairs = BatchLog(spark, f"{self.folder}/pairs", _PAIRS, dated_by="purchase_ts")
+        dated_pairs = StructType(list(_PAIRS)).add("purchase_ts", TIMESTAMP)
+        self.pairs = BatchLog(spark, f"{self.folder}/pairs", dated_pairs, dated_by="purchase_ts")
 
     def start(self, messages: DataFrame, interval: str | None) -> StreamingQuery:
-        events = timely_events(messages).where(all_present(*SESSION) & is_type("click", "purchase"))
-        return self._each_batch(events.select(_EVENTS.names), self.write_batch, interval)
+        events = timely_events(messages).where(all_present(*SESSION) & is_type(*_SIDES))
+        needed = require_offsets(events).select(_EVENTS.names)
+        return self._each_batch(needed, self.write_batch, interval)
 
     def write_batch(self, events: DataFrame, batch_id: int) -> None:
         """Store the batch's clicks and purchases, then append the pairs that they complete."""

@@ -4,35 +4,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventlake.functions.clock import day_start
+from eventlake.functions.clock import day_start, utc_date
 from eventlake.functions.columns import all_present
 from eventlake.operators.codec import DECODED_MESSAGES_SQL, decode_messages
 from eventlake.operators.metrics import with_total_copies
-from eventlake.schemas import BOOLEAN, DATE, INT, LONG, STRING, TIMESTAMP, schema_of
+from eventlake.schemas import BINARY, BOOLEAN, DATE, LONG, STRING, TIMESTAMP, schema_of
 from eventlake.streaming.running import LiveTable, stream_dataset
 from eventlake.streaming.sinks import BatchLog, UpsertTable
-from eventlake.workspace import cached
 
 _FIGURE = ("process_date", "is_total", "event_type")
 _METRICS = schema_of(
     process_date=DATE, is_total=BOOLEAN, event_type=STRING, event_count=LONG, unique_users=LONG
 )
-_COUNTED_USERS = schema_of(
-    process_date=DATE, is_total=BOOLEAN, event_type=STRING, user_id=INT, day_start=TIMESTAMP
+_BUCKET = ("day_start", "is_total", "event_type", "bucket")
+_TALLIES = schema_of(
+    day_start=TIMESTAMP, is_total=BOOLEAN, event_type=STRING, bucket=LONG, events=LONG, users=BINARY
 )
 
 
 class LiveDailyMetrics(LiveTable):
     """Exact events and distinct users per day and type. A late event corrects its own day.
 
-    A second table lists the users that each figure has counted. A batch adds its events and its
-    unlisted users to the figures, so no day is ever counted again and the stream keeps no state.
+    A second table keeps each figure's users as bitmaps, one bit per id in buckets of 32,768 ids.
+    Bitmaps can be merged, so a batch reads a few of them per bucket and no list of users, however
+    many events the day has had. The stream itself keeps no state.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.table = UpsertTable(spark, f"{self.folder}/metrics", _METRICS, _FIGURE)
-        self.users = BatchLog(spark, f"{self.folder}/users", _COUNTED_USERS, dated_by="day_start")
+        self.tallies = BatchLog(spark, f"{self.folder}/tallies", _TALLIES, "day_start", _merged)
 
     def start(self, messages: DataFrame, interval: str | None) -> StreamingQuery:
         events = decode_messages(messages).where(all_present("event_date"))
@@ -40,21 +41,38 @@ class LiveDailyMetrics(LiveTable):
         return self._each_batch(needed, self.write_batch, interval)
 
     def write_batch(self, events: DataFrame, batch_id: int) -> None:
-        """List the batch's new users, then upsert the figures that it changed."""
-        with cached(with_total_copies(events).groupBy(*_FIGURE, "user_id").count()) as per_user:
-            users = per_user.where(all_present("user_id"))
-            new_users = self.users.append_unseen(
-                users.withColumn("day_start", day_start("process_date")), batch_id
+        """Store the batch's tallies, then upsert the figures of the days that it has touched."""
+        tallies = (
+            with_total_copies(events)
+            .groupBy(*_FIGURE, "user_id")
+            .count()
+            .groupBy(*_FIGURE, F.bitmap_bucket_number("user_id").alias("bucket"))
+            .agg(
+                F.sum("count").alias("events"),
+                F.bitmap_construct_agg(F.bitmap_bit_position("user_id")).alias("users"),
             )
-            gains = per_user.select(*_FIGURE, F.col("count").alias("event_count")).unionByName(
-                new_users.select(*_FIGURE, F.lit(1).alias("unique_users")), allowMissingColumns=True
+            .withColumn("day_start", day_start("process_date"))
+        )
+        days = self.tallies.append(tallies, batch_id)
+        figures = (
+            _merged(self.tallies.read(days))
+            .groupBy(utc_date("day_start").alias("process_date"), "is_total", "event_type")
+            .agg(
+                F.sum("events").alias("event_count"),
+                F.sum(F.bitmap_count("users")).alias("unique_users"),
             )
-            self.table.add(gains.fillna(0), batch_id)
+        )
+        self.table.upsert(figures, batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
 
+def _merged(tallies: DataFrame) -> DataFrame:
+    sums = [F.sum("events").alias("events"), F.bitmap_or_agg("users").alias("users")]
+    return tallies.groupBy(*_BUCKET).agg(*sums)
+
+
 def stream_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into daily metrics that late events correct without a batch rerun."""
     return stream_dataset(LiveDailyMetrics, spark, data_dir)

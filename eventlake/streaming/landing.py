@@ -4,62 +4,85 @@ It keeps no state and shuffles nothing. Bad, late and repeated messages are all
 table is a full record of what was sent, and cleaning is left to jobs that can be run again.
 """
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlake.operators.codec import DECODED_MESSAGES_SQL, decode_messages, to_raw_rows
+from eventlake.operators.new_members import NewMember, with_new_members
 from eventlake.sources.datasets import stream_messages
 from eventlake.sources.storage import StoragePath
-from eventlake.sources.tables import COMPRESSION, RawTable, TableError
+from eventlake.sources.tables import RawTable, TableError
 from eventlake.streaming.running import checkpointed
 from eventlake.workspace import new_folder
 
 LANDING_INTERVAL = "10 seconds"
 
+_WRITER = "landing"
+
 
 def start_landing(
-    messages: DataFrame, raw: RawTable, checkpoint: str, interval: str | None = LANDING_INTERVAL
+    messages: DataFrame,
+    raw: RawTable,
+    checkpoint: str,
+    interval: str | None = LANDING_INTERVAL,
+    new_members: Sequence[NewMember] = (),
 ) -> StreamingQuery:
     """Land a micro-batch every ``interval`` until stopped or, given None, drain the input and end.
 
     The checkpoint and the table's commit log together land each message exactly once, across
-    restarts and lost executors.
+    restarts and lost executors. ``new_members`` may change between starts; no file is rewritten.
 
     Raises:
-        TableError: if a batch job wrote the table, or if it has rows and the checkpoint is new.
+        TableError: if another job wrote the table, or if it has rows and the checkpoint is new.
     """
+
+    def land(rows: DataFrame, batch_id: int) -> None:
+        raw.log.write(rows, _WRITER, batch_id)
+
     _require_own_table(raw, checkpoint)
-    return (
-        checkpointed(to_raw_rows(decode_messages(messages)), checkpoint, interval)
-        .outputMode("append")
-        .format("parquet")
-        .option("compression", COMPRESSION)
-        .partitionBy(*raw.folders)
-        .start(raw.path)
-    )
+    decoded = with_new_members(decode_messages(messages), new_members)
+    rows = to_raw_rows(decoded, *(member.column for member in new_members))
+    raw.log.create()
+    return checkpointed(rows, checkpoint, interval).outputMode("append").foreachBatch(land).start()
 
 
 def _require_own_table(raw: RawTable, checkpoint: str) -> None:
-    """Refuse the two starts after which Spark would lose rows without a word."""
-    if not raw.root.folder_values("year"):
-        return
-    if not raw.is_streamed():
-        raise TableError(
-            f"The raw table at {raw.path} was written by a batch job. A stream's commit log would "
-            "hide its rows, so land in a table of its own."
-        )
-    if not StoragePath(raw.spark, checkpoint).holds("offsets"):
+    """Refuse the two starts after which rows would be lost without a word."""
+    if not raw.log.exists():
+        if raw.root.folder_values("year"):
+            raise TableError(
+                f"The raw table at {raw.path} was written by a batch job or by Spark's file sink. "
+                "A new commit log would hide its rows, so adopt the table first."
+            )
+    elif not StoragePath(raw.spark, checkpoint).holds("offsets") and last_batches(raw):
         raise TableError(
             f"The raw table at {raw.path} was landed with another checkpoint than {checkpoint}, "
-            "and Spark would skip new batches as already written. Land in a new table, or merge "
+            "and new batches would be skipped as already written. Land in a new table, or merge "
             "the messages into a compacted copy."
         )
 
 
-def land_available(messages: DataFrame, raw: RawTable, checkpoint: str) -> None:
+def adopt(raw: RawTable) -> None:
+    """Hand a table that another job has written over to landing. None of its files changes."""
+    if not raw.log.exists():
+        raw.log.adopt(raw.read())
+
+
+def last_batches(raw: RawTable) -> dict[date | None, int]:
+    """The last micro-batch that has landed rows on each day."""
+    latest = ((day, record.last_batches) for day, record in raw.log.latest().items())
+    return {day: batches[_WRITER] for day, batches in latest if _WRITER in batches}
+
+
+def land_available(
+    messages: DataFrame, raw: RawTable, checkpoint: str, new_members: Sequence[NewMember] = ()
+) -> None:
     """Land the messages that the checkpoint hasn't seen yet, and return when that is done."""
-    start_landing(messages, raw, checkpoint, interval=None).awaitTermination()
+    start_landing(messages, raw, checkpoint, None, new_members).awaitTermination()
 
 
 def count_landed(raw: RawTable) -> DataFrame:

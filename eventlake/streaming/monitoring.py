@@ -38,13 +38,14 @@ _HEALTH = schema_of(
 class LiveTypeCounts(LiveTable):
     """Timely events per type in sliding windows. All other messages go whole to ``untimely``.
 
-    One stream feeds both tables, so each message is fetched and decoded once.
+    One stream feeds both tables, so each message is fetched and decoded once. A batch appends its
+    own counts and reads nothing back. Folds add them up, and a reader adds the few that are left.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        keys = ["window_start", "window_end", "event_type"]
-        self.table = UpsertTable(spark, f"{self.folder}/counts", _WINDOW_COUNTS, keys)
+        counts = f"{self.folder}/counts"
+        self.table = BatchLog(spark, counts, _WINDOW_COUNTS, dated_by="window_start", merge=_summed)
         self.untimely = BatchLog(spark, f"{self.folder}/untimely", _UNTIMELY, dated_by="sent_at")
 
     def start(self, messages: DataFrame, interval: str | None) -> StreamingQuery:
@@ -63,10 +64,15 @@ class LiveTypeCounts(LiveTable):
                 .count()
                 .select("window.start", "window.end", "event_type", "count")
             )
-            self.table.add(counts.toDF(*_WINDOW_COUNTS.names), batch_id)
+            self.table.append(counts.toDF(*_WINDOW_COUNTS.names), batch_id)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return _summed(self.table.read())
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    windows = counts.groupBy("window_start", "window_end", "event_type")
+    return windows.agg(F.sum("event_count").alias("event_count"))
 
 
 class LiveIngestHealth(LiveTable):

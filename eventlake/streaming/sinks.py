@@ -1,11 +1,11 @@
 """Parquet tables that ``foreachBatch`` can write exactly once.
 
-Spark repeats a micro-batch after a crash, with the same id and the same rows. Both tables give
-each batch folders of its own, so a repeat replaces just its first attempt. No batch rewrites what
-an earlier one stored: a crash can't damage it, and a write costs what changed, not what exists.
+Spark repeats a micro-batch after a crash, with the same id and the same rows, and both tables then
+keep only one attempt. No batch changes a file that an earlier one stored: a crash can't damage it,
+and a write costs what changed, not what exists.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,86 +14,114 @@ from pyspark.sql.types import StructType
 
 from eventlake.functions.clock import HOUR, slot_of, utc_date
 from eventlake.schemas import BOOLEAN, LONG
+from eventlake.sources.commits import CommitLog, DataFile, Day
 from eventlake.sources.storage import StoragePath
-from eventlake.sources.tables import empty_rows, gathered, replacing_writer
+from eventlake.sources.tables import empty_rows, gathered, read_files
 from eventlake.workspace import cached
 
 BATCH_ID = "batch_id"
 
 BATCHES_PER_GENERATION = 32
 
-# The column that numbers a row's hour, and the day from which hours are counted.
-_HOUR = "hour_no"
+# A day's files are folded when it has this many that are smaller than this.
+FILES_PER_FOLD = 16
+SMALL_FILE_BYTES = 16 * 1024 * 1024
+
 _FIRST_DAY = date(1970, 1, 1)
 
 
 class BatchLog:
-    """An append-only table in ``event_date=D/batch_id=N`` folders, dated by a time column.
+    """An append-only table in ``event_date`` folders, dated by a time column.
+
+    It can stand in for a stream's state where that would grow with every event. The commit log
+    knows each file's hours, so a batch opens only the files that concern it. A day's small files
+    are folded into larger ones, so their number levels off however long the stream runs.
 
-    It can stand in for a stream's state where that would grow with every event. Each row is stored
-    with the number of its hour, so a batch reads back only the hours that concern it, however old
-    the table is. Rows are read back with their ``batch_id``.
+    Rows are read back with a ``batch_id``: their own or, once folded, that of a later batch that
+    has finished. ``merge`` may combine a day's rows in a fold, for example by adding counts up.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, dated_by: str) -> None:
-        self.spark = spark
-        self.path = path
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        dated_by: str,
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
         self.schema = schema
-        self.dated_by = dated_by
-
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        hour, day = slot_of(self.dated_by, HOUR), utc_date(self.dated_by)
-        dated = rows.select(*self.schema.names, hour.alias(_HOUR), day.alias("event_date"))
-        placed = gathered(dated, ["event_date"]).withColumn(BATCH_ID, F.lit(batch_id))
-        replacing_writer(placed, ["event_date", BATCH_ID]).parquet(self.path)
+        self.merge = merge
+        self.log = CommitLog(spark, path, ["event_date"], instant=dated_by)
+
+    def append(self, rows: DataFrame, batch_id: int) -> list[Day]:
+        """Store the rows, and return their days."""
+        days = list(self._write(rows, "stream", batch_id))
+        for day, files in self.log.files(days if batch_id > 0 else ()).items():
+            if folded := _worth_folding([file for file in files if file.batch_id < batch_id]):
+                merged = self.merge(self._load({day: folded}).drop(BATCH_ID))
+                self._write(merged, "fold", batch_id - 1, {day: folded})
+        return days
 
     def append_and_look_around(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Append the rows. Return them and the stored rows of the same and the adjacent hours."""
-        if batch_id == 0:
-            self.append(rows, batch_id)
-            return self.read()
         with cached(rows):
             self.append(rows, batch_id)
             hours = self._hours_of(rows)
         return self._read_hours({hour + shift for hour in hours for shift in (-1, 0, 1)})
 
-    def append_unseen(self, distinct_rows: DataFrame, batch_id: int) -> DataFrame:
-        """Append those of the rows that no earlier batch has stored, and return them."""
-        rows = distinct_rows.select(self.schema.names)
-        if batch_id == 0:
-            self.append(rows, batch_id)
-            return self.read()
-        with cached(rows):
-            hours = self._hours_of(rows)
-            earlier = self._read_hours(hours).where(F.col(BATCH_ID) < batch_id).drop(BATCH_ID)
+    def append_unseen(self, distinct_rows: DataFrame, batch_id: int) -> None:
+        """Append those of the rows that no earlier batch has stored."""
+        with cached(distinct_rows.select(self.schema.names)) as rows:
+            earlier = self._read_hours(self._hours_of(rows)).where(F.col(BATCH_ID) < batch_id)
             # Intersecting first lets a small batch filter the stored rows where they lie.
-            self.append(rows.subtract(earlier.intersect(rows)), batch_id)
-        return self._read_hours(hours).where(F.col(BATCH_ID) == batch_id)
+            self.append(rows.subtract(earlier.drop(BATCH_ID).intersect(rows)), batch_id)
 
-    def read(self, first_day: date = date.min) -> DataFrame:
-        """The rows from ``first_day`` on."""
-        days = StoragePath(self.spark, self.path).folder_values("event_date")
-        return self._load([day for day in map(date.fromisoformat, days) if day >= first_day])
+    def read(self, days: Iterable[Day] | None = None) -> DataFrame:
+        """The rows of ``days``, by default of all."""
+        return self._load(self.log.files(days))
+
+    def _write(
+        self,
+        rows: DataFrame,
+        writer: str,
+        batch_id: int,
+        replaced: Mapping[Day, Sequence[DataFile]] | None = None,
+    ) -> Iterable[Day]:
+        dated = rows.select(*self.schema.names, utc_date(self.log.instant).alias("event_date"))
+        placed = gathered(dated, ["event_date"]).withColumn(BATCH_ID, F.lit(batch_id).cast(LONG))
+        return self.log.write(placed, writer, batch_id, replaced)
 
     def _hours_of(self, rows: DataFrame) -> set[int]:
         """The distinct hours of the rows. The calendar bounds their number."""
-        return {hour for (hour,) in rows.select(slot_of(self.dated_by, HOUR)).distinct().collect()}
+        hours = rows.select(slot_of(self.log.instant, HOUR)).distinct()
+        return {hour for (hour,) in hours.collect()}
 
     def _read_hours(self, hours: set[int]) -> DataFrame:
-        """Other days aren't listed, and Parquet's statistics skip the files of other hours."""
+        def is_wanted(file: DataFile) -> bool:
+            return not hours.isdisjoint(range(file.first_hour, file.last_hour + 1))
+
         ordinals = {_FIRST_DAY.toordinal() + hour // 24 for hour in hours}
         days = [date.fromordinal(n) for n in ordinals if 1 <= n <= date.max.toordinal()]
-        root = StoragePath(self.spark, self.path)
-        found = [day for day in days if root.holds(f"event_date={day}")]
-        return self._load(found, F.col(_HOUR).isin(sorted(hours)))
+        files = {day: list(filter(is_wanted, own)) for day, own in self.log.files(days).items()}
+        return self._load(files).where(slot_of(self.log.instant, HOUR).isin(sorted(hours)))
+
+    def _load(self, files: Mapping[Day, Sequence[DataFile]]) -> DataFrame:
+        schema = StructType(list(self.schema)).add(BATCH_ID, LONG)
+        return read_files(self.log.spark, self.log.path, self.log.paths(files), schema)
+
 
-    def _load(self, days: Sequence[date], wanted: Column | str = "true") -> DataFrame:
-        schema = StructType(list(self.schema)).add(_HOUR, LONG).add(BATCH_ID, LONG)
-        rows = empty_rows(self.spark, schema)
-        if days:
-            folders = [f"{self.path}/event_date={day}" for day in days]
-            rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
-        return rows.where(wanted).select(*self.schema.names, BATCH_ID)
+def _worth_folding(files: Sequence[DataFile]) -> list[DataFile]:
+    """The small files, if there are many, but for those that outweigh all smaller ones together.
+
+    A fold thus at least doubles the size of a row's file, and few folds ever touch that row.
+    """
+    small = [file for file in files if file.size_bytes < SMALL_FILE_BYTES]
+    if len(small) < FILES_PER_FOLD:
+        return []
+    small.sort(key=lambda file: file.rows)
+    while small and 2 * small[-1].rows > sum(file.rows for file in small):
+        small.pop()
+    return small
 
 
 class UpsertTable:
@@ -131,16 +159,6 @@ class UpsertTable:
             version = merged.where(~F.col("deleted")).select(version.columns)
         version.write.parquet(f"{self.path}/{self._folder_of(batch_id)}", mode="overwrite")
 
-    def add(self, gains: DataFrame, batch_id: int) -> None:
-        """For a table of counts: add ``gains`` to what the batch before left, key by key."""
-        before = self.read(as_of=batch_id - 1).withColumn("has_gained", F.lit(False))
-        counts = [name for name in self.schema.names if name not in self.keys]
-        both = gains.withColumn("has_gained", F.lit(True)).unionByName(before)
-        sums = both.groupBy(*self.keys).agg(
-            *(F.sum(name).alias(name) for name in counts), F.max("has_gained").alias("changed")
-        )
-        self.upsert(sums.where("changed"), batch_id)
-
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table as batch ``as_of`` left it; by default as the last finished batch did."""
         batch_id = self._last_finished_batch() if as_of is None else as_of

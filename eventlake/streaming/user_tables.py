@@ -15,6 +15,7 @@ from eventlake.functions.columns import all_present, is_type
 from eventlake.operators.codec import DECODED_MESSAGES_SQL, decode_messages
 from eventlake.schemas import BOOLEAN, INT, LONG, STRING, TIMESTAMP, schema_of
 from eventlake.sources.datasets import read_table
+from eventlake.sources.messages import require_offsets
 from eventlake.sources.storage import StoragePath
 from eventlake.streaming.running import LiveTable, stream_dataset
 from eventlake.streaming.sinks import UpsertTable
@@ -48,7 +49,7 @@ class LiveUserState(LiveTable):
         order = ("event_ts", "partition_no", "offset_no")
         switch = F.struct(*order, is_type("login").alias("is_login"))
         states = (
-            decode_messages(messages)
+            decode_messages(require_offsets(messages))
             .where(all_present("user_id", "event_ts"))
             .groupBy("user_id")
             .agg(

@@ -3,34 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from eventlake.functions.clock import plus_seconds, utc_date
 from eventlake.functions.columns import all_present, is_type
-from eventlake.operators.visits import IDLE_SECONDS, VISIT_NUMBERS_SQL, number_visits, visit_slot
+from eventlake.operators.visits import VISIT_NUMBERS_SQL, number_visits, visit_slot
 from eventlake.schemas import INT, LONG, TIMESTAMP, schema_of
 from eventlake.streaming.arrivals import TIMELY_EVENTS_SQL, timely_events
 from eventlake.streaming.running import LiveTable, stream_dataset
-from eventlake.streaming.sinks import BATCH_ID, BatchLog
-from eventlake.workspace import cached
+from eventlake.streaming.sinks import BatchLog
 
 _VISITS = schema_of(
     user_id=INT, start_ts=TIMESTAMP, end_ts=TIMESTAMP, event_count=LONG, purchase_count=LONG
 )
-_CHANGES = StructType(list(_VISITS)).add("sign", INT)
 
 
 class LiveVisits(LiveTable):
     """All visits, the open ones included. A delayed event extends or joins the visits beside it.
 
-    Spark's session windows show a visit only once a watermark has closed it. Here the table is
-    itself the state: a batch withdraws the visits that it changes (``sign`` -1) and adds their
-    successors (+1). It reads back only its own users' visits, and only those it could touch.
+    Spark's session windows show a visit only once a watermark has closed it. Here a batch appends
+    the visits of its own events and reads nothing back, however old those events are. Pieces of one
+    visit are joined when their day's files are folded, and a reader joins the few that are left.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.changes = BatchLog(spark, f"{self.folder}/visits", _CHANGES, dated_by="end_ts")
+        self.table = BatchLog(spark, f"{self.folder}/visits", _VISITS, "start_ts", _merged)
 
     def start(self, messages: DataFrame, interval: str | None) -> StreamingQuery:
         events = timely_events(messages).where(all_present("user_id"))
@@ -38,32 +34,17 @@ class LiveVisits(LiveTable):
         return self._each_batch(needed, self.write_batch, interval)
 
     def write_batch(self, events: DataFrame, batch_id: int) -> None:
-        """Merge a batch's events into the visits that the batches before it left."""
+        """Append the visits that the batch's events make up among themselves."""
         spans = events.groupBy("user_id", visit_slot()).agg(
             F.min("event_ts").alias("start_ts"),
             F.max("event_ts").alias("end_ts"),
             F.count("*").alias("event_count"),
             F.count_if("is_purchase").alias("purchase_count"),
         )
-        if batch_id == 0:
-            self.changes.append(_merged(spans).withColumn("sign", F.lit(1)), batch_id)
-            return
-        with cached(spans.drop("slot")) as spans:
-            horizon = plus_seconds(F.min("start_ts"), -IDLE_SECONDS)
-            micros, first_day = spans.select(F.unix_micros(horizon), utc_date(horizon)).first()
-            if first_day is None:
-                return
-            in_reach = F.col("end_ts") >= F.timestamp_micros(F.lit(micros))
-            earlier = self.changes.read(first_day).where(in_reach & (F.col(BATCH_ID) < batch_id))
-            before = _net(earlier.join(spans, "user_id", "left_semi")).drop("sign")
-            after = _merged(spans.unionByName(before))
-            signed = after.withColumn("sign", F.lit(1)).unionByName(
-                before.withColumn("sign", F.lit(-1))
-            )
-            self.changes.append(_net(signed), batch_id)
+        self.table.append(_merged(spans), batch_id)
 
     def read(self) -> DataFrame:
-        return _net(self.changes.read()).drop("sign")
+        return _merged(self.table.read())
 
 
 def _merged(spans: DataFrame) -> DataFrame:
@@ -80,12 +61,6 @@ def _merged(spans: DataFrame) -> DataFrame:
     )
 
 
-def _net(changes: DataFrame) -> DataFrame:
-    """Cancel additions and withdrawals of the same visit against each other."""
-    sign = F.sum("sign").cast("int").alias("sign")
-    return changes.groupBy(*_VISITS.names).agg(sign).where(F.col("sign") != 0)
-
-
 def stream_user_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into visits that end after 30 idle minutes."""
     return stream_dataset(LiveVisits, spark, data_dir)

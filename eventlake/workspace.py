@@ -37,17 +37,17 @@ def _single_machine_root() -> str:
     return root
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
+def new_folder(spark: SparkSession, label: str, parent: str | None = None) -> str:
     """Make a folder that no other run uses, for tables that outlive the call."""
-    folder = f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
+    folder = f"{parent or shared_root(spark)}/{label}-{uuid.uuid4().hex}"
     StoragePath(spark, folder).make_folder()
     return folder
 
 
 @contextmanager
-def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+def scratch_folder(spark: SparkSession, label: str, parent: str | None = None) -> Iterator[str]:
     """Make a folder for tables that are needed only inside the block, and remove it after."""
-    folder = new_folder(spark, label)
+    folder = new_folder(spark, label, parent)
     made = StoragePath(spark, folder)
     try:
         yield folder

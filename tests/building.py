@@ -14,6 +14,9 @@ from pyspark.sql.types import StructType
 
 from eventlake.schemas import MESSAGES, RAW_EVENTS
 from eventlake.sources.datasets import TABLES, table_path
+from eventlake.sources.messages import MessageFolder
+from eventlake.sources.tables import RawTable
+from eventlake.streaming.landing import land_available
 
 NOON = datetime(2025, 1, 15, 12, tzinfo=UTC)
 DAY = NOON.date()
@@ -92,6 +95,13 @@ def deliver(folder: Path, messages: Iterable[dict]) -> None:
     pq.write_table(_arrow(messages, MESSAGES), folder / f"{uuid.uuid4().hex}.parquet")
 
 
+def land(raw: RawTable, *messages: dict, **options) -> None:
+    """Deliver messages beside the table, then start the landing job anew and let it drain."""
+    inbox, checkpoint = (Path(raw.path).with_name(name) for name in ("inbox", "checkpoint"))
+    deliver(inbox, messages)
+    land_available(MessageFolder(str(inbox)).stream(raw.spark), raw, str(checkpoint), **options)
+
+
 def data_files(folder: Path | str) -> set[Path]:
     """The Parquet files anywhere under a folder."""
     return set(Path(folder).rglob("*.parquet"))

@@ -1,6 +1,7 @@
 """Comparing DataFrames with DuckDB's answers and with expected rows."""
 
 import math
+import re
 from collections.abc import Iterable
 from pathlib import Path
 
@@ -54,7 +55,8 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, str(field.type).partition(", tz=")[0]) for field in table.schema]
+    """Names and types, without time zones and the names of list elements."""
+    return [(field.name, re.sub(r", tz=.*|\w+: ", "", str(field.type))) for field in table.schema]
 
 
 def _in_order(rows: Iterable[tuple]) -> list[tuple]:

@@ -56,6 +56,8 @@ def without_broadcasts(spark: SparkSession) -> Iterator[None]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A dataset of some 30,000 events."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample datasets.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

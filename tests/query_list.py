@@ -24,11 +24,13 @@ from eventlake.plans import (
     daily,
     deduplication,
     end_to_end,
+    evolution,
     merge,
     publish,
     quarantine,
     recovery,
     refresh,
+    replay,
 )
 from eventlake.quality import conformance, files, history, readiness, topic
 from eventlake.streaming import (
@@ -56,6 +58,8 @@ WITH_SQL = {
     merge.merge_new_events: merge.MERGE_COUNTS_SQL,
     recovery.recover_undated_events: recovery.RECOVERED_TIMES_SQL,
     quarantine.quarantine_bad_messages: quarantine.FAULTY_MESSAGES_SQL,
+    replay.replay_quarantined_messages: replay.REPLAY_OUTCOMES_SQL,
+    evolution.evolve_raw_schema: evolution.WIDENED_ROWS_SQL,
     readiness.resolve_run_dates: readiness.RESOLVED_REQUESTS_SQL,
     readiness.raw_day_readiness: readiness.DAY_READINESS_SQL,
     files.validate_metrics_files: files.METRICS_FOLDER_CHECKS_SQL,
@@ -113,6 +117,7 @@ WITH_SQL = {
 
 WITHOUT_SQL = [
     daily.daily_metrics_job,
+    publish.topic_log_receipts,
     page_graph.page_rank,
     page_graph.page_purchase_probability,
     sketches.approx_daily_uniques,

@@ -12,8 +12,9 @@ import pytest
 
 from eventlake import cli
 from eventlake.catalog import REPORTS
-from eventlake.schemas import APP_EVENTS, DAILY_TOTAL
+from eventlake.schemas import APP_EVENTS, DAILY_TOTAL, INT, schema_of
 from eventlake.sources.calendar import ONE_DAY
+from eventlake.sources.messages import MessageFolder
 from eventlake.sources.tables import MetricsTable, RawTable
 from eventlake.streaming.landing import start_landing
 from tests.building import DAY, NOON, at, deliver, event, frame, message
@@ -47,7 +48,7 @@ def test_daily_commands(spark, tmp_path, run, capsys):
     assert run(f"chain {tables} --logical-date 2025-01-16") == 0
     assert run(f"chain {tables} --logical-date 2025-01-15") == 1
     assert "ended as no_data" in capsys.readouterr().err
-    assert run(f"refresh {tables} --since 2020-01-01") == 0
+    assert run(f"refresh {tables} --since-batch 0") == 0
     assert "Recounted days: 2025-01-15" in capsys.readouterr().out
     assert run(f"refresh {tables}") == 0
     assert "Recounted days: none" in capsys.readouterr().out
@@ -74,6 +75,29 @@ def test_maintenance_commands(spark, tmp_path, run):
     assert rows_of(clean.select("user_id")) == [(1,), (2,), (4,)]
 
 
+def test_landing_needs_no_arguments(run, monkeypatch, capsys):
+    def say_where(messages, raw, checkpoint, *_options):
+        raise ValueError(f"{messages} to {raw.path} at {checkpoint}")
+
+    monkeypatch.setattr(MessageFolder, "stream", lambda folder, _spark: folder.path)
+    monkeypatch.setattr(cli, "start_landing", say_where)
+    assert run("land") == 1
+    wanted = "/data/messages/user_events to /data/raw/user_events at /data/checkpoints/user_events"
+    assert wanted in capsys.readouterr().err
+
+
+def test_a_widened_table_is_landed_and_repaired(spark, tmp_path, run, capsys):
+    RawTable(spark, str(tmp_path / "raw")).append(frame(spark, [event(1, "view", NOON)]))
+    deliver(tmp_path / "inbox", [message(0, "2", "view", NOON, device={"width": 9})])
+    table = "--raw @raw --new-members device.width:int"
+    assert run(f"land --messages @inbox --checkpoint @checkpoint --drain --adopt {table}") == 0
+    assert run("quarantine --messages @inbox --target @faulty") == 0
+    assert run(f"replay --quarantine @faulty --outcomes @outcomes {table}") == 0
+    assert "replayed" in capsys.readouterr().out
+    raw = RawTable(spark, str(tmp_path / "raw"), schema_of(device_width=INT))
+    assert rows_of(raw.read().select("user_id", "device_width")) == [(1, None), (2, 9)]
+
+
 @pytest.mark.parametrize("date_option", ["", "--date="])
 def test_the_daily_job_defaults_to_yesterday_in_utc(spark, tmp_path, run, date_option):
     RawTable(spark, str(tmp_path / "raw")).append(frame(spark, [event(1, "view", NOON)]))

@@ -1,6 +1,5 @@
 """The daily job, its chain and the refresh, with the tables that they read and write."""
 
-import time
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -16,7 +15,7 @@ from eventlake.plans.validation import ValidationError, require_files, validate_
 from eventlake.schemas import APP_EVENTS, DAILY_TOTAL, METRICS
 from eventlake.sources.calendar import ONE_DAY, days_between
 from eventlake.sources.tables import MetricsTable, RawTable, TableError
-from tests.building import DAY, NOON, at, data_files, event, frame
+from tests.building import DAY, NOON, at, data_files, event, frame, land, message
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
 
 NEXT_DAY = DAY + ONE_DAY
@@ -149,19 +148,21 @@ def test_one_days_failure_does_not_stop_the_chain_and_a_retry_adds_nothing(raw,
         outcomes = chain.run_chain(raw, metrics, days_between(DAY, DAY + 2 * ONE_DAY))
         assert rows_of(outcomes.select("process_date", "status", "metric_rows")) == [
             (DAY - ONE_DAY, "no_data", None),
-            (DAY, "failed", None),
+            (DAY, "invalid", None),
             (NEXT_DAY, "passed", 2),
         ]
     assert metrics.read().count() == 2
 
 
-def test_a_refresh_recounts_just_the_days_with_new_files(spark, raw, metrics):
-    run_days(raw, metrics, [DAY, NEXT_DAY], run_time=at(1))
-    since = datetime.now(UTC)
-    assert refresh_stale_days(raw, metrics, since=since) == []
-    time.sleep(0.05)
-    raw.append(frame(spark, [event(9, "view", NOON), event(9, "view", None)]))
-    assert refresh_stale_days(raw, metrics, since=since, run_time=at(2)) == [DAY]
+def test_a_refresh_recounts_just_the_days_of_new_batches(spark, tmp_path, raw, metrics):
+    with pytest.raises(TableError, match="by row counts"):
+        refresh_stale_days(raw, metrics)
+    landed = RawTable(spark, str(tmp_path / "landed"))
+    land(landed, *[message(0, 1, "view", NOON)] * 2, message(2, 2, "click", at(days=1)))
+    run_days(landed, metrics, [DAY, NEXT_DAY], run_time=at(1))
+    assert refresh_stale_days(landed, metrics, since_batch=1) == []
+    land(landed, message(3, 9, "view", NOON), message(4, 9, "view", NOON, timestamp=None))
+    assert refresh_stale_days(landed, metrics, since_batch=1, run_time=at(2)) == [DAY]
     assert_rows(
         metrics.read().where(f"event_type = '{DAILY_TOTAL}'").drop("event_type"),
         [(DAY, 3, 2, at(2)), (NEXT_DAY, 1, 1, at(1))],

@@ -6,14 +6,17 @@ from pathlib import Path
 import pytest
 
 from eventlake.functions.folders import LAKE_ROOT, METRICS_TABLE, RAW_TABLE
-from eventlake.quality.files import audit_sink_commits, validate_metrics_files
+from eventlake.quality.files import (
+    audit_sink_commits,
+    landing_batch_profile,
+    validate_metrics_files,
+)
 from eventlake.sources.datasets import read_table
 from eventlake.sources.messages import MessageFolder
 from eventlake.sources.tables import RawTable
 from eventlake.streaming.landing import land_available
-from tests.building import DAY, NOON, at, data_files, deliver, event, frame, message
+from tests.building import DAY, NOON, at, data_files, deliver, event, frame, land, message
 from tests.comparing import assert_rows, rows_of
-from tests.observing import settings
 
 
 @pytest.fixture(scope="module")
@@ -21,10 +24,9 @@ def damaged(spark, tmp_path_factory):
     """A lake of four micro-batches, one of them empty, and the problems then made in it."""
     inbox, lake = tmp_path_factory.mktemp("inbox"), tmp_path_factory.mktemp("home") / "a lake"
     raw = RawTable(spark, str(lake / RAW_TABLE))
-    with settings(spark, {"spark.sql.streaming.fileSink.log.compactInterval": "2"}):
-        for days in ([0], [1], [], [2]):
-            deliver(inbox, [message(n, 1, "view", at(days=n)) for n in days])
-            land_available(MessageFolder(str(inbox)).stream(spark), raw, str(lake / "checkpoint"))
+    for days in ([0], [1], [], [2]):
+        deliver(inbox, [message(n, 1, "view", at(days=n)) for n in days])
+        land_available(MessageFolder(str(inbox)).stream(spark), raw, str(lake / "checkpoint"))
 
     sound, lost, emptied = sorted(data_files(raw.path))
     lost.unlink()
@@ -65,6 +67,14 @@ def test_a_day_with_only_an_empty_file_is_told_from_a_missing_one(spark, damaged
     assert rows_of(checked.select("status")) == [("empty_files",), ("no_folder",)]
 
 
+def test_a_file_keeps_its_batch_id_when_a_later_record_repeats_it(spark, tmp_path):
+    (tmp_path / "raw").mkdir()
+    for offset_no in range(4):
+        land(RawTable(spark, str(tmp_path / RAW_TABLE)), message(offset_no, 1, "view", NOON))
+    batches = landing_batch_profile(spark, str(tmp_path)).select("batch_id", "files")
+    assert rows_of(batches) == [(batch_id, 1) for batch_id in range(4)]
+
+
 def test_a_lake_that_no_stream_wrote_has_no_commits(spark, tmp_path):
     RawTable(spark, str(tmp_path / RAW_TABLE)).append(frame(spark, [event(1, "view", NOON)]))
     assert read_table(spark, str(tmp_path), "sink_commits").isEmpty()

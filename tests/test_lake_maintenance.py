@@ -133,6 +133,15 @@ def test_a_merge_writes_only_days_that_gain_rows_and_a_second_one_nothing(spark,
     assert rows_of(aside.read().select("user_id", "event_timestamp")) == [(1, "never"), (3, "")]
 
 
+def test_a_merge_of_ten_late_messages_does_not_shuffle_their_day(spark, new_table):
+    lake = new_table("lake")
+    lake.append(frame(spark, [event(user, "view", NOON) for user in range(20_000)]))
+    late = frame(spark, [message(n, 19_995 + n, "view", NOON) for n in range(10)], MESSAGES)
+    with watching_tasks(spark) as tasks:
+        assert_rows(merge_messages(late, lake, new_table("aside")), [(DAY, 20_000, 10, 5, 20_005)])
+    assert sum(task.received for task in tasks) < 200
+
+
 def test_recovery_writes_whole_dated_rows_and_leaves_the_raw_table_unchanged(spark, new_table):
     raw, repairs = new_table("raw"), new_table("repairs")
     sent = {"event_timestamp": "2025-01-16 01:00:00.9+13:00", "page_id": 4}
@@ -161,6 +170,14 @@ def test_quarantine_keeps_the_original_bytes_once(spark, tmp_path):
     assert_rows(kept.select("value", "reason"), reasons.items())
 
 
+def test_quarantine_looks_only_at_the_days_of_its_input(spark, tmp_path):
+    quarantine(frame(spark, messages_with_values([b""]), MESSAGES), str(tmp_path))
+    [other_day] = data_files(tmp_path)
+    other_day.write_bytes(b"deliberately corrupted for the test")
+    later = frame(spark, [message(1, 1, "view", at(days=1), timestamp="")], MESSAGES)
+    assert quarantine(later, str(tmp_path)).where(f"sent_date = '{NEXT_DAY}'").count() == 1
+
+
 def test_quarantine_keeps_copies_that_no_broker_has_numbered_once_each(spark, tmp_path):
     unnumbered = [{"value": b"{", "partition_no": 0, "sent_at": NOON}] * 2
     for _ in range(2):

@@ -1,28 +1,19 @@
 """Publishing messages and landing them exactly once."""
 
-import random
 import shutil
+from functools import partial
 
 import pytest
-from pyspark.sql.functions import spark_partition_id
 
 from eventlake.plans.publish import publish_events
 from eventlake.schemas import APP_EVENTS, MESSAGES
 from eventlake.sources.messages import MessageFolder, Topic, messages_from_records
 from eventlake.sources.tables import RawTable, TableError
-from eventlake.streaming.landing import count_landed, land_available, start_landing
-from tests.building import (
-    DAY,
-    NOON,
-    data_files,
-    deliver,
-    event,
-    frame,
-    message,
-    messages_with_values,
-    table,
-)
+from eventlake.streaming.landing import count_landed, start_landing
+from tests import building
+from tests.building import DAY, NOON, data_files, deliver, event, frame, message, table
 from tests.comparing import assert_rows, rows_of
+from tests.observing import plan_of
 
 
 @pytest.fixture
@@ -31,15 +22,8 @@ def raw(spark, tmp_path):
 
 
 @pytest.fixture
-def land(spark, tmp_path, raw):
-    """Deliver some messages, then start the landing job anew and let it drain."""
-
-    def deliver_and_land(*messages):
-        deliver(tmp_path / "inbox", messages)
-        stream = MessageFolder(str(tmp_path / "inbox")).stream(spark)
-        land_available(stream, raw, str(tmp_path / "checkpoint"))
-
-    return deliver_and_land
+def land(raw):
+    return partial(building.land, raw)
 
 
 def test_a_key_keeps_to_one_of_three_partitions_across_runs(spark, tmp_path):
@@ -116,13 +100,10 @@ def test_the_landing_job_runs_until_it_is_stopped(spark, tmp_path, raw):
     assert rows_of(raw.read().select("key")) == [("1",), ("2",)]
 
 
-def test_one_file_with_one_row_group_is_decoded_by_several_tasks(spark, tmp_path):
-    chance = random.Random(0)
-    deliver(tmp_path, messages_with_values(chance.randbytes(1000) for _ in range(1000)))
+def test_a_single_file_is_read_without_a_shuffle_like_any_folder(spark, tmp_path):
+    deliver(tmp_path, [message(offset_no, offset_no, "view", NOON) for offset_no in range(50_000)])
     [file] = data_files(tmp_path)
-    placed = rows_of(MessageFolder(str(file)).read(spark).select("offset_no", spark_partition_id()))
-    assert [offset_no for offset_no, _ in placed] == list(range(1000))
-    assert len({task for _, task in placed}) == min(3, spark.sparkContext.defaultParallelism)
+    assert "Exchange" not in plan_of(MessageFolder(str(file)).read(spark))
 
 
 def test_a_topic_is_read_from_the_start_and_fails_on_lost_offsets_unless_told_otherwise():

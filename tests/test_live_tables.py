@@ -9,6 +9,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from eventlake.schemas import INT, STRING, schema_of
+from eventlake.session import DEFAULT_SETTINGS
+from eventlake.sources.commits import DataFile
 from eventlake.sources.datasets import read_table, table_path
 from eventlake.sources.messages import MessageFolder
 from eventlake.streaming import (
@@ -16,6 +18,7 @@ from eventlake.streaming import (
     click_pairs,
     daily_metrics,
     monitoring,
+    sinks,
     trending,
     user_tables,
     visits,
@@ -23,6 +26,9 @@ from eventlake.streaming import (
 from eventlake.streaming.sinks import UpsertTable
 from tests.building import DAY, NOON, at, data_files, deliver, event, frame, message, table
 from tests.comparing import assert_matches_sql, rows_of
+from tests.observing import settings
+
+BUSY_DAY = "2025-01-28"
 
 SQL_OF = {
     daily_metrics.LiveDailyMetrics: daily_metrics.TOPIC_DAILY_METRICS_SQL,
@@ -50,22 +56,71 @@ def feed(spark, tmp_path):
     return deliver_and_catch_up
 
 
+def one_days_files(files):
+    """Fold at every chance, but on a single day, since each fold is a Spark job."""
+    return files if len(files) > 1 and BUSY_DAY in files[0].name else []
+
+
 @pytest.mark.parametrize("kind", SQL_OF)
 def test_shuffled_batches_and_a_crash_do_not_change_the_result(
-    spark, awkward_dir, tmp_path, feed, kind
+    spark, awkward_dir, tmp_path, feed, kind, monkeypatch
 ):
-    """Three batches each span decades. The second is written, but Spark dies before noting it."""
+    """Four batches each span decades. The third is written and folds the two before it, but Spark
+    dies before noting that.
+    """
+    monkeypatch.setattr(sinks, "_worth_folding", one_days_files)
     sql = SQL_OF[kind]
     if kind is user_tables.LiveNewcomers:
         kind = partial(kind, lake=read_table(spark, awkward_dir, "raw_events"))
     messages = pq.read_table(table_path(awkward_dir, "topic_messages")).to_pylist()
-    feed(kind, messages[0::3])
-    feed(kind, messages[1::3])
-    commits = list((tmp_path / "live").glob("*checkpoint/commits/*1*"))
+    for batch_id in range(3):
+        feed(kind, messages[batch_id::4])
+    commits = list((tmp_path / "live").glob("*checkpoint/commits/*2*"))
     assert commits
     for commit in commits:
         commit.unlink()
-    assert_matches_sql(feed(kind, messages[2::3]).read(), sql, awkward_dir)
+    assert_matches_sql(feed(kind, messages[3::4]).read(), sql, awkward_dir)
+
+
+def test_a_days_files_level_off_and_each_row_is_rewritten_only_a_few_times():
+    files, most_files, rewritten = [], 0, 0
+    for batch_id in range(10_000):
+        if folded := sinks._worth_folding(files):
+            rows = sum(file.rows for file in folded)
+            files = [file for file in files if file not in folded]
+            files.append(DataFile("fold", rows, rows, 0, 0, batch_id - 1))
+            rewritten += rows
+        files.append(DataFile("batch", 10, 10, 0, 0, batch_id))
+        most_files = max(most_files, len(files))
+    assert most_files <= sinks.FILES_PER_FOLD
+    assert rewritten < 10 * 100_000
+
+
+def test_a_table_that_runs_for_long_is_folded_without_losing_a_count(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "FILES_PER_FOLD", 3)
+    for n in range(10):
+        deliver(tmp_path / "inbox", [message(n, n % 4 - 1, "view", at(60 * n))])
+    live = daily_metrics.LiveDailyMetrics(spark, str(tmp_path / "live"))
+    one_by_one = MessageFolder(str(tmp_path / "inbox"), max_files_per_batch=1)
+    figures = live.catch_up(one_by_one.stream(spark))
+    assert rows_of(figures.select("event_count", "unique_users")) == [(10, 4)] * 2
+    assert len(live.tallies.read().inputFiles()) <= 4
+
+
+def test_a_sender_in_1970_makes_a_batch_of_visits_read_no_other_day(tmp_path, feed):
+    feed(visits.LiveVisits, [message(0, 1, "view", at(days=-1))])
+    [other_day] = data_files(tmp_path / "live" / "visits")
+    other_day.write_bytes(b"deliberately corrupted for the test")
+    sent = [message(1, 1, "view", NOON.replace(year=1970)), message(2, 1, "view", NOON)]
+    assert feed(visits.LiveVisits, sent).table.read([DAY]).count() == 1
+
+
+def test_state_survives_a_restart_under_the_default_settings(spark, tmp_path, feed):
+    with settings(spark, DEFAULT_SETTINGS):
+        feed(user_tables.LiveUserState, [message(0, 1, "login", NOON)])
+        live = feed(user_tables.LiveUserState, [message(1, 1, "view", at(5))])
+    assert rows_of(live.read().select("event_count", "signed_in")) == [(2, True)]
+    assert list((tmp_path / "live").rglob("*.changelog"))
 
 
 def test_a_delayed_event_bridges_two_visits_from_before_a_restart(feed):
@@ -92,7 +147,7 @@ def test_a_copy_is_recognised_without_reading_other_days(tmp_path, feed):
     other_day.write_bytes(b"deliberately corrupted for the test")
     late_copy = message(2, None, "view", NOON, sent_at=at(days=400))
     live = feed(kind, [late_copy, message(3, 2, "view", NOON)])
-    assert rows_of(live.table.read(DAY).select("user_id", "batch_id")) == [(None, 0), (2, 1)]
+    assert rows_of(live.table.read([DAY]).select("user_id", "batch_id")) == [(None, 0), (2, 1)]
 
 
 def test_late_views_of_the_hour_before_take_a_page_off_the_list(feed):
@@ -133,7 +188,7 @@ def test_a_failing_stream_raises_and_leaves_no_query_running(spark, feed, monkey
 
     monkeypatch.setattr(UpsertTable, "upsert", refuse)
     with pytest.raises(StreamingQueryException, match="storage is full"):
-        feed(monitoring.LiveTypeCounts, [message(0, 1, "view", NOON)])
+        feed(monitoring.LiveIngestHealth, [message(0, 1, "view", NOON)])
     assert spark.streams.active == []
 
 

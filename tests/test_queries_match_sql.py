@@ -1,6 +1,7 @@
 """Every query against its SQL in DuckDB: on sample data, on awkward rows and on empty tables."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 
 import pytest
 
@@ -19,7 +20,10 @@ def comparisons(request, spark):
     """
     sessions = dict.fromkeys(DATASETS, spark)
     sessions["awkward_dir"] = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    folders = {dataset: request.getfixturevalue(dataset) for dataset in DATASETS}
+    folders = {}
+    for dataset in DATASETS:
+        with suppress(pytest.skip.Exception):
+            folders[dataset] = request.getfixturevalue(dataset)
 
     def compare(query, dataset):
         folder = folders[dataset]
@@ -28,13 +32,14 @@ def comparisons(request, spark):
     selected = [test for test in request.session.items if "comparisons" in test.fixturenames]
     cases = [(test.callspec.params["query"], test.callspec.params["dataset"]) for test in selected]
     pool = ThreadPoolExecutor(min(6, spark.sparkContext.defaultParallelism))
-    yield {case: pool.submit(compare, *case) for case in cases}
+    yield {case: pool.submit(compare, *case) for case in cases if case[1] in folders}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("query", WITH_SQL)
 @pytest.mark.parametrize("dataset", DATASETS)
-def test_a_query_gives_what_its_sql_gives(comparisons, query, dataset):
+def test_a_query_gives_what_its_sql_gives(request, comparisons, query, dataset):
+    request.getfixturevalue(dataset)
     comparisons[query, dataset].result()
 
 

@@ -9,21 +9,23 @@ from eventlake.analytics.page_graph import page_click_depth
 from eventlake.analytics.sketches import approx_dwell_quantiles, heavy_hitters
 from eventlake.functions.clock import DAY, utc_date
 from eventlake.functions.time_text import format_event_time
+from eventlake.models.recommendations import product_recommendations, recommend
 from eventlake.models.session_purchase import session_purchase_model
+from eventlake.operators.codec import decode_messages
 from eventlake.operators.metrics import daily_metrics
 from eventlake.plans.daily import backfill_daily_metrics
 from eventlake.plans.deduplication import deduplicate_raw_events
+from eventlake.plans.merge import merge_new_events
 from eventlake.quality import conformance, topic
-from eventlake.schemas import EVENT_TYPES
+from eventlake.schemas import EVENT_TYPES, MESSAGES
 from eventlake.sources.datasets import read_table, table_path
-from eventlake.sources.messages import MessageFolder
 from eventlake.sources.tables import RawTable
 from eventlake.streaming.clean_events import stream_dedup_events
+from eventlake.streaming.click_pairs import pair_with_clicks
 from eventlake.streaming.daily_metrics import stream_daily_metrics
-from eventlake.streaming.landing import land_available
 from eventlake.streaming.user_tables import stream_user_state_upsert
 from eventlake.streaming.visits import stream_user_visits
-from tests.building import NOON, deliver, message
+from tests.building import NOON, at, event, frame, land, message
 from tests.observing import plan_of, settings, watching_tasks
 
 ROWS = 60_000
@@ -70,6 +72,8 @@ WITH_WORKING_TABLES = [
     session_purchase_model,
     backfill_daily_metrics,
     deduplicate_raw_events,
+    merge_new_events,
+    product_recommendations,
     stream_daily_metrics,
     stream_dedup_events,
     stream_user_state_upsert,
@@ -128,12 +132,33 @@ def test_a_plain_window_would_be_caught(spark, hot_dir):
     assert max(task.received for task in tasks) >= ROWS / 3
 
 
-def test_a_day_of_the_streams_table_is_found_by_pruning_and_read_narrowly(spark, tmp_path):
+def test_the_pairs_of_one_sessions_busy_minute_are_made_by_many_tasks(spark):
+    kinds = ["click"] * 8 + ["purchase"]
+    sent = [message(n, 1, kinds[n % 9], at(n // 150)) for n in range(9_000)]
+    events = decode_messages(frame(spark, sent, MESSAGES))
+    with settings(spark, {"spark.sql.shuffle.partitions": "24"}):
+        per_task = pair_with_clicks(events, events).groupBy(F.spark_partition_id()).count()
+        pairs = [row["count"] for row in per_task.collect()]
+    clicks_up_to = [sum(n % 9 < 8 for n in range(150 * (second + 1))) for second in range(60)]
+    assert sum(pairs) == sum(clicks_up_to[n // 150] for n in range(8, 9_000, 9))
+    assert max(pairs) < sum(pairs) / 5
+
+
+def test_a_reseller_does_not_unbalance_the_recommendations(spark):
+    bought = [(0, product) for product in range(3_000)] + [(user, 1) for user in range(1, 9_000)]
+    events = [event(user, "purchase", at(days=-1), product_id=n) for user, n in bought]
+    with settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+        offers = recommend(frame(spark, events), NOON.date())
+        with watching_tasks(spark) as tasks:
+            assert offers.count() == 10 * 8_999
+    assert max(task.received for task in tasks) < 9_000
+
+
+def test_a_day_of_the_streams_table_is_found_by_its_own_log_and_read_narrowly(spark, tmp_path):
     raw = RawTable(spark, str(tmp_path / "raw"))
-    deliver(tmp_path / "inbox", [message(0, 1, "view", NOON)])
-    land_available(MessageFolder(str(tmp_path / "inbox")).stream(spark), raw, str(tmp_path / "at"))
+    land(raw, message(0, 1, "view", NOON), message(1, 1, "view", at(days=1)))
     plan = plan_of(daily_metrics(raw.read([NOON.date()]), [NOON.date()]))
     [folder_filters] = [line for line in plan.splitlines() if line.startswith("PartitionFilters")]
     assert all(f"= {part})" in folder_filters for part in (2025, 1, 15))
-    assert "MetadataLogFileIndex" in plan
+    assert len(raw.read([NOON.date()]).inputFiles()) == 1
     assert "ReadSchema: struct<user_id:int,event_type:string,event_date:date>" in plan
