@@ -95,7 +95,8 @@ def _prefix_hashes(pieces: DataFrame, outline: DataFrame) -> DataFrame:
         .select("*", F.posexplode("turns").alias("place", "said"))
         .select(*_PIECE_KEY, position, (position == F.col("length")).alias("is_whole"), *terms)
     )
-    rolled = with_running_sums(steps, ["chat"], ["position"], **{half: half for half in _HASH_HALVES})
+    sums = {half: half for half in _HASH_HALVES}
+    rolled = with_running_sums(steps, ["chat"], ["position"], **sums)
     return rolled.select("chat", "is_whole", *_HASH_HALVES)
 
 

@@ -108,10 +108,11 @@ def _verified_windows(texts: DataFrame, segments: DataFrame, matching: Matching)
     )
     shifts = F.lit(list(range(matching.window - min(map(len, matching.masks)) + 1)))
     start, item_start = F.col("place") - F.col("shift"), F.col("item_place") - F.col("shift")
-    n_equal = sum(
-        F.when(F.get("words", start + step) == F.get("item_words", item_start + step), 1).otherwise(0)
+    pairs = (
+        (F.get("words", start + step), F.get("item_words", item_start + step))
         for step in range(matching.window)
     )
+    n_equal = sum(F.when(word == item_word, 1).otherwise(0) for word, item_word in pairs)
     windows = hits.withColumn("shift", F.explode(shifts)).where(n_equal >= F.col("needed"))
     return windows.select(
         "doc_id",

@@ -37,7 +37,7 @@ _PAGE_SCHEMA = f"page_id long, url string, blocks array<{BLOCK_SCHEMA}>"
 
 @dataclass(frozen=True)
 class Repetition:
-    """Text is a template's if at least ``pages`` of a group's pages, and this ``share``, have it."""
+    """Text is a template's if this many ``pages`` of a group, and this ``share``, have it."""
 
     pages: int
     share: float
@@ -98,7 +98,8 @@ def _count_repeats(blocks: pa.ListArray, least_tokens: int) -> tuple[pa.ListArra
     word_places = np.arange(len(words)) + 2 * block_of_word + 1
     tokens[word_places] = words
 
-    streams = [tokens[start:stop].tobytes() for start, stop in pairwise(block_offsets[first_blocks])]
+    page_offsets = block_offsets[first_blocks]
+    streams = [tokens[start:stop].tobytes() for start, stop in pairwise(page_offsets)]
     numbers = {stream: number for number, stream in enumerate(dict.fromkeys(streams))}
     ended = [np.append(np.frombuffer(s, np.uint64), ~np.uint64(n)) for s, n in numbers.items()]
     offsets = np.cumsum([0, *map(len, ended)])
@@ -139,7 +140,8 @@ def extract_main_text(
         return (block.zone != FURNITURE) & has_few_links
 
     def innermost(blocks: Column) -> Column:
-        return let(F.array_max(blocks.zone), lambda zone: F.filter(blocks, lambda b: b.zone == zone))
+        best = F.array_max(blocks.zone)
+        return let(best, lambda zone: F.filter(blocks, lambda block: block.zone == zone))
 
     unique = (
         _in_groups(pages, group_pages)

@@ -63,7 +63,8 @@ class _Element(NamedTuple):
 
 
 def _zone(tag: str, attribute_text: str, outer: int) -> int:
-    attributes = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attribute_text.lower())}
+    found = _ATTRIBUTE.findall(attribute_text.lower())
+    attributes = {name: "".join(value) for name, *value in found}
     names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
     words = set(_NAME_WORD.findall(names)) if tag not in ("html", "body") else set()
     if tag == "main":

@@ -29,6 +29,8 @@ FEATURES = 1 << FEATURE_BITS
 GRAM_LENGTHS = (1, 2)
 LEAST_GOOD_SCORE = 0.7
 
+_LEARNT_SCHEMA = "feature long, aim double, gain double"
+
 _BIAS = 0
 _DITTO = np.uint64(1)
 _WORDS_AND_MARKS = SPACED_WORDS + np.isin(np.arange(256), list(punctuation.encode()))
@@ -175,7 +177,7 @@ def _after_pass(
         return pa.table({"feature": seen, "aim": aim, "gain": gain[seen]})
 
     mean_aim = F.sum(F.col("aim") * F.col("gain")) / F.sum("gain")
-    learnt = examples.groupBy("learner").applyInArrow(learn, "feature long, aim double, gain double")
+    learnt = examples.groupBy("learner").applyInArrow(learn, _LEARNT_SCHEMA)
     merged = learnt.groupBy("feature").agg(mean_aim, F.sum("gain")).toArrow()
     shared.destroy()
     seen, aim, gain = (column.to_numpy() for column in merged.columns)

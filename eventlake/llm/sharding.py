@@ -76,9 +76,10 @@ def assign_shards(sizes: DataFrame, links: DataFrame, balance: Balance = Balance
 
 
 def _both_ways() -> Column:
-    ends = [F.col("source"), F.col("target")]
-    ways = (F.struct(one.alias("doc_id"), other.alias("neighbour")) for one, other in (ends, ends[::-1]))
-    return F.array(*ways)
+    def way(start: str, end: str) -> Column:
+        return F.struct(F.col(start).alias("doc_id"), F.col(end).alias("neighbour"))
+
+    return F.array(way("source", "target"), way("target", "source"))
 
 
 def _with_clusters(documents: DataFrame, edges: DataFrame) -> DataFrame:
@@ -114,13 +115,14 @@ def _wishes(placed: DataFrame, edges: DataFrame, step: int, shards: int) -> Data
         .agg(F.count("*").alias("votes"))
     )
     at_home = F.max(F.when(F.col("target") == F.col("shard"), F.col("votes")).otherwise(0))
+    gain = (F.max("votes") - at_home).alias("gain")
     preference = F.struct("votes", F.xxhash64("target", F.lit(step)))
     route = F.col("shard").cast("long") * shards + F.col("target")
     level = route * _GAIN_LEVELS + F.least("gain", F.lit(_GAIN_LEVELS)) - 1
     return (
         votes.join(placed, "doc_id")
         .groupBy("doc_id", "shard", "size")
-        .agg(F.max_by("target", preference).alias("target"), (F.max("votes") - at_home).alias("gain"))
+        .agg(F.max_by("target", preference).alias("target"), gain)
         .where("gain > 0")
         .withColumn("luck", F.xxhash64("doc_id", F.lit(step)))
         .withColumn("lot", level * _LOTS_PER_LEVEL + F.pmod("luck", F.lit(_LOTS_PER_LEVEL)))
@@ -139,7 +141,9 @@ def _without_conflicts(wishes: DataFrame, edges: DataFrame) -> DataFrame:
     return wishes.join(outdone.select("doc_id").distinct(), "doc_id", "left_anti")
 
 
-def _within_capacity(lots: list[Row], loads: Counter, balance: Balance) -> tuple[list[int], Counter]:
+def _within_capacity(
+    lots: list[Row], loads: Counter, balance: Balance
+) -> tuple[list[int], Counter]:
     """The lots to grant, and the shards' sizes after that.
 
     All are granted at first, so that opposite moves make room for each other. Then those with the
@@ -187,7 +191,8 @@ def shard_documents(documents: DataFrame, balance: Balance = Balance()) -> DataF
     checksums = described.groupBy(F.col("doc_id").alias("checked_id")).agg(
         F.min("text_crc32").alias("text_crc32")
     )
-    return shards.join(checksums, F.col("doc_id").eqNullSafe(F.col("checked_id"))).drop("checked_id")
+    is_same = F.col("doc_id").eqNullSafe(F.col("checked_id"))
+    return shards.join(checksums, is_same).drop("checked_id")
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ def distinct_words(texts: pa.Array) -> tuple[pa.BinaryArray, pa.ListArray]:
 
 
 def _distinct_spans(texts: pa.Array) -> tuple[pa.Array, pa.ListArray]:
-    """Cut before each blank or line feed that ends a gap, where the pattern always starts a word."""
+    """Cut before each blank or line feed that ends a gap: the pattern starts a word there."""
     data, offsets = flat_bytes(texts)
     gaps = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
     is_cut = np.zeros(len(data) + 1, bool)

@@ -16,7 +16,6 @@ from dataclasses import asdict, dataclass
 from itertools import pairwise
 from pathlib import Path
 from typing import BinaryIO
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -118,10 +117,6 @@ def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
     return expanded(uses, word_ids)
 
 
-def _uri(spark: SparkSession, folder: str) -> str:
-    return quote(StoragePath(spark, folder).full_name(), safe=":/@")
-
-
 def write_token_files(
     documents: DataFrame,
     folder: str,
@@ -145,7 +140,7 @@ def write_token_files(
     if target.holds(_INDEX):
         raise FileExistsError(f"There are token files in {folder} already.")
     target.make_folder()
-    uri, shared = _uri(spark, folder), spark.sparkContext.broadcast(definition)
+    uri, shared = target.arrow_uri(), spark.sparkContext.broadcast(definition)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer.from_str(shared.value)
@@ -167,7 +162,8 @@ def write_token_files(
                 row[column] = pa.ListArray.from_arrays([0, len(values)], values)
             yield pa.record_batch(row)
 
-    ordered = texts_of(documents).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    ranges = texts_of(documents).repartitionByRange("doc_id")
+    ordered = ranges.sortWithinPartitions("doc_id", "text")
     described = F.struct(*(F.lit(value).alias(name) for name, value in asdict(layout).items()))
     with scratch_folder(spark, "token-index") as scratch:
         files = stored(ordered.mapInArrow(write, _FILE_SCHEMA), scratch)
@@ -188,7 +184,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     ``ids`` is binary: unsigned 32-bit integers, little-endian, with the end id last.
     """
-    uri = _uri(spark, folder)
+    uri = StoragePath(spark, folder).arrow_uri()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = FileSystem.from_uri(uri)

@@ -133,8 +133,10 @@ def _calibrated_chance(held_out: DataFrame) -> Column:
     Without held-out URLs of both verdicts, the score itself serves as the log-odds.
     """
     log_odds = F.col("log_ratio")
-    moments = [F.count("*").alias("n"), F.avg(log_odds).alias("mean"), F.var_pop(log_odds).alias("var")]
-    sides = {row.rule_verdict: row for row in held_out.groupBy("rule_verdict").agg(*moments).collect()}
+    moments = held_out.groupBy("rule_verdict").agg(
+        F.count("*").alias("n"), F.avg(log_odds).alias("mean"), F.var_pop(log_odds).alias("var")
+    )
+    sides = {row.rule_verdict: row for row in moments.collect()}
     if len(sides) == len(VERDICTS):
         good, bad = sides[ALLOW], sides[BLOCK]
         variance = max((good.n * good.var + bad.n * bad.var) / (good.n + bad.n), _LEAST_VARIANCE)

@@ -58,6 +58,7 @@ def test_repeats_are_counted_by_distinct_pages(streams, length):
     offsets = np.cumsum([0, *map(len, pages)])
     found = pages_repeating(np.array(list(b"".join(pages)), np.uint64), offsets, length)
     for page, (start, stop) in zip(pages, pairwise(offsets)):
-        holders = [sum(page[at : at + length] in other for other in pages) for at in range(len(page))]
+        substrings = [page[at : at + length] for at in range(len(page))]
+        holders = [sum(substring in other for other in pages) for substring in substrings]
         wanted = [max(holders[max(at - length + 1, 0) : at + 1]) for at in range(len(page))]
         assert found[start:stop].tolist() == wanted

@@ -36,7 +36,8 @@ def test_sample_documents_are_flagged_if_they_hold_an_item(spark, sample_dir):
     with watching_tasks(spark) as tasks:
         found = by_id(benchmark_contamination(spark, sample_dir))
     assert {doc_id: row["n_items"] for doc_id, row in found.items()} == wanted
-    assert any(wanted.values()) and all(row["contaminated"] == bool(row["n_items"]) for row in found.values())
+    assert any(wanted.values())
+    assert all(row["contaminated"] == bool(row["n_items"]) for row in found.values())
     assert sum(task.received for task in tasks) < 2 * len(texts)
 
 

@@ -56,14 +56,15 @@ def test_sample_pages_give_exactly_their_articles(spark, sample_dir):
     for page in pages:
         article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
         wanted = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
-        assert (found[page["page_id"]]["text"], found[page["page_id"]]["n_chars"]) == (wanted, len(wanted))
+        row = found[page["page_id"]]
+        assert (row["text"], row["n_chars"]) == (wanted, len(wanted))
     assert any(row["n_template_blocks"] for row in found.values())
 
 
 def test_repetition_alone_removes_each_hosts_template(spark):
     sites = ["a.test"] * 2 + ["b.test"] * 9
     articles = {number: prose(number, 40) for number in range(len(sites))}
-    pages = [(n, f"http://{site}/{n}", bare_page(site, articles[n])) for n, site in enumerate(sites)]
+    pages = [(n, f"x://{site}/{n}", bare_page(site, articles[n])) for n, site in enumerate(sites)]
     assert texts(spark, pages) == articles
 
 

@@ -61,7 +61,8 @@ def test_sample_groups(spark, sample_dir):
 
 
 def test_thresholds_chains_and_odd_texts(spark):
-    base, chain, long_text = prose("base", 104).split(), prose("chain", 400).split(), prose(0, 90_000)
+    base, chain = prose("base", 104).split(), prose("chain", 400).split()
+    long_text = prose(0, 90_000)
     texts = [" ".join(words) for words in (base, base[:79], base[26:])]
     texts += [" ".join(chain[start : start + 104]) for start in range(280, -1, -10)]
     texts += [*ODD_TEXTS, *ODD_TEXTS, "Two  WORDS", "two\nwords", "É a", "é a", "words two"]

@@ -19,7 +19,8 @@ def counts_of(text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if line.encode().split()]
     windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
     seen = Counter(windows)
-    repeated = {at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(5)}
+    starts = [start for start, window in enumerate(windows) if seen[window] > 1]
+    repeated = {start + step for start in starts for step in range(5)}
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(words) < 10 or 100 * len(repeated) > 20 * len(words)
     duplicates = len(lines) - len(set(lines))
@@ -33,12 +34,14 @@ def with_symbols(seed: int) -> str:
 
 def test_sample_counts_are_exact_and_verdicts_agree_with_the_labels(spark, sample_dir):
     verdicts = quality_rule_verdicts(spark, sample_dir)
-    wanted = [(row["doc_id"], *counts_of(row["text"])) for row in sample_rows(sample_dir, "documents")]
+    rows, labels = (sample_rows(sample_dir, name) for name in ("documents", "labels"))
+    wanted = [(row["doc_id"], *counts_of(row["text"])) for row in rows]
     assert_rows(verdicts.drop("kept", "outliers"), wanted)
     found = by_id(verdicts)
     assert not any(row["kept"] and row["base_failed"] for row in found.values())
-    labels = [row for row in sample_rows(sample_dir, "labels") if not found[row["doc_id"]]["base_failed"]]
-    assert sum(found[row["doc_id"]]["kept"] != row["quality"] for row in labels) <= len(labels) / 100
+    labels = [row for row in labels if not found[row["doc_id"]]["base_failed"]]
+    wrong = sum(found[row["doc_id"]]["kept"] != row["quality"] for row in labels)
+    assert wrong <= len(labels) / 100
 
 
 def test_odd_rows(spark):

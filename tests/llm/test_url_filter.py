@@ -68,10 +68,9 @@ def test_hosts_paths_and_the_longest_rule(spark):
 def test_scores_are_those_of_witten_bell_models(spark):
     pages = table(spark, PAGES, enumerate(url for url, *_ in PARTS_AND_RULES))
     urls = apply_rules(pages, RULES).withColumn("url_key", F.col("page_id"))
-    good, bad = ([url for url, *_, own in PARTS_AND_RULES if own == side] for side in (ALLOW, BLOCK))
-    wanted = [
-        mean_log_likelihood(url, good) - mean_log_likelihood(url, bad) for url, *_ in PARTS_AND_RULES
-    ]
+    ruled = {url: verdict for url, *_, verdict in PARTS_AND_RULES}
+    good, bad = ([url for url in ruled if ruled[url] == side] for side in (ALLOW, BLOCK))
+    wanted = [mean_log_likelihood(url, good) - mean_log_likelihood(url, bad) for url in ruled]
     scores = score_urls(urls, count_symbols(urls))
     assert_rows(scores, enumerate(wanted))
     assert not re.search("Python|Arrow|Pandas", plan_of(scores))
@@ -103,8 +102,10 @@ def test_sample_chances_are_calibrated(spark, sample_dir):
 
 
 def test_odd_rows(spark):
-    rows = [(1, None), (2, ""), (None, "http://a.net/" + "x🙂" * 100_000), *[(3, "http://b.net")] * 2]
-    found = judge_urls(table(spark, PAGES, rows), RULES).select("page_id", "verdict", "allow_chance")
+    rows = [(1, None), (2, ""), (None, "http://a.net/" + "x🙂" * 100_000)]
+    rows += [(3, "http://b.net")] * 2
+    found = judge_urls(table(spark, PAGES, rows), RULES)
+    found = found.select("page_id", "verdict", "allow_chance")
     assert_rows(found, [(page_id, ALLOW, 0.5) for page_id, _ in rows])
     tie = [Rule(BLOCK, "net", "/x🙂"), Rule(ALLOW, "a.net")]
     assert apply_rules(table(spark, PAGES, rows[2:3]), tie).first().rule_verdict == BLOCK
