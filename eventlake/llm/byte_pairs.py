@@ -9,7 +9,6 @@ broadcast grows with the corpus.
 
 import base64
 import json
-import zlib
 from collections.abc import Iterator, Mapping
 from itertools import accumulate
 from pathlib import Path
@@ -29,7 +28,12 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 BLOCK_BYTES = 16 * 1024 * 1024
 LEXICON_BYTES = 24 * 1024 * 1024
 
+_ID_BITS = 20
+_NO_RANK = (1 << _ID_BITS) - 1
+_UNRANKED = _NO_RANK << _ID_BITS
+_BUCKETS = 20_011
 _MERGES_PER_FOLD = 1_000
+
 _BLOCK_SCHEMA = (
     "words array<binary>, known_ids array<array<int>>, "
     "documents array<struct<doc_id: long, uses: array<int>>>"
@@ -39,20 +43,24 @@ _BLOCK_SCHEMA = (
 class Vocabulary:
     """Byte strings with their ranks, which are also their ids, as literals of a query plan.
 
-    As in any trained vocabulary, a token must rank after the two that it is merged from. In the
-    expressions a piece of a word is spelt in hexadecimal, which leaves room for separators.
+    As in any trained vocabulary, each token must result from merging two that rank before it.
     """
 
     def __init__(self, ranks: Mapping[bytes, int]) -> None:
-        if any(bytes([byte]) not in ranks for byte in range(256)):
-            raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes.")
+        byte_ids = [ranks.get(bytes([byte])) for byte in range(256)]
+        if None in byte_ids or max(ranks.values()) >= _NO_RANK:
+            raise ValueError(f"A vocabulary needs all 256 bytes, and ranks below {_NO_RANK}.")
         self._ranks = ranks
-        # Spark searches a map from end to end, so the rank map is cut into many by a checksum.
-        buckets: list[dict[str, int]] = [{} for _ in range(len(ranks) // 3)]
+        # Spark searches a map from end to end, so the rank map is cut into many small ones.
+        buckets: list[dict[int, int]] = [{} for _ in range(_BUCKETS)]
         for token, rank in ranks.items():
-            spelling = token.hex().upper()
-            buckets[zlib.crc32(spelling.encode()) % len(buckets)][spelling] = rank
-        self._rank_map = _literal(buckets, "array<map<string, int>>")
+            for cut in range(1, len(token)):
+                left, right = ranks.get(token[:cut], rank), ranks.get(token[cut:], rank)
+                if max(left, right) < rank:
+                    pair = left << _ID_BITS | right
+                    buckets[pair % _BUCKETS][pair] = rank
+        self._rank_map = _literal(buckets, "array<map<string,long>>").cast("array<map<long,long>>")
+        self._byte_ids = _literal(byte_ids, "array<long>")
 
     @classmethod
     def from_file(cls, path: str | Path) -> "Vocabulary":
@@ -62,7 +70,9 @@ class Vocabulary:
 
     def encode(self, word: Column) -> Column:
         """The ids of a single word, given as at least one byte."""
-        return let(self._rank_map, lambda rank_map: _ids(word, rank_map))
+        single_bytes = F.split(F.decode(word, "ISO-8859-1"), "")
+        ids = F.transform(single_bytes, lambda byte: self._byte_ids[F.ascii(byte)])
+        return let(self._rank_map, lambda rank_map: _merged(ids, rank_map))
 
     def decode(self, ids: Column) -> Column:
         """The bytes that an array of ids stands for. Null and unknown ids stand for none."""
@@ -79,50 +89,71 @@ def _literal(value: list, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
 
 
-def _ids(word: Column, rank_map: Column) -> Column:
-    """Merge the best-ranked pair of neighbouring pieces, until no pair has a rank."""
+def _merged(ids: Column, rank_map: Column) -> Column:
+    """Merge the best-ranked pair of neighbouring pieces wherever it occurs, until none has a rank.
+
+    The fold's state has a cell for each piece: its id, and above that the rank of its pair with the
+    next piece. So the least cell is the next merge, and only the cells beside it change.
+    """
+
+    def cell(left: Column, right: Column) -> Column:
+        pair = F.shiftleft(left, _ID_BITS).bitwiseOR(right)
+        rank = F.coalesce(rank_map[(pair % _BUCKETS).cast("int")][pair], F.lit(_NO_RANK))
+        return F.shiftleft(rank, _ID_BITS).bitwiseOR(left)
 
-    def rank(piece: Column) -> Column:
-        return rank_map[(F.crc32(piece) % F.size(rank_map)).cast("int")][piece]
+    def merged_at(cells: Column, best: Column) -> Column:
+        token = F.shiftright(best, _ID_BITS)
 
-    def with_best_pair(spaced: Column) -> Column:
-        def best_pair(pieces: Column) -> Column:
-            ranks = F.transform(pieces, lambda left, at: rank(F.concat(left, F.get(pieces, at + 1))))
-            best = let(ranks, lambda known: F.array_position(known, F.array_min(known)))
-            return F.slice(pieces, best.cast("int"), 2)
+        def renewed(own: Column, place: Column) -> Column:
+            after = F.get(cells, place + 2)
+            return (
+                F.when(own == best, cell(token, F.when(after == best, token).otherwise(_id(after))))
+                .when(F.get(cells, place + 1) == best, cell(_id(own), token))
+                .otherwise(own)
+            )
 
-        return F.struct(spaced.alias("spaced"), let(_unspaced(spaced), best_pair).alias("pair"))
+        def is_left_over(_: Column, place: Column) -> Column:
+            return ~F.get(cells, place - 1).eqNullSafe(best)
 
-    def merge(state: Column, _: Column) -> Column:
-        # All occurrences are merged at once from the left, so a long run takes few steps.
-        joined = F.concat(F.lit(" "), state.pair[0], state.pair[1], F.lit(" "))
-        merged = F.replace(state.spaced, _spaced(state.pair), joined)
-        return F.when(state.pair.isNull(), state).otherwise(let(merged, with_best_pair))
+        return F.filter(F.transform(cells, renewed), is_left_over)
 
-    def merge_many(state: Column, _: Column) -> Column:
+    def merge(cells: Column, _: Column) -> Column:
+        def with_best(best: Column) -> Column:
+            may_overlap = cell(_id(best), _id(best)) == best
+            apart = F.when(may_overlap, _without_overlaps(cells, best)).otherwise(cells)
+            merged = let(apart, lambda own: merged_at(own, best))
+            return F.when(best < _UNRANKED, merged).otherwise(cells)
+
+        return let(F.array_min(cells), with_best)
+
+    def merge_many(cells: Column, _: Column) -> Column:
         # A fold can't stop early, but an outer fold can skip a whole inner one.
-        steps = F.sequence(F.lit(2), F.least(F.length(word), F.lit(_MERGES_PER_FOLD + 1)))
-        return F.when(state.pair.isNull(), state).otherwise(F.aggregate(steps, state, merge))
+        merged = F.aggregate(F.slice(cells, 2, _MERGES_PER_FOLD), cells, merge)
+        return F.when(F.array_min(cells) < _UNRANKED, merged).otherwise(cells)
+
+    def folded(pieces: Column) -> Column:
+        cells = F.transform(pieces, lambda piece, place: cell(piece, F.get(pieces, place + 1)))
+        folds = F.sequence(F.lit(1), F.size(pieces), F.lit(_MERGES_PER_FOLD))
+        return F.transform(F.aggregate(folds, cells, merge_many), lambda own: _id(own).cast("int"))
 
-    places = F.sequence(F.lit(1), F.length(word))
-    single_bytes = F.transform(places, lambda at: F.hex(F.substring(word, at, 1)))
-    folds = F.sequence(F.lit(1), F.length(word), F.lit(_MERGES_PER_FOLD))
-    final = F.aggregate(folds, let(_spaced(single_bytes), with_best_pair), merge_many)
-    whole = rank(F.hex(word))
-    return F.when(whole.isNull(), F.transform(_unspaced(final.spaced), rank)).otherwise(F.array(whole))
+    return let(ids, folded)
 
 
-def _spaced(pieces: Column) -> Column:
-    """The pieces as one text, each between blanks of its own. A fold copies that much faster."""
-    return F.concat(F.lit(" "), F.array_join(pieces, "  "), F.lit(" "))
+def _id(cell: Column) -> Column:
+    return cell.bitwiseAND(_NO_RANK)
 
 
-def _unspaced(spaced: Column) -> Column:
-    return F.split(F.replace(F.trim(spaced), F.lit("  "), F.lit(" ")), " ")
+def _without_overlaps(cells: Column, best: Column) -> Column:
+    """In each run of equal pieces, take the rank from every second pair, counting from the left."""
+    spelt = F.concat(F.lit(" "), F.array_join(cells.cast("array<string>"), " , "), F.lit(" "))
+    twice, once = (F.format_string(" %d , %d ", best, own) for own in (best, _id(best) + _UNRANKED))
+    return F.split(F.replace(spelt, twice, once), ",").cast("array<long>")
 
 
-def _lexicon(texts: DataFrame, vocabulary: Vocabulary, block_bytes: int, most_bytes: int) -> pa.Table:
-    """The ``ids`` of each ``word`` that occurs in the most blocks, up to ``most_bytes`` of words."""
+def _lexicon(
+    texts: DataFrame, vocabulary: Vocabulary, block_bytes: int, most_bytes: int
+) -> pa.Table:
+    """The ``ids`` of each ``word`` that occurs in the most blocks, up to ``most_bytes`` in all."""
 
     def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, block_bytes):

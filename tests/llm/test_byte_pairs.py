@@ -23,7 +23,7 @@ def ranks() -> dict[bytes, int]:
 
 @pytest.fixture(scope="module")
 def library(ranks) -> tiktoken.Encoding:
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def test_sample_digests(spark, sample_dir, library):
@@ -31,7 +31,8 @@ def test_sample_digests(spark, sample_dir, library):
     for row in sample_rows(sample_dir, "documents"):
         ids = library.encode_ordinary(row["text"])
         spelt = (",".join(map(str, ids)), row["text"])
-        wanted.append((row["doc_id"], len(ids), *(sha256(own.encode()).hexdigest() for own in spelt)))
+        digests = (sha256(text.encode()).hexdigest() for text in spelt)
+        wanted.append((row["doc_id"], len(ids), *digests))
     assert_rows(byte_pair_round_trip(spark, sample_dir), wanted)
 
 
@@ -46,10 +47,11 @@ def test_odd_rows_whatever_the_lexicon_holds(spark, ranks, library, lexicon_byte
     assert "Exchange" not in plan_of(encoded)
 
 
-def test_every_token_twice_in_a_row_is_merged_as_by_the_library(spark, ranks, library):
-    words = table(spark, "word binary", [(token * 2,) for token in ranks]).select("word")
-    encoded = words.repartition(8).withColumn("ids", Vocabulary(ranks).encode(F.col("word")))
-    assert_rows(encoded, [(token * 2, library._encode_single_piece(token * 2)) for token in ranks])
+def test_every_token_alone_and_twice_in_a_row_is_merged_as_by_the_library(spark, ranks, library):
+    words = [token * times for token in ranks for times in (1, 2)]
+    given = table(spark, "word binary", zip(words)).select("word").repartition(8)
+    encoded = given.withColumn("ids", Vocabulary(ranks).encode(F.col("word")))
+    assert_rows(encoded, [(word, library._encode_single_piece(word)) for word in words])
 
 
 def test_a_small_vocabulary(spark):
@@ -57,5 +59,6 @@ def test_a_small_vocabulary(spark):
         Vocabulary({b"a": 0})
     vocabulary = Vocabulary({bytes([byte]): byte for byte in range(256)} | {b"bc": 256, b"ab": 257})
     ids, decoded = vocabulary.encode(F.lit(b"abcab")), vocabulary.decode(F.lit([257, 999, 255]))
-    assert_rows(spark.range(1).select(ids.alias("ids"), decoded.alias("bytes")), [([97, 256, 257], b"ab\xff")])
+    found = spark.range(1).select(ids.alias("ids"), decoded.alias("bytes"))
+    assert_rows(found, [([97, 256, 257], b"ab\xff")])
     assert encode_documents(documents(spark, []), vocabulary).isEmpty()
