@@ -25,7 +25,7 @@ from eventlake.workspace import scratch_folder, stored
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
-BLOCK_BYTES = 16 * 1024 * 1024
+BLOCK_BYTES = 6 * 1024 * 1024
 LEXICON_BYTES = 24 * 1024 * 1024
 
 _ID_BITS = 20
