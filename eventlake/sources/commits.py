@@ -11,7 +11,7 @@ ten thousand commits is thus read from at most 14 records, and none is ever chan
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor, wait
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -178,10 +178,12 @@ class CommitLog:
         writer: str,
         batch_id: int,
         replaced: Mapping[Day, Sequence[DataFile]] | None = None,
-    ) -> dict[Day, list[DataFile]]:
-        """Commit the rows as a batch of ``writer``, whose ids must rise; return the new files.
+        prefix: str = "",
+    ) -> list[Day]:
+        """Commit the rows as a batch of ``writer``, whose ids must rise, and return their days.
 
         ``replaced`` files leave the table but not the storage, so a running query can finish.
+        ``prefix`` is put before the new files' names.
         """
         with scratch_folder(self.spark, writer, f"{self.path}/{STAGING}") as staging:
             rows.write.parquet(staging, "append", list(self.folders), COMPRESSION)
@@ -189,12 +191,16 @@ class CommitLog:
             staged, gone = StoragePath(self.spark, staging), replaced or {}
 
             def commit(day: Day) -> None:
-                for file in added.get(day, ()):
-                    (staged / file.name).move_to(self.root / file.name)
-                _log_of(self.root, day).add(added.get(day, ()), gone.get(day, ()), writer, batch_id)
+                log, files = _log_of(self.root, day), added.get(day, ())
+                if log.latest().includes(writer, batch_id):
+                    return
+                for file in files:
+                    (staged / file.name).move_to(self.root / (prefix + file.name))
+                moved = [replace(file, name=prefix + file.name) for file in files]
+                log.add(moved, gone.get(day, ()), writer, batch_id)
 
             _for_each([*added, *gone], commit)
-        return added
+        return list(added)
 
     def adopt(self, scan: DataFrame) -> None:
         """Start the log with the files that ``scan``, a plain read of the table, finds there."""

@@ -16,7 +16,7 @@ from eventlake.functions.clock import HOUR, slot_of, utc_date
 from eventlake.schemas import BOOLEAN, LONG
 from eventlake.sources.commits import CommitLog, DataFile, Day
 from eventlake.sources.storage import StoragePath
-from eventlake.sources.tables import empty_rows, gathered, read_files
+from eventlake.sources.tables import empty_rows, gathered
 from eventlake.workspace import cached
 
 BATCH_ID = "batch_id"
@@ -27,6 +27,9 @@ BATCHES_PER_GENERATION = 32
 FILES_PER_FOLD = 16
 SMALL_FILE_BYTES = 16 * 1024 * 1024
 
+# Folds lie apart, so a plain Parquet reader finds each row just once, in its batch's own file.
+_FOLDS = "_folds/"
+
 _FIRST_DAY = date(1970, 1, 1)
 
 
@@ -55,11 +58,12 @@ class BatchLog:
 
     def append(self, rows: DataFrame, batch_id: int) -> list[Day]:
         """Store the rows, and return their days."""
-        days = list(self._write(rows, "stream", batch_id))
+        days = self.log.write(self._placed(rows, batch_id), "stream", batch_id)
         for day, files in self.log.files(days if batch_id > 0 else ()).items():
             if folded := _worth_folding([file for file in files if file.batch_id < batch_id]):
                 merged = self.merge(self._load({day: folded}).drop(BATCH_ID))
-                self._write(merged, "fold", batch_id - 1, {day: folded})
+                placed = self._placed(merged, batch_id - 1)
+                self.log.write(placed, "fold", batch_id - 1, {day: folded}, _FOLDS)
         return days
 
     def append_and_look_around(self, rows: DataFrame, batch_id: int) -> DataFrame:
@@ -80,16 +84,9 @@ class BatchLog:
         """The rows of ``days``, by default of all."""
         return self._load(self.log.files(days))
 
-    def _write(
-        self,
-        rows: DataFrame,
-        writer: str,
-        batch_id: int,
-        replaced: Mapping[Day, Sequence[DataFile]] | None = None,
-    ) -> Iterable[Day]:
+    def _placed(self, rows: DataFrame, batch_id: int) -> DataFrame:
         dated = rows.select(*self.schema.names, utc_date(self.log.instant).alias("event_date"))
-        placed = gathered(dated, ["event_date"]).withColumn(BATCH_ID, F.lit(batch_id).cast(LONG))
-        return self.log.write(placed, writer, batch_id, replaced)
+        return gathered(dated, ["event_date"]).withColumn(BATCH_ID, F.lit(batch_id).cast(LONG))
 
     def _hours_of(self, rows: DataFrame) -> set[int]:
         """The distinct hours of the rows. The calendar bounds their number."""
@@ -107,7 +104,8 @@ class BatchLog:
 
     def _load(self, files: Mapping[Day, Sequence[DataFile]]) -> DataFrame:
         schema = StructType(list(self.schema)).add(BATCH_ID, LONG)
-        return read_files(self.log.spark, self.log.path, self.log.paths(files), schema)
+        spark, paths = self.log.spark, self.log.paths(files)
+        return spark.read.schema(schema).parquet(*paths) if paths else empty_rows(spark, schema)
 
 
 def _worth_folding(files: Sequence[DataFile]) -> list[DataFile]:

@@ -49,6 +49,7 @@ def test_a_batch_repeated_after_a_crash_lands_once(land, raw, tmp_path):
     shutil.rmtree(tmp_path / "checkpoint" / "commits")
     land(message(1, 2, "view", NOON))
     assert rows_of(raw.read().select("user_id")) == [(1,), (2,)]
+    assert len(data_files(raw.path)) == 2
 
 
 def test_readers_do_not_see_an_uncommitted_file(land, raw):

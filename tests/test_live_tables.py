@@ -105,6 +105,7 @@ def test_a_table_that_runs_for_long_is_folded_without_losing_a_count(spark, tmp_
     figures = live.catch_up(one_by_one.stream(spark))
     assert rows_of(figures.select("event_count", "unique_users")) == [(10, 4)] * 2
     assert len(live.tallies.read().inputFiles()) <= 4
+    assert spark.read.parquet(live.tallies.log.path).select(F.sum("events")).first()[0] == 2 * 10
 
 
 def test_a_sender_in_1970_makes_a_batch_of_visits_read_no_other_day(tmp_path, feed):
