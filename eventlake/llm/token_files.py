@@ -11,7 +11,8 @@ what a lost executor left behind.
 """
 
 import uuid
-from collections.abc import Callable, Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
 from itertools import pairwise
 from pathlib import Path
@@ -24,10 +25,10 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, normalizers
+from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from eventlake.llm.batches import blocks, slices
+from eventlake.llm.batches import blocks, flat_bytes
 from eventlake.llm.corpus import read_corpus, texts_of, tokenizer_file
 from eventlake.llm.splitting import distinct_words, expanded
 from eventlake.operators.split_groups import split_by_number, with_running_sums
@@ -39,6 +40,10 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
 FILE_TEXT_BYTES = 16 * 1024 * 1024
 
+# Byte-level vocabularies spell a printable byte as itself, and the others from U+0100 on.
+_IS_PRINTABLE = np.array([chr(byte).isprintable() and byte != ord(" ") for byte in range(256)])
+_BYTE_LETTERS = np.where(_IS_PRINTABLE, range(256), 255 + np.cumsum(~_IS_PRINTABLE)).astype("<u2")
+
 _INDEX = "index"
 _FILE_SCHEMA = (
     "task long, number long, file string, n_ids long, "
@@ -104,17 +109,23 @@ def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
 
 def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
     """The ids of each text. A byte-level tokenizer's model is asked once per distinct word."""
-
-    def in_slices(parts: pa.Array, encode: Callable) -> pa.ListArray:
-        encoded = (list(map(encode, parts[rows].to_pylist())) for rows in slices(parts))
-        return pa.chunked_array(encoded, pa.list_(pa.uint32())).combine_chunks()
-
     if not _is_plain_byte_level(tokenizer):
-        return in_slices(texts, lambda text: tokenizer.encode(text, add_special_tokens=False).ids)
-    tokenize, spell = tokenizer.model.tokenize, normalizers.ByteLevel().normalize_str
+        encodings = (tokenizer.encode(text.as_py(), add_special_tokens=False) for text in texts)
+        return _as_lists(encoding.ids for encoding in encodings)
     words, uses = distinct_words(texts)
-    word_ids = in_slices(words, lambda word: [token.id for token in tokenize(spell(word.decode()))])
-    return expanded(uses, word_ids)
+    data, offsets = flat_bytes(words)
+    spelt = _BYTE_LETTERS[data].tobytes().decode("utf-16-le")
+    spellings = (spelt[start:stop] for start, stop in pairwise(offsets.tolist()))
+    word_ids = ([token.id for token in word] for word in map(tokenizer.model.tokenize, spellings))
+    return expanded(uses, _as_lists(word_ids))
+
+
+def _as_lists(id_lists: Iterable[list[int]]) -> pa.ListArray:
+    ids, offsets = array("I"), [0]
+    for own in id_lists:
+        ids.fromlist(own)
+        offsets.append(len(ids))
+    return pa.ListArray.from_arrays(offsets, np.asarray(ids))
 
 
 def write_token_files(
