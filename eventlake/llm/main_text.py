@@ -51,10 +51,12 @@ class Boilerplate:
     """When a repeat is boilerplate.
 
     Articles get syndicated and quoted, so text that the markup calls content takes more proof.
+    Elsewhere even two pages suffice, as for a rotating advert, provided that such rare repeats are
+    the lesser part of the page. If they are the greater, the page is a near copy of another.
     """
 
     least_tokens: int = 6
-    elsewhere: Repetition = Repetition(pages=2, share=0.1)
+    elsewhere: Repetition = Repetition(pages=2, share=0.3)
     in_content: Repetition = Repetition(pages=5, share=0.8)
 
 
@@ -111,6 +113,27 @@ def _count_repeats(blocks: pa.ListArray, least_tokens: int) -> tuple[pa.ListArra
     return pa.ListArray.from_arrays(first_blocks, medians), len(numbers)
 
 
+def _unique_blocks(boilerplate: Boilerplate) -> Column:
+    """Those of a page's ``blocks`` that are no boilerplate, going by their ``repeats``."""
+
+    def is_no_template(entry: Column) -> Column:
+        needed = F.when(entry.blocks.zone >= MAIN, boilerplate.in_content.needed())
+        return entry.repeats < needed.otherwise(boilerplate.elsewhere.needed())
+
+    def is_own(entry: Column) -> Column:
+        return (entry.blocks.zone >= MAIN) | (entry.repeats == 1)
+
+    def with_lead_of_own_text(lead: Column, entry: Column) -> Column:
+        length = F.when(entry.blocks.zone != FURNITURE, F.length(entry.blocks.text)).otherwise(0)
+        return lead + F.when(is_own(entry), length).otherwise(-length)
+
+    def without_rare_repeats(entries: Column) -> Column:
+        is_near_copy = F.aggregate(entries, F.lit(0), with_lead_of_own_text) < 0
+        return F.when(is_near_copy, entries).otherwise(F.filter(entries, is_own)).blocks
+
+    return let(F.filter(F.arrays_zip("blocks", "repeats"), is_no_template), without_rare_repeats)
+
+
 def extract_main_text(
     pages: DataFrame, boilerplate: Boilerplate = Boilerplate(), group_pages: int = GROUP_PAGES
 ) -> DataFrame:
@@ -131,10 +154,6 @@ def extract_main_text(
         counted = group.select(["page_id", "url", "blocks"]).append_column("repeats", repeats)
         return counted.append_column("n_pages", pa.repeat(n_pages, len(group)))
 
-    def is_unique(block: Column, place: Column) -> Column:
-        needed = F.when(block.zone >= MAIN, boilerplate.in_content.needed())
-        return F.col("repeats")[place] < needed.otherwise(boilerplate.elsewhere.needed())
-
     def is_prose(block: Column) -> Column:
         has_few_links = (block.zone == ARTICLE) | (block.link_share <= MOST_LINK_SHARE)
         return (block.zone != FURNITURE) & has_few_links
@@ -147,7 +166,7 @@ def extract_main_text(
         _in_groups(pages, group_pages)
         .groupBy("host", "group")
         .applyInArrow(with_repeats, f"{_PAGE_SCHEMA}, repeats array<long>, n_pages long")
-        .withColumn("unique", F.filter("blocks", is_unique))
+        .withColumn("unique", _unique_blocks(boilerplate))
     )
     text = F.array_join(let(F.filter("unique", is_prose), innermost).text, " ")
     return unique.withColumn("text", text).select(

@@ -44,6 +44,8 @@ _TOKEN = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 # Class names such as "has-sidebar" and "tag-social" describe a page, not a part of it.
 _NAME_WORD = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*|([a-z]+)")
+# Python refuses to read a number with thousands of digits, and no character has one.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -117,7 +119,7 @@ def text_blocks(page: str) -> Iterator[Block]:
             yield from _block(pieces, holder, linked)
             pieces, linked = [], 0
         if token["text"]:
-            pieces.append(html.unescape(token["text"]))
+            pieces.append(html.unescape(_ENDLESS_REFERENCE.sub("\ufffd", token["text"])))
             holder, linked = current, linked + len(pieces[-1].strip()) * bool(elements.counts["a"])
         elif token["end"]:
             elements.close(tag)

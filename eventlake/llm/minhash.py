@@ -61,7 +61,8 @@ class Similarity:
     def signer(self) -> Callable[[np.ndarray], np.ndarray]:
         """A function from a non-empty set of shingles to its signature."""
         random = np.random.default_rng(self.seed)
-        scatter, shifted = (random.permutation(1 << UNIVERSE_BITS).astype(np.int32) for _ in "12")
+        scatter = random.permutation(1 << UNIVERSE_BITS).astype(np.int32)
+        shifted = random.permutation(1 << UNIVERSE_BITS).astype(np.int32)
         coordinates = self.bands * self.band_coordinates
         circulant = sliding_window_view(np.append(shifted, shifted[:coordinates]), coordinates)
 

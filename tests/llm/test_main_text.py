@@ -40,6 +40,7 @@ def texts(spark, pages, **options) -> dict:
         ('<p hidden>a</p><p style="display: none">b</p><p>c</p>', ["c"]),
         ('<pre>x <span class="comment"># note</span></pre>', ["x # note"]),
         ("<form><nav>menu</nav><main>story</main></form>", ["story"]),
+        (f"&#{'9' * 5_000}; &#xD800;", ["\ufffd \ufffd"]),
         ("text<script>never closed", ["text"]),
         ("<div>" * 50_000 + "deep" + "<a " * 50_000, ["deep"]),
     ],
@@ -68,6 +69,14 @@ def test_repetition_alone_removes_each_hosts_template(spark):
     assert texts(spark, pages) == articles
 
 
+def test_a_rotating_advert_goes_while_a_near_copy_keeps_its_article(spark):
+    articles = {number: prose(number, 40) for number in range(20)}
+    articles[1] = f"{articles[0]} updated"
+    adverts = {n: prose(("advert", n % 9), 9) if n > 1 else "" for n in articles}
+    pages = [(n, f"x://a.test/{n}", bare_page("a", articles[n]) + adverts[n]) for n in articles]
+    assert texts(spark, pages) == articles
+
+
 def test_copies_and_quotations_stay_while_a_notice_in_every_article_goes(spark):
     notice, quotation = prose("notice", 12), prose("quotation", 60)
     paragraphs = [[prose(n, 30), quotation] if n < 3 else [prose(n, 30)] for n in range(10)]
