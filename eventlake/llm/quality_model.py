@@ -1,9 +1,8 @@
 """A quality classifier: logistic regression on hashed word n-grams, trained by FTRL-Proximal.
 
 Learners run the per-example updates of McMahan et al. (2013) side by side, each on its share of the
-examples. After each pass Spark merges their states, weighting each feature by how much a learner
-has seen of it (Agarwal et al., 2014). The model has a fixed size, so scoring is one sparse dot
-product per text and shuffles nothing.
+examples, and after each pass Spark averages their states (McDonald, Hall and Mann, 2010). The model
+has a fixed size, so scoring is one sparse dot product per text and shuffles nothing.
 """
 
 import math
@@ -29,7 +28,7 @@ FEATURES = 1 << FEATURE_BITS
 GRAM_LENGTHS = (1, 2)
 LEAST_GOOD_SCORE = 0.7
 
-_LEARNT_SCHEMA = "feature long, aim double, gain double"
+_LEARNT_SCHEMA = "feature long, pull double, energy double"
 
 _BIAS = 0
 _DITTO = np.uint64(1)
@@ -134,7 +133,8 @@ def train_quality_model(
         )
         with cached(examples):
             for _ in range(training.passes):
-                pull, energy = _after_pass(examples, pull, energy, training)
+                pull_gain, energy_gain = _gains_of_pass(examples, pull, energy, training)
+                pull, energy = pull + pull_gain / learners, energy + energy_gain / learners
     return QualityModel(_leader(pull, energy, training), n_examples)
 
 
@@ -154,10 +154,10 @@ def _vectors(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield from ((features[start:stop], values[start:stop]) for start, stop in pairwise(offsets))
 
 
-def _after_pass(
+def _gains_of_pass(
     examples: DataFrame, pull: np.ndarray, energy: np.ndarray, training: Training
-) -> tuple[np.ndarray, np.ndarray]:
-    """Let each learner go through its examples from the given state, and merge what they learn."""
+) -> np.ndarray:
+    """Let each learner go through its examples from the given state, and add up their changes."""
     shared = examples.sparkSession.sparkContext.broadcast((pull, energy))
 
     def learn(share: pa.Table) -> pa.Table:
@@ -171,20 +171,17 @@ def _after_pass(
             own_energy[features] = after = before + gradient**2
             stiffening = _inertia(after, training) - _inertia(before, training)
             own_pull[features] += stiffening * weights - gradient
-        gain = own_energy - shared.value[1]
-        seen = np.flatnonzero(gain)
-        aim = own_pull[seen] / _inertia(own_energy[seen], training)
-        return pa.table({"feature": seen, "aim": aim, "gain": gain[seen]})
+        pull_gain, energy_gain = own_pull - shared.value[0], own_energy - shared.value[1]
+        seen = np.flatnonzero(energy_gain)
+        return pa.table({"feature": seen, "pull": pull_gain[seen], "energy": energy_gain[seen]})
 
-    mean_aim = F.sum(F.col("aim") * F.col("gain")) / F.sum("gain")
     learnt = examples.groupBy("learner").applyInArrow(learn, _LEARNT_SCHEMA)
-    merged = learnt.groupBy("feature").agg(mean_aim, F.sum("gain")).toArrow()
+    sums = learnt.groupBy("feature").sum("pull", "energy").toArrow()
     shared.destroy()
-    seen, aim, gain = (column.to_numpy() for column in merged.columns)
-    pull, energy = pull.copy(), energy.copy()
-    energy[seen] += gain
-    pull[seen] = aim * _inertia(energy[seen], training)
-    return pull, energy
+    seen, *changes = (column.to_numpy() for column in sums.columns)
+    gains = np.zeros((2, FEATURES))
+    gains[:, seen] = changes
+    return gains
 
 
 def drop_low_quality(
