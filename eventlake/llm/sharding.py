@@ -1,18 +1,20 @@
 """Shards of even size that keep linked documents together, by balanced label propagation.
 
-After Ugander and Backstrom (2013). Documents are first lined up by their least neighbour and cut
-into shards of equal bytes. In each step, joins then tell every document where its neighbours are,
-and those that would cut fewer links elsewhere ask to move. The requests are summed up in lots, a
-fixed number per pair of shards, and lots are granted as far as the shards' capacities allow.
+After Ugander and Backstrom (2013). Linked documents are first lined up by their least neighbour and
+cut into shards of equal bytes. In each step, joins then tell every document where its neighbours
+are, and those that would cut fewer links elsewhere ask to move. The requests are summed up in lots,
+a fixed number per pair of shards, and lots are granted as far as the shards' capacities allow.
+Documents without links are at home anywhere, so they come last and fill the shards to one level.
 """
 
-from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.functions.columns import hash_bucket
+from eventlake.functions.columns import hash_bucket, sum_if
 from eventlake.llm.corpus import read_corpus, texts_of
 from eventlake.operators.split_groups import (
     PIECE,
@@ -20,7 +22,7 @@ from eventlake.operators.split_groups import (
     with_group_aggregates,
     with_running_sums,
 )
-from eventlake.workspace import new_folder, scratch_folder, stored
+from eventlake.workspace import cached, new_folder, scratch_folder, stored
 
 SHARDS = 8
 
@@ -31,19 +33,22 @@ _LINE_ORDER = ["cluster", "doc_id"]
 
 @dataclass(frozen=True)
 class Balance:
-    """No move takes a shard further than ``tolerance`` from the mean size."""
+    """No move is made that would leave a shard further than ``tolerance`` from the mean size."""
 
     shards: int = SHARDS
     tolerance: float = 0.01
     most_steps: int = 20
 
 
-def assign_shards(sizes: DataFrame, links: DataFrame, balance: Balance = Balance()) -> DataFrame:
+def assign_shards(
+    sizes: DataFrame, links: DataFrame, balance: Balance = Balance(), carried: Sequence[str] = ()
+) -> DataFrame:
     """The ``shard`` of each ``doc_id`` with its ``size``, and its ``slot`` there, counted from 0.
 
     ``links`` has a ``source`` and a ``target``; their direction doesn't matter. Every step cuts
     fewer links than the one before. In the end a shard's size differs from the mean by no more than
     the tolerance, or than the largest document. Linked documents that exceed a shard are split.
+    The ``carried`` columns of ``sizes`` are passed on, each with a document's least value.
 
     Rows with the same id, null included, are one document of their total size, and a size that is
     null or under 1 counts as 1. Repeated links count once. Loops, and links with a null or unknown
@@ -52,27 +57,46 @@ def assign_shards(sizes: DataFrame, links: DataFrame, balance: Balance = Balance
     """
     spark = sizes.sparkSession
     size = F.sum(F.greatest(F.col("size").cast("long"), F.lit(1))).alias("size")
+    documents = sizes.groupBy("doc_id").agg(size, *(F.min(name).alias(name) for name in carried))
     with scratch_folder(spark, "propagation") as scratch:
         both_ways = links.where("source != target").select(F.inline(_both_ways())).distinct()
         edges = stored(both_ways, scratch)
-        documents = stored(_with_clusters(sizes.groupBy("doc_id").agg(size), edges), scratch)
-        placed = stored(_dealt_evenly(documents, balance.shards), scratch)
-        loads = Counter(dict(placed.groupBy("shard").sum("size").collect()))
-        for step in range(balance.most_steps):
-            wishes = stored(_wishes(placed, edges, step, balance.shards), scratch)
-            moves = stored(_without_conflicts(wishes, edges), scratch)
+        with cached(_with_clusters(documents, edges)) as clustered:
+            n_documents, total, free_bytes, largest = _measure(clustered)
+            line = stored(_lined_up(clustered, n_documents), scratch)
+        # Spread evenly, clusters have room to gather. One that must be split is packed tight.
+        room = total if largest * balance.shards > total else total - free_bytes
+        first_shard = F.floor(F.col("middle") * balance.shards / max(room, 1)).cast("int")
+        linked = line.where("is_linked").withColumn("shard", first_shard)
+        linked, loads = _propagate(linked, edges, free_bytes, balance, scratch)
+        free = line.where("NOT is_linked").withColumn("shard", _filling(loads, free_bytes))
+        placed = linked.unionByName(free)
+        counted = with_running_sums(placed.withColumn("n", F.lit(1)), ["shard"], _LINE_ORDER, n="n")
+        slots = counted.select("doc_id", "size", "shard", (F.col("n") - 1).alias("slot"), *carried)
+        return stored(slots, new_folder(spark, "shards"))
+
+
+def _propagate(
+    placed: DataFrame, edges: DataFrame, free_bytes: int, balance: Balance, scratch: str
+) -> tuple[DataFrame, list[int]]:
+    """Move documents until none can gain. Return them, and the bytes that each shard then holds."""
+    sums = dict(placed.groupBy("shard").sum("size").collect())
+    loads = [sums.get(shard, 0) for shard in range(balance.shards)]
+    for step in range(balance.most_steps):
+        wishes = stored(_wishes(placed, edges, step, balance.shards), scratch)
+        if wishes.isEmpty():
+            break
+        with cached(_without_conflicts(wishes, edges)) as moves:
             totals = (F.sum(name).alias(name) for name in ("size", "gain"))
             lots = moves.groupBy("lot", "shard", "target").agg(*totals).collect()
-            granted, loads = _within_capacity(lots, loads, balance)
+            granted, loads = _within_capacity(lots, loads, free_bytes, balance.tolerance)
             if not granted:
                 break
             moving = moves.where(F.col("lot").isin(granted)).select("doc_id", "target")
             moved = placed.join(moving, "doc_id", "left")
-            moved = moved.withColumn("shard", F.coalesce("target", "shard")).drop("target")
-            placed = stored(moved, scratch)
-        counted = with_running_sums(placed.withColumn("n", F.lit(1)), ["shard"], _LINE_ORDER, n="n")
-        slots = counted.select("doc_id", "size", "shard", (F.col("n") - 1).alias("slot"))
-        return stored(slots, new_folder(spark, "shards"))
+            moved = moved.withColumn("shard", F.coalesce("target", "shard"))
+            placed = stored(moved.drop("target"), scratch)
+    return placed, loads
 
 
 def _both_ways() -> Column:
@@ -86,14 +110,22 @@ def _with_clusters(documents: DataFrame, edges: DataFrame) -> DataFrame:
     """Add a ``cluster``, which documents with the same least neighbour share, and its size."""
     nearest = edges.groupBy("doc_id").agg(F.min("neighbour").alias("neighbour"))
     cluster = F.xxhash64(F.least("doc_id", "neighbour")).alias("cluster")
-    clustered = documents.join(nearest, "doc_id", "left").select("doc_id", "size", cluster)
-    pieces = split_by_hash(clustered, "doc_id")
-    return with_group_aggregates(pieces, ["cluster"], n_members=(F.sum, F.lit(1))).drop(PIECE)
+    is_linked = F.col("neighbour").isNotNull().alias("is_linked")
+    joined = documents.join(nearest, "doc_id", "left")
+    pieces = split_by_hash(joined.select(*documents.columns, cluster, is_linked), "doc_id")
+    sizes = {"n_members": (F.sum, F.lit(1)), "cluster_size": (F.sum, "size")}
+    return with_group_aggregates(pieces, ["cluster"], **sizes).drop(PIECE)
+
+
+def _measure(documents: DataFrame) -> Row:
+    """The documents' number, and the bytes of all, of the unlinked and of the largest cluster."""
+    unlinked = sum_if(~F.col("is_linked"), "size")
+    figures = (F.count("*"), F.sum("size"), unlinked, F.max("cluster_size"))
+    return documents.agg(*map(F.zeroifnull, figures)).first()
 
 
-def _dealt_evenly(documents: DataFrame, shards: int) -> DataFrame:
-    """Line the clusters up, and put each document into the shard that holds its middle byte."""
-    n_documents, total = documents.agg(F.count("*"), F.sum("size")).first()
+def _lined_up(documents: DataFrame, n_documents: int) -> DataFrame:
+    """Where each document's ``middle`` byte lies in its line: that of the linked, or the other."""
     # A piece of the line is a range of clusters, or a share of one that would outweigh a range.
     shares = F.ceil(F.col("n_members") * 2**_RANGE_BITS / max(n_documents, 1))
     piece = F.struct(
@@ -101,10 +133,10 @@ def _dealt_evenly(documents: DataFrame, shards: int) -> DataFrame:
         F.when(shares > 1, F.col("cluster")).alias("large_cluster"),
         hash_bucket(shares, "doc_id").alias("share"),
     )
-    lined_up = with_running_sums(documents.withColumn(PIECE, piece), [], _LINE_ORDER, end="size")
-    middle = (F.col("end") - F.col("size") / 2) / (total or 1)
-    shard = F.floor(middle * shards).cast("int").alias("shard")
-    return lined_up.select("doc_id", "size", "cluster", PIECE, shard)
+    pieces = documents.withColumn(PIECE, piece)
+    lined_up = with_running_sums(pieces, ["is_linked"], _LINE_ORDER, end="size")
+    middle = (F.col("end") - F.col("size") / 2).alias("middle")
+    return lined_up.select("*", middle).drop("end", "n_members", "cluster_size")
 
 
 def _wishes(placed: DataFrame, edges: DataFrame, step: int, shards: int) -> DataFrame:
@@ -138,35 +170,55 @@ def _without_conflicts(wishes: DataFrame, edges: DataFrame) -> DataFrame:
         .join(wishes.select(F.col("doc_id").alias("neighbour"), wish.alias("other")), "neighbour")
         .where((own < other) & ((own.target == other.shard) | (own.shard == other.target)))
     )
-    return wishes.join(outdone.select("doc_id").distinct(), "doc_id", "left_anti")
+    # Luck is unique too. Going by it keeps this step out of the joins' stages, so a hub is split.
+    return wishes.join(outdone.select("own.luck").distinct(), "luck", "left_anti")
 
 
 def _within_capacity(
-    lots: list[Row], loads: Counter, balance: Balance
-) -> tuple[list[int], Counter]:
+    lots: list[Row], loads: list[int], free_bytes: int, tolerance: float
+) -> tuple[list[int], list[int]]:
     """The lots to grant, and the shards' sizes after that.
 
     All are granted at first, so that opposite moves make room for each other. Then those with the
-    least gain per byte are taken back, wherever they overfill or drain a shard.
+    least gain per byte are taken back, wherever they overfill a shard, or drain shards by more than
+    the documents without links can make up for.
     """
-    mean = loads.total() / balance.shards
-    least, most = mean * (1 - balance.tolerance), mean * (1 + balance.tolerance)
+    mean = (sum(loads) + free_bytes) / len(loads)
+    least, most = mean * (1 - tolerance), mean * (1 + tolerance)
     granted = {lot.lot: lot for lot in sorted(lots, key=lambda lot: (lot.gain / lot.size, lot.lot))}
     after = loads.copy()
-    for lot in lots:
-        after.update({lot.target: lot.size, lot.shard: -lot.size})
+
+    def move(lot: Row, direction: int) -> None:
+        after[lot.target] += direction * lot.size
+        after[lot.shard] -= direction * lot.size
 
     def oversteps(lot: Row) -> bool:
         overfills = after[lot.target] > max(most, loads[lot.target])
-        return overfills or after[lot.shard] < min(least, loads[lot.shard])
+        drains = after[lot.shard] < min(least, loads[lot.shard])
+        return overfills or (drains and _level(after, free_bytes) < least)
 
+    for lot in lots:
+        move(lot, 1)
     while any(map(oversteps, granted.values())):
         for lot in filter(oversteps, list(granted.values())):
-            del granted[lot.lot]
-            after.update({lot.target: -lot.size, lot.shard: lot.size})
+            move(granted.pop(lot.lot), -1)
     return list(granted), after
 
 
+def _level(loads: list[int], free_bytes: int) -> float:
+    """The size to which the free bytes can fill up the emptiest shards."""
+    lowest = accumulate(sorted(loads))
+    return min((held + free_bytes) / n_shards for n_shards, held in enumerate(lowest, start=1))
+
+
+def _filling(loads: list[int], free_bytes: int) -> Column:
+    """The shard of a document without links: each takes as much of their line as it lacks."""
+    level = _level(loads, free_bytes)
+    ends = accumulate(max(level - load, 0.0) for load in loads[:-1])
+    passed = F.filter(F.lit(list(ends)).cast("array<double>"), lambda end: end <= F.col("middle"))
+    return F.size(passed)
+
+
 def link_equal(keys: DataFrame, key: str) -> DataFrame:
     """Link each ``doc_id`` to the least one with the same ``key``: a star, and not all pairs."""
     pieces = split_by_hash(keys.select("doc_id", key), "doc_id")
@@ -186,13 +238,9 @@ def shard_documents(documents: DataFrame, balance: Balance = Balance()) -> DataF
         F.crc32("text").alias("text_crc32"),
         F.struct(F.xxhash64("text").alias("hash"), F.crc32("text").alias("crc")).alias("content"),
     )
-    described = stored(described, new_folder(documents.sparkSession, "sizes"))
-    shards = assign_shards(described, link_equal(described, "content"), balance)
-    checksums = described.groupBy(F.col("doc_id").alias("checked_id")).agg(
-        F.min("text_crc32").alias("text_crc32")
-    )
-    is_same = F.col("doc_id").eqNullSafe(F.col("checked_id"))
-    return shards.join(checksums, is_same).drop("checked_id")
+    with scratch_folder(documents.sparkSession, "sizes") as scratch:
+        described = stored(described, scratch)
+        return assign_shards(described, link_equal(described, "content"), balance, ["text_crc32"])
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ def test_sample_shards_keep_equal_texts_together(spark, sample_dir):
         own, content = placed[row["doc_id"]], row["text"].encode()
         assert (own["size"], own["text_crc32"]) == (len(content) + 1, zlib.crc32(content))
         homes[content].add(own["shard"])
-    assert sum(len(shards) > 1 for shards in homes.values()) <= 3
+    assert all(len(shards) == 1 for shards in homes.values())
 
 
 def test_propagation_cuts_far_fewer_links_than_the_first_placing(spark):
@@ -58,6 +58,13 @@ def test_a_third_of_all_rows_as_copies_are_spread_over_shards_and_tasks(spark):
     assert max(task.received for task in tasks) < len(rows) / 4
 
 
+def test_documents_without_links_make_room_for_groups_that_nearly_fill_a_shard(spark):
+    rows = [(n, f"text {n % 3 if n < 300 else n:04d}") for n in range(880)]
+    placed = by_id(shard_documents(documents(spark, rows)))
+    assert_even_and_gapless(placed)
+    assert len({(n % 3, placed[n]["shard"]) for n in range(300)}) == 3
+
+
 def test_odd_rows(spark):
     rows = [*enumerate(ODD_TEXTS), (20, "x" * 2_000_000), (21, "ab"), (21, "ab"), (None, "abc")]
     placed = by_id(shard_documents(documents(spark, rows)))
