@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.functions.columns import hash_bucket
@@ -77,12 +77,18 @@ def _bucket_members(sketches: DataFrame, copies: DataFrame) -> DataFrame:
     copies = copies.withColumnRenamed("source", "doc_id")
     originals = sketches.where("doc_id IS NOT NULL").join(copies, ["doc_id", "digest"], "left_anti")
     members = originals.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
-    shared = (
-        members.groupBy("bucket")
-        .agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
-        .where("leader != last")
-    )
-    return members.join(shared.drop("last"), "bucket")
+    ends = _per_bucket(members, F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
+    return members.join(ends.where("leader != last").drop("last"), "bucket")
+
+
+def _per_bucket(rows: DataFrame, *aggregates: Column) -> DataFrame:
+    """Aggregate by ``bucket``, in such a way that a join with the result can split a hot one.
+
+    Spark can't do that where the join shares the aggregate's stage. Making the key an aggregate
+    itself hides the partitioning, so the few resulting rows get a shuffle of their own.
+    """
+    grouped = rows.groupBy(F.col("bucket").alias("key"))
+    return grouped.agg(F.min("bucket").alias("bucket"), *aggregates).drop("key")
 
 
 def _with_components(rows: DataFrame, links: DataFrame) -> DataFrame:
@@ -119,17 +125,12 @@ def _in_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
     """
     members = members.select("bucket", "doc_id", "n_shingles", "component_id")
     outer_blocks = F.ceil((F.sum("weight") - F.max("weight")) / block_shingles)
-    layouts = (
-        members.groupBy("bucket", "component_id")
-        .agg(F.sum("n_shingles").alias("weight"))
-        .groupBy("bucket")
-        .agg(
-            F.max_by("component_id", F.struct("weight", "component_id")).alias("largest"),
-            outer_blocks.alias("outer_blocks"),
-            (outer_blocks + F.ceil(F.max("weight") / block_shingles)).alias("n_blocks"),
-        )
-        .where("outer_blocks > 0")
-    )
+    layouts = _per_bucket(
+        members.groupBy("bucket", "component_id").agg(F.sum("n_shingles").alias("weight")),
+        F.max_by("component_id", F.struct("weight", "component_id")).alias("largest"),
+        outer_blocks.alias("outer_blocks"),
+        (outer_blocks + F.ceil(F.max("weight") / block_shingles)).alias("n_blocks"),
+    ).where("outer_blocks > 0")
     outer = F.col("outer_blocks")
     inner_block = outer + hash_bucket(F.col("n_blocks") - outer, "doc_id")
     block = F.when(F.col("component_id") == F.col("largest"), inner_block)
@@ -156,8 +157,9 @@ def _without_strangers(members: DataFrame, texts: DataFrame, similarity: Similar
     strangers = (
         crowd.mapInArrow(list_shingles, "doc_id long, n_shingles long, shingle long")
         .groupBy("shingle")
-        .agg(F.count("*").alias("n"), *(F.min(name).alias(name) for name in ("doc_id", "n_shingles")))
-        .where("n = 1")
+        .agg(F.count("*"), F.min("doc_id"), F.min("n_shingles"))
+        .toDF("shingle", "holders", "doc_id", "n_shingles")
+        .where("holders = 1")
         .groupBy("doc_id", "n_shingles")
         .count()
         .where(100 * F.col("count") > (100 - similarity.percent) * F.col("n_shingles"))
@@ -207,8 +209,9 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
     Of rows that repeat both its id and its text, one stays.
     """
-    dropped = group_near_duplicates(documents, similarity).where(~F.col("kept")).select("doc_id")
-    kept = documents.join(dropped, "doc_id", "left_anti").select(documents.columns)
+    groups = group_near_duplicates(documents, similarity)
+    dropped = groups.where("NOT kept").selectExpr("doc_id AS dropped_id")
+    kept = documents.join(dropped, F.col("doc_id") == dropped.dropped_id, "left_anti")
     return kept.dropDuplicates(["doc_id", "text"])
 
 
