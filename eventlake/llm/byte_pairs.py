@@ -3,8 +3,8 @@
 Higher-order functions fold the ranked merges over the bytes of distinct words. A first pass finds
 the corpus's distinct words and encodes the most widespread ones, as many as fit into a lexicon of a
 fixed size. A second pass works on blocks of documents: it folds the block's distinct words that the
-lexicon lacks, and puts the documents together. So no text is shuffled, and nothing that is
-broadcast grows with the corpus.
+lexicon lacks, and puts the documents together. So no text is shuffled, and nothing that every
+task reads grows with the corpus. Executors must be able to reach the shared folder through Arrow.
 """
 
 import base64
@@ -15,13 +15,15 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.llm.batches import blocks
 from eventlake.llm.corpus import let, read_corpus, texts_of, tokenizer_file
 from eventlake.llm.splitting import distinct_words
-from eventlake.workspace import scratch_folder, stored
+from eventlake.sources.storage import StoragePath
+from eventlake.workspace import new_folder, scratch_folder, stored
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -150,10 +152,10 @@ def _without_overlaps(cells: Column, best: Column) -> Column:
     return F.split(F.replace(spelt, twice, once), ",").cast("array<long>")
 
 
-def _lexicon(
-    texts: DataFrame, vocabulary: Vocabulary, block_bytes: int, most_bytes: int
-) -> pa.Table:
-    """The ``ids`` of each ``word`` that occurs in the most blocks, up to ``most_bytes`` in all."""
+def _write_lexicon(
+    texts: DataFrame, vocabulary: Vocabulary, block_bytes: int, most_bytes: int, path: str
+) -> None:
+    """Store the ``ids`` of each ``word`` that occurs in the most blocks, ``most_bytes`` in all."""
 
     def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, block_bytes):
@@ -170,7 +172,7 @@ def _lexicon(
         # Few bytes mean much work here, so the words are dealt out to all cores.
         chosen = words.where(F.col("spread").isin(fitting))
         chosen = chosen.repartition(spark.sparkContext.defaultParallelism)
-        return chosen.select("word", vocabulary.encode(F.col("word")).alias("ids")).toArrow()
+        chosen.select("word", vocabulary.encode(F.col("word")).alias("ids")).write.parquet(path)
 
 
 def _as_one_row(block: pa.RecordBatch, lexicon: pa.Table) -> pa.RecordBatch:
@@ -198,12 +200,17 @@ def encode_documents(
     with the same rank the leftmost is merged first. Repeated rows and rows without an id are
     encoded like any other, and no rows give no rows. The two sizes never change a result.
     """
-    texts = texts_of(documents)
-    lexicon = _lexicon(texts, vocabulary, block_bytes, lexicon_bytes).combine_chunks()
-    shared = documents.sparkSession.sparkContext.broadcast(lexicon)
+    spark, texts = documents.sparkSession, texts_of(documents)
+    path = f"{new_folder(spark, 'lexicon')}/words"
+    _write_lexicon(texts, vocabulary, block_bytes, lexicon_bytes, path)
+    uri = StoragePath(spark, path).arrow_uri()
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_as_one_row(block, shared.value) for block in blocks(batches, block_bytes))
+        lexicon = pq.read_table(uri, use_threads=False, pre_buffer=False).combine_chunks()
+        for block in blocks(batches, block_bytes):
+            # Arrow would hold on to all that it has freed, beside a JVM that needs the memory.
+            pa.default_memory_pool().release_unused()
+            yield _as_one_row(block, lexicon)
 
     def known_or_folded(word: Column, known: Column) -> Column:
         return F.coalesce(known, vocabulary.encode(word))
