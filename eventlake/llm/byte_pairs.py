@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 from eventlake.llm.batches import blocks
 from eventlake.llm.corpus import let, read_corpus, texts_of, tokenizer_file
 from eventlake.llm.splitting import distinct_words
+from eventlake.session import session_with
 from eventlake.sources.storage import StoragePath
+from eventlake.sources.tables import empty_rows
 from eventlake.workspace import new_folder, scratch_folder, stored
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -91,6 +93,15 @@ def _literal(value: list, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
 
 
+def with_terse_plans(rows: DataFrame) -> DataFrame:
+    """The same rows, in a session that doesn't spell out expressions when it describes a plan.
+
+    Spark keeps and logs such a description for every query, and a vocabulary makes it megabytes.
+    """
+    terse = {"spark.sql.ui.explainMode": "simple", "spark.sql.debug.maxToStringFields": "1"}
+    return empty_rows(session_with(rows.sparkSession, terse), rows.schema).union(rows)
+
+
 def _merged(ids: Column, rank_map: Column) -> Column:
     """Merge the best-ranked pair of neighbouring pieces wherever it occurs, until none has a rank.
 
@@ -170,7 +181,7 @@ def _write_lexicon(
         totals = accumulate(size for _, size in tiers)
         fitting = [tier.spread for tier, total in zip(tiers, totals) if total <= most_bytes]
         # Few bytes mean much work here, so the words are dealt out to all cores.
-        chosen = words.where(F.col("spread").isin(fitting))
+        chosen = with_terse_plans(words).where(F.col("spread").isin(fitting))
         chosen = chosen.repartition(spark.sparkContext.defaultParallelism)
         chosen.select("word", vocabulary.encode(F.col("word")).alias("ids")).write.parquet(path)
 
