@@ -10,8 +10,14 @@ are worked on whole, further columns pass through, and no documents give no rows
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlake.llm.byte_pairs import RANKS_FILE, Vocabulary, encode_documents, with_round_trip
-from eventlake.llm.corpus import read_corpus, tokenizer_file
+from eventlake.llm.byte_pairs import (
+    RANKS_FILE,
+    Vocabulary,
+    encode_documents,
+    with_round_trip,
+    with_terse_plans,
+)
+from eventlake.llm.corpus import read_corpus, texts_of, tokenizer_file
 from eventlake.llm.decontamination import drop_contaminated
 from eventlake.llm.near_duplicates import drop_near_duplicates
 from eventlake.llm.quality_model import drop_low_quality, train_quality_model, training_labels
@@ -42,7 +48,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row's token ids, none for a null text, and digests that prove their round trip."""
     vocabulary = Vocabulary.from_file(tokenizer_file(RANKS_FILE))
-    return with_round_trip(encode_documents(docs, vocabulary), vocabulary)
+    encoded = encode_documents(with_terse_plans(texts_of(docs)), vocabulary)
+    return with_round_trip(encoded, vocabulary)
 
 
 STAGES = [
