@@ -29,8 +29,8 @@ from eventlake.workspace import new_folder, scratch_folder, stored
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
-BLOCK_BYTES = 6 * 1024 * 1024
-LEXICON_BYTES = 24 * 1024 * 1024
+BLOCK_BYTES = 4 * 1024 * 1024
+LEXICON_BYTES = 12 * 1024 * 1024
 
 _ID_BITS = 20
 _NO_RANK = (1 << _ID_BITS) - 1
