@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from eventlake.llm.batches import blocks, flat_bytes
+from eventlake.llm.batches import blocks, flat_bytes, slices
 from eventlake.llm.corpus import read_corpus, texts_of, tokenizer_file
 from eventlake.llm.splitting import distinct_words, expanded
 from eventlake.operators.split_groups import split_by_number, with_running_sums
@@ -40,6 +40,9 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
 FILE_TEXT_BYTES = 16 * 1024 * 1024
 
+# Encoding takes some twenty times its text in memory.
+_ENCODED_AT_ONCE = 6 * 1024 * 1024
+
 # Byte-level vocabularies spell a printable byte as itself, and the others from U+0100 on.
 _IS_PRINTABLE = np.array([chr(byte).isprintable() and byte != ord(" ") for byte in range(256)])
 _BYTE_LETTERS = np.where(_IS_PRINTABLE, range(256), 255 + np.cumsum(~_IS_PRINTABLE)).astype("<u2")
@@ -70,7 +73,7 @@ class Layout:
     def write(self, file: BinaryIO, ids: np.ndarray) -> np.ndarray:
         """Write the ids. Return the chunk index: where each frame starts, and the last one ends."""
         compress = zstandard.ZstdCompressor().compress
-        id_bytes = ids.astype("<u4").view(np.uint8).reshape(-1, 4)[:, : self.id_bytes]
+        id_bytes = ids.astype("<u4", copy=False).view(np.uint8).reshape(-1, 4)[:, : self.id_bytes]
         sizes = [0]
         for start in range(0, len(ids), self.chunk_ids):
             planes = id_bytes[start : start + self.chunk_ids].T
@@ -161,7 +164,9 @@ def write_token_files(
         storage, root = FileSystem.from_uri(uri)
         task = TaskContext.get().partitionId()
         for number, block in enumerate(blocks(batches, file_text_bytes)):
-            encoded = _encode(tokenizer, block["text"])
+            texts = block["text"]
+            parts = [_encode(tokenizer, texts[rows]) for rows in slices(texts, _ENCODED_AT_ONCE)]
+            encoded = pa.concat_arrays(parts)
             offsets = encoded.offsets.to_numpy()
             ids = np.insert(encoded.values.to_numpy(), offsets[1:], end_id)
             name = f"tokens-{task:06d}-{number:04d}-{uuid.uuid4().hex}.bin"
