@@ -19,7 +19,8 @@ from tests.observing import settings, watching_tasks
 
 
 def app_events(spark, rows):
-    named = [{"user_id": user, "event_type": "click", "event_time": time} for user, time in rows]
+    click = {"event_type": "click", "session_no": 1}
+    named = [click | {"user_id": user, "event_time": time} for user, time in rows]
     return frame(spark, named, APP_EVENTS)
 
 
