@@ -111,8 +111,8 @@ class LiveClickPurchasePairs(LiveTable):
         self.pairs = BatchLog(spark, f"{self.folder}/pairs", dated_pairs, dated_by="purchase_ts")
 
     def start(self, messages: DataFrame, interval: str | None) -> StreamingQuery:
-        events = timely_events(messages).where(all_present(*SESSION) & is_type(*_SIDES))
-        needed = require_offsets(events).select(_EVENTS.names)
+        events = timely_events(require_offsets(messages))
+        needed = events.where(all_present(*SESSION) & is_type(*_SIDES)).select(_EVENTS.names)
         return self._each_batch(needed, self.write_batch, interval)
 
     def write_batch(self, events: DataFrame, batch_id: int) -> None:
