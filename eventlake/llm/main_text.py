@@ -5,39 +5,46 @@ that distinct pages have in common. Blocks that these cover are boilerplate, wha
 Repetition can't reveal a reader's comment or a changing advert, so the unique runs that remain are
 then checked against what their markup says.
 
-A template is on most of a host's pages, so a few hundred of them show it as well as millions do.
-Large hosts are therefore cut into groups, each with a suffix array of its own. Pages are reduced to
-their visible text before the only shuffle.
+To bound memory, large hosts are cut into groups, each with a suffix array of its own. The page
+counts of all the arrays' intervals are then summed over the host, so every page is compared with
+every other, and the grouping changes no result. Only visible text and hashes are shuffled.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
 from eventlake.functions.columns import hash_bucket
-from eventlake.llm.batches import owners, slices, token_hashes
+from eventlake.llm.batches import counted, gram_hashes, owners, slices, token_hashes
 from eventlake.llm.corpus import let, or_empty, read_corpus, url_host
 from eventlake.llm.markup import ARTICLE, BLOCK_SCHEMA, FURNITURE, MAIN, text_blocks
-from eventlake.llm.suffixes import pages_repeating
+from eventlake.llm.suffixes import most_around, pages_repeating, prefix_intervals
 from eventlake.workspace import new_folder, stored
 
 GROUP_PAGES = 256
+GROUPS_PER_BUCKET = 8
 MOST_BROADCAST_HOSTS = 4_000_000
 MOST_LINK_SHARE = 0.7
 
 _PAGE_SCHEMA = f"page_id long, url string, blocks array<{BLOCK_SCHEMA}>"
+_GROUP = ["host", "group"]
+_COUNTS_SCHEMA = "host long, group int, hashes array<long>, counts array<long>"
+
+# Stands for a run of tokens that every page has, so its sum is the number of the host's pages.
+_EVERY_PAGE = -1
 
 
 @dataclass(frozen=True)
 class Repetition:
-    """Text is a template's if this many ``pages`` of a group, and this ``share``, have it."""
+    """Text is a template's if this many ``pages`` of a host, and this ``share``, have it."""
 
     pages: int
     share: float
@@ -74,43 +81,154 @@ def _parsed(pages: DataFrame) -> DataFrame:
 
 
 def _in_groups(pages: DataFrame, group_pages: int) -> DataFrame:
-    """The parsed pages with their ``host`` and a ``group`` of about ``group_pages`` at most."""
+    """The parsed pages, dealt out by ``host`` and a ``group`` of about ``group_pages`` at most.
+
+    ``n_groups`` are those of the host, and pages with the same tokens have the same ``content``.
+    """
     host = F.xxhash64(url_host()).alias("host")
     sizes = pages.groupBy(host).agg(F.ceil(F.count("*") / group_pages).alias("n_groups"))
     large = stored(sizes.where("n_groups > 1"), new_folder(pages.sparkSession, "hosts"))
     if large.count() <= MOST_BROADCAST_HOSTS:
         large = F.broadcast(large)
-    group = hash_bucket(F.coalesce("n_groups", F.lit(1)), "page_id", "url")
-    with_sizes = _parsed(pages).select("*", host).join(large, "host", "left")
-    return with_sizes.withColumn("group", group).drop("n_groups")
+    return (
+        _parsed(pages)
+        .select("*", host, F.xxhash64("blocks.text", "blocks.element").alias("content"))
+        .join(large, "host", "left")
+        .withColumn("n_groups", F.coalesce("n_groups", F.lit(1)))
+        .withColumn("group", hash_bucket(F.col("n_groups"), "page_id", "url"))
+        .repartition(*_GROUP)
+    )
 
 
-def _count_repeats(blocks: pa.ListArray, least_tokens: int) -> tuple[pa.ListArray, int]:
-    """On how many pages most of each block's words are repeated, and the number of pages.
+class _Streams:
+    """The tokens of a group's pages, one page after the other, each with an end of its own.
 
     A block's tokens are its words between two marks of its element. Pages with the same tokens
     count as one, so that a page under several addresses isn't its own template.
     """
-    first_blocks = blocks.offsets.to_numpy()
-    words, word_offsets = token_hashes(blocks.values.field("text"))
-    block_of_word = owners(word_offsets)
-    block_offsets = word_offsets + 2 * np.arange(len(word_offsets))
-    marks = blocks.values.field("element").to_numpy().view(np.uint64)
-    tokens = np.repeat(marks, np.diff(block_offsets))
-    word_places = np.arange(len(words)) + 2 * block_of_word + 1
-    tokens[word_places] = words
-
-    page_offsets = block_offsets[first_blocks]
-    streams = [tokens[start:stop].tobytes() for start, stop in pairwise(page_offsets)]
-    numbers = {stream: number for number, stream in enumerate(dict.fromkeys(streams))}
-    ended = [np.append(np.frombuffer(s, np.uint64), ~np.uint64(n)) for s, n in numbers.items()]
-    offsets = np.cumsum([0, *map(len, ended)])
-    repeats = np.split(pages_repeating(np.concatenate(ended), offsets, least_tokens), offsets[1:])
-    per_word = np.concatenate([repeats[numbers[stream]][:-1] for stream in streams])[word_places]
-
-    ranked = np.sort(block_of_word * len(offsets) + per_word)
-    medians = ranked[(word_offsets[:-1] + word_offsets[1:] - 1) // 2] % len(offsets)
-    return pa.ListArray.from_arrays(first_blocks, medians), len(numbers)
+
+    def __init__(self, group: pa.Table) -> None:
+        self.contents, firsts, self.page_of_row = np.unique(
+            group["content"].to_numpy(), return_index=True, return_inverse=True
+        )
+        blocks = pa.concat_arrays(group["blocks"].chunks).take(firsts)
+        self.first_blocks = blocks.offsets.to_numpy()
+        words, self.word_offsets = token_hashes(blocks.values.field("text"))
+        self.block_of_word = owners(self.word_offsets)
+        block_offsets = self.word_offsets + 2 * np.arange(len(self.word_offsets))
+        marks = blocks.values.field("element").to_numpy().view(np.uint64)
+        tokens = np.repeat(marks, np.diff(block_offsets))
+        word_places = np.arange(len(words)) + 2 * self.block_of_word + 1
+        tokens[word_places] = words
+
+        page_offsets = block_offsets[self.first_blocks]
+        self.tokens = np.insert(tokens, page_offsets[1:], ~np.arange(len(blocks), dtype=np.uint64))
+        self.page_offsets = page_offsets + np.arange(len(page_offsets))
+        self.word_places = word_places + owners(self.first_blocks)[self.block_of_word]
+
+    def runs(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The start and the hash of every run of ``length`` tokens that lies within a page."""
+        stops = np.repeat(self.page_offsets[1:], np.diff(self.page_offsets))
+        starts = np.flatnonzero(np.arange(len(self.tokens)) + length < stops)
+        return starts, gram_hashes(self.tokens, length)[starts].view(np.int64)
+
+    def block_medians(self, per_token: np.ndarray) -> pa.ListArray:
+        """For each row's blocks, the count that most of the block's words reach."""
+        base = per_token.max() + 1
+        ranked = np.sort(self.block_of_word * base + per_token[self.word_places])
+        medians = ranked[(self.word_offsets[:-1] + self.word_offsets[1:] - 1) // 2] % base
+        return pa.ListArray.from_arrays(self.first_blocks, medians).take(self.page_of_row)
+
+
+def _later_copies(grouped: DataFrame) -> DataFrame:
+    """Each group's ``contents`` that an earlier group of its host has too, and counts."""
+
+    # A plain projection would be pushed below the pages' shuffle, and have them parsed again.
+    def distinct_contents(group: pa.Table) -> pa.Table:
+        return group.group_by([*_GROUP, "content"], use_threads=False).aggregate([])
+
+    return (
+        grouped.groupBy(*_GROUP)
+        .applyInArrow(distinct_contents, "host long, group int, content long")
+        .withColumn("first_group", F.min("group").over(Window.partitionBy("host", "content")))
+        .where(F.col("group") > F.col("first_group"))
+        .groupBy(*_GROUP)
+        .agg(F.collect_list("content").alias("contents"))
+    )
+
+
+def _host_counts(grouped: DataFrame, least_tokens: int) -> DataFrame:
+    """For each group of a large host, its repeated runs' ``hashes`` and host-wide page ``counts``.
+
+    A run that is single in its group may recur in another, so all are summed. They travel as
+    arrays, in buckets whose number grows with the host.
+    """
+    schema = f"{_COUNTS_SCHEMA}, bucket long"
+    no_counts = to_arrow_schema(DataType.fromDDL(schema)).empty_table()
+
+    def own_counts(group: pa.Table, copies: pa.Table) -> pa.Table:
+        n_groups = group["n_groups"][0].as_py()
+        if n_groups == 1:
+            return no_counts
+        streams = _Streams(group)
+        is_counted = ~np.isin(streams.contents, pc.list_flatten(copies["contents"]).to_numpy())
+        intervals, n_pages = prefix_intervals(
+            streams.tokens, streams.page_offsets, least_tokens, is_counted
+        )
+        starts, run_hashes = streams.runs(least_tokens)
+        run_of_interval = np.full(len(n_pages), -1)
+        run_of_interval[intervals[starts]] = np.arange(len(starts))
+        has_run = run_of_interval >= 0
+        hashes = np.append(run_hashes[run_of_interval[has_run]], _EVERY_PAGE)
+        counts = np.append(n_pages[has_run], is_counted.sum())
+
+        bucket_of_hash = hashes % math.ceil(n_groups / GROUPS_PER_BUCKET)
+        order, (buckets, sizes) = np.argsort(bucket_of_hash), counted(bucket_of_hash)
+        keys = group.select(_GROUP).take(np.zeros(len(buckets), int))
+        packed = _with_counts(keys, np.cumsum([0, *sizes]), hashes[order], counts[order])
+        return packed.append_column("bucket", pa.array(buckets))
+
+    def summed(bucket: pa.Table) -> pa.Table:
+        lists = pa.concat_arrays(bucket["hashes"].chunks)
+        hashes, counts = lists.values.to_numpy(), pc.list_flatten(bucket["counts"]).to_numpy()
+        _, numbers = np.unique(hashes, return_inverse=True)
+        sums = np.bincount(numbers, counts).astype(np.int64)[numbers]
+        repeated = np.flatnonzero(sums > 1)
+        offsets = np.searchsorted(repeated, lists.offsets.to_numpy())
+        return _with_counts(bucket.select(_GROUP), offsets, hashes[repeated], sums[repeated])
+
+    return (
+        grouped.groupBy(*_GROUP)
+        .cogroup(_later_copies(grouped).groupBy(*_GROUP))
+        .applyInArrow(own_counts, schema)
+        .groupBy("host", "bucket")
+        .applyInArrow(summed, _COUNTS_SCHEMA)
+    )
+
+
+def _with_counts(
+    keys: pa.Table, offsets: np.ndarray, hashes: np.ndarray, counts: np.ndarray
+) -> pa.Table:
+    with_hashes = keys.append_column("hashes", pa.ListArray.from_arrays(offsets, hashes))
+    return with_hashes.append_column("counts", pa.ListArray.from_arrays(offsets, counts))
+
+
+def _count_repeats(
+    group: pa.Table, host_counts: pa.Table, least_tokens: int
+) -> tuple[pa.ListArray, int]:
+    """On how many of the host's pages most of each block's words are, and how many pages it has."""
+    streams = _Streams(group)
+    if group["n_groups"][0].as_py() == 1:
+        per_token = pages_repeating(streams.tokens, streams.page_offsets, least_tokens)
+        return streams.block_medians(per_token), len(streams.contents)
+
+    starts, hashes = streams.runs(least_tokens)
+    repeated, counts = (pc.list_flatten(host_counts[name]) for name in ("hashes", "counts"))
+    found = pc.index_in(np.append(hashes, _EVERY_PAGE), repeated)
+    n_pages = counts.take(found).fill_null(1).to_numpy()
+    from_here = np.ones(len(streams.tokens), np.int64)
+    from_here[starts] = n_pages[:-1]
+    return streams.block_medians(most_around(from_here, least_tokens)), int(n_pages[-1])
 
 
 def _unique_blocks(boilerplate: Boilerplate) -> Column:
@@ -146,13 +264,13 @@ def extract_main_text(
     Null or empty HTML gives an empty text, and HTML of any length or brokenness is read whole.
     Pages without a host are compared with each other. A host's only page is judged by its markup
     alone. Repeated rows and rows without an id each get a result, and no rows give no rows.
+    ``group_pages`` bounds a task's memory and has no bearing on the result.
     """
 
-    def with_repeats(group: pa.Table) -> pa.Table:
-        blocks = pa.concat_arrays(group["blocks"].chunks)
-        repeats, n_pages = _count_repeats(blocks, boilerplate.least_tokens)
-        counted = group.select(["page_id", "url", "blocks"]).append_column("repeats", repeats)
-        return counted.append_column("n_pages", pa.repeat(n_pages, len(group)))
+    def with_repeats(group: pa.Table, host_counts: pa.Table) -> pa.Table:
+        repeats, n_pages = _count_repeats(group, host_counts, boilerplate.least_tokens)
+        rows = group.select(["page_id", "url", "blocks"]).append_column("repeats", repeats)
+        return rows.append_column("n_pages", pa.repeat(n_pages, len(group)))
 
     def is_prose(block: Column) -> Column:
         has_few_links = (block.zone == ARTICLE) | (block.link_share <= MOST_LINK_SHARE)
@@ -162,9 +280,10 @@ def extract_main_text(
         best = F.array_max(blocks.zone)
         return let(best, lambda zone: F.filter(blocks, lambda block: block.zone == zone))
 
+    grouped = _in_groups(pages, group_pages)
     unique = (
-        _in_groups(pages, group_pages)
-        .groupBy("host", "group")
+        grouped.groupBy(*_GROUP)
+        .cogroup(_host_counts(grouped, boilerplate.least_tokens).groupBy(*_GROUP))
         .applyInArrow(with_repeats, f"{_PAGE_SCHEMA}, repeats array<long>, n_pages long")
         .withColumn("unique", _unique_blocks(boilerplate))
     )

@@ -26,11 +26,14 @@ def suffix_array(tokens: np.ndarray) -> np.ndarray:
     return order
 
 
-def pages_repeating(tokens: np.ndarray, page_offsets: np.ndarray, least_tokens: int) -> np.ndarray:
-    """For each token, the most pages that share a substring of ``least_tokens`` or more around it.
+def prefix_intervals(
+    tokens: np.ndarray, page_offsets: np.ndarray, least_tokens: int, is_counted: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The interval of each token's suffix, and how many of the counted pages each interval has.
 
-    Suffixes with such a common prefix are neighbours in the suffix array. Each page must end in a
-    token of its own, so that no substring runs from one page into the next.
+    Suffixes with the same first ``least_tokens`` are neighbours in the suffix array, and form an
+    interval. Each page must end in a token of its own, so that no common prefix runs from one page
+    into the next.
     """
     order = suffix_array(tokens)
     agreeing = np.arange(1, len(tokens))
@@ -38,12 +41,27 @@ def pages_repeating(tokens: np.ndarray, page_offsets: np.ndarray, least_tokens:
         agreeing = agreeing[tokens[order[agreeing] + depth] == tokens[order[agreeing - 1] + depth]]
     starts_interval = np.ones(len(tokens), bool)
     starts_interval[agreeing] = False
-    intervals, n_pages = np.cumsum(starts_interval) - 1, len(page_offsets) - 1
-    sightings, _ = counted(intervals * n_pages + owners(page_offsets)[order])
+    intervals = np.empty(len(tokens), np.int64)
+    intervals[order] = np.cumsum(starts_interval) - 1
+
+    pages, n_pages = owners(page_offsets), len(page_offsets) - 1
+    sightings, _ = counted((intervals * n_pages + pages)[is_counted[pages]])
+    return intervals, np.bincount(sightings // n_pages, minlength=starts_interval.sum())
 
-    from_here = np.empty(len(tokens), np.int64)
-    from_here[order] = np.bincount(sightings // n_pages)[intervals]
+
+def most_around(from_here: np.ndarray, least_tokens: int) -> np.ndarray:
+    """For each token, the highest count among the runs of ``least_tokens`` that it lies in."""
     covering = from_here.copy()
     for depth in range(1, least_tokens):
         np.maximum(covering[depth:], from_here[:-depth], out=covering[depth:])
     return covering
+
+
+def pages_repeating(tokens: np.ndarray, page_offsets: np.ndarray, least_tokens: int) -> np.ndarray:
+    """For each token, the most pages that share a substring of ``least_tokens`` or more around it.
+
+    Each page must end in a token of its own.
+    """
+    every_page = np.ones(len(page_offsets) - 1, bool)
+    intervals, n_pages = prefix_intervals(tokens, page_offsets, least_tokens, every_page)
+    return most_around(n_pages[intervals], least_tokens)

@@ -77,6 +77,27 @@ def test_a_rotating_advert_goes_while_a_near_copy_keeps_its_article(spark):
     assert texts(spark, pages) == articles
 
 
+@pytest.mark.parametrize("group_pages", [2, 25, 256])
+def test_a_rare_advert_goes_however_the_host_is_grouped(spark, group_pages):
+    articles = {number: prose(number, 40) for number in range(120)}
+    adverts = {n: prose(("advert", n % 10), 9) if n < 20 else "" for n in articles}
+    pages = [(n, f"x://a.test/{n}", bare_page("a", articles[n]) + adverts[n]) for n in articles]
+    assert texts(spark, pages, group_pages=group_pages) == articles
+
+
+@pytest.mark.parametrize("group_pages", [1, 6, 256])
+def test_shares_are_of_a_hosts_distinct_pages_however_it_is_grouped(spark, group_pages):
+    notice, quotation = prose("notice", 12), prose("quotation", 12)
+    kept = [[prose(n, 30), *[quotation] * (n < 23)] for n in range(29)]
+    bodies = ["<p>".join([*own, *[notice] * (n < 24)]) for n, own in enumerate(kept)]
+    rows = [("a", f"<article><p>{body}", " ".join(own)) for body, own in zip(bodies, kept)]
+    rows += [rows[0]] * 20 + [("a", "", "")] * 5
+    rows += [("b", f"<p>{prose('b', 30)}<p>{notice}", f"{prose('b', 30)} {notice}")] * 8
+    pages = [(n, f"x://{site}.test/{n}", page) for n, (site, page, _) in enumerate(rows)]
+    wanted = {n: text for n, (*_, text) in enumerate(rows)}
+    assert texts(spark, pages, group_pages=group_pages) == wanted
+
+
 def test_copies_and_quotations_stay_while_a_notice_in_every_article_goes(spark):
     notice, quotation = prose("notice", 12), prose("quotation", 60)
     paragraphs = [[prose(n, 30), quotation] if n < 3 else [prose(n, 30)] for n in range(10)]
