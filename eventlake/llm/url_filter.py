@@ -5,14 +5,14 @@ chain that mixes contexts of zero to three characters by Witten-Bell smoothing,
 varies with the evidence. A URL's score is the difference of its log-likelihoods per character.
 URLs that were kept out of training calibrate that score into a chance.
 
-URLs are first folded to 38 symbols. That bounds the models at 38 to the fourth n-grams, about two
+URLs are first folded to 47 symbols. That bounds the models at 47 to the fourth n-grams, under five
 million, so they are broadcast, and the characters of the URLs are never shuffled.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from string import ascii_lowercase
+from string import ascii_lowercase, digits
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +25,8 @@ ALLOW, BLOCK = VERDICTS = ("allow", "block")
 LONGEST_CONTEXT = 3
 CALIBRATION_ONE_IN = 5
 
-# Every digit is folded to 0, and any other character to *. ^ and $ pad the two ends.
-_PLAIN_SYMBOLS = ascii_lowercase + "0./:?=&#-"
+# A to Z are folded to lower case, and any character not listed to *. ^ and $ pad the two ends.
+_PLAIN_SYMBOLS = ascii_lowercase + digits + "./:?=&#-"
 _PREDICTED_SYMBOLS = len(_PLAIN_SYMBOLS + "*$")
 
 # Keeps the calibration from trusting a handful of URLs whose scores happen to be alike.
@@ -74,8 +74,7 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 def _grams(urls: DataFrame) -> DataFrame:
     """A row for each character of each ``url``, and for its end: the ``gram`` that ends there."""
-    folded = F.regexp_replace(ascii_lower(or_empty("url")), "[1-9]", "0")
-    folded = F.regexp_replace(folded, f"[^{_PLAIN_SYMBOLS}]", "*")
+    folded = F.regexp_replace(ascii_lower(or_empty("url")), f"[^{_PLAIN_SYMBOLS}]", "*")
     padded = F.concat(F.lit("^" * LONGEST_CONTEXT), folded, F.lit("$"))
     grams = F.regexp_extract_all(padded, F.lit(f"(?=(.{{{LONGEST_CONTEXT + 1}}}))"), 1)
     return urls.withColumn("gram", F.explode(grams)).drop("url")

@@ -7,9 +7,11 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from eventlake.functions.columns import hash_bucket
 from eventlake.llm.url_filter import (
     ALLOW,
     BLOCK,
+    CALIBRATION_ONE_IN,
     RULES,
     Rule,
     apply_rules,
@@ -41,8 +43,8 @@ PARTS_AND_RULES = [
 
 
 def steps(url: str | None) -> list[tuple[str, str]]:
-    folded = re.sub("[1-9]", "0", (url or "").encode().lower().decode())
-    padded = f"^^^{re.sub('[^a-z0./:?=&#-]', '*', folded)}$"
+    folded = (url or "").encode().lower().decode()
+    padded = f"^^^{re.sub('[^a-z0-9./:?=&#-]', '*', folded)}$"
     return [(padded[at - 3 : at], padded[at]) for at in range(3, len(padded))]
 
 
@@ -53,7 +55,7 @@ def mean_log_likelihood(url: str | None, examples: list[str]) -> float:
             followers[context[start:]][symbol] += 1
     total = 0.0
     for context, symbol in steps(url):
-        chance = 1 / 37
+        chance = 1 / 46
         for seen in filter(None, (followers[context[start:]] for start in (3, 2, 1, 0))):
             chance = (seen[symbol] + len(seen) * chance) / (seen.total() + len(seen))
         total += math.log(chance)
@@ -90,6 +92,19 @@ def test_the_models_carry_the_rules_over_to_unlisted_hosts(spark):
     }
 
 
+def test_the_models_recognise_held_out_urls_of_every_rule(spark):
+    sections = ["org/en/1", "org/en/2", "org/en/3", "org/es/4", "com/fr/5", "com/de/6"]
+    urls = (f"http://{prose(n, 1)}.example.{sections[n % 6]}{n * 37 % 997}" for n in range(1_200))
+    pages = table(spark, PAGES, enumerate(urls))
+    found = by_id(judge_urls(pages, RULES))
+    recognised = defaultdict(list)
+    for page_id in by_id(pages.where(hash_bucket(CALIBRATION_ONE_IN, "url") == 0)):
+        row = found[page_id]
+        recognised[row["rule"]].append((row["allow_chance"] >= 0.5) == (row["verdict"] == ALLOW))
+    recalls = {rule: sum(hits) / len(hits) for rule, hits in recognised.items()}
+    assert recalls == pytest.approx({rule.name: 1 for rule in RULES}, abs=0.1)
+
+
 def test_sample_chances_are_calibrated(spark, sample_dir):
     found = list(by_id(url_verdicts(spark, sample_dir)).values())
     assert len(found) == len(sample_rows(sample_dir, "pages"))
