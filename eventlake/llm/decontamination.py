@@ -31,26 +31,40 @@ SEGMENT_WORDS = 1_000
 class Matching:
     """An overlap is a ``window`` of aligned words, of which at most ``substitutions`` differ.
 
-    An item with fewer words than that takes must occur whole. One of under ``shortest_item`` words
-    would occur by chance, and is never matched.
+    A shorter item needs as many equal words, or all its own but ``short_substitutions``; the
+    ``short_masks`` help to find those. One of under ``shortest_item`` words would occur in other
+    text by chance, and matches only a document that has just the same words.
     """
 
     window: int = 13
     substitutions: int = 2
     shortest_item: int = 8
     masks: tuple[str, ...] = ("1111101", "1011000111")
+    short_substitutions: int = 1
+    short_masks: tuple[str, ...] = ("1010111",)
 
     def __post_init__(self) -> None:
-        placements = [
-            {start + place for place in _ones(mask)}
-            for mask in self.masks
-            for start in range(self.window - len(mask) + 1)
-        ]
-        for replaced in combinations(range(self.window), self.substitutions):
-            if not any(placement.isdisjoint(replaced) for placement in placements):
-                raise ValueError(f"No mask finds a window whose words {replaced} are replaced.")
-        if min(map(len, self.masks)) > self.shortest_item:
+        _require_lossless(self.masks, self.window, self.substitutions)
+        if min(map(len, self.all_masks)) > self.shortest_item:
             raise ValueError(f"No mask fits an item of {self.shortest_item} words.")
+        for n_words in range(self.shortest_item, self.window):
+            spare = max(self.short_substitutions, n_words - self.window + self.substitutions)
+            _require_lossless(self.all_masks, n_words, spare)
+
+    @property
+    def all_masks(self) -> tuple[str, ...]:
+        return self.masks + self.short_masks
+
+
+def _require_lossless(masks: tuple[str, ...], n_words: int, substitutions: int) -> None:
+    placements = [
+        {start + place for place in _ones(mask)}
+        for mask in masks
+        for start in range(n_words - len(mask) + 1)
+    ]
+    for replaced in combinations(range(n_words), substitutions):
+        if not any(placement.isdisjoint(replaced) for placement in placements):
+            raise ValueError(f"No mask finds {n_words} words of which {replaced} are replaced.")
 
 
 def _ones(mask: str) -> list[int]:
@@ -63,15 +77,27 @@ def _word_hashes() -> Column:
     return F.transform(words, lambda word: F.xxhash64(word))
 
 
-def _with_seeds(rows: DataFrame, words: str, place: str, matching: Matching) -> DataFrame:
-    """A row with the ``seed`` of each mask at each ``place`` in ``words`` where it fits."""
+def _with_seeds(
+    rows: DataFrame, words: str, place: str, matching: Matching, shortest: Column
+) -> DataFrame:
+    """A row with the ``seed`` of each mask at each ``place`` in ``words`` where it fits.
+
+    Seeds that serve only items of under ``shortest`` words are left out.
+    """
+
+    def is_wanted(mask: str) -> Column:
+        fits = F.col(place) + len(mask) <= F.size(words)
+        return fits if mask in matching.masks else (shortest < matching.window) & fits
+
     seeds = [
         F.when(
-            F.col(place) + len(mask) <= F.size(words),
+            is_wanted(mask),
             F.xxhash64(F.lit(number), *(F.get(words, F.col(place) + one) for one in _ones(mask))),
         )
-        for number, mask in enumerate(matching.masks)
+        for number, mask in enumerate(matching.all_masks)
     ]
+    is_matched_whole = F.greatest(shortest, F.size(words)) < matching.shortest_item
+    seeds.append(F.when((F.col(place) == 0) & is_matched_whole, F.xxhash64(words)))
     return (
         rows.select("*", F.posexplode_outer(words).alias(place, "word"))
         .select(*rows.columns, place, F.explode(F.array(*seeds)).alias("seed"))
@@ -83,30 +109,35 @@ def _segments(benchmark: DataFrame, matching: Matching) -> DataFrame:
     """The distinct items, cut into overlapping segments so that a long one can't swell a block."""
     n_words = F.size("item_words")
     last_start = F.greatest(n_words - matching.window, F.lit(0)) + 1
+    most_needed = F.lit(matching.window - matching.substitutions)
     return (
         benchmark.groupBy(_word_hashes().alias("item_words"))
         .agg(F.min("item_id").alias("item_id"))
-        .where(n_words >= matching.shortest_item)
+        .where(n_words > 0)
         .withColumn("start", F.explode(F.sequence(F.lit(1), last_start, F.lit(SEGMENT_WORDS))))
         .select(
             "item_id",
-            F.least(n_words, F.lit(matching.window - matching.substitutions)).alias("needed"),
+            F.least(n_words - matching.short_substitutions, most_needed).alias("needed"),
             F.slice("item_words", "start", SEGMENT_WORDS + matching.window - 1).alias("item_words"),
         )
     )
 
 
-def _verified_windows(texts: DataFrame, segments: DataFrame, matching: Matching) -> DataFrame:
+def _verified_windows(
+    texts: DataFrame, segments: DataFrame, matching: Matching, shortest: int
+) -> DataFrame:
     """Every window around a seed hit that has enough equal words, with its ``start``."""
     # A seed names its segment by a key, since the words would be copied for each one.
     keyed = segments.withColumn("segment", F.xxhash64(*segments.columns))
-    item_seeds = _with_seeds(keyed, "item_words", "item_place", matching)
+    item_seeds = _with_seeds(keyed, "item_words", "item_place", matching, F.size("item_words"))
+    may_lie_inside = F.size("item_words") >= matching.shortest_item
     hits = (
-        _with_seeds(texts, "words", "place", matching)
+        _with_seeds(texts, "words", "place", matching, F.lit(shortest))
         .join(F.broadcast(item_seeds.select("seed", "segment", "item_place")), "seed")
         .join(F.broadcast(keyed), "segment")
+        .where(may_lie_inside | (F.col("words") == F.col("item_words")))
     )
-    shifts = F.lit(list(range(matching.window - min(map(len, matching.masks)) + 1)))
+    shifts = F.lit(list(range(matching.window - min(map(len, matching.all_masks)) + 1)))
     start, item_start = F.col("place") - F.col("shift"), F.col("item_place") - F.col("shift")
     pairs = (
         (F.get("words", start + step), F.get("item_words", item_start + step))
@@ -144,11 +175,12 @@ def find_overlaps(
     )
     with scratch_folder(spark, "benchmark") as scratch:
         segments = stored(_segments(benchmark, matching), scratch)
-        n_words = segments.agg(F.sum(F.size("item_words"))).first()[0] or 0
+        sizes = segments.agg(F.sum(F.size("item_words")), F.min(F.size("item_words"))).first()
+        n_words, shortest = (size or 0 for size in sizes)
         n_blocks = max(1, math.ceil(n_words / block_words))
         block = hash_bucket(n_blocks, "item_words")
         windows = (
-            _verified_windows(texts, segments.where(block == number), matching)
+            _verified_windows(texts, segments.where(block == number), matching, shortest)
             for number in range(n_blocks)
         )
         extent = [F.min("start").alias("start"), F.max("stop").alias("stop")]

@@ -50,6 +50,28 @@ def test_two_replaced_words_never_hide_a_window_and_three_always_do(spark):
     assert_rows(found.select("doc_id", "n_equal"), wanted)
 
 
+def test_one_replaced_word_never_hides_a_short_item_and_two_always_do(spark):
+    items = {length: prose(("item", length), length) for length in range(8, 13)}
+    edits = [(n, places) for n in items for k in range(3) for places in combinations(range(n), k)]
+    # Made-up documents, each around an item with some of its words replaced.
+    rows = [
+        (n, f"{prose(n, n % 4)} {replaced(items[length], places)} {prose(-n, n % 3)}")
+        for n, (length, places) in enumerate(edits)
+    ]
+    found = find_overlaps(documents(spark, rows), table(spark, ITEMS, items.items()))
+    wanted = [(n, size, size - len(at)) for n, (size, at) in enumerate(edits) if len(at) < 2]
+    assert_rows(found.select("doc_id", "item_id", "n_equal"), wanted)
+
+
+def test_an_item_of_under_eight_words_matches_only_a_document_of_the_same_words(spark):
+    items = [(length, prose(("item", length), length)) for length in range(8)]
+    rows = [(n, f"{item.upper()}?") for n, item in items]
+    rows += [(10 + n, f"{item} more") for n, item in items]
+    rows += [(20 + n, replaced(item, [n - 2])) for n, item in items[2:]]
+    found = find_overlaps(documents(spark, rows), table(spark, ITEMS, items)).drop("row_key")
+    assert_rows(found, [(n, n, 0, n, n) for n in range(1, 8)])
+
+
 def test_chance_overlaps_of_a_two_word_language_in_several_blocks(spark):
     pick = random.Random(5)
     texts = [" ".join(pick.choices(["x", "y"], k=pick.randint(8, 24))) for _ in range(90)]
@@ -58,7 +80,7 @@ def test_chance_overlaps_of_a_two_word_language_in_several_blocks(spark):
         (doc_id, item_id, best)
         for doc_id, text in rows
         for item_id, item in items
-        if (best := best_window(text, item)) >= min(11, len(item.split()))
+        if (best := best_window(text, item)) >= min(11, len(item.split()) - 1)
     ]
     found = find_overlaps(documents(spark, rows), table(spark, ITEMS, items), block_words=120)
     assert 100 < len(wanted) < 1_000
@@ -70,13 +92,15 @@ def test_odd_rows(spark):
     items = [(9, item), (4, item.upper()), (None, long_item), (5, short_item), (6, None), (7, "")]
     rows = [(1, f"{prose(0, 200_000)} {item}"), *[(2, item.title().replace(" ", ",\n"))] * 2]
     rows += [(None, " ".join(long_item.split()[994:1_007])), (3, short_item)]
+    rows += [(4, f"{short_item} more")]
     corpus = documents(spark, rows + [(None, text) for text in ODD_TEXTS])
     benchmark = table(spark, ITEMS, items)
     found = find_overlaps(corpus, benchmark).select("doc_id", "item_id", "start", "stop")
-    assert_rows(found, [(1, 4, 199_998, 200_020), (2, 4, 0, 20), (None, None, 0, 13)])
+    wanted = [(1, 4, 199_998, 200_020), (2, 4, 0, 20), (None, None, 0, 13), (3, 5, 0, 7)]
+    assert_rows(found, wanted)
     kept = drop_contaminated(corpus, benchmark)
     assert kept.schema == corpus.schema
-    assert_rows(kept.select("text"), [(text,) for text in [short_item, *ODD_TEXTS]])
+    assert_rows(kept.select("text"), [(text,) for text in [f"{short_item} more", *ODD_TEXTS]])
 
 
 def test_empty_tables(spark):
@@ -88,5 +112,7 @@ def test_empty_tables(spark):
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="No mask finds"):
         Matching(masks=("111111",))
+    with pytest.raises(ValueError, match="No mask finds 8 words"):
+        Matching(short_masks=())
     with pytest.raises(ValueError, match="No mask fits"):
         Matching(shortest_item=5)
