@@ -26,13 +26,16 @@ MOST_REPEATED_PERCENT = 20
 # Ranks in a sketch are off by at most one part in this many.
 SKETCH_ACCURACY = 2_000
 
+# The quartiles, and then every percentile above them.
+_QUANTILES = [percent / 100 for percent in (25, *range(75, 100))]
+
 
 @dataclass(frozen=True)
 class Signal:
     """A figure of a document, as SQL over its counts.
 
-    ``least_spread`` stands in for a narrower range between the quartiles: where nearly all
-    documents have no symbol, a single one shouldn't be an outlier.
+    ``least_spread`` stands in for a narrower measured spread: where no other document has a
+    symbol, a single one shouldn't be an outlier.
     """
 
     name: str
@@ -115,28 +118,45 @@ def _words_in_repeats(windows: Column) -> Column:
     return F.when(has_repeats, let(places, covered)).otherwise(0)
 
 
+def _spread(quantiles: Column, least_spread: float, reach: float) -> Column:
+    """The range between the quartiles or, for a signal that is often zero, its upper tail if wider.
+
+    Quartiles say nothing about a signal that only some documents have. The tail ends at the highest
+    percentile that the quartiles alone would let pass, so outliers can't widen their own limit.
+    """
+    lower, upper = quantiles[0], quantiles[1]
+    central = F.greatest(upper - lower, F.lit(least_spread))
+    tail_end = F.array_max(F.filter(quantiles, lambda value: value <= upper + reach * central))
+    return F.greatest(central, F.when(lower == 0, tail_end - upper))
+
+
 def learn_limits(
     counts: DataFrame, signals: Sequence[Signal], reach: float, least_peers: int
 ) -> DataFrame:
-    """The ``limits`` of each signal, ``reach`` interquartile ranges beyond its quartiles.
+    """The ``limits`` of each signal, ``reach`` times its spread beyond its quartiles.
 
     There is a row for each language and source, each language (null source) and the corpus (both
     null), provided that ``least_peers`` of its documents pass the base rules. Each task sketches
     its own rows and only sketches are shuffled, so a dominant source costs no more than another.
     """
 
+    def sketched(signal: Signal) -> Column:
+        figure = F.expr(signal.formula)
+        return F.percentile_approx(figure, _QUANTILES, SKETCH_ACCURACY).alias(signal.name)
+
     def limits(signal: Signal) -> Column:
-        quartiles = F.percentile_approx(F.expr(signal.formula), [0.25, 0.75], SKETCH_ACCURACY)
-        margin = reach * F.greatest(quartiles[1] - quartiles[0], F.lit(signal.least_spread))
-        low = quartiles[0] - margin if signal.has_lower_limit else F.lit(float("-inf"))
-        high = quartiles[1] + margin if signal.has_upper_limit else F.lit(float("inf"))
+        quantiles = F.col(signal.name)
+        margin = reach * _spread(quantiles, signal.least_spread, reach)
+        low = quantiles[0] - margin if signal.has_lower_limit else F.lit(float("-inf"))
+        high = quantiles[1] + margin if signal.has_upper_limit else F.lit(float("inf"))
         return F.struct(low.alias("low"), high.alias("high")).alias(signal.name)
 
     return (
         counts.where(~F.col("base_failed"))
         .rollup(*_GROUP)
-        .agg(F.count("*").alias("n_peers"), F.struct(*map(limits, signals)).alias("limits"))
+        .agg(F.count("*").alias("n_peers"), *map(sketched, signals))
         .where(F.col("n_peers") >= least_peers)
+        .select(*_GROUP, "n_peers", F.struct(*map(limits, signals)).alias("limits"))
     )
 
 

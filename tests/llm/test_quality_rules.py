@@ -71,6 +71,20 @@ def test_limits_follow_the_source_then_the_language_then_the_corpus(spark):
     }
 
 
+def test_a_mostly_zero_signal_follows_its_groups_tail_but_not_its_junk(spark):
+    def marked(seed: int, n_symbols: int) -> str:
+        """Made-up text with a symbol after each of its first words."""
+        return prose(seed, 40).replace(" ", "& ", n_symbols)
+
+    rows = [(n, marked(n, 1 + n % 6 if n < 60 else 0), "en", "forum") for n in range(300)]
+    rows += [(n, with_symbols(n), "en", "forum") for n in range(300, 310)]
+    rows += [(n, marked(n, 6 if n == 310 else 0), "en", "news") for n in range(310, 500)]
+    found = by_id(judge_by_rules(documents(spark, rows)))
+    assert {n: row["outliers"] for n, row in found.items() if not row["kept"]} == {
+        n: ["symbols"] for n in range(300, 311)
+    }
+
+
 def test_a_dominant_source_is_spread_over_tasks(spark):
     rows = [(n, prose(n, 12), "en", "hot" if n % 2 else f"site{n % 20}") for n in range(30_000)]
     with settings(spark, MANY_TASKS), watching_tasks(spark) as tasks:
