@@ -6,8 +6,9 @@ Repetition can't reveal a reader's comment or a changing advert, so the unique r
 then checked against what their markup says.
 
 To bound memory, large hosts are cut into groups, each with a suffix array of its own. The page
-counts of all the arrays' intervals are then summed over the host, so every page is compared with
-every other, and the grouping changes no result. Only visible text and hashes are shuffled.
+counts of the arrays' intervals are then summed over the host, so every page is compared with every
+other, and the grouping changes no result. What is shuffled is the visible text, compressed, a short
+fingerprint for each run of tokens, and whole hashes for the runs whose sum can decide something.
 """
 
 import math
@@ -19,13 +20,25 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
 from eventlake.functions.columns import hash_bucket
-from eventlake.llm.batches import counted, gram_hashes, owners, slices, token_hashes
+from eventlake.llm.batches import counted, gram_hashes, owners, slices
 from eventlake.llm.corpus import let, or_empty, read_corpus, url_host
-from eventlake.llm.markup import ARTICLE, BLOCK_SCHEMA, FURNITURE, MAIN, text_blocks
+from eventlake.llm.fingerprints import (
+    COUNTS_SCHEMA,
+    LIST_SCHEMA,
+    SUMS_SCHEMA,
+    candidate_lists,
+    count_lists,
+    fingerprint_lists,
+    is_listed,
+    sum_lists,
+    sums_of,
+)
+from eventlake.llm.markup import ARTICLE, BLOCK_SCHEMA, FURNITURE, MAIN, block_reader
+from eventlake.llm.packed_pages import PACKED_SCHEMA, packed_pages, unpacked_pages, word_hashes
 from eventlake.llm.suffixes import most_around, pages_repeating, prefix_intervals
 from eventlake.workspace import new_folder, stored
 
@@ -35,8 +48,9 @@ MOST_BROADCAST_HOSTS = 4_000_000
 MOST_LINK_SHARE = 0.7
 
 _PAGE_SCHEMA = f"page_id long, url string, blocks array<{BLOCK_SCHEMA}>"
+_PACKED_SCHEMA = f"page_id long, url string, {PACKED_SCHEMA}"
 _GROUP = ["host", "group"]
-_COUNTS_SCHEMA = "host long, group int, hashes array<long>, counts array<long>"
+_GROUP_SCHEMA = "host long, group int"
 
 # Stands for a run of tokens that every page has, so its sum is the number of the host's pages.
 _EVERY_PAGE = -1
@@ -68,16 +82,17 @@ class Boilerplate:
 
 
 def _parsed(pages: DataFrame) -> DataFrame:
-    block_type = to_arrow_type(DataType.fromDDL(f"array<{BLOCK_SCHEMA}>"))
+    names = DataType.fromDDL(_PACKED_SCHEMA).names
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        text_blocks = block_reader()
         for batch in batches:
             for rows in slices(batch["html"]):
                 blocks = [list(text_blocks(page)) for page in batch["html"][rows].to_pylist()]
-                yield batch[rows].set_column(2, "blocks", pa.array(blocks, block_type))
+                yield pa.record_batch([*batch[rows].columns[:2], *packed_pages(blocks)], names)
 
     wanted = [F.col("page_id").cast("long"), F.col("url").cast("string")]
-    return pages.select(*wanted, or_empty("html").alias("html")).mapInArrow(parse, _PAGE_SCHEMA)
+    return pages.select(*wanted, or_empty("html").alias("html")).mapInArrow(parse, _PACKED_SCHEMA)
 
 
 def _in_groups(pages: DataFrame, group_pages: int) -> DataFrame:
@@ -92,7 +107,7 @@ def _in_groups(pages: DataFrame, group_pages: int) -> DataFrame:
         large = F.broadcast(large)
     return (
         _parsed(pages)
-        .select("*", host, F.xxhash64("blocks.text", "blocks.element").alias("content"))
+        .select("*", host)
         .join(large, "host", "left")
         .withColumn("n_groups", F.coalesce("n_groups", F.lit(1)))
         .withColumn("group", hash_bucket(F.col("n_groups"), "page_id", "url"))
@@ -111,9 +126,10 @@ class _Streams:
         self.contents, firsts, self.page_of_row = np.unique(
             group["content"].to_numpy(), return_index=True, return_inverse=True
         )
-        blocks = pa.concat_arrays(group["blocks"].chunks).take(firsts)
+        self.row_blocks = unpacked_pages(group["packed"])
+        blocks = self.row_blocks.take(firsts)
         self.first_blocks = blocks.offsets.to_numpy()
-        words, self.word_offsets = token_hashes(blocks.values.field("text"))
+        words, self.word_offsets = word_hashes(blocks.values.field("text"))
         self.block_of_word = owners(self.word_offsets)
         block_offsets = self.word_offsets + 2 * np.arange(len(self.word_offsets))
         marks = blocks.values.field("element").to_numpy().view(np.uint64)
@@ -132,12 +148,25 @@ class _Streams:
         starts = np.flatnonzero(np.arange(len(self.tokens)) + length < stops)
         return starts, gram_hashes(self.tokens, length)[starts].view(np.int64)
 
+    def reach_outside_content(self, starts: np.ndarray, length: int) -> np.ndarray:
+        """Whether each run has a word that the markup of some row doesn't call content."""
+        is_outside = np.zeros(self.first_blocks[-1], bool)
+        numbers = self._by_row(np.arange(len(is_outside))).values.to_numpy()
+        is_outside[numbers[self.row_blocks.values.field("zone").to_numpy() < MAIN]] = True
+        so_far = np.zeros(len(self.tokens) + 1, np.int64)
+        so_far[self.word_places + 1] = is_outside[self.block_of_word]
+        np.cumsum(so_far, out=so_far)
+        return so_far[starts + length] > so_far[starts]
+
     def block_medians(self, per_token: np.ndarray) -> pa.ListArray:
         """For each row's blocks, the count that most of the block's words reach."""
         base = per_token.max() + 1
         ranked = np.sort(self.block_of_word * base + per_token[self.word_places])
         medians = ranked[(self.word_offsets[:-1] + self.word_offsets[1:] - 1) // 2] % base
-        return pa.ListArray.from_arrays(self.first_blocks, medians).take(self.page_of_row)
+        return self._by_row(medians)
+
+    def _by_row(self, per_block: np.ndarray) -> pa.ListArray:
+        return pa.ListArray.from_arrays(self.first_blocks, per_block).take(self.page_of_row)
 
 
 def _later_copies(grouped: DataFrame) -> DataFrame:
@@ -157,75 +186,106 @@ def _later_copies(grouped: DataFrame) -> DataFrame:
     )
 
 
-def _host_counts(grouped: DataFrame, least_tokens: int) -> DataFrame:
-    """For each group of a large host, its repeated runs' ``hashes`` and host-wide page ``counts``.
+def _is_counted(streams: _Streams, copies: pa.Table) -> np.ndarray:
+    return ~np.isin(streams.contents, pc.list_flatten(copies["contents"]).to_numpy())
+
+
+def _n_buckets(group: pa.Table) -> int:
+    return math.ceil(group["n_groups"][0].as_py() / GROUPS_PER_BUCKET)
+
+
+def _with_keys(group: pa.Table, lists: pa.Table) -> pa.Table:
+    keys = group.select(_GROUP).take(np.zeros(len(lists), int))
+    return pa.table([*keys.columns, *lists.columns], [*_GROUP, *lists.column_names])
+
+
+def _candidates(grouped: DataFrame, copies: DataFrame, boilerplate: Boilerplate) -> DataFrame:
+    """For each group of a large host, the fingerprints of the runs that need a host-wide count.
+
+    Outside the content, a second page decides, wherever in the host it is. Inside, a count decides
+    only if it reaches a share of the host's pages, and then it reaches that share in some group.
+    Runs of these two kinds are wanted, and are looked for among all runs of all the host's groups.
+    """
+    schema = f"{_GROUP_SCHEMA}, {LIST_SCHEMA}"
+    no_lists = to_arrow_schema(DataType.fromDDL(schema)).empty_table()
+    length, share = boilerplate.least_tokens, boilerplate.in_content.share
+
+    def own_lists(group: pa.Table, own_copies: pa.Table) -> pa.Table:
+        if group["n_groups"][0].as_py() == 1:
+            return no_lists
+        streams = _Streams(group)
+        starts, run_hashes = streams.runs(length)
+        hashes, sightings = counted(run_hashes)
+        is_wanted = sightings >= np.floor(share * _is_counted(streams, own_copies).sum())
+        outside = np.sort(run_hashes[streams.reach_outside_content(starts, length)])
+        is_wanted[np.searchsorted(hashes, outside)] = True
+
+        # A wanted run that recurs within the group is listed twice, and so matches itself.
+        wanted = np.append(hashes[is_wanted], _EVERY_PAGE)
+        others = np.append(hashes[~is_wanted | (sightings > 1)], _EVERY_PAGE)
+        return _with_keys(group, fingerprint_lists(wanted, others, _n_buckets(group)))
+
+    return (
+        grouped.groupBy(*_GROUP)
+        .cogroup(copies.groupBy(*_GROUP))
+        .applyInArrow(own_lists, schema)
+        .groupBy("host", "bucket")
+        .applyInArrow(candidate_lists, schema)
+    )
+
+
+def _host_counts(grouped: DataFrame, boilerplate: Boilerplate) -> DataFrame:
+    """For each group of a large host, the host-wide page counts of its candidates.
 
-    A run that is single in its group may recur in another, so all are summed. They travel as
-    arrays, in buckets whose number grows with the host.
+    Any other run is on one page only, or lies in content and is too rare to be a template's. The
+    counts travel as lists, in buckets whose number grows with the host.
     """
-    schema = f"{_COUNTS_SCHEMA}, bucket long"
+    least_tokens = boilerplate.least_tokens
+    schema = f"{_GROUP_SCHEMA}, {COUNTS_SCHEMA}"
     no_counts = to_arrow_schema(DataType.fromDDL(schema)).empty_table()
 
-    def own_counts(group: pa.Table, copies: pa.Table) -> pa.Table:
-        n_groups = group["n_groups"][0].as_py()
-        if n_groups == 1:
+    def own_counts(group: pa.Table, copies_and_candidates: pa.Table) -> pa.Table:
+        if group["n_groups"][0].as_py() == 1:
             return no_counts
         streams = _Streams(group)
-        is_counted = ~np.isin(streams.contents, pc.list_flatten(copies["contents"]).to_numpy())
+        is_counted = _is_counted(streams, copies_and_candidates)
         intervals, n_pages = prefix_intervals(
             streams.tokens, streams.page_offsets, least_tokens, is_counted
         )
         starts, run_hashes = streams.runs(least_tokens)
+        lists = copies_and_candidates.select(["bucket", "fingerprints"]).drop_null()
+        listed = np.flatnonzero(is_listed(run_hashes, lists, _n_buckets(group)))
         run_of_interval = np.full(len(n_pages), -1)
-        run_of_interval[intervals[starts]] = np.arange(len(starts))
+        run_of_interval[intervals[starts[listed]]] = listed
         has_run = run_of_interval >= 0
         hashes = np.append(run_hashes[run_of_interval[has_run]], _EVERY_PAGE)
         counts = np.append(n_pages[has_run], is_counted.sum())
+        return _with_keys(group, count_lists(hashes, counts, _n_buckets(group)))
 
-        bucket_of_hash = hashes % math.ceil(n_groups / GROUPS_PER_BUCKET)
-        order, (buckets, sizes) = np.argsort(bucket_of_hash), counted(bucket_of_hash)
-        keys = group.select(_GROUP).take(np.zeros(len(buckets), int))
-        packed = _with_counts(keys, np.cumsum([0, *sizes]), hashes[order], counts[order])
-        return packed.append_column("bucket", pa.array(buckets))
-
-    def summed(bucket: pa.Table) -> pa.Table:
-        lists = pa.concat_arrays(bucket["hashes"].chunks)
-        hashes, counts = lists.values.to_numpy(), pc.list_flatten(bucket["counts"]).to_numpy()
-        _, numbers = np.unique(hashes, return_inverse=True)
-        sums = np.bincount(numbers, counts).astype(np.int64)[numbers]
-        repeated = np.flatnonzero(sums > 1)
-        offsets = np.searchsorted(repeated, lists.offsets.to_numpy())
-        return _with_counts(bucket.select(_GROUP), offsets, hashes[repeated], sums[repeated])
-
+    copies = _later_copies(grouped)
+    candidates = _candidates(grouped, copies, boilerplate)
     return (
         grouped.groupBy(*_GROUP)
-        .cogroup(_later_copies(grouped).groupBy(*_GROUP))
+        .cogroup(copies.unionByName(candidates, allowMissingColumns=True).groupBy(*_GROUP))
         .applyInArrow(own_counts, schema)
         .groupBy("host", "bucket")
-        .applyInArrow(summed, _COUNTS_SCHEMA)
+        .applyInArrow(sum_lists, f"{_GROUP_SCHEMA}, {SUMS_SCHEMA}")
     )
 
 
-def _with_counts(
-    keys: pa.Table, offsets: np.ndarray, hashes: np.ndarray, counts: np.ndarray
-) -> pa.Table:
-    with_hashes = keys.append_column("hashes", pa.ListArray.from_arrays(offsets, hashes))
-    return with_hashes.append_column("counts", pa.ListArray.from_arrays(offsets, counts))
-
-
 def _count_repeats(
-    group: pa.Table, host_counts: pa.Table, least_tokens: int
+    group: pa.Table, streams: _Streams, host_counts: pa.Table, least_tokens: int
 ) -> tuple[pa.ListArray, int]:
-    """On how many of the host's pages most of each block's words are, and how many pages it has."""
-    streams = _Streams(group)
+    """On how many of the host's pages most of each block's words are, and how many pages it has.
+
+    For content that is too rare to be a template's, the figure may be lower than the true one.
+    """
     if group["n_groups"][0].as_py() == 1:
         per_token = pages_repeating(streams.tokens, streams.page_offsets, least_tokens)
         return streams.block_medians(per_token), len(streams.contents)
 
     starts, hashes = streams.runs(least_tokens)
-    repeated, counts = (pc.list_flatten(host_counts[name]) for name in ("hashes", "counts"))
-    found = pc.index_in(np.append(hashes, _EVERY_PAGE), repeated)
-    n_pages = counts.take(found).fill_null(1).to_numpy()
+    n_pages = np.maximum(sums_of(np.append(hashes, _EVERY_PAGE), host_counts, _n_buckets(group)), 1)
     from_here = np.ones(len(streams.tokens), np.int64)
     from_here[starts] = n_pages[:-1]
     return streams.block_medians(most_around(from_here, least_tokens)), int(n_pages[-1])
@@ -268,8 +328,10 @@ def extract_main_text(
     """
 
     def with_repeats(group: pa.Table, host_counts: pa.Table) -> pa.Table:
-        repeats, n_pages = _count_repeats(group, host_counts, boilerplate.least_tokens)
-        rows = group.select(["page_id", "url", "blocks"]).append_column("repeats", repeats)
+        streams = _Streams(group)
+        repeats, n_pages = _count_repeats(group, streams, host_counts, boilerplate.least_tokens)
+        rows = group.select(["page_id", "url"]).append_column("blocks", streams.row_blocks)
+        rows = rows.append_column("repeats", repeats)
         return rows.append_column("n_pages", pa.repeat(n_pages, len(group)))
 
     def is_prose(block: Column) -> Column:
@@ -283,7 +345,7 @@ def extract_main_text(
     grouped = _in_groups(pages, group_pages)
     unique = (
         grouped.groupBy(*_GROUP)
-        .cogroup(_host_counts(grouped, boilerplate.least_tokens).groupBy(*_GROUP))
+        .cogroup(_host_counts(grouped, boilerplate).groupBy(*_GROUP))
         .applyInArrow(with_repeats, f"{_PAGE_SCHEMA}, repeats array<long>, n_pages long")
         .withColumn("unique", _unique_blocks(boilerplate))
     )

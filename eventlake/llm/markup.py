@@ -6,8 +6,9 @@ Pages are rarely well-formed, so this is one tolerant pass over the tags and bui
 import html
 import re
 import zlib
-from collections import Counter
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from functools import lru_cache, partial
 from typing import NamedTuple
 
 # What the markup around a block claims: not content, nothing, the main area, the article itself.
@@ -48,6 +49,10 @@ _NAME_WORD = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*|([a-z]+)")
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
+# Attributes can hold whole files, which a cache must not keep alive.
+_LONGEST_CACHED_TAG = 200
+_MOST_CACHED_TAGS = 16_384
+
 
 class Block(NamedTuple):
     """Text between two block-level tags. ``element`` is a checksum of the tags that it lies in."""
@@ -81,53 +86,76 @@ def _zone(tag: str, attribute_text: str, outer: int) -> int:
     return max(outer, MAIN) if words & _MAIN_WORDS else outer
 
 
+def _child(outer: _Element, tag: str, attribute_text: str) -> _Element:
+    path = outer.path if tag in _INLINE else zlib.crc32(tag.encode(), outer.path)
+    return _Element(tag, path, _zone(tag, attribute_text, outer.zone))
+
+
 class _OpenElements:
     """The elements around the current place in a page, outermost first."""
 
-    def __init__(self) -> None:
+    def __init__(self, cached_child: Callable[..., _Element]) -> None:
+        self.cached_child = cached_child
         self.stack = [_Element("", 0, UNMARKED)]
-        self.counts: Counter[str] = Counter()
+        self.counts: defaultdict[str, int] = defaultdict(int)
 
     def open(self, tag: str, attribute_text: str) -> None:
-        if tag not in _INLINE:
+        if self.counts["p"] and tag not in _INLINE:
             self.close("p")
         if tag in _ENDED_BY_SIBLING and self.stack[-1].tag == tag:
             self.close(tag)
         outer = self.stack[-1]
-        path = outer.path if tag in _INLINE else zlib.crc32(tag.encode(), outer.path)
         # Highlighted source code has spans with names such as "comment".
         attribute_text = "" if self.counts["pre"] or self.counts["code"] else attribute_text
-        self.stack.append(_Element(tag, path, _zone(tag, attribute_text, outer.zone)))
+        is_short = len(outer.tag) + len(tag) + len(attribute_text) <= _LONGEST_CACHED_TAG
+        self.stack.append((self.cached_child if is_short else _child)(outer, tag, attribute_text))
         self.counts[tag] += 1
 
     def close(self, tag: str) -> None:
         """Close the innermost ``tag``, if there is one, and whatever was left open inside it."""
-        remaining = self.counts[tag] - 1
-        while self.counts[tag] > max(remaining, 0):
-            self.counts[self.stack.pop().tag] -= 1
+        closed = None
+        while closed != tag and self.counts[tag]:
+            closed = self.stack.pop().tag
+            self.counts[closed] -= 1
 
 
 def text_blocks(page: str) -> Iterator[Block]:
     """The page's non-empty blocks in order, with references decoded and white space collapsed."""
-    elements = _OpenElements()
+    return block_reader()(page)
+
+
+def block_reader() -> Callable[[str], Iterator[Block]]:
+    """``text_blocks`` for many pages in turn: it works out only once what a recurring tag says."""
+    return partial(_text_blocks, lru_cache(_MOST_CACHED_TAGS)(_child))
+
+
+def _text_blocks(cached_child: Callable[..., _Element], page: str) -> Iterator[Block]:
+    elements = _OpenElements(cached_child)
+    stack, counts = elements.stack, elements.counts
     pieces: list[str] = []
-    holder, linked = elements.stack[-1], 0
-    for token in _TOKEN.finditer(page):
-        tag, current = (token["tag"] or "").lower(), elements.stack[-1]
-        ends_block = current.zone != holder.zone if token["text"] else tag and tag not in _INLINE
-        if ends_block and pieces:
+    holder, linked = stack[-1], 0
+    for _, end, tag, attribute_text, text in map(re.Match.groups, _TOKEN.finditer(page)):
+        tag = tag and tag.lower()
+        if pieces and (stack[-1].zone != holder.zone if text else tag and tag not in _INLINE):
             yield from _block(pieces, holder, linked)
             pieces, linked = [], 0
-        if token["text"]:
-            pieces.append(html.unescape(_ENDLESS_REFERENCE.sub("\ufffd", token["text"])))
-            holder, linked = current, linked + len(pieces[-1].strip()) * bool(elements.counts["a"])
-        elif token["end"]:
+        if text:
+            if "&" in text:
+                text = html.unescape(_ENDLESS_REFERENCE.sub("\ufffd", text))
+            if counts["a"]:
+                linked += len(text.strip())
+            pieces.append(text)
+            holder = stack[-1]
+        elif end:
             elements.close(tag)
-        elif tag and tag not in _VOID and not token["attributes"].endswith(('"/', " /")):
-            elements.open(tag, token["attributes"])
+        elif tag and tag not in _VOID and not attribute_text.endswith(('"/', " /")):
+            elements.open(tag, attribute_text)
     yield from _block(pieces, holder, linked)
 
 
-def _block(pieces: list[str], holder: _Element, linked: int) -> Iterator[Block]:
-    if text := " ".join("".join(pieces).split()):
-        yield Block(text, holder.path, holder.zone, linked / len(text))
+def _block(pieces: list[str], holder: _Element, linked: int) -> list[Block]:
+    text = "".join(pieces).strip()
+    # Of all white space, only the plain space is printable.
+    if not text.isprintable() or "  " in text:
+        text = " ".join(text.split())
+    return [Block(text, holder.path, holder.zone, linked / len(text))] if text else []

@@ -5,6 +5,16 @@ import numpy as np
 from eventlake.llm.batches import counted, owners
 
 
+def _ascending(keys: np.ndarray) -> np.ndarray:
+    """``argsort``. Small keys carry their places in their low bits, as a plain sort is faster."""
+    place_bits = len(keys).bit_length()
+    if keys.min() < 0 or int(keys.max()).bit_length() + place_bits > 63:
+        return np.argsort(keys)
+    with_places = keys.astype(np.int64, copy=False) << place_bits | np.arange(len(keys))
+    with_places.sort()
+    return with_places & (2**place_bits - 1)
+
+
 def suffix_array(tokens: np.ndarray) -> np.ndarray:
     """The starts of all suffixes in ascending order, by prefix doubling.
 
@@ -12,15 +22,16 @@ def suffix_array(tokens: np.ndarray) -> np.ndarray:
     """
     order, tied = np.arange(len(tokens)), np.arange(len(tokens))
     ranks = np.zeros(len(tokens) + 1, np.int64)
-    keys, depth = tokens, 1
+    starts, keys, depth = tied, tokens, 1
     while len(tied):
-        by_key = np.argsort(keys)
-        order[tied], keys = order[tied][by_key], keys[by_key]
+        by_key = _ascending(keys)
+        starts, keys = starts[by_key], keys[by_key]
+        order[tied] = starts
         is_edge = np.ones(len(tied) + 1, bool)
         is_edge[1:-1] = keys[1:] != keys[:-1]
-        ranks[order[tied]] = np.maximum.accumulate(tied * is_edge[:-1]) + 1
-        tied = tied[~(is_edge[:-1] & is_edge[1:])]
-        starts = order[tied]
+        ranks[starts] = np.maximum.accumulate(tied * is_edge[:-1]) + 1
+        still_tied = np.flatnonzero(~(is_edge[:-1] & is_edge[1:]))
+        tied, starts = tied[still_tied], starts[still_tied]
         keys = ranks[starts] * len(ranks) + ranks[np.minimum(starts + depth, len(tokens))]
         depth *= 2
     return order
@@ -36,11 +47,10 @@ def prefix_intervals(
     into the next.
     """
     order = suffix_array(tokens)
-    agreeing = np.arange(1, len(tokens))
-    for depth in range(least_tokens):
-        agreeing = agreeing[tokens[order[agreeing] + depth] == tokens[order[agreeing - 1] + depth]]
-    starts_interval = np.ones(len(tokens), bool)
-    starts_interval[agreeing] = False
+    starts_interval = np.arange(len(tokens)) == 0
+    for depth in range(min(least_tokens, len(tokens))):
+        at_depth = tokens[depth:].take(order, mode="clip")
+        starts_interval[1:] |= at_depth[1:] != at_depth[:-1]
     intervals = np.empty(len(tokens), np.int64)
     intervals[order] = np.cumsum(starts_interval) - 1
 

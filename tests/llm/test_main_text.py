@@ -98,6 +98,19 @@ def test_shares_are_of_a_hosts_distinct_pages_however_it_is_grouped(spark, group
     assert texts(spark, pages, group_pages=group_pages) == wanted
 
 
+@pytest.mark.parametrize("group_pages", [3, 20, 256])
+def test_a_teaser_of_one_other_pages_article_goes_however_the_host_is_grouped(spark, group_pages):
+    leads = [prose(("lead", n), 9) for n in range(20)]
+    rows = [(f"<article><p>{lead}", lead) for lead in leads]
+    for number, lead in enumerate(leads):
+        own = prose(number, 30)
+        rows.append((f'<div class="post"><p>{own}<p>{lead}', f"{own} {lead}"))
+        rows.append((f"<div><p>{own}<p>{lead}", own))
+    pages = [(n, f"x://a.test/{n}", page) for n, (page, _) in enumerate(rows)]
+    wanted = {n: text for n, (_, text) in enumerate(rows)}
+    assert texts(spark, pages, group_pages=group_pages) == wanted
+
+
 def test_copies_and_quotations_stay_while_a_notice_in_every_article_goes(spark):
     notice, quotation = prose("notice", 12), prose("quotation", 60)
     paragraphs = [[prose(n, 30), quotation] if n < 3 else [prose(n, 30)] for n in range(10)]
@@ -132,6 +145,15 @@ def test_a_large_host_is_spread_over_tasks(spark):
     assert max(task.received for task in tasks) < len(pages) / 5
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_a_large_host_shuffles_fewer_bytes_than_its_pages_have(spark, tag):
+    articles = {number: prose(number, 600) for number in range(600)}
+    marked = {n: bare_page("a", f"<{tag}>{own}</{tag}>") for n, own in articles.items()}
+    with watching_tasks(spark) as tasks:
+        assert texts(spark, [(n, f"x://a.test/{n}", marked[n]) for n in marked]) == articles
+    assert sum(task.sent_bytes for task in tasks) < sum(map(len, marked.values()))
+
+
 def test_too_many_large_hosts_to_broadcast_give_the_same_texts(spark, monkeypatch):
     monkeypatch.setattr(main_text, "MOST_BROADCAST_HOSTS", 0)
     articles = {number: prose(number, 15) for number in range(60)}

@@ -16,10 +16,11 @@ _PLAN_EVENTS = ("SparkListenerSQLExecutionStart", "SparkListenerSQLAdaptiveExecu
 
 @dataclass(frozen=True)
 class Task:
-    """The rows that one task read from files, and those that a shuffle sent to it."""
+    """The rows that one task read from files and from a shuffle, and the bytes it shuffled on."""
 
     scanned: int
     received: int
+    sent_bytes: int
 
 
 def event_log_settings(folder: Path) -> dict[str, str]:
@@ -70,7 +71,9 @@ def watching_tasks(spark: SparkSession) -> Iterator[list[Task]]:
         if line.startswith(b'{"Event":"SparkListenerTaskEnd"'):
             if metrics := json.loads(line).get("Task Metrics"):
                 scanned = metrics["Input Metrics"]["Records Read"]
-                tasks.append(Task(scanned, metrics["Shuffle Read Metrics"]["Total Records Read"]))
+                received = metrics["Shuffle Read Metrics"]["Total Records Read"]
+                sent_bytes = metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+                tasks.append(Task(scanned, received, sent_bytes))
 
 
 def _logged_so_far(spark: SparkSession, log: Path) -> int:
