period_metrics_rollup: copy hours to their periods after the shuffle

Symptom: The hour, week and month metrics shuffled about twice the bytes of the events they read.
Evidence: On 0.05 GB, 82 of 101 MB came from one stage that sent each session's hour on six times (three periods, for user and session): 457,471 rows in, 2,328,380 out.
Fix: Reduce to one row per user or session and hour, and count each in its first active hour of a period, so the period copies are added up where they are made. A window holds one row per hour, also for a hot id.
Effect: at 1 GB of input CPU 227 -> 262 s, shuffle 1.13 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 453 -> 218 MB; at 6 GB of input CPU 1130 -> 756 s, shuffle 5.15 -> 4.31 GB, spill 3.33 -> 0.00 GB, read 1.75 -> 1.75 GB, longest task 49 -> 15 s, peak JVM execution memory of a task 2215 -> 839 MB; with hot keys, at 1 GB of input CPU 306 -> 296 s, shuffle 1.39 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 671 -> 302 MB.

@@ -21,6 +21,8 @@ from eventlake.sources.datasets import read_table
 BASELINE_DAYS = 7
 ANOMALY_FACTOR = 3
 
+_TYPE_AND_MEMBER = ("is_total", "event_type", *SESSION)
+
 
 def summarise_days(events: DataFrame) -> DataFrame:
     """Events, exact users and exact sessions of each day, and of the rows without a date."""
@@ -40,25 +42,50 @@ def summarise_days(events: DataFrame) -> DataFrame:
 def roll_up_periods(events: DataFrame) -> DataFrame:
     """Events, exact users and exact sessions by hour, week and month, per type and in total.
 
-    Events are reduced to one row per session and hour before they are copied to their periods.
+    A user or session counts in the first hour of a period in which it has an event of the type.
+    Its hours can then simply be added up, so their copies for each period are never shuffled.
     """
-    period = ["grain", "period_start"]
-    timed = events.where(all_present("event_ts"))
-    session_hours = count_types(timed, hour_start("event_ts").alias("hour"), *SESSION)
-    per_member = (
-        _one_member_per_row(_in_each_period(session_hours))
-        .groupBy(*period, "is_total", "event_type", "is_user", *SESSION)
-        .agg(*(F.sum(name).alias(name) for name in TYPE_COUNTS))
-    )
+    member_hours = _count_member_hours(events.where(all_present("event_ts")))
+    is_first = "{events} > 0 AND coalesce({events}_last_seen < period_start, true)"
     return figures_by_type(
-        per_member,
-        period,
-        event_count="sum({events}) FILTER (WHERE is_user)",
-        unique_users="count(user_id) FILTER (WHERE {events} > 0)",
-        unique_sessions="count(session_id) FILTER (WHERE {events} > 0)",
+        _in_each_period(_with_last_seen(member_hours)),
+        ["grain", "period_start"],
+        event_count="sum({events}) FILTER (WHERE session_id IS NULL)",
+        unique_users=f"count(user_id) FILTER (WHERE {is_first})",
+        unique_sessions=f"count(session_id) FILTER (WHERE {is_first})",
     )
 
 
+def _count_member_hours(events: DataFrame) -> DataFrame:
+    """The hourly ``TYPE_COUNTS`` of each user and of each session.
+
+    The rows without a ``session_id`` are the users', guests included, and hold every event once.
+    Events are reduced before they are copied, so that the scanning tasks keep fewer groups.
+    """
+    session_hours = count_types(events, *SESSION, hour_start("event_ts").alias("hour"))
+    return (
+        _one_member_per_row(session_hours)
+        .where(F.col("is_user") | all_present("session_id"))
+        .groupBy(*_TYPE_AND_MEMBER, "hour")
+        .agg(*(F.sum(name).alias(name) for name in TYPE_COUNTS))
+    )
+
+
+def _with_last_seen(member_hours: DataFrame) -> DataFrame:
+    """Add ``<count>_last_seen`` for each count: the member's latest earlier hour with such events.
+
+    A window holds one row per hour, however many events, sessions or users its member has.
+    """
+    by_hour = Window.partitionBy(*_TYPE_AND_MEMBER).orderBy("hour")
+    earlier = by_hour.rowsBetween(Window.unboundedPreceding, -1)
+    last_seen = {
+        f"{name}_last_seen": F.max(F.when(F.col(name) > 0, F.col("hour"))).over(earlier)
+        for name in TYPE_COUNTS
+    }
+    # The window's own shuffle would carry the argument of each maximum as a further column.
+    return member_hours.repartition(*_TYPE_AND_MEMBER).withColumns(last_seen)
+
+
 def _in_each_period(hours: DataFrame) -> DataFrame:
     day = utc_date("hour")
     starts = {
