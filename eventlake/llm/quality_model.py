op2 quality classifier: add up learners' changes in fewer tasks

Symptom: Training shuffled more than twice as many bytes of weight changes as of training text.
Evidence: On 0.51 GB, 256 of 369 MB were changes, 3,853,490 rows on each of three passes. Hashing left 25 learners in 15 tasks, up to four in one, and each task sends nearly a whole model.
Fix: Deal the learners evenly into teams of two to four, one task each, so Spark adds up more changes before the shuffle. Every learner keeps its examples, their order and its starting state; only the order of the sum differs.
Effect: at 0.6 GB of input CPU 376 -> 273 s, shuffle 0.35 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 1.64 -> 1.64 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 44 -> 44 MB; at 6 GB of input CPU 1033 -> 922 s, shuffle 0.38 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 12.56 -> 12.56 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 102 -> 102 MB; with hot keys, at 0.6 GB of input CPU 255 -> 191 s, shuffle 0.23 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -30,6 +30,9 @@ LEAST_GOOD_SCORE = 0.7
 
 _LEARNT_SCHEMA = "feature long, pull double, energy double"
 
+_WANTED_TEAMS = 8
+_SMALLEST_TEAM, _LARGEST_TEAM = 2, 4
+
 _BIAS = 0
 _DITTO = np.uint64(1)
 _WORDS_AND_MARKS = SPACED_WORDS + np.isin(np.arange(256), list(punctuation.encode()))
@@ -124,12 +127,14 @@ def train_quality_model(
     with cached(sample):
         n_examples = sample.count()
         learners = max(1, math.ceil(n_examples / training.examples_per_learner))
+        team_size = _team_size(learners)
         examples = (
             texts_of(documents)
             .join(F.broadcast(sample), "doc_id")
             .withColumns({"learner": hash_bucket(learners, "doc_id"), "turn": row_key()})
-            .repartition(learners, "learner")
-            .dropDuplicates(["learner", "turn"])
+            .withColumn("team", (F.col("learner") / team_size).cast("int"))
+            .repartitionById(math.ceil(learners / team_size), "team")
+            .dropDuplicates(["team", "learner", "turn"])
         )
         with cached(examples):
             for _ in range(training.passes):
@@ -138,6 +143,15 @@ def train_quality_model(
     return QualityModel(_leader(pull, energy, training), n_examples)
 
 
+def _team_size(learners: int) -> int:
+    """How many learners run in one task, one after the other and each from the same state.
+
+    A learner changes most weights, and Spark adds up a task's changes before it shuffles them, so a
+    pass shuffles about one model per team. Teams stay small because a task sorts its team's texts.
+    """
+    return min(max(math.ceil(learners / _WANTED_TEAMS), _SMALLEST_TEAM), _LARGEST_TEAM)
+
+
 def _inertia(energy: np.ndarray, training: Training) -> np.ndarray:
     """The inverse learning rate of features whose squared gradients add up to ``energy``."""
     return (training.smoothing + np.sqrt(energy)) / training.rate + training.l2
@@ -175,7 +189,7 @@ def _gains_of_pass(
         seen = np.flatnonzero(energy_gain)
         return pa.table({"feature": seen, "pull": pull_gain[seen], "energy": energy_gain[seen]})
 
-    learnt = examples.groupBy("learner").applyInArrow(learn, _LEARNT_SCHEMA)
+    learnt = examples.groupBy("team", "learner").applyInArrow(learn, _LEARNT_SCHEMA)
     sums = learnt.groupBy("feature").sum("pull", "energy").toArrow()
     shared.destroy()
     seen, *changes = (column.to_numpy() for column in sums.columns)
